@@ -1,6 +1,6 @@
 """The risk that an order ships late, from what is known when it is placed."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
 from martwright.functions.orders import is_late
-from martwright.workspace import materialize_measured
+from martwright.workspace import materialize_measured, new_folder
 
 _CATEGORIES = ["store_id", "month", "weekday", "promised_days"]
 _FEATURES = [*_CATEGORIES, "log_promised_hours"]
@@ -33,9 +33,9 @@ def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**14
     )
-    regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=40, tol=1e-4)
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(_with_features(orders)))
-    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("late_probability"))
+    scored = _fit(hasher.transform(training)).transform(hasher.transform(_with_features(orders)))
+    risk = vector_to_array("probability")[1]
+    return scored.select(*orders.columns, risk.alias("late_probability"))
 
 
 def late_delivery_backtest(orders: DataFrame, year: int) -> DataFrame:
@@ -46,6 +46,14 @@ def late_delivery_backtest(orders: DataFrame, year: int) -> DataFrame:
     return scored.select("order_id", late.alias("is_late_delivery"), "late_probability")
 
 
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    """Fit and store the model. Only the stored one is free of the session and can go to tasks."""
+    regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=40, tol=1e-4)
+    path = new_folder(training.sparkSession, "late-delivery-model")
+    regression.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _with_outcome(orders: DataFrame) -> DataFrame:
     return orders.dropna(subset=["required_date", "shipped_date"])
 

@@ -3,10 +3,15 @@
 Each table is stated in three steps: its complete rows, those without repeats, and the cleaned rows.
 """
 
+from collections.abc import Callable
+
 from martwright.queries.sources_sql import EXCHANGE_RATES, LATEST_RATES
 from martwright.queries.values_sql import comparable, missing_cells, moment, number, present, tidy
 from martwright.schemas import RAW_SCHEMAS
 
+LINE_NUMBERS = ("quantity", "list_price", "discount", "extraction_date")
+ORDER_DATES = ("order_date", "required_date", "shipped_date")
+
 
 def filled(dataset: str, **fills: str) -> str:
     """A raw table with missing values as null, or as their column's fill."""
@@ -32,20 +37,40 @@ def merged(rows: str, dataset: str, *numbers: str) -> str:
     return f"SELECT * FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY {same} {order}) = 1"
 
 
-def converted(rows: str, reader, *columns: str) -> str:
+def converted(rows: str, reader: Callable[[str], str], *columns: str) -> str:
     return f"SELECT * REPLACE ({', '.join(f'{reader(c)} AS {c}' for c in columns)}) FROM ({rows})"
 
 
-def valid_orders(rows: str) -> str:
+def typed_orders(rows: str) -> str:
     numbers = converted(rows, number, "order_status", "extraction_date")
+    return converted(numbers, moment, *ORDER_DATES)
+
+
+def valid_orders(rows: str) -> str:
     return f"""
         SELECT * REPLACE (order_status::INT AS order_status)
-        FROM ({converted(numbers, moment, "order_date", "required_date", "shipped_date")})
+        FROM ({typed_orders(rows)})
         WHERE order_date BETWEEN '2015-01-01' AND '2020-12-31' AND order_status IN (1, 2, 3, 4)
     """
 
 
-LINE_NUMBERS = ("quantity", "list_price", "discount", "extraction_date")
+def valid_lines(rows: str) -> str:
+    return f"""
+        SELECT * FROM ({converted(rows, number, *LINE_NUMBERS)})
+        WHERE list_price BETWEEN 0.01 AND 100000
+          AND discount BETWEEN 0 AND 1
+          AND quantity BETWEEN 1 AND 1000
+    """
+
+
+def valid_products(rows: str) -> str:
+    return f"""
+        SELECT * REPLACE ({tidy("product_name")} AS product_name)
+        FROM ({converted(rows, number, "list_price")})
+        WHERE list_price BETWEEN 0.01 AND 100000
+    """
+
+
 _CONTACT_FILLS = dict.fromkeys(("phone", "street", "city", "state", "zip_code"), "unknown")
 _STORE_FILLS = dict.fromkeys(("phone", "email", "zip_code"), "unknown")
 
@@ -85,22 +110,11 @@ _NUMBERS = {
 MERGED_ROWS = {name: merged(rows, name, *_NUMBERS.get(name, ())) for name, rows in COMPLETE_ROWS.items()}
 
 CLEAN_ORDERS = valid_orders(MERGED_ROWS["orders"])
-
-CLEAN_ORDER_ITEMS = f"""
-    SELECT * FROM ({converted(MERGED_ROWS["order_items"], number, *LINE_NUMBERS)})
-    WHERE list_price BETWEEN 0.01 AND 100000
-      AND discount BETWEEN 0 AND 1
-      AND quantity BETWEEN 1 AND 1000
-"""
-
-CLEAN_CUSTOMERS = converted(MERGED_ROWS["customers"], tidy, "first_name", "last_name", "city", "state")
-
-CLEAN_PRODUCTS = f"""
-    SELECT * REPLACE ({tidy("product_name")} AS product_name)
-    FROM ({converted(MERGED_ROWS["products"], number, "list_price")})
-    WHERE list_price BETWEEN 0.01 AND 100000
-"""
-
+CLEAN_ORDER_ITEMS = valid_lines(MERGED_ROWS["order_items"])
+CLEAN_PRODUCTS = valid_products(MERGED_ROWS["products"])
+CLEAN_CUSTOMERS = converted(
+    MERGED_ROWS["customers"], tidy, "first_name", "last_name", "city", "state"
+)
 CLEAN_STORES = converted(MERGED_ROWS["stores"], tidy, "store_name", "city", "state")
 CLEAN_STAFFS = converted(MERGED_ROWS["staffs"], tidy, "first_name", "last_name")
 CLEAN_STOCKS = MERGED_ROWS["stocks"]

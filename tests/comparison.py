@@ -28,7 +28,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         kinds = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
         expected = cursor.fetchall()
     assert result.dtypes == kinds
-    inexact = [name.endswith(_INEXACT) for name in result.columns]
+    names = result.columns
+    inexact = [name.endswith(_INEXACT) for name in names]
 
     def sort_key(row: tuple) -> list:
         cells = sorted(zip(inexact, row, strict=True), key=lambda cell: cell[0])
@@ -37,10 +38,14 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     found = sorted(map(tuple, result.collect()), key=sort_key)
     assert len(found) == len(expected)
     for row, wanted in zip(found, sorted(expected, key=sort_key), strict=True):
-        assert row == wanted or all(map(_same, row, wanted, inexact)), f"{row} != {wanted}"
+        if row != wanted:
+            cells = dict(zip(names, row, strict=True))
+            # In a long table, `measure` says which figure `value` holds.
+            meanings = [cells["measure"] if name == "value" else name for name in names]
+            assert all(map(_same, row, wanted, meanings)), f"{row} != {wanted}"
 
 
-def _same(value, wanted, inexact: bool) -> bool:
-    if inexact and None not in (value, wanted):
+def _same(value, wanted, meaning: str) -> bool:
+    if meaning.endswith(_INEXACT) and None not in (value, wanted):
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return value == wanted

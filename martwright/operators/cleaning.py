@@ -70,7 +70,8 @@ def read_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         name: to_number(named(name)) if kinds[name] == "string" else named(name).cast("double")
         for name in columns
     }
-    return with_costly_columns(frame, numbers)
+    # Adding 0 turns -0.0 into 0.0, which a stream's state would otherwise tell apart.
+    return with_costly_columns(frame, {name: number + 0.0 for name, number in numbers.items()})
 
 
 def read_dates(frame: DataFrame, rules: TableRules) -> DataFrame:

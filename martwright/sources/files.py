@@ -46,8 +46,13 @@ def read_csv(
     A file whose values may hold line breaks is read by one task, so large tables should come as a
     folder of files. If no value does, `multi_line=False` lets Spark split each file.
     """
-    reader = spark.read.options(**CSV_OPTIONS).options(multiLine=multi_line, enforceSchema=False)
-    texts = normalize_missing(reader.csv(_literal(path)), CSV_MISSING_WORDS)
+    headed = spark.read.options(**CSV_OPTIONS).csv(_literal(path), multiLine=False)
+    # Not enforcing the schema makes Spark verify that all files have the same header.
+    one_file = len(headed.inputFiles()) == 1
+    table = spark.read.options(**CSV_OPTIONS).csv(
+        _literal(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
+    )
+    texts = normalize_missing(table, CSV_MISSING_WORDS)
     return conform(texts, schema) if schema else _with_inferred_types(texts)
 
 

@@ -1,10 +1,11 @@
-"""Stock against demand, and orders waiting to ship."""
+"""Stock against demand, and how long orders wait to ship."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import sum_or_zero
+from martwright.functions.columns import percent, sum_or_zero
 from martwright.functions.dates import date_key, each_day, key_day
+from martwright.functions.orders import is_late, latency_days
 from martwright.settings import REJECTED_STATUS
 from martwright.workspace import materialize
 
@@ -82,3 +83,55 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
             F.coalesce(F.sum("overdue").over(so_far), F.lit(0)).alias("overdue_orders"),
         )
     )
+
+
+def stock_transfers(cover: DataFrame) -> DataFrame:
+    """Moves of idle stock to the stores that have sold out of a product, from `stock_cover`.
+
+    A sold-out store asks for as many units as it recently sold, and the largest stock serves the
+    largest need first. A product's offers and needs are each laid end to end on one scale; every
+    stretch between two ends is a move. That takes one row per store, not one per pair of stores.
+    """
+    offers = F.col("stock_state") == "idle"
+    units = F.when(offers, F.col("on_hand")).otherwise(F.ceil("units_sold"))
+    largest_first = Window.partitionBy("product_id", offers).orderBy(units.desc(), "store_id")
+    ends = (
+        cover.where(offers | ((F.col("stock_state") == "out") & (F.col("units_sold") > 0)))
+        .withColumn("end", F.sum(units).over(largest_first))
+        .groupBy("product_id", "end")
+        .agg(
+            F.max(F.when(offers, F.col("store_id"))).alias("giver"),
+            F.max(F.when(~offers, F.col("store_id"))).alias("taker"),
+        )
+    )
+    backwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
+    return ends.select(
+        "product_id",
+        F.last("giver", ignorenulls=True).over(backwards).alias("from_store_id"),
+        F.last("taker", ignorenulls=True).over(backwards).alias("to_store_id"),
+        (F.col("end") - F.lead("end", default=0).over(backwards)).alias("quantity"),
+    ).dropna()
+
+
+def shipping_times(orders: DataFrame) -> DataFrame:
+    """Per store and year: the whole days within which half, and nine in ten, orders shipped.
+
+    The percentiles are exact. Their state is a count per number of days, however many orders.
+    """
+    days = latency_days(F.col("order_date"), F.col("shipped_date"))
+    late = is_late(F.col("required_date"), F.col("shipped_date"))
+
+    def within(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY days)").cast("bigint")
+
+    return (
+        orders.withColumn("days", days)
+        .where("days >= 0")
+        .groupBy("store_id", F.year("order_date").alias("year"))
+        .agg(
+            F.count("*").alias("shipped_orders"),
+            within(0.5).alias("median_days"),
+            within(0.9).alias("p90_days"),
+            percent(F.count_if(late), F.count("*")).alias("late_pct"),
+        )
+    )

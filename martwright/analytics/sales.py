@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import percent
+from martwright.functions.columns import percent, sum_or_zero
 from martwright.functions.dates import key_day, key_year
-from martwright.functions.money import revenue
+from martwright.functions.money import TOTAL, revenue, round_cents
 from martwright.operators.relational import decimals_as_doubles, top_k_per_group
 from martwright.operators.reports import dated
 from martwright.operators.star import with_dimension
@@ -83,3 +83,46 @@ def rolling_store_revenue(sales: DataFrame) -> DataFrame:
         "revenue_ytd_usd": F.sum("revenue_usd").over(this_year),
     }
     return decimals_as_doubles(daily.withColumns(totals))
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Where each year's change in revenue came from, to the cent.
+
+    Products sold in only one of the two years are new or lost. For the others, `volume_usd` is the
+    change in units at the old average price, and `price_usd` the rest, discounts included.
+    """
+    yearly = (
+        dated(sales)
+        .groupBy("product_id", key_year(F.col("date_id")).alias("year"))
+        .agg(
+            F.sum(F.col("quantity").cast("decimal(18,6)")).cast("double").alias("units"),
+            revenue().alias("now"),
+        )
+    )
+    year_before = yearly.select(
+        "product_id",
+        (F.col("year") + 1).alias("year"),
+        F.col("units").alias("units_before"),
+        F.col("now").alias("before"),
+    )
+    now, before = F.col("now"), F.col("before")
+    growth = F.try_divide("units", "units_before") - 1
+    volume = round_cents(before.cast("double") * growth).cast(TOTAL)
+    parts = {
+        "previous_revenue_usd": before,
+        "new_products_usd": F.when(before.isNull(), now),
+        "lost_products_usd": F.when(now.isNull(), -before),
+        "volume_usd": volume,
+        "price_usd": now - before - volume,
+        "revenue_usd": now,
+    }
+    return (
+        yearly.join(year_before, ["product_id", "year"], "full")
+        .groupBy("year")
+        .agg(
+            *[sum_or_zero(part).cast("double").alias(name) for name, part in parts.items()],
+            F.least(F.count(now), F.count(before)).alias("products"),
+        )
+        .where("products > 0")
+        .drop("products")
+    )

@@ -25,6 +25,7 @@ from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, Sources, SourceSystems
 from martwright.sources.files import read_parquet
 from martwright.sources.lake import LakeFolder
+from martwright.sources.rates import log_rate_call
 from martwright.streaming import lines, orders, rates
 from martwright.streaming.runner import StreamRunner, landing_stream
 
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    layers = output_layers(spark, args.output, args.format)
+    layers = output_layers(spark, args.output, args.format, args.facts_by_day)
     result = refresh(spark, _sources(spark, args), layers, args.run_time, _settings(args), args.resume)
     if args.warehouse_schema:
         warehouse = CatalogSchema(spark, args.warehouse_schema, f"{args.output}/warehouse")
@@ -103,6 +104,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _fetch_rates(spark: SparkSession, args: argparse.Namespace) -> None:
+    log_rate_call(spark, args.url_file.read_text(encoding="utf-8").strip(), args.rate_log)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = _queries()[args.name](spark, args.folder)
     if args.output:
@@ -160,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--lake", help="lake folder with the other tables")
     command.add_argument("--rate-log", help="Parquet table of exchange-rate responses")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    command.add_argument("--facts-by-day", action="store_true", help="partition the fact table")
     command.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     command.add_argument("--resume", action="store_true", help="continue the run at --run-time")
     command.add_argument("--warehouse-schema", help="publish mart and views to this Spark schema")
@@ -181,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--payloads", help="folder of exchange-rate responses")
     command.add_argument("--rate", type=float, help="target currency per dollar")
 
+    command = commands.add_parser("fetch-rates", help="log one call to the rate service")
+    command.set_defaults(run=_fetch_rates)
+    command.add_argument("url_file", type=Path, help="file with the service's URL and its key")
+    command.add_argument("rate_log", help="Parquet table of exchange-rate responses")
+
     command = commands.add_parser("query", help="answer one question from a folder of extracts")
     command.set_defaults(run=_query)
     command.add_argument("name", choices=_queries(), metavar="NAME", help="see the command list")

@@ -1,5 +1,6 @@
 """Readers for raw text. Whatever cannot be read becomes null; nothing raises."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,12 +30,13 @@ CSV_MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
-_INTEGER = r"\A *+[+-]?+\d++ *+\z"
+_NUMBER_CHARACTERS = r"\A[-+0-9.eE ]*+\z"
+_INTEGER_CHARACTERS = r"\A[-+0-9 ]*+\z"
 _ISO_MOMENT = r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
 # Moments outside these bounds do not fit the nanosecond timestamps of Arrow and pandas clients.
-_FIRST_YEAR, _LAST_YEAR = 1678, 2261
+_TOO_EARLY = "TIMESTAMP_NTZ '1677-12-31 23:59:59'"
+_TOO_LATE = "TIMESTAMP_NTZ '2262-01-01 00:00:00'"
 _MAX_EPOCH_SECONDS = 9.2e9
 
 
@@ -45,15 +47,15 @@ def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Colum
 def to_number(text: Column) -> Column:
     """A decimal number with an optional exponent, as a finite double.
 
-    A plain cast is too generous: it also takes `NaN`, `inf`, `2d` and hexadecimal.
+    The cast alone is too generous: it also takes `NaN`, `inf`, `2d` and hexadecimal.
     """
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_NUMBER), number)
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
+    return _strictly_between(number, F.lit(-math.inf), F.lit(math.inf))
 
 
 def to_integer(text: Column) -> Column:
     """A sign and digits that fit 64 bits, as a bigint."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER_CHARACTERS), text.try_cast("bigint"))
 
 
 def to_whole_number(text: Column) -> Column:
@@ -79,10 +81,15 @@ def to_moment(text: Column, day_formats: Sequence[str] = DAY_FORMATS) -> Column:
         F.when(trimmed.rlike(_ISO_MOMENT), trimmed.try_cast("timestamp_ntz")),
         *[F.try_to_date(trimmed, pattern).cast("timestamp_ntz") for pattern in day_formats],
     )
-    return F.when(F.year(moment).between(_FIRST_YEAR, _LAST_YEAR), moment)
+    return _strictly_between(moment, F.expr(_TOO_EARLY), F.expr(_TOO_LATE))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Seconds since 1970 as UTC wall-clock time, to the microsecond; null if out of range."""
     micros = F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.rint(seconds * 1e6).cast("bigint"))
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def _strictly_between(value: Column, low: Column, high: Column) -> Column:
+    """The value, or null if it is not between the bounds. Unlike `when`, this evaluates it once."""
+    return F.nullif(F.nullif(F.least(F.greatest(value, low), high), low), high)

@@ -103,6 +103,27 @@ def key_conflicts(cleaned: DataFrame, key: str) -> DataFrame:
     )
 
 
+def stale_order_states(dimension: DataFrame, latest: DataFrame, sales: DataFrame) -> DataFrame:
+    """The orders, and their revenue, whose latest version contradicts the order dimension.
+
+    The dimension keeps an order's first version, so reports go on counting an order as unshipped
+    after it has left. One row per change of status and delivery status.
+    """
+    state = ("order_id", "order_status_label", "delivery_status")
+    kept = dimension.select(*state).toDF("order_id", "kept_status", "kept_delivery")
+    newest = latest.select(*state).toDF("order_id", "latest_status", "latest_delivery")
+    return (
+        kept.join(newest, "order_id")
+        .where("kept_status != latest_status OR kept_delivery != latest_delivery")
+        .join(sales.groupBy("order_id").agg(revenue().alias("revenue")), "order_id", "left")
+        .groupBy("kept_status", "kept_delivery", "latest_status", "latest_delivery")
+        .agg(
+            F.count("*").alias("order_count"),
+            sum_or_zero("revenue").cast("double").alias("revenue_usd"),
+        )
+    )
+
+
 def revenue_reconciliation(
     lines: DataFrame,
     keys: DataFrame,

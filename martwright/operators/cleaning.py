@@ -29,7 +29,7 @@ FUNNEL_COLUMNS = (
     "rows_after",
 )
 
-_UNREADABLE = "_unreadable_"
+_UNREADABLE = "_unreadable"
 
 
 def normalize_missing(frame: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -63,15 +63,16 @@ def drop_incomplete(frame: DataFrame, required: Sequence[str]) -> DataFrame:
     return frame.where(_is_complete(required))
 
 
-def read_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read columns as doubles, null where unreadable."""
+def read_numbers(frame: DataFrame, rules: TableRules) -> DataFrame:
+    """Read the rules' number columns as doubles, null where unreadable."""
     kinds = dict(frame.dtypes)
-    numbers = {
-        name: to_number(named(name)) if kinds[name] == "string" else named(name).cast("double")
-        for name in columns
-    }
-    # Adding 0 turns -0.0 into 0.0, which a stream's state would otherwise tell apart.
-    return with_costly_columns(frame, {name: number + 0.0 for name, number in numbers.items()})
+
+    def number(name: str) -> Column:
+        value = to_number(named(name)) if kinds[name] == "string" else named(name).cast("double")
+        # Adding 0 turns -0.0 into 0.0, which a stream's state would otherwise tell apart.
+        return value + 0.0
+
+    return _with_parsed(frame, {name: number(name) for name in rules.numbers}, rules)
 
 
 def read_dates(frame: DataFrame, rules: TableRules) -> DataFrame:
@@ -83,10 +84,7 @@ def read_dates(frame: DataFrame, rules: TableRules) -> DataFrame:
             return named(name).cast("timestamp_ntz")
         return to_moment(named(name).cast("string"), rules.day_formats)
 
-    # Unchecked dates stay plain projections, which cost nothing in a query that ignores them.
-    checked = {name for check in rules.checks for name in check.columns}
-    frame = with_costly_columns(frame, {n: moment(n) for n in rules.dates if n in checked})
-    return frame.withColumns({n: moment(n) for n in rules.dates if n not in checked})
+    return _with_parsed(frame, {name: moment(name) for name in rules.dates}, rules)
 
 
 def tidy_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,8 +106,8 @@ def apply_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def comparable_rows(raw: DataFrame, rules: TableRules) -> DataFrame:
     """The first half of cleaning: complete rows, in a form in which repeats are equal.
 
-    Numbers are compared by value. Hidden columns keep the text of unreadable numbers, so that
-    different junk does not merge; `finish_rows` drops them.
+    Numbers are compared by value. A hidden column keeps the text of unreadable numbers, so that
+    different junk does not merge; `finish_rows` drops it.
     """
     rules = rules.for_columns(raw.columns)
     filled = fill_defaults(normalize_missing(raw), rules.fills)
@@ -168,7 +166,7 @@ def with_verdict(raw: DataFrame, rules: TableRules) -> DataFrame:
     """
     rules = rules.for_columns(raw.columns)
     rows = _inspected(raw.withColumn("_raw", F.struct("*")), raw.columns, rules)
-    rows = _standardized(read_numbers(rows, rules.numbers), rules)
+    rows = _standardized(read_numbers(rows, rules), rules)
     reason = F.when(~F.col("_complete"), MISSING_REQUIRED)
     for check in rules.checks:
         reason = reason.when(~_passes([check]), check.reason)
@@ -186,12 +184,21 @@ def _inspected(raw: DataFrame, columns: Sequence[str], rules: TableRules) -> Dat
     return fill_defaults(counted, rules.fills).withColumn("_complete", _is_complete(rules.required))
 
 
+def _with_parsed(frame: DataFrame, parsed: Mapping[str, Column], rules: TableRules) -> DataFrame:
+    """Parse checked columns once; the others stay plain projections, which Catalyst can prune."""
+    checked = {name for check in rules.checks for name in check.columns}
+    frame = with_costly_columns(frame, {n: value for n, value in parsed.items() if n in checked})
+    return frame.withColumns({n: value for n, value in parsed.items() if n not in checked})
+
+
 def _comparable(filled: DataFrame, rules: TableRules) -> DataFrame:
-    texts = {_UNREADABLE + name: named(name) for name in rules.numbers}
-    numbers = read_numbers(filled.withColumns(texts), rules.numbers)
-    return numbers.withColumns(
-        {hidden: F.when(number.isNull(), named(hidden)) for hidden, number in texts.items()}
-    )
+    if not rules.numbers:
+        return filled
+    texts = {f"_text_of_{name}": named(name) for name in rules.numbers}
+    junk = [F.when(number.isNull(), named(text)) for text, number in texts.items()]
+    unreadable = F.when(~_is_complete(rules.numbers), F.to_json(F.struct(*junk)))
+    numbers = read_numbers(filled.withColumns(texts), rules)
+    return numbers.withColumn(_UNREADABLE, unreadable).drop(*texts)
 
 
 def _standardized(frame: DataFrame, rules: TableRules) -> DataFrame:
@@ -200,7 +207,7 @@ def _standardized(frame: DataFrame, rules: TableRules) -> DataFrame:
 
 def _delivered(frame: DataFrame, rules: TableRules) -> DataFrame:
     narrowed = frame.withColumns({name: named(name).try_cast("int") for name in rules.codes})
-    return narrowed.drop(*[_UNREADABLE + name for name in rules.numbers])
+    return narrowed.drop(_UNREADABLE)
 
 
 def _graded(raw: DataFrame, rules: TableRules) -> DataFrame:

@@ -47,21 +47,24 @@ def merge_products(
     )
 
 
-def address_history(customers: DataFrame, rows_per_span: int = 100_000) -> DataFrame:
+def address_history(customers: DataFrame, rows_per_span: int | None = None) -> DataFrame:
     """One row per cleaned customer and stretch of consecutive rows with the same address.
 
     A version runs from `from_row_no` up to `to_row_no`, which is null for the current one.
 
     One customer may own much of the table, so no window sees all of a customer's rows. Moves are
     found within spans of `rows_per_span` source rows; a second window over one summary row per
-    span then joins the spans up.
+    span then joins the spans up. By default neither holds more than the square root of the
+    source's length.
     """
+    source_length = F.max(ROW_NO).cast("double") - F.min(ROW_NO) + 1
+    span_length = rows_per_span or customers.agg(F.sqrt(source_length)).scalar()
     span = ["customer_id", "span"]
     in_span = Window.partitionBy(*span).orderBy(ROW_NO)
     stretches = (
         customers.select(
             "customer_id",
-            F.expr(f"{ROW_NO} div {rows_per_span}").alias("span"),
+            F.floor(F.col(ROW_NO) / span_length).alias("span"),
             ROW_NO,
             F.struct(*ADDRESS).alias("address"),
         )

@@ -10,9 +10,6 @@ from martwright.functions.columns import all_of, named
 from martwright.schemas import ROW_NO
 from martwright.workspace import materialize
 
-# `monotonically_increasing_id` keeps the partition above this many bits and the row below them.
-_ROW_BITS = 33
-
 
 def select_existing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of `columns` that the frame has, in the order given."""
@@ -120,20 +117,25 @@ def top_k_per_group(
 
 
 def with_global_rank(frame: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
-    """Number all rows from 1 in a total order, without moving them into one partition.
+    """Number all rows from 1 in a total order, without moving them into one partition."""
+    return number_rows(frame.orderBy(*order), F.spark_partition_id(), rank)
+
 
-    Rows are range-sorted and numbered within their partition; each partition then adds the sizes
-    of those before it. The sorted rows are stored first, because range bounds are sampled and
-    could differ between two evaluations.
+def number_rows(frame: DataFrame, split: Column, name: str) -> DataFrame:
+    """Number rows from 1: by `split`, a partition or file block, then in the order they are read.
+
+    Rows are counted within their split, and each split adds the sizes of those before it. They are
+    stored first, because two evaluations need not be split in the same places.
     """
-    slotted = materialize(frame.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    slotted = slotted.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    one_row_per_partition = (
-        slotted.groupBy("_range").count().select("_range", rows_before.alias("_rows_before"))
+    slotted = materialize(
+        frame.withColumns({"_split": split, "_slot": F.monotonically_increasing_id()})
+    )
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_split"))
+    one_row_per_split = slotted.groupBy("_split").agg(
+        (rows_so_far - F.max("_slot")).alias("_offset")
     )
     return (
-        slotted.join(F.broadcast(one_row_per_partition), "_range")
-        .withColumn(rank, F.col("_rows_before") + F.col("_slot") % 2**_ROW_BITS + 1)
-        .select(*frame.columns, rank)
+        slotted.join(F.broadcast(one_row_per_split), "_split")
+        .withColumn(name, F.col("_slot") + F.col("_offset"))
+        .drop("_split", "_slot", "_offset")
     )

@@ -91,6 +91,7 @@ def load_sales(
         ),
     }
     for_each_table(store.spark, changes, lambda name: changes[name]())
+    state.compact()
     state.commit()
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators import enrich, star
+from martwright.operators import enrich, history, star
 from martwright.operators.cleaning import clean, valid_rows
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
@@ -120,6 +120,10 @@ class Retail:
         orders = enrich.with_delivery_metrics(self.valid("orders"))
         return star.dim_order(enrich.with_status_label(orders, self.settings))
 
+    @cached_property
+    def latest_orders(self) -> DataFrame:
+        return history.latest_orders(self.raw("orders"), self.settings)
+
     def mart(self) -> dict[str, DataFrame]:
         """The seven mart tables by name."""
         return {

@@ -15,7 +15,6 @@ from martwright.analytics import (
     sketches,
     staff,
 )
-from martwright.operators.history import latest_orders
 from martwright.plans.retail import Retail
 from martwright.sources.rates import rate_history
 
@@ -55,6 +54,11 @@ def rolling_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.rolling_store_revenue(Retail(spark, folder).sales)
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's change in revenue, split into new and lost products, volume and price."""
+    return sales.revenue_bridge(Retail(spark, folder).sales)
+
+
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every buying customer's recency, orders and revenue, ranked by revenue."""
     return customers.customer_value(Retail(spark, folder).sales)
@@ -71,9 +75,19 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.stock_cover(retail.cleaned("stocks"), retail.sales)
 
 
+def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which store should send how much of its idle stock to which sold-out store."""
+    return fulfilment.stock_transfers(stock_cover(spark, folder))
+
+
+def shipping_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each store takes to ship, and how often it is late, per year."""
+    return fulfilment.shipping_times(Retail(spark, folder).latest_orders)
+
+
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The open and overdue orders of every store on every day."""
-    return fulfilment.open_order_backlog(latest_orders(Retail(spark, folder).raw("orders")))
+    return fulfilment.open_order_backlog(Retail(spark, folder).latest_orders)
 
 
 def products_bought_together(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:

@@ -83,6 +83,28 @@ ROLLING_STORE_REVENUE = f"""
            this_year AS (PARTITION BY store_id, year(sale_date) ORDER BY sale_date)
 """
 
+REVENUE_BRIDGE = f"""
+    WITH yearly AS (
+        SELECT product_id, year, sum(quantity) AS units, {total()} AS revenue
+        FROM ({DATED_SALES})
+        GROUP BY ALL
+    ),
+    compared AS (
+        SELECT coalesce(y.year, p.year + 1) AS "year", y.revenue, p.revenue AS previous,
+               ({cents("p.revenue::DOUBLE * (y.units / p.units - 1)")})::DECIMAL(28, 2) AS volume
+        FROM yearly y FULL JOIN yearly p ON p.product_id = y.product_id AND p.year + 1 = y.year
+    )
+    SELECT year, {total("previous")}::DOUBLE AS previous_revenue_usd,
+           {total("if(previous IS NULL, revenue, 0)")}::DOUBLE AS new_products_usd,
+           {total("if(revenue IS NULL, -previous, 0)")}::DOUBLE AS lost_products_usd,
+           {total("volume")}::DOUBLE AS volume_usd,
+           {total("revenue - previous - volume")}::DOUBLE AS price_usd,
+           {total("revenue")}::DOUBLE AS revenue_usd
+    FROM compared
+    WHERE year IN (SELECT year FROM yearly) AND year - 1 IN (SELECT year FROM yearly)
+    GROUP BY year
+"""
+
 CUSTOMER_VALUE = f"""
     WITH ranked AS (
         SELECT customer_id, min(sale_date) AS first_order_date, max(sale_date) AS last_order_date,
@@ -121,6 +143,40 @@ STOCK_COVER = f"""
     FROM held FULL JOIN sold USING (store_id, product_id)
 """
 
+STOCK_TRANSFERS = f"""
+    WITH cover AS ({STOCK_COVER}),
+    offers AS (
+        SELECT *, sum(on_hand) OVER (PARTITION BY product_id ORDER BY on_hand DESC, store_id) AS top
+        FROM cover
+        WHERE stock_state = 'idle'
+    ),
+    needed_units AS (
+        SELECT product_id, store_id,
+               row_number() OVER (PARTITION BY product_id ORDER BY ceil(units_sold) DESC, store_id)
+                   AS unit
+        FROM (SELECT *, unnest(range(ceil(units_sold)::INT)) FROM cover WHERE stock_state = 'out')
+    )
+    SELECT product_id, offers.store_id AS from_store_id, needed_units.store_id AS to_store_id,
+           count(*) AS quantity
+    FROM offers JOIN needed_units USING (product_id)
+    WHERE unit > top - on_hand AND unit <= top
+    GROUP BY ALL
+"""
+
+SHIPPING_TIMES = f"""
+    WITH shipped AS (
+        SELECT *, floor((epoch(shipped_date) - epoch(order_date)) / 86400)::BIGINT AS days_taken
+        FROM ({LATEST_ORDERS})
+        WHERE shipped_date >= order_date
+    )
+    SELECT store_id, year(order_date)::INT AS "year", count(*) AS shipped_orders,
+           quantile_disc(days_taken, 0.5) AS median_days,
+           quantile_disc(days_taken, 0.9) AS p90_days,
+           100 * count(*) FILTER (shipped_date > required_date) / count(*) AS late_pct
+    FROM shipped
+    GROUP BY ALL
+"""
+
 OPEN_ORDER_BACKLOG = f"""
     WITH live AS (
         SELECT store_id, order_date::DATE AS placed, required_date::DATE AS promised,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import key_year
 from martwright.models import categories, forecast, late_delivery, recommendations, segments
-from martwright.operators.history import latest_orders
 from martwright.plans.retail import Retail
 from martwright.settings import DEFAULT_SETTINGS
 
@@ -14,8 +13,7 @@ LAST_YEAR = DEFAULT_SETTINGS.order_window[1].year
 
 def late_delivery_model(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
     """The predicted risk of shipping late for each shipped order of `year`, and what happened."""
-    orders = latest_orders(Retail(spark, folder).raw("orders"))
-    return late_delivery.late_delivery_backtest(orders, year)
+    return late_delivery.late_delivery_backtest(Retail(spark, folder).latest_orders, year)
 
 
 def category_revenue_forecast(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:

@@ -100,6 +100,13 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return stack_labelled(conflicts, "dataset")
 
 
+def stale_order_states(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders have moved on from the status that the order dimension shows for them."""
+    retail = Retail(spark, folder)
+    latest = enrich.with_status_label(enrich.with_delivery_metrics(retail.latest_orders))
+    return audit.stale_order_states(retail.order_states, latest, retail.sales)
+
+
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Why revenue differs between priced lines, the fact table and the reports, to the cent."""
     retail = Retail(spark, folder).storing("orders", "order_items")

@@ -10,6 +10,7 @@ from martwright.queries.mart_sql import (
     DIM_STORE,
     ENRICHED_ORDERS,
     FACT_SALES,
+    LATEST_ORDERS,
     PRICED_LINES,
 )
 from martwright.queries.values_sql import total
@@ -149,6 +150,22 @@ def _conflicts(dataset: str) -> str:
 
 KEY_CONFLICTS = " UNION ALL ".join(map(_conflicts, ("orders", "customers", "products", "stores", "staffs")))
 
+STALE_ORDER_STATES = f"""
+    WITH states AS (
+        SELECT order_id, order_status_label AS kept_status, delivery_status AS kept_delivery,
+               ['Pending', 'Processing', 'Rejected', 'Completed'][l.order_status] AS latest_status,
+               CASE WHEN l.shipped_date IS NULL THEN 'Not Shipped'
+                    WHEN l.shipped_date > l.required_date THEN 'Late'
+                    ELSE 'On-Time' END AS latest_delivery
+        FROM ({DIM_ORDER}) JOIN ({LATEST_ORDERS}) l USING (order_id)
+    )
+    SELECT kept_status, kept_delivery, latest_status, latest_delivery,
+           count(DISTINCT order_id) AS order_count, {REVENUE} AS revenue_usd
+    FROM states LEFT JOIN ({FACT_SALES}) USING (order_id)
+    WHERE (kept_status, kept_delivery) <> (latest_status, latest_delivery)
+    GROUP BY ALL
+"""
+
 REVENUE_RECONCILIATION = f"""
     WITH priced AS (SELECT {total()} AS amount FROM ({PRICED_LINES}))
     SELECT (FROM priced)::DOUBLE AS lines_usd,

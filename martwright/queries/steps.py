@@ -104,8 +104,8 @@ def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """The raw order lines with their measures read as numbers, null where that fails."""
-    numbers = DEFAULT_SETTINGS.rules("order_items").numbers
-    return cleaning.read_numbers(RawFolder(spark, folder).table("order_items"), numbers)
+    lines = RawFolder(spark, folder).table("order_items")
+    return cleaning.read_numbers(lines, DEFAULT_SETTINGS.rules("order_items"))
 
 
 def coerce_dates(spark: SparkSession, folder: str) -> DataFrame:

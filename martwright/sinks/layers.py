@@ -26,10 +26,19 @@ class IncompleteLayerError(RuntimeError):
 
 
 class Layer:
-    """Tables stored as Parquet or CSV in `<folder>/<name><suffix>`."""
+    """Tables stored as Parquet or CSV in `<folder>/<name><suffix>`.
+
+    `partition_by` gives some tables a column to be split into subfolders by, which lets readers
+    that filter on it skip the rest.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, suffix: str = "", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        suffix: str = "",
+        file_format: str = "parquet",
+        partition_by: Mapping[str, str] | None = None,
     ):
         if file_format not in _FORMAT_OPTIONS:
             raise ValueError(f"A layer is stored as parquet or csv, not as {file_format}")
@@ -37,6 +46,7 @@ class Layer:
         self.folder = folder
         self.suffix = suffix
         self.file_format = file_format
+        self.partition_by = partition_by or {}
         self._manifest_path = f"{folder}/_manifest.json"
         self._written: dict[str, dict] = {}
 
@@ -47,8 +57,11 @@ class Layer:
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
         }
-        options = _FORMAT_OPTIONS[self.file_format]
-        rows.write.save(f"{self.folder}/{table['folder']}", self.file_format, "overwrite", **options)
+        column = self.partition_by.get(name)
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer.options(**_FORMAT_OPTIONS[self.file_format]).save(
+            f"{self.folder}/{table['folder']}", self.file_format, "overwrite"
+        )
         self._written[name] = table
         return self._read(table)
 
@@ -80,7 +93,9 @@ class Layer:
 
     def _read(self, table: dict) -> DataFrame:
         path, schema = f"{self.folder}/{table['folder']}", StructType.fromJson(table["schema"])
-        return self.spark.read.load(path, table["format"], schema, **_FORMAT_OPTIONS[table["format"]])
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[table["format"]])
+        stored = reader.load(path, table["format"], schema)
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
 
     def _manifest(self) -> dict:
         storage = Storage(self.spark)

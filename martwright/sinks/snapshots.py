@@ -6,6 +6,8 @@ bucketed by runs of consecutive ids, which lets a batch of recent ids read and r
 buckets. Nothing is deleted here; `unused_folders` tells a retention job what may go.
 """
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Collection
@@ -40,10 +42,16 @@ class SnapshotStore:
     def latest(self) -> "Snapshot":
         """The last committed state; an empty one before the first commit."""
         storage = Storage(self.spark)
-        commits = storage.entries(f"{self.folder}/commits")
-        if not commits:
+
+        def is_free(version: int) -> bool:
+            return not storage.exists(_commit_path(self.folder, version))
+
+        # Versions have no gaps, so a search finds the last one without listing them all.
+        beyond = next(2**n for n in itertools.count() if is_free(2**n))
+        version = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        if version == 0:
             return Snapshot(self, {"version": 0, "batch_id": -1, "tables": {}, **self._layout})
-        return Snapshot(self, json.loads(storage.read_text(commits[-1].path)))
+        return Snapshot(self, json.loads(storage.read_text(_commit_path(self.folder, version))))
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest state does not need. Ask while no batch is running."""
@@ -104,12 +112,19 @@ class Snapshot:
             held.pop(bucket, None)
         return self.append(name, rows)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the buckets that appends have scattered over more than `max_folders` folders."""
+        for name, table in self._state["tables"].items():
+            crowded = [int(b) for b, paths in table["buckets"].items() if len(paths) > max_folders]
+            if crowded:
+                self.replace(name, self.read(name, crowded), crowded)
+
     def commit(self, batch_id: int | None = None) -> None:
         """Publish all changes at once. Raises if another writer has committed in the meantime."""
         self._state["version"] += 1
         if batch_id is not None:
             self._state["batch_id"] = batch_id
-        path = f"{self._root}/commits/{self._state['version']:012d}.json"
+        path = _commit_path(self._root, self._state["version"])
         Storage(self._spark).publish_text(path, json.dumps(self._state))
 
     def folders(self) -> set[str]:
@@ -122,3 +137,7 @@ class Snapshot:
         if key not in rows.columns:
             return F.lit(0)
         return F.expr(f"coalesce(pmod(`{key}` div {run}, {buckets}), 0)")
+
+
+def _commit_path(folder: str, version: int) -> str:
+    return f"{folder}/commits/{version:012d}.json"

@@ -1,4 +1,8 @@
-"""One table from a CSV, JSON or Parquet file, or from a folder of such files."""
+"""One table from a CSV, JSON or Parquet file, or from a folder of such files.
+
+If a table's declared schema has `row_no` and its files do not, the rows are numbered in file
+order. That costs a copy in the shared folder, so large extracts should bring their own.
+"""
 
 import re
 
@@ -9,6 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martwright.functions.columns import named
 from martwright.functions.parsing import CSV_MISSING_WORDS, to_type
 from martwright.operators.cleaning import normalize_missing
+from martwright.operators.relational import number_rows, with_global_rank
+from martwright.schemas import ROW_NO
 from martwright.sources.documents import cells_to_rows, json_cells, narrowest_type
 from martwright.storage import Storage
 
@@ -35,7 +41,7 @@ def read_table(
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     table = spark.read.parquet(_literal(path))
-    return conform(table, schema) if schema else table
+    return conform(_in_file_order(table, schema), schema) if schema else table
 
 
 def read_csv(
@@ -52,7 +58,7 @@ def read_csv(
     table = spark.read.options(**CSV_OPTIONS).csv(
         _literal(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
     )
-    texts = normalize_missing(table, CSV_MISSING_WORDS)
+    texts = normalize_missing(_in_file_order(table, schema), CSV_MISSING_WORDS)
     return conform(texts, schema) if schema else _with_inferred_types(texts)
 
 
@@ -63,7 +69,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
     """
     start = _first_bytes(Storage(spark), path)
     if _STARTS_WITH_A_COLUMN.match(start):
-        texts = _read_json_columns(spark, path)
+        texts = _read_json_columns(spark, path, schema)
         return conform(texts, schema) if schema else _with_inferred_types(texts)
     table = spark.read.json(
         _literal(path),
@@ -71,7 +77,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
         primitivesAsString=schema is not None,
         mode="FAILFAST",
     )
-    return conform(table, schema) if schema else table
+    return conform(_in_file_order(table, schema), schema) if schema else table
 
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
@@ -119,7 +125,7 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def _read_json_columns(spark: SparkSession, path: str) -> DataFrame:
+def _read_json_columns(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     documents = spark.read.text(_literal(path), wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content")
     )
@@ -128,7 +134,22 @@ def _read_json_columns(spark: SparkSession, path: str) -> DataFrame:
     columns = [row.column for row in header.collect()]
     if not columns:
         return cells.select()
-    return cells_to_rows(cells, columns).drop("_file", "_label")
+    rows = cells_to_rows(cells, columns)
+    if _lacks_row_numbers(rows, schema):
+        label = F.col("_label")
+        rows = with_global_rank(rows, [F.col("_file"), label.try_cast("bigint"), label], ROW_NO)
+    return rows.drop("_file", "_label")
+
+
+def _lacks_row_numbers(table: DataFrame, schema: StructType | None) -> bool:
+    delivered = [name.lower() for name in table.columns]
+    return bool(schema and delivered) and ROW_NO in schema.names and ROW_NO not in delivered
+
+
+def _in_file_order(table: DataFrame, schema: StructType | None) -> DataFrame:
+    if not _lacks_row_numbers(table, schema):
+        return table
+    return number_rows(table, F.struct("_metadata.file_path", "_metadata.file_block_start"), ROW_NO)
 
 
 def _first_bytes(storage: Storage, path: str) -> str:

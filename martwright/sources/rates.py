@@ -6,16 +6,35 @@ fallback rates stand in, all of them or none.
 """
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import constant_map
 from martwright.functions.parsing import to_number
+from martwright.schemas import RATE_PAYLOADS
 from martwright.settings import FALLBACK_RATES
 from martwright.sources.documents import parse_json
 
 
+def log_rate_call(spark: SparkSession, url: str, log: str, timeout: float = 10) -> None:
+    """Call the rate service once and append its response, good or bad, to a Parquet log."""
+    now = datetime.now(UTC)
+    try:
+        with urlopen(url, timeout=timeout) as response:
+            status, body = response.status, response.read().decode(errors="replace")
+    except HTTPError as refusal:
+        status, body = refusal.code, None
+    except (OSError, HTTPException):
+        status, body = None, None
+    call = (int(now.timestamp() * 1e6), now.replace(tzinfo=None), status, body)
+    spark.createDataFrame([call], RATE_PAYLOADS).write.parquet(log, "append")
+
+
 def rate_history(payloads: DataFrame, fallback: Mapping[str, float] = FALLBACK_RATES) -> DataFrame:
     """One row per response and currency. A rate that is not a number is null."""
     return _rates(payloads, fallback, ["fetch_id", "fetched_at"])

@@ -63,6 +63,18 @@ def test_only_touched_buckets_are_rewritten(spark, store):
     assert [path.rpartition("/")[2] for path in store.unused_folders()] == ["bucket=3"]
 
 
+def test_many_appends_are_found_and_compacted(spark, store):
+    for order_id in range(7):
+        state = store.latest()
+        state.append("ids", frame(spark, "order_id long", [(order_id,)]))
+        state.compact(max_folders=3)
+        state.commit(batch_id=order_id)
+    state = store.latest()
+    assert state.has_applied(6) and not state.has_applied(7)
+    assert len(state.folders()) == 1
+    assert bag(state.read("ids")) == bag((order_id,) for order_id in range(7))
+
+
 def test_an_interrupted_or_competing_change_is_never_seen(spark, store):
     state, rival = store.latest(), store.latest()
     state.append("ids", spark.range(3))

@@ -72,15 +72,19 @@ EXPECTED = {
     reports.headline_kpis: reports_sql.HEADLINE_KPIS,
     reports.orphan_keys: reports_sql.ORPHAN_KEYS,
     reports.key_conflicts: reports_sql.KEY_CONFLICTS,
+    reports.stale_order_states: reports_sql.STALE_ORDER_STATES,
     reports.revenue_reconciliation: reports_sql.REVENUE_RECONCILIATION,
     analytics.revenue_by_currency: analytics_sql.REVENUE_BY_CURRENCY,
     analytics.revenue_at_order_date_rates: analytics_sql.REVENUE_AT_ORDER_DATE_RATES,
     analytics.sales_cube: analytics_sql.SALES_CUBE,
     analytics.top_products_per_store: analytics_sql.TOP_PRODUCTS_PER_STORE,
     analytics.rolling_store_revenue: analytics_sql.ROLLING_STORE_REVENUE,
+    analytics.revenue_bridge: analytics_sql.REVENUE_BRIDGE,
     analytics.customer_value: analytics_sql.CUSTOMER_VALUE,
     analytics.cohort_retention: analytics_sql.COHORT_RETENTION,
     analytics.stock_cover: analytics_sql.STOCK_COVER,
+    analytics.stock_transfers: analytics_sql.STOCK_TRANSFERS,
+    analytics.shipping_times: analytics_sql.SHIPPING_TIMES,
     analytics.open_order_backlog: analytics_sql.OPEN_ORDER_BACKLOG,
     analytics.products_bought_together: analytics_sql.PRODUCTS_BOUGHT_TOGETHER,
     analytics.staff_hierarchy: analytics_sql.STAFF_HIERARCHY,

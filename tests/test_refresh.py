@@ -58,13 +58,16 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     cli.main(
         f"refresh --exports {tmp_path}/exports --lake {tmp_path}/lake --output {tmp_path}/out "
-        f"--format csv --currency EUR --warehouse-schema shop --warehouse-url {url}".split()
+        "--format csv --currency EUR --facts-by-day "
+        f"--warehouse-schema shop --warehouse-url {url}".split()
     )
     stored = {name: layer.tables() for name, layer in output_layers(spark, f"{tmp_path}/out").items()}
     assert sorted(listed(stored["reports"]["monthly_sales"])) == MONTHLY_SALES
     assert ("order_items", 5, 1, 0, 1, 1, 3) in listed(stored["cleaned"]["quality_report"])
     assert stored["transformed"]["returns"].count() == 1
     assert list((tmp_path / "out/cleaned/orders_cleaned").glob("*.csv"))
+    assert (tmp_path / "out/mart/fact_sales/date_id=20160101").is_dir()
+    assert stored["mart"]["fact_sales"].columns[:3] == ["order_id", "item_id", "date_id"]
 
     assert listed(spark.table("shop.vw_top_products")) == [('Rim 16"', 180.0), ("Bell", 70.0)]
     assert listed(spark.table("shop.vw_delivery_performance")) == [("North Shop", 0, 1, 1)]

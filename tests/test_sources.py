@@ -1,17 +1,22 @@
 """Files, lake folders, databases and rate responses as sources."""
 
+import io
 import os
 import uuid
 from datetime import datetime
+from unittest.mock import Mock
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
 from martwright import Database, LakeFolder, RawFolder, SourceSystems
 from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
+from martwright.session import session_options
 from martwright.settings import FALLBACK_RATES
 from martwright.sinks.layers import Layer
 from martwright.sources.files import read_csv, read_json
-from martwright.sources.rates import latest_rates
+from martwright.sources.rates import latest_rates, log_rate_call
 from tests.helpers import bag, frame, listed
 
 RUN_TIME = datetime(2021, 4, 1, 6)
@@ -35,8 +40,8 @@ def write(path, text):
 def test_csv_is_read_by_header_name(spark, tmp_path):
     text = '\ufeffExtra,Brand_Name,brand_id\r\nx,"rim 16"" wide",1.0\r\n\r\ny,#N/A,oops\r\n'
     table = read_csv(spark, write(tmp_path / "brands.csv", text), RAW_SCHEMAS["brands"])
-    assert table.columns == ["brand_id", "brand_name", "Extra"]
-    assert listed(table) == [(1, 'rim 16" wide', "x"), (None, None, "y")]
+    assert table.columns == ["brand_id", "brand_name", "row_no", "Extra"]
+    assert listed(table) == [(1, 'rim 16" wide', 1, "x"), (None, None, 2, "y")]
 
 
 def test_unknown_csv_tables_get_the_narrowest_types(spark, tmp_path):
@@ -57,8 +62,16 @@ def test_unknown_csv_tables_get_the_narrowest_types(spark, tmp_path):
 )
 def test_all_json_layouts_give_the_same_table(spark, tmp_path, text, schema):
     table = read_json(spark, write(tmp_path / "brands.json", text), schema)
-    assert table.dtypes == [("brand_id", "bigint"), ("brand_name", "string")]
-    assert bag(table) == bag([(1, "NA"), (2, None)])
+    assert table.dtypes[:2] == [("brand_id", "bigint"), ("brand_name", "string")]
+    assert bag(table) == bag([(1, "NA", 1), (2, None, 2)] if schema else [(1, "NA"), (2, None)])
+
+
+def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
+    for name, ids in {"a.csv": range(1, 40), "b.csv": range(40, 3_000)}.items():
+        write(tmp_path / name, "\n".join(["brand_id", *map(str, ids)]))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        table = read_csv(spark, str(tmp_path), RAW_SCHEMAS["brands"], multi_line=False)
+    assert bag(table) == bag((n, n) for n in range(1, 3_000))
 
 
 def test_a_csv_layer_loses_nothing_but_empty_text(spark, tmp_path):
@@ -102,7 +115,7 @@ def test_the_later_source_wins_and_rows_carry_their_lineage(spark, tmp_path, dat
     write(tmp_path / "exchange_rates.csv", "")
     catalog = SourceSystems(database, LakeFolder(spark, str(tmp_path))).extract(RUN_TIME)
     assert listed(catalog["orders"]) == [(1, "2021-04-01T06:00:00", "DB_Tables")]
-    assert listed(catalog["stores"]) == [(2, "2021-04-01T06:00:00", "DeltaLake")]
+    assert listed(catalog["stores"]) == [(2, 1, "2021-04-01T06:00:00", "DeltaLake")]
     assert bag(catalog["exchange_rates"]) == bag(
         (*rate, "2021-04-01T06:00:00", "rates_fallback") for rate in FALLBACK_RATES.items()
     )
@@ -137,3 +150,15 @@ def test_a_failed_latest_call_falls_back_instead_of_going_back(spark, status, bo
     calls = [(1, RUN_TIME, 200, '{"conversion_rates": {"EGP": 2}}'), (2, RUN_TIME, status, body)]
     rates = latest_rates(frame(spark, RATE_PAYLOADS, calls))
     assert bag(rates) == bag((*rate, True) for rate in FALLBACK_RATES.items())
+
+
+def test_every_call_to_the_rate_service_is_logged(spark, tmp_path, monkeypatch):
+    url, log = "https://rates.example/latest", str(tmp_path / "log")
+    answer = addinfourl(io.BytesIO(b'{"conversion_rates": {"EGP": 2}}'), {}, url, 200)
+    outcomes = [TimeoutError(), HTTPError(url, 503, "Busy", {}, None), answer]
+    monkeypatch.setattr("martwright.sources.rates.urlopen", Mock(side_effect=outcomes))
+    for _ in outcomes:
+        log_rate_call(spark, url, log)
+    calls = spark.read.parquet(log)
+    assert [call.http_status for call in calls.orderBy("fetch_id").collect()] == [None, 503, 200]
+    assert listed(latest_rates(calls)) == [("EGP", 2.0, False)]

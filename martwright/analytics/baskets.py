@@ -74,7 +74,9 @@ def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
         .groupBy("order_id", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile"))
         .agg(F.collect_list("product_id").alias("products"))
     )
-    within = tiles.select("products", F.col("products").alias("partners"), F.lit(True).alias("same"))
+    within = tiles.select(
+        "products", F.col("products").alias("partners"), F.lit(True).alias("same")
+    )
     towards_lower_tiles = tiles.where("tile > 0").select(
         "order_id",
         F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile"),

@@ -54,9 +54,14 @@ def daily_rates(history: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
     next_fetch = F.lead("day").over(Window.partitionBy("currency_code").orderBy("day"))
     first_day, last_day = (F.lit(str(bound)).cast("date") for bound in settings.order_window)
     spans = closing.withColumns(
-        {"since": F.greatest("day", first_day), "until": F.least(F.date_sub(next_fetch, 1), last_day)}
+        {
+            "since": F.greatest("day", first_day),
+            "until": F.least(F.date_sub(next_fetch, 1), last_day),
+        }
+    )
+    days = spans.where("since <= until").withColumn(
+        "day", F.explode(each_day(F.col("since"), F.col("until")))
     )
-    days = spans.where("since <= until").withColumn("day", F.explode(each_day(F.col("since"), F.col("until"))))
     return days.select(
         date_key(F.col("day")).alias("date_id"), "fetch_id", F.col("rate_to_usd").alias("rate")
     )

@@ -62,10 +62,11 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = month_number(F.col("month")) - month_number(F.col("cohort_month"))
+    first_month_customers = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         active_months.groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", first_month_customers)
         .select(
             "cohort_month",
             "months_since",

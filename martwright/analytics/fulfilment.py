@@ -19,17 +19,14 @@ def stock_cover(stocks: DataFrame, sales: DataFrame, days: int = 90) -> DataFram
     recent = sales.where(F.col("date_id") >= first_day)
     pair = ("store_id", "product_id")
     on_hand, sold = F.col("on_hand"), F.col("units_sold")
+    cover = F.try_divide(float(days) * F.greatest(on_hand, F.lit(0)), sold)
+    state = F.when(on_hand <= 0, "out").when(sold == 0, "idle").otherwise("selling")
     return (
         stocks.select(*pair, F.col("quantity").alias("on_hand"))
         .unionByName(recent.select(*pair, "quantity"), allowMissingColumns=True)
         .groupBy(*pair)
         .agg(sum_or_zero("on_hand").alias("on_hand"), sum_or_zero("quantity").alias("units_sold"))
-        .withColumns(
-            {
-                "days_of_cover": F.try_divide(float(days) * F.greatest(on_hand, F.lit(0)), sold),
-                "stock_state": F.when(on_hand <= 0, "out").when(sold == 0, "idle").otherwise("selling"),
-            }
-        )
+        .withColumns({"days_of_cover": cover, "stock_state": state})
     )
 
 
@@ -45,7 +42,9 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     overdue_from = F.when(promised.isNotNull(), F.greatest(placed, F.date_add(promised, 1)))
 
     def change(day: Column, opened: int = 0, overdue: int = 0) -> Column:
-        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+        return F.struct(
+            day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue")
+        )
 
     def ended(start: Column) -> Column:
         """A shipment before `start` cancels the change on its own day."""

@@ -11,7 +11,6 @@ from martwright.functions.text import strip
 from martwright.operators.graph import groups_by_shared_key
 from martwright.operators.relational import skew_join
 from martwright.operators.star import dim_customer
-from martwright.schemas import ROW_NO
 from martwright.settings import UNKNOWN
 from martwright.workspace import materialize
 
@@ -43,30 +42,8 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     `customers` are the cleaned rows, in all versions. `matched_id` is the lowest id of the person,
     `name_distance` the edit distance between the two accounts' first-delivered names.
     """
-    first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
-    accounts = materialize(
-        customers.select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            *([ROW_NO] if ROW_NO in customers.columns else []),
-            F.when((first != "") & (last != ""), F.array(first, last)).alias("names"),
-            F.array_compact(F.array_append(_contact_keys(), _address_key())).alias("contacts"),
-        )
-    )
-    contacts = accounts.where("names IS NOT NULL").select(
-        F.col("customer_id").alias("node"), "names", F.explode("contacts").alias("contact")
-    )
-    shared = contacts.groupBy("contact").agg((F.min("node") < F.max("node")).alias("shared"))
-    spellings = F.array(F.array_join("names", ""), F.array_join(F.reverse("names"), ""))
-    holdings = (
-        skew_join(contacts, shared.where("shared"), "contact", "left_semi")
-        .withColumn("name", F.explode(spellings))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .select("node", F.concat_ws(" ", F.overlay("name", F.lit(""), "gap", 1), "contact").alias("key"))
-    )
-    members = groups_by_shared_key(materialize(holdings)).toDF("customer_id", "group_id")
-    names = dim_customer(accounts).select("customer_id", "full_name")
+    members = groups_by_shared_key(_near_name_keys(customers)).toDF("customer_id", "group_id")
+    names = materialize(dim_customer(customers).select("customer_id", "full_name"))
     persons = names.toDF("group_id", "matched_name").join(_group_sizes(members), "group_id")
     return skew_join(members.join(names, "customer_id"), persons, "group_id").select(
         "customer_id",
@@ -78,6 +55,27 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     )
 
 
+def _near_name_keys(customers: DataFrame) -> DataFrame:
+    """A key per contact detail that several accounts share and per name with one letter less."""
+    first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
+    details = F.array_compact(F.array_append(_contact_keys(), _address_key()))
+    contacts = materialize(
+        customers.where((first != "") & (last != "")).select(
+            F.col("customer_id").alias("node"),
+            F.array(F.concat(first, last), F.concat(last, first)).alias("names"),
+            F.explode(details).alias("contact"),
+        )
+    )
+    holders = contacts.groupBy("contact").agg((F.min("node") < F.max("node")).alias("several"))
+    shortened = F.overlay("name", F.lit(""), "gap", 1)
+    return materialize(
+        skew_join(contacts, holders.where("several"), "contact", "left_semi")
+        .withColumn("name", F.explode("names"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .select("node", F.unhex(F.md5(F.concat_ws(" ", shortened, "contact"))).alias("key"))
+    )
+
+
 def _group_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
 
@@ -86,7 +84,10 @@ def _contact_keys() -> Column:
     email = F.lower(strip(F.col("email")))
     digits = F.regexp_replace("phone", "[^0-9]", "")
     return F.array_compact(
-        F.array(F.when(email.contains("@"), email), F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits))
+        F.array(
+            F.when(email.contains("@"), email),
+            F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits),
+        )
     )
 
 

@@ -25,18 +25,23 @@ def unusual_lines(
 
     Quartiles are taken on a fixed grid of values, so a best-seller's summary has a bounded size.
     """
-    scaled = {"price": F.log("list_price"), "quantity": F.log("quantity"), "discount": F.col("discount")}
+    scaled = {
+        "price": F.log("list_price"),
+        "quantity": F.log("quantity"),
+        "discount": F.col("discount"),
+    }
 
     def quartiles(value: Column) -> Column:
         on_grid = F.rint(value * _GRID_STEPS) / _GRID_STEPS
         return F.when(F.count("*") >= min_lines, F.percentile(on_grid, [0.25, 0.5, 0.75]))
 
     catalogue = products.select("product_id", F.col("list_price").alias("catalogue_price"))
+    as_catalogued = F.array_repeat(F.log("catalogue_price"), 3)
     norms = (
         lines.groupBy("product_id")
         .agg(*[quartiles(value).alias(f"usual_{name}") for name, value in scaled.items()])
         .join(catalogue, "product_id", "left")
-        .withColumn("usual_price", F.coalesce("usual_price", F.array_repeat(F.log("catalogue_price"), 3)))
+        .withColumn("usual_price", F.coalesce("usual_price", as_catalogued))
     )
 
     def distance(name: str) -> Column:

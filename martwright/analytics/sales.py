@@ -23,7 +23,11 @@ def sales_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Data
         .transform(with_dimension, products, "category_name")
         .withColumns({"year": key_year(F.col("date_id")), "store_state": F.col("state")})
         .groupBy("order_id", *axes)
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), revenue().alias("revenue"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            revenue().alias("revenue"),
+        )
     )
     cube = per_order.cube(*axes).agg(
         F.grouping_id().cast("int").alias("grouping_level"),

@@ -19,7 +19,10 @@ def active_customers(sales: DataFrame, precision: int = 15) -> DataFrame:
     months = (
         dated(sales)
         .groupBy(key_month(F.col("date_id")).alias("period"))
-        .agg(F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.hll_sketch_agg("customer_id", precision).alias("sketch"),
+        )
     )
     trailing_year = Window.orderBy(month_number(F.col("period"))).rangeBetween(-11, 0)
     year_sketch = F.hll_union_agg("sketch").over(trailing_year)
@@ -51,7 +54,8 @@ def frequent_products(sales: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch that tracks m items miscounts by less than 3/m of the lines. With
     m = 20/`share` that stays inside the margin around the cut, which lies midway.
     """
-    top = F.call_function("approx_top_k", "product_id", F.lit(int(2 / share)), F.lit(int(20 / share)))
+    reported, tracked = F.lit(int(2 / share)), F.lit(int(20 / share))
+    top = F.call_function("approx_top_k", "product_id", reported, tracked)
     return (
         dated(sales)
         .groupBy(key_year(F.col("date_id")).alias("year"))

@@ -61,13 +61,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     layers = output_layers(spark, args.output, args.format, args.facts_by_day)
-    result = refresh(spark, _sources(spark, args), layers, args.run_time, _settings(args), args.resume)
+    origin, settings = _sources(spark, args), _settings(args)
+    result = refresh(spark, origin, layers, args.run_time, settings, args.resume)
+    star_schema = result.tables["mart"]
     if args.warehouse_schema:
         warehouse = CatalogSchema(spark, args.warehouse_schema, f"{args.output}/warehouse")
-        publish({**result.tables["mart"], "orders": result.tables["transformed"]["orders"]}, warehouse)
+        publish({**star_schema, "orders": result.tables["transformed"]["orders"]}, warehouse)
         warehouse.create_views()
     if args.warehouse_url:
-        publish(result.tables["mart"], _database(spark, args.warehouse_url, args.warehouse_login))
+        publish(star_schema, _database(spark, args.warehouse_url, args.warehouse_login))
     result.summary().show(100, truncate=False)
 
 
@@ -166,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--rate-log", help="Parquet table of exchange-rate responses")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     command.add_argument("--facts-by-day", action="store_true", help="partition the fact table")
-    command.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    now = datetime.now().replace(microsecond=0)
+    command.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="ISO 8601")
     command.add_argument("--resume", action="store_true", help="continue the run at --run-time")
     command.add_argument("--warehouse-schema", help="publish mart and views to this Spark schema")
     command.add_argument("--warehouse-url", help="publish the mart to this JDBC database")

@@ -21,7 +21,9 @@ def predict_categories(products: DataFrame, smoothing: float = 20.0) -> DataFram
         products.select("product_id", "category_name", _features().alias("features")),
         labelled=F.count("category_name"),
     )
-    features = products.select("product_id", "category_name", F.explode("features").alias("feature"))
+    features = products.select(
+        "product_id", "category_name", F.explode("features").alias("feature")
+    )
     counts = materialize(
         features.dropna()
         .groupBy("feature", F.col("category_name").alias("candidate"))
@@ -36,13 +38,14 @@ def predict_categories(products: DataFrame, smoothing: float = 20.0) -> DataFram
     evidence = F.log1p((F.col("with_feature") - own) / (smoothing * prior))
     # Decimal terms make the sum, and so the choice between close categories, repeatable.
     term = F.when(is_prior, F.log(prior)).otherwise(evidence).cast("decimal(8,5)")
+    best_first = F.struct(-F.col("score"), "candidate")
     predictions = (
         skew_join(features, skew_join(counts, sizes, "candidate"), "feature", "inner")
         .where(F.col("size") > own)
         .groupBy("product_id", "candidate")
         .agg(F.sum(term).alias("score"))
         .groupBy("product_id")
-        .agg(F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("predicted_category"))
+        .agg(F.min_by("candidate", best_first).alias("predicted_category"))
     )
     return products.drop("features").join(predictions, "product_id", "left")
 

@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
@@ -22,13 +22,15 @@ def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
     orders are counted per combination of those, so the optimiser iterates over a weighted table
     that stops growing with their number. Features are hashed, which admits unseen stores.
     """
-    late = is_late(F.col("required_date"), F.col("shipped_date"))
-    counted = _with_features(_with_outcome(past)).groupBy(*_FEATURES, late.cast("double").alias("label"))
+    labelled = _with_features(_with_outcome(past)).withColumn("label", _was_late().cast("double"))
     training, seen = materialize_measured(
-        counted.count(), orders=sum_or_zero("count"), late=sum_or_zero(F.col("count") * F.col("label"))
+        labelled.groupBy(*_FEATURES, "label").count(),
+        orders=sum_or_zero("count"),
+        late=sum_or_zero(F.col("count") * F.col("label")),
     )
     if seen["late"] in (0, seen["orders"]):
-        return orders.withColumn("late_probability", F.lit((seen["late"] + 1) / (seen["orders"] + 2)))
+        smoothed_share = (seen["late"] + 1) / (seen["orders"] + 2)
+        return orders.withColumn("late_probability", F.lit(smoothed_share))
 
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**14
@@ -41,9 +43,9 @@ def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
 def late_delivery_backtest(orders: DataFrame, year: int) -> DataFrame:
     """Score the shipped orders of `year` with a model of earlier years, beside what happened."""
     placed_in = F.year("order_date")
-    scored = late_delivery_risk(orders.where(placed_in < year), _with_outcome(orders.where(placed_in == year)))
-    late = is_late(F.col("required_date"), F.col("shipped_date"))
-    return scored.select("order_id", late.alias("is_late_delivery"), "late_probability")
+    past, current = orders.where(placed_in < year), orders.where(placed_in == year)
+    scored = late_delivery_risk(past, _with_outcome(current))
+    return scored.select("order_id", _was_late().alias("is_late_delivery"), "late_probability")
 
 
 def _fit(training: DataFrame) -> LogisticRegressionModel:
@@ -54,6 +56,10 @@ def _fit(training: DataFrame) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(path)
 
 
+def _was_late() -> Column:
+    return is_late(F.col("required_date"), F.col("shipped_date"))
+
+
 def _with_outcome(orders: DataFrame) -> DataFrame:
     return orders.dropna(subset=["required_date", "shipped_date"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.relational import skew_join, top_k_per_group, with_global_rank
-from martwright.workspace import materialize, materialize_measured
+from martwright.workspace import materialize
 
 # Added to a group's lines, so that the chance purchases of a tiny group do not look like a taste.
 _GROUP_DAMPING = 50
@@ -20,33 +20,18 @@ _RANKING = ["is_shared", "taste"]
 
 def recommend_products(sales: DataFrame, offers: int = 5, passes: int = 2) -> DataFrame:
     """For each customer in `sales`, the `offers` best-scoring products they have not bought."""
-    purchases, seen = materialize_measured(
+    purchases = materialize(
         sales.dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("lines")),
-        lines=F.sum("lines"),
+        .agg(F.count("*").alias("lines"))
     )
-    popularity = purchases.groupBy("product_id").agg((F.sum("lines") / (seen["lines"] or 1)).alias("score"))
-    # Buying what everyone buys says little about taste.
-    telling = F.col("lines") * F.pow(F.log("score"), 2)
-    votes = materialize(
-        skew_join(purchases, popularity, "product_id").select(
-            *purchases.columns, F.ceil(telling * 100).alias("votes")
-        )
-    )
-    grouped = materialize(skew_join(purchases, _taste_groups(votes, passes), "customer_id"))
-
-    group_lines = grouped.groupBy("taste").agg(F.sum("lines").alias("group_lines"))
-    liked = skew_join(
-        grouped.groupBy("taste", "product_id").agg(F.sum("lines").alias("lines")), group_lines, "taste"
-    ).select("taste", "product_id", (F.col("lines") / (F.col("group_lines") + _GROUP_DAMPING)).alias("score"))
-
-    def in_both_rankings(own: DataFrame, shared: DataFrame) -> DataFrame:
-        everyone = shared.withColumns({"is_shared": F.lit(True), "taste": F.lit(0)})
-        return own.withColumn("is_shared", F.lit(False)).unionByName(everyone)
-
+    popularity = materialize(_popularity(purchases))
+    tastes = _taste_groups(purchases, popularity, passes)
+    grouped = materialize(skew_join(purchases, tastes, "customer_id"))
     candidates = _best_not_bought(
-        in_both_rankings(liked, popularity), in_both_rankings(grouped, purchases), offers
+        _in_both_rankings(_preferences(grouped), popularity),
+        _in_both_rankings(grouped, purchases),
+        offers,
     )
     scores = candidates.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), F.asc("product_id")]
@@ -54,12 +39,32 @@ def recommend_products(sales: DataFrame, offers: int = 5, passes: int = 2) -> Da
     return ranked.select("customer_id", "offer_rank", "product_id", "score")
 
 
-def _taste_groups(votes: DataFrame, passes: int) -> DataFrame:
+def _popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's share of all lines, as `score`."""
+    all_lines = purchases.agg(F.sum("lines")).scalar()
+    products = purchases.groupBy("product_id").agg(F.sum("lines").alias("product_lines"))
+    return products.select("product_id", (F.col("product_lines") / all_lines).alias("score"))
+
+
+def _preferences(grouped: DataFrame) -> DataFrame:
+    """Each product's damped share of the lines of each taste group, as `score`."""
+    groups = grouped.groupBy("taste").agg(F.sum("lines").alias("group_lines"))
+    products = grouped.groupBy("taste", "product_id").agg(F.sum("lines").alias("lines"))
+    score = F.col("lines") / (F.col("group_lines") + _GROUP_DAMPING)
+    return skew_join(products, groups, "taste").select("taste", "product_id", score.alias("score"))
+
+
+def _taste_groups(purchases: DataFrame, popularity: DataFrame, passes: int) -> DataFrame:
     """Each customer's `taste`. Customers and products take turns adopting each other's labels."""
+    # Buying what everyone buys says little about taste. Whole votes keep the sums repeatable.
+    weight = F.ceil(100 * F.col("lines") * F.pow(F.log("score"), 2))
+    rated = skew_join(purchases, popularity, "product_id")
+    votes = materialize(rated.select("customer_id", "product_id", weight.alias("votes")))
 
     def elect(voter: str, ballots: DataFrame) -> DataFrame:
         tally = ballots.groupBy(voter, "taste").agg(F.sum("votes").alias("votes"))
-        return tally.groupBy(voter).agg(F.max_by("taste", F.struct("votes", "taste")).alias("taste"))
+        winner = F.max_by("taste", F.struct("votes", "taste"))
+        return tally.groupBy(voter).agg(winner.alias("taste"))
 
     customers = elect("customer_id", votes.withColumn("taste", F.col("product_id")))
     for _ in range(passes):
@@ -68,6 +73,11 @@ def _taste_groups(votes: DataFrame, passes: int) -> DataFrame:
     return customers
 
 
+def _in_both_rankings(own: DataFrame, shared: DataFrame) -> DataFrame:
+    everyone = shared.withColumns({"is_shared": F.lit(True), "taste": F.lit(0)})
+    return own.withColumn("is_shared", F.lit(False)).unionByName(everyone)
+
+
 def _best_not_bought(rankings: DataFrame, purchases: DataFrame, offers: int) -> DataFrame:
     """At least the first `offers` unbought products of each ranking that a customer follows.
 
@@ -77,20 +87,20 @@ def _best_not_bought(rankings: DataFrame, purchases: DataFrame, offers: int) ->
     order = [*map(F.col, _RANKING), F.desc("score"), F.col("product_id")]
     places = with_global_rank(rankings, order, "place")
     tops = places.groupBy(*_RANKING).agg((F.min("place") - 1).alias("top"))
+
     follower = ["customer_id", *_RANKING]
-    followers = skew_join(purchases.groupBy(*follower).count(), tops, _RANKING)
-    bought = skew_join(purchases, places, [*_RANKING, "product_id"])
-    taken = materialize(
-        skew_join(bought, followers, follower)
-        .where(F.col("place") - F.col("top") <= F.col("count") + offers)
-        .select(*follower, "place", (F.col("top") + F.col("count") + offers).alias("deepest"))
-        .union(followers.select(*follower, "top", F.col("top") + F.col("count") + offers))
+    followers = skew_join(purchases.groupBy(*follower).count(), tops, _RANKING).select(
+        *follower, "top", (F.col("top") + F.col("count") + offers).alias("deepest")
     )
+    bought = skew_join(skew_join(purchases, places, [*_RANKING, "product_id"]), followers, follower)
+    taken = bought.where("place <= deepest").select(*follower, "place", "deepest").union(followers)
+
+    nearby = F.posexplode(F.sequence("place", F.col("place") + offers))
     free = (
-        taken.select(*follower, "deepest", F.posexplode(F.sequence("place", F.col("place") + offers)))
-        .where("col <= deepest")
-        .groupBy(*follower, F.col("col").alias("place"))
-        .agg(F.min("pos").alias("distance"))
+        taken.select(*follower, "deepest", nearby.alias("distance", "place"))
+        .where("place <= deepest")
+        .groupBy(*follower, "place")
+        .agg(F.min("distance").alias("distance"))
         .where("distance > 0")
     )
     return skew_join(free, places, [*_RANKING, "place"], "inner")

@@ -28,7 +28,9 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     def scaled(value: Column, mean: float, deviation: float | None) -> Column:
         return (value - mean) / deviation if deviation else F.lit(0.0)
 
-    points = customers.withColumn("features", array_to_vector(F.array(*map(scaled, logs, means, deviations))))
+    points = customers.withColumn(
+        "features", array_to_vector(F.array(*map(scaled, logs, means, deviations)))
+    )
     clustered = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points).transform(points)
     clusters = (
         clustered.groupBy("prediction")

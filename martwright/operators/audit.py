@@ -141,16 +141,14 @@ def revenue_reconciliation(
     order_totals = lines.groupBy("order_id").agg(revenue().alias("revenue"))
     product_totals = sales.groupBy("product_id").agg(revenue().alias("revenue"))
     categorised = products.where(F.isnotnull("category_name"))
+    undated = sum_or_zero(F.when(F.isnull("date_id"), exact(F.col("final_price_usd"))))
     reported = sum_or_zero(F.col("revenue_usd").cast(TOTAL))
     figures = side_by_side(
         order_totals.join(conflicts, "order_id", "left").agg(
             sum_or_zero("revenue").alias("lines_usd"),
             sum_or_zero(F.col("revenue") * (F.col("count") - 1)).alias("fanout_usd"),
         ),
-        sales.agg(
-            revenue().alias("fact_usd"),
-            sum_or_zero(F.when(F.isnull("date_id"), exact(F.col("final_price_usd")))).alias("undated_usd"),
-        ),
+        sales.agg(revenue().alias("fact_usd"), undated.alias("undated_usd")),
         monthly_report.agg(reported.alias("monthly_report_usd")),
         product_totals.join(categorised, "product_id", "left_anti").agg(
             sum_or_zero("revenue").alias("uncategorised_usd")

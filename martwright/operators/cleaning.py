@@ -149,7 +149,7 @@ def clean_counted(raw: DataFrame, rules: TableRules) -> tuple[DataFrame, Callabl
 
 
 def quality_funnel(raw: DataFrame, rules: TableRules) -> DataFrame:
-    """One row of `FUNNEL_COLUMNS`: the rows before, less the three kinds of drop, are those after."""
+    """One row of `FUNNEL_COLUMNS`. The rows before, less the three drops, are the rows after."""
     return _graded(raw, rules.for_columns(raw.columns)).agg(*_funnel_counts())
 
 
@@ -179,7 +179,7 @@ def rejected_rows(raw: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _inspected(raw: DataFrame, columns: Sequence[str], rules: TableRules) -> DataFrame:
-    """All rows with their gaps filled, noting how many there were and whether the row is complete."""
+    """All rows with gaps filled, noting how many there were and whether the row is complete."""
     counted = normalize_missing(raw).withColumn("_missing", null_cells(columns))
     return fill_defaults(counted, rules.fills).withColumn("_complete", _is_complete(rules.required))
 

@@ -102,7 +102,9 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).cast(kinds[name]).alias(name) for name in measures]
     state, ancestors_before = nodes.withColumn("lowest", F.col("parent")), None
     while True:
-        onward = state.select("node", "parent", "lowest").toDF("parent", "next_parent", "next_lowest")
+        onward = state.select("node", "parent", "lowest").toDF(
+            "parent", "next_parent", "next_lowest"
+        )
         own = skew_join(state, onward, "parent").select(
             "node",
             F.col("next_parent").alias("parent"),
@@ -110,7 +112,9 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
             (F.col("next_lowest") < F.col("lowest")).alias("lowered"),
             *measures,
         )
-        handed_up = state.where("parent IS NOT NULL").select(F.col("parent").alias("node"), *measures)
+        handed_up = state.where("parent IS NOT NULL").select(
+            F.col("parent").alias("node"), *measures
+        )
         state, measured = materialize_measured(
             own.unionByName(handed_up, allowMissingColumns=True)
             .groupBy("node")
@@ -131,7 +135,11 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     cycles = state.where("is_ancestor").select("node", F.col("lowest").alias("cycle"))
     looping = nodes.drop("parent").join(state.select("node", "parent").dropna(), "node")
-    totals = skew_join(looping, cycles.toDF("parent", "cycle"), "parent").groupBy("cycle").agg(*sums)
+    totals = (
+        skew_join(looping, cycles.toDF("parent", "cycle"), "parent")
+        .groupBy("cycle")
+        .agg(*sums)
+    )
     on_cycles = skew_join(cycles, totals, "cycle").drop("cycle")
     return state.where("NOT is_ancestor").select("node", *measures).unionByName(on_cycles)
 

@@ -126,7 +126,7 @@ def discount_correlation(discounts: DataFrame) -> DataFrame:
 
 
 def flag_rates(orders: DataFrame, **flags: str) -> DataFrame:
-    """One row: `order_rows`, and for each `name=flag` the `<name>_rows` and `<name>_pct` with it."""
+    """One row: `order_rows`, and `<name>_rows` and `<name>_pct` for each `name=flag`."""
     rows = F.count("*")
     counts = {name: F.count_if(flag) for name, flag in flags.items()}
     return orders.agg(
@@ -166,6 +166,7 @@ def long_format(reports: Mapping[str, DataFrame], name_column: str) -> DataFrame
         key, *others = report.schema.fields
         measures = [field.name for field in others if isinstance(field.dataType, NumericType)]
         values = [F.col(name).cast("double").alias(name) for name in measures]
-        return report.unpivot([F.col(key.name).cast("string").alias("label")], values, "measure", "value")
+        label = F.col(key.name).cast("string").alias("label")
+        return report.unpivot([label], values, "measure", "value")
 
     return stack_labelled({name: figures(report) for name, report in reports.items()}, name_column)

@@ -97,7 +97,8 @@ def order_keys(orders: DataFrame) -> DataFrame:
 
 def match_lines(lines: DataFrame, keys: DataFrame, how: str = "left") -> DataFrame:
     """Fact rows from priced lines and `order_keys`."""
-    matched = skew_join(lines, keys.withColumn("date_id", date_key(F.col("order_date"))), "order_id", how)
+    dated_keys = keys.withColumn("date_id", date_key(F.col("order_date")))
+    matched = skew_join(lines, dated_keys, "order_id", how)
     totals = [name for name in lines.columns if name.startswith("final_price_")]
     return select_existing(matched, [*FACT_KEYS, *FACT_MEASURES, *totals])
 

@@ -107,7 +107,9 @@ class Retail:
     @cached_property
     def product_categories(self) -> DataFrame:
         """`dim_product` without brands."""
-        return star.dim_product(enrich.with_category(self.valid("products"), self.valid("categories")))
+        return star.dim_product(
+            enrich.with_category(self.valid("products"), self.valid("categories"))
+        )
 
     @cached_property
     def dim_order(self) -> DataFrame:

@@ -91,7 +91,9 @@ def report_tables(mart: Tables, orders: DataFrame) -> dict[str, DataFrame]:
         "top_products": reports.top_products(sales, products),
         "category_revenue": reports.category_revenue(sales, products),
         "order_status_mix": reports.order_status_mix(mart["dim_order"]),
-        "delivery_by_store": reports.delivery_by_store(orders, mart["dim_order"], mart["dim_store"]),
+        "delivery_by_store": reports.delivery_by_store(
+            orders, mart["dim_order"], mart["dim_store"]
+        ),
         "customer_states": reports.customer_states(mart["dim_customer"]),
         "yearly_revenue": reports.yearly_revenue(sales),
         "discount_vs_revenue": reports.discount_vs_revenue(sales, products),

@@ -73,7 +73,9 @@ TOP_PRODUCTS_PER_STORE = f"""
 """
 
 ROLLING_STORE_REVENUE = f"""
-    WITH daily AS (SELECT store_id, sale_date, {total()} AS revenue FROM ({DATED_SALES}) GROUP BY ALL)
+    WITH daily AS (
+        SELECT store_id, sale_date, {total()} AS revenue FROM ({DATED_SALES}) GROUP BY ALL
+    )
     SELECT store_id, sale_date, revenue::DOUBLE AS revenue_usd,
            (sum(revenue) OVER (by_day RANGE INTERVAL 6 DAYS PRECEDING))::DOUBLE AS revenue_7d_usd,
            (sum(revenue) OVER (by_day RANGE INTERVAL 27 DAYS PRECEDING))::DOUBLE AS revenue_28d_usd,
@@ -121,7 +123,9 @@ COHORT_RETENTION = f"""
     WITH sales AS (
         SELECT *, min(period) OVER (PARTITION BY customer_id) AS cohort_month FROM ({DATED_SALES})
     ),
-    cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY 1)
+    cohorts AS (
+        SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY 1
+    )
     SELECT cohort_month, date_diff('month', cohort_month, period)::INT AS months_since, cohort_size,
            count(DISTINCT customer_id) AS active_customers,
            100 * count(DISTINCT customer_id) / cohort_size AS retention_pct,

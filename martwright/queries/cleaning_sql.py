@@ -107,7 +107,9 @@ _NUMBERS = {
     "order_items": LINE_NUMBERS,
     "products": ("list_price",),
 }
-MERGED_ROWS = {name: merged(rows, name, *_NUMBERS.get(name, ())) for name, rows in COMPLETE_ROWS.items()}
+MERGED_ROWS = {
+    name: merged(rows, name, *_NUMBERS.get(name, ())) for name, rows in COMPLETE_ROWS.items()
+}
 
 CLEAN_ORDERS = valid_orders(MERGED_ROWS["orders"])
 CLEAN_ORDER_ITEMS = valid_lines(MERGED_ROWS["order_items"])

@@ -37,7 +37,8 @@ def full_refresh(
     """Run the whole refresh, and return the rows and control total of each stored table."""
     output = output or new_folder(spark, "refresh")
     settings = Settings(target_currency=currency)
-    return refresh(spark, RawFolder(spark, folder), output, run_time, settings).summary().drop("reused")
+    result = refresh(spark, RawFolder(spark, folder), output, run_time, settings)
+    return result.summary().drop("reused")
 
 
 def clean_catalog(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -76,7 +77,9 @@ def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
         "dim_order": retail.order_states,
     }
     mart = scratch_layer(spark, "mart").write_all(needed)
-    stored = scratch_layer(spark, "reports").write_all(report_tables(mart, retail.cleaned("orders")))
+    stored = scratch_layer(spark, "reports").write_all(
+        report_tables(mart, retail.cleaned("orders"))
+    )
     return long_format(stored, "report")
 
 
@@ -114,7 +117,9 @@ def export_csv_layer(spark: SparkSession, folder: str, run_time: datetime = RUN_
 
 
 def _cleaned_layer(spark: SparkSession, folder: str, run_time: datetime) -> dict[str, DataFrame]:
-    return store_cleaned(RawFolder(spark, folder).extract(run_time), scratch_layer(spark, "cleaned"))
+    return store_cleaned(
+        RawFolder(spark, folder).extract(run_time), scratch_layer(spark, "cleaned")
+    )
 
 
 def _stored_mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

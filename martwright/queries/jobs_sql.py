@@ -24,12 +24,33 @@ MART_ROWS = {
 _REPORTS = {
     "monthly_sales": (reports_sql.MONTHLY_SALES, "period", "revenue_usd"),
     "top_products": (reports_sql.TOP_PRODUCTS, "product_name", "revenue_usd", "revenue_rank"),
-    "category_revenue": (reports_sql.CATEGORY_REVENUE, "category_name", "revenue_usd", "revenue_rank"),
-    "order_status_mix": (reports_sql.ORDER_STATUS_MIX, "order_status_label", "order_count", "share_pct"),
-    "delivery_by_store": (reports_sql.DELIVERY_BY_STORE, "store_name", "on_time", "late", "not_shipped"),
+    "category_revenue": (
+        reports_sql.CATEGORY_REVENUE,
+        "category_name",
+        "revenue_usd",
+        "revenue_rank",
+    ),
+    "order_status_mix": (
+        reports_sql.ORDER_STATUS_MIX,
+        "order_status_label",
+        "order_count",
+        "share_pct",
+    ),
+    "delivery_by_store": (
+        reports_sql.DELIVERY_BY_STORE,
+        "store_name",
+        "on_time",
+        "late",
+        "not_shipped",
+    ),
     "customer_states": (reports_sql.CUSTOMER_STATES, "state", "customer_count", "count_rank"),
     "yearly_revenue": (reports_sql.YEARLY_REVENUE, "year", "revenue_usd"),
-    "discount_vs_revenue": (reports_sql.DISCOUNT_VS_REVENUE, "product_id", "avg_discount_pct", "revenue_usd"),
+    "discount_vs_revenue": (
+        reports_sql.DISCOUNT_VS_REVENUE,
+        "product_id",
+        "avg_discount_pct",
+        "revenue_usd",
+    ),
 }
 
 _VIEWS = {
@@ -101,9 +122,13 @@ def _figures(name_column: str, name: str, rows: str, key: str, *measures: str) -
     """
 
 
-REPORT_FIGURES = " UNION ALL ".join(_figures("report", name, *spec) for name, spec in _REPORTS.items())
+REPORT_FIGURES = " UNION ALL ".join(
+    _figures("report", name, *spec) for name, spec in _REPORTS.items()
+)
 
-VIEW_FIGURES = " UNION ALL ".join(_figures("view_name", name, *spec) for name, spec in _VIEWS.items())
+VIEW_FIGURES = " UNION ALL ".join(
+    _figures("view_name", name, *spec) for name, spec in _VIEWS.items()
+)
 
 EXPORTED_CUSTOMERS = f"""
     SELECT customer_id, nullif(COLUMNS(* EXCLUDE (customer_id, row_no)), ''), row_no,

@@ -52,7 +52,9 @@ def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """On-time, late and unshipped orders per store."""
     retail = Retail(spark, folder).storing("orders")
-    return reports.delivery_by_store(retail.cleaned("orders"), retail.order_states, retail.dim_store)
+    return reports.delivery_by_store(
+        retail.cleaned("orders"), retail.order_states, retail.dim_store
+    )
 
 
 def customer_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +89,9 @@ def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows, and their revenue, that point to no dimension row."""
     retail = Retail(spark, folder)
-    known = {key: retail.valid(name).select(key).distinct() for name, key in _DIMENSION_KEYS.items()}
+    known = {
+        key: retail.valid(name).select(key).distinct() for name, key in _DIMENSION_KEYS.items()
+    }
     return audit.orphan_keys(retail.sales, known)
 
 
@@ -95,7 +99,8 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The ids for which a dimension chose among several rows, and the columns that disagree."""
     retail = Retail(spark, folder)
     conflicts = {
-        name: audit.key_conflicts(retail.cleaned(name), key) for name, key in _DIMENSION_KEYS.items()
+        name: audit.key_conflicts(retail.cleaned(name), key)
+        for name, key in _DIMENSION_KEYS.items()
     }
     return stack_labelled(conflicts, "dataset")
 

@@ -20,7 +20,9 @@ REVENUE = f"{total()}::DOUBLE"
 
 SALES_WITH_PRODUCTS = f"SELECT * FROM ({FACT_SALES}) LEFT JOIN ({DIM_PRODUCT}) USING (product_id)"
 
-MONTHLY_SALES = f"SELECT period, {REVENUE} AS revenue_usd FROM ({DATED_SALES}) GROUP BY 1 ORDER BY 1"
+MONTHLY_SALES = (
+    f"SELECT period, {REVENUE} AS revenue_usd FROM ({DATED_SALES}) GROUP BY 1 ORDER BY 1"
+)
 
 YEARLY_REVENUE = f"SELECT year, {REVENUE} AS revenue_usd FROM ({DATED_SALES}) GROUP BY 1 ORDER BY 1"
 
@@ -137,7 +139,9 @@ ORPHAN_KEYS = f"WITH sales AS ({FACT_SALES})" + " UNION ALL ".join(
 
 def _conflicts(dataset: str) -> str:
     key, *values, _ = RAW_SCHEMAS[dataset].fieldNames()
-    differing = (f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(values))
+    differing = (
+        f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(values)
+    )
     return f"""
         SELECT '{dataset}' AS dataset, {key} AS entity_id, count(*) AS versions,
                min(row_no) AS kept_row_no,
@@ -148,7 +152,9 @@ def _conflicts(dataset: str) -> str:
     """
 
 
-KEY_CONFLICTS = " UNION ALL ".join(map(_conflicts, ("orders", "customers", "products", "stores", "staffs")))
+KEY_CONFLICTS = " UNION ALL ".join(
+    map(_conflicts, ("orders", "customers", "products", "stores", "staffs"))
+)
 
 STALE_ORDER_STATES = f"""
     WITH states AS (

@@ -44,7 +44,8 @@ RATE_HISTORY = f"""
     FROM entries
     QUALIFY position = max(position) OVER (PARTITION BY fetch_id, currency_code)
     UNION ALL
-    SELECT fetch_id, fetched_at, unnest((SELECT list(rate) FROM ({FALLBACK_RATES}) rate), recursive := true)
+    SELECT fetch_id, fetched_at,
+           unnest((SELECT list(rate) FROM ({FALLBACK_RATES}) rate), recursive := true)
     FROM rate_payloads ANTI JOIN entries USING (fetch_id)
 """
 

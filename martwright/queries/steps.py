@@ -200,7 +200,9 @@ def distinct_projection(spark: SparkSession, folder: str) -> DataFrame:
 def date_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's date with the key of its day."""
     orders = Retail(spark, folder).cleaned("orders")
-    return orders.select(*_ORDER, "order_date", dates.date_key(F.col("order_date")).alias("date_id"))
+    return orders.select(
+        *_ORDER, "order_date", dates.date_key(F.col("order_date")).alias("date_id")
+    )
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:

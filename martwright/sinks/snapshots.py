@@ -100,7 +100,9 @@ class Snapshot:
         buckets = self._state["tables"].setdefault(name, empty)["buckets"]
         written = Storage(self._spark).entries(f"{self._root}/{folder}")
         for entry in written:
-            buckets.setdefault(entry.name.removeprefix("bucket="), []).append(f"{folder}/{entry.name}")
+            buckets.setdefault(entry.name.removeprefix("bucket="), []).append(
+                f"{folder}/{entry.name}"
+            )
         return self._spark.read.schema(rows.schema).parquet(*[entry.path for entry in written])
 
     def replace(

@@ -51,10 +51,13 @@ def csv_rows(documents: DataFrame, schema: StructType) -> DataFrame:
     """One row per CSV record, numbered by `record_no`, with `schema` applied by header name."""
     keys, names = _keys(documents), schema.fieldNames()
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
-    records = _csv_records(documents).select(
-        *keys, positions.alias("positions"), "records"
-    ).select(*keys, "positions", F.posexplode_outer("records").alias("record_no", "record"))
-    fields = records.where("record_no > 0").withColumn("fields", _csv_fields(F.col("record")))
+    fields = (
+        _csv_records(documents)
+        .withColumn("positions", positions)
+        .select(*keys, "positions", F.posexplode_outer("records").alias("record_no", "record"))
+        .where("record_no > 0")
+        .withColumn("fields", _csv_fields(F.col("record")))
+    )
     texts = [
         _unquoted(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(names)
@@ -108,16 +111,18 @@ def json_cells(documents: DataFrame) -> DataFrame:
     """The `column`, `_label` and `text` of every cell in JSON documents laid out by column."""
     keys = _keys(documents)
     columns = parse_json(F.col("content"), "map<string, map<string, string>>")
-    return documents.select(*keys, F.posexplode(columns).alias("column_no", "column", "cells")).select(
-        *keys, "column_no", "column", F.posexplode("cells").alias("cell_no", "_label", "text")
-    )
+    by_column = documents.select(*keys, F.posexplode(columns).alias("column_no", "column", "cells"))
+    cells = F.posexplode("cells").alias("cell_no", "_label", "text")
+    return by_column.select(*keys, "column_no", "column", cells)
 
 
 def cells_to_rows(cells: DataFrame, columns: list[str]) -> DataFrame:
     """Gather `json_cells` into one row per `_label`. Of repeated cells the last one counts."""
     row = [name for name in cells.columns if name not in ("column_no", "column", "cell_no", "text")]
     place = F.struct("column_no", "cell_no")
-    values = [F.max_by("text", F.when(F.col("column") == name, place)).alias(name) for name in columns]
+    values = [
+        F.max_by("text", F.when(F.col("column") == name, place)).alias(name) for name in columns
+    ]
     return cells.groupBy(*row).agg(*values)
 
 

@@ -82,7 +82,10 @@ class RawFolder:
             name: stamp(table, FROM_DATABASE if name in _DATABASE_TABLES else FROM_LAKE, run_time)
             for name, table in self.tables().items()
         }
-        return {**datasets, "exchange_rates": extract_rates(self.rate_payloads(), run_time, settings)}
+        return {
+            **datasets,
+            "exchange_rates": extract_rates(self.rate_payloads(), run_time, settings),
+        }
 
     def paths(self) -> list[str]:
         return [*(self._path(f"raw_{name}") for name in RAW_SCHEMAS), self._path("rate_payloads")]
@@ -113,7 +116,9 @@ class SourceSystems:
         }
 
     def paths(self) -> list[str]:
-        folders = [source for source in (self.database, self.lake) if isinstance(source, LakeFolder)]
+        folders = [
+            source for source in (self.database, self.lake) if isinstance(source, LakeFolder)
+        ]
         tables = [table.path for folder in folders for table in folder.find_tables().values()]
         return [*tables, self.rate_log] if self.rate_log else tables
 

@@ -101,7 +101,9 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 def describe_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
     """The number of files under `paths` and a hash of their names, sizes and times of change."""
-    listing = spark.read.load([_literal(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    listing = spark.read.load(
+        [_literal(path) for path in paths], "binaryFile", recursiveFileLookup=True
+    )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return tuple(listing.agg(F.count("*"), digest).first())
 

@@ -49,9 +49,11 @@ class LakeFolder:
     def read_tables(self) -> dict[str, DataFrame]:
         """Every table; known ones in their declared schema."""
         found = self.find_tables()
-        return for_each_table(
-            self.spark, found, lambda name: read_table(self.spark, *found[name], RAW_SCHEMAS.get(name))
-        )
+
+        def read(name: str) -> DataFrame:
+            return read_table(self.spark, *found[name], RAW_SCHEMAS.get(name))
+
+        return for_each_table(self.spark, found, read)
 
 
 def choose_files(listing: DataFrame) -> DataFrame:

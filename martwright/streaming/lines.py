@@ -44,7 +44,9 @@ def start_monthly_sales(
 
     def add(lines: DataFrame, batch_id: int) -> None:
         # Evaluating the batch advances the state of seen lines, so a replay needs this step too.
-        totals = lines.groupBy("order_id").agg(F.count("*").alias("lines"), revenue().alias("revenue"))
+        totals = lines.groupBy("order_id").agg(
+            F.count("*").alias("lines"), revenue().alias("revenue")
+        )
         per_order = materialize(totals, store.spark)
         state = store.latest()
         if state.has_applied(batch_id):
@@ -59,7 +61,8 @@ def start_monthly_sales(
         state.replace(MONTHLY_SALES, months.agg(*sums))
         state.commit(batch_id)
 
-    return runner.for_each_batch(price_in_dollars(clean(raw_lines, settings.rules("order_items"))), add)
+    new_lines = price_in_dollars(clean(raw_lines, settings.rules("order_items")))
+    return runner.for_each_batch(new_lines, add)
 
 
 def quality_counters(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

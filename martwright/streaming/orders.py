@@ -26,13 +26,15 @@ def start_fact_sales(
     runner: StreamRunner,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Match streams of lines and headers, whichever comes first, into the tables of `load_sales`."""
+    """Match lines and headers, whichever comes first, into the tables of `load_sales`."""
     arrivals = raw_lines.select(F.struct("*").alias("line")).unionByName(
         raw_orders.select(F.struct("*").alias("header")), allowMissingColumns=True
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines, headers = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in batch.columns)
+        lines, headers = (
+            batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in batch.columns
+        )
         load_sales(store, lines, headers, rate, settings)
 
     return runner.for_each_batch(arrivals, load)

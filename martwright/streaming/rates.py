@@ -28,7 +28,9 @@ def start_current_rates(
         )
         state = store.latest()
         known = state.read(CURRENT_RATES, like=good).unionByName(good)
-        state.replace(CURRENT_RATES, latest_per_key(known, ["currency_code"], ["fetched_at", "fetch_id"]))
+        state.replace(
+            CURRENT_RATES, latest_per_key(known, ["currency_code"], ["fetched_at", "fetch_id"])
+        )
         state.commit(batch_id)
 
     return runner.for_each_batch(payloads, upsert)

@@ -23,7 +23,11 @@ def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream in a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 @dataclass(frozen=True)
@@ -42,13 +46,15 @@ class StreamRunner:
 
     def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Add the stream's rows to a Parquet table, each exactly once."""
-        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
+        writer = stream.writeStream.format("parquet").option("path", folder)
+        return self._start(stream.sparkSession, writer)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call `apply(rows, batch_id)` per batch. After a failure, a batch may come again."""
-        return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+        return self._start(stream.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         options = dict(_STATE_OPTIONS)

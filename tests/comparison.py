@@ -25,7 +25,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names and types, and the same rows in any order."""
     with connect(folder) as database:
         cursor = database.execute(sql)
-        kinds = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+        kinds = [
+            (name, _SPARK_TYPES.get(str(kind), str(kind).lower()))
+            for name, kind, *_ in cursor.description
+        ]
         expected = cursor.fetchall()
     assert result.dtypes == kinds
     names = result.columns

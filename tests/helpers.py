@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+CLEANED_LINES = """
+    order_id long, item_id long, product_id long,
+    quantity double, list_price double, discount double
+"""
+
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
     """A small frame, handed over through Arrow so that reading it starts no Python workers."""

@@ -95,10 +95,20 @@ RATE_PAYLOADS = [
 
 LAKE_FILES = [
     (9001, "a/list.csv", _LATE, f'\ufeff{_HEADER}\r\n\r\n9001,"a ""b"",\r\nc\\",1,2.0,2019.5,3,x'),
-    (9002, "b/list.csv", _LATE, '\n"list_price",colour,product_id,product_name\n5,,9100, z \n""\n7'),
+    (
+        9002,
+        "b/list.csv",
+        _LATE,
+        '\n"list_price",colour,product_id,product_name\n5,,9100, z \n""\n7',
+    ),
     (9003, "header.csv", _LATE, "product_id,,a.b\n"),
     (9004, "big.csv", _LATE, 'product_id,model_year,x\n1e30,3000000000,"#N/A"\n+7 ,NA,\n'),
-    (9005, "list.json", _LATE, '[{"product_id": "9100", "product_name": "NA", "list_price": 8}, {}]'),
+    (
+        9005,
+        "list.json",
+        _LATE,
+        '[{"product_id": "9100", "product_name": "NA", "list_price": 8}, {}]',
+    ),
     (9006, "v1.2/c.json", _LATE, '{"product_id": {"0": 7, "3": 9.0}, "product_name": {"3": ""}}'),
     (9007, "cut.json", _LATE, '[{"product_id": 1, "product_name": "a", "list_price": 1}, {"pro'),
     (9008, "more.json", _LATE, '[{"product_id": 1, "product_name": "a", "list_price": 1}]]'),

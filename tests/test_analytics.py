@@ -13,7 +13,7 @@ from martwright.analytics.identity import fuzzy_matches
 from martwright.analytics.outliers import unusual_lines
 from martwright.operators.reports import dated
 from martwright.queries import analytics
-from tests.helpers import bag, frame, listed
+from tests.helpers import CLEANED_LINES, bag, frame, listed
 
 PAIR_COUNTS = ("product_a", "product_b", "pair_orders")
 
@@ -29,7 +29,9 @@ def test_pair_counts_are_exact_for_any_tiling(spark, min_orders, tile_size):
     baskets = [chance.sample(range(60), chance.choice([1, 2, 3, 3, 9, 9, 40])) for _ in range(40)]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     lines = [(order, product) for order, basket in enumerate(baskets) for product in basket * 2]
-    pairs = products_bought_together(frame(spark, "order_id long, product_id long", lines), min_orders, tile_size)
+    pairs = products_bought_together(
+        frame(spark, "order_id long, product_id long", lines), min_orders, tile_size
+    )
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_orders]
     assert bag(pairs.select(*PAIR_COUNTS)) == bag(expected)
 
@@ -97,7 +99,9 @@ def test_fuzzy_matches_need_a_similar_name_and_a_shared_contact(spark):
     ]
     columns = ("first_name", "last_name", "email", "phone", "street", "city")
     customers = frame(spark, "customer_id long, " + ", ".join(f"{c} string" for c in columns), rows)
-    matches = fuzzy_matches(customers).select("customer_id", "matched_id", "matched_name", "group_size")
+    matches = fuzzy_matches(customers).select(
+        "customer_id", "matched_id", "matched_name", "group_size"
+    )
     assert bag(matches) == bag((account, 1, "Marit Olsen", 4) for account in (2, 3, 4))
 
 
@@ -141,8 +145,7 @@ def test_lines_are_unusual_only_for_their_own_product(spark):
         (102, 1, 3, 500.0, 900.0, 0.9): "price",
     }
     without_history = [(103, 1, 4, 500.0, 900.0, 0.9)]
-    schema = "order_id long, item_id long, product_id long, quantity double, list_price double, discount double"
-    lines = frame(spark, schema, [*usual, *in_bulk, *planted, *without_history])
+    lines = frame(spark, CLEANED_LINES, [*usual, *in_bulk, *planted, *without_history])
     flagged = unusual_lines(lines, frame(spark, "product_id long, list_price double", [(3, 90.0)]))
     assert {row[:6]: row[-1] for row in listed(flagged)} == planted
 

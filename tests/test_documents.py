@@ -37,7 +37,8 @@ def number(text):
 
 def whole(text, bits):
     value = number(text)
-    return int(value) if value is not None and value % 1 == 0 and abs(value) < 2 ** (bits - 1) else None
+    fits = value is not None and value % 1 == 0 and abs(value) < 2 ** (bits - 1)
+    return int(value) if fits else None
 
 
 def product(record, missing_words):
@@ -101,22 +102,35 @@ def test_inferred_csv_types(spark, folder):
     for file in landed(folder, ".csv"):
         header, *records = csv_table(file)
         for index, name in enumerate(header):
-            values = [r[index] for r in records if index < len(r) and r[index] not in CSV_MISSING_WORDS]
+            values = [
+                r[index] for r in records if index < len(r) and r[index] not in CSV_MISSING_WORDS
+            ]
             expected.append((file["file_id"], index + 1, name, kind(values), len(values)))
     assert bag(sources.infer_csv_schema(spark, folder)) == bag(expected)
 
 
 def test_merging_equals_applying_the_records_one_by_one(spark, folder):
     table = {}
-    for *values, _ in sorted(listed(cleaning.clean_products(spark, folder)), key=lambda row: row[-1]):
+    for *values, _ in sorted(
+        listed(cleaning.clean_products(spark, folder)), key=lambda row: row[-1]
+    ):
         table.setdefault(values[0], (*values, None, "kept"))
     known = set(table)
     landed_at = {file["file_id"]: file["landed_at"] for file in landed(folder, "")}
-    records = sorted([*csv_products(folder), *json_products(folder)], key=lambda r: (landed_at[r[0]], r[:2]))
+    records = sorted(
+        [*csv_products(folder), *json_products(folder)], key=lambda r: (landed_at[r[0]], r[:2])
+    )
     for file_id, _, product_id, name, *details, price in records:
         if None not in (product_id, name, price) and 0.01 <= price <= 100_000:
             outcome = "updated" if product_id in known else "inserted"
-            table[product_id] = (product_id, name.strip().title(), *details, price, file_id, outcome)
+            table[product_id] = (
+                product_id,
+                name.strip().title(),
+                *details,
+                price,
+                file_id,
+                outcome,
+            )
     assert bag(mart.merge_product_files(spark, folder)) == bag(table.values())
 
 
@@ -125,12 +139,26 @@ def test_long_fields_and_broken_quotes_do_not_fail_the_job(spark):
     name = 'a "quoted", long\nname ' * 20_000
     quoted = name.replace('"', '""')
     documents = [(1, f'product_name\n"{quoted}"'), (2, f'product_name\n"{quoted}')]
-    rows = csv_rows(frame(spark, "file_id long, content string", documents), PRODUCT_RECORD).collect()
+    rows = (
+        csv_rows(frame(spark, "file_id long, content string", documents), PRODUCT_RECORD)
+        .collect()
+    )
     assert [row.product_name for row in rows if row.file_id == 1] == [name]
 
 
 def test_json_must_be_well_formed_to_its_end(spark):
     # Made-up damaged documents.
-    damaged = ['{"a": 1} x', '{"a": 1}}', '{"a": 1', '{"a": 1,}', "{'a': 1}", '[{"a": 1}]', "", None]
-    parsed = evaluate(spark, lambda text: parse_json(text, "map<string, int>"), [' {"a": 1}\n', *damaged])
+    damaged = [
+        '{"a": 1} x',
+        '{"a": 1}}',
+        '{"a": 1',
+        '{"a": 1,}',
+        "{'a': 1}",
+        '[{"a": 1}]',
+        "",
+        None,
+    ]
+    parsed = evaluate(
+        spark, lambda text: parse_json(text, "map<string, int>"), [' {"a": 1}\n', *damaged]
+    )
     assert parsed == [{"a": 1}] + [None] * len(damaged)

@@ -31,7 +31,13 @@ def test_numbers_are_plain_decimals(spark):
 
 
 def test_whole_numbers_keep_every_digit(spark):
-    expected = {"2019.0": 2019, "2e3": 2000, "1.5": None, str(2**53 + 1): 2**53 + 1, str(2**63): None}
+    expected = {
+        "2019.0": 2019,
+        "2e3": 2000,
+        "1.5": None,
+        str(2**53 + 1): 2**53 + 1,
+        str(2**63): None,
+    }
     assert_maps(spark, parsing.to_whole_number, expected)
 
 
@@ -82,7 +88,9 @@ def test_tidy_agrees_with_python(spark, names):
 
 
 def test_full_name_is_never_null(spark):
-    people = frame(spark, "a string, b string", [("Ada", "Ek"), ("Ada", None), ("", "Ek"), (None, None)])
+    people = frame(
+        spark, "a string, b string", [("Ada", "Ek"), ("Ada", None), ("", "Ek"), (None, None)]
+    )
     names = people.select(text.full_name(F.col("a"), F.col("b")))
     assert listed(names) == [("Ada Ek",), ("Ada",), ("Ek",), ("",)]
 
@@ -94,7 +102,9 @@ def test_halves_of_the_scaled_amount_go_to_even(spark):
 
 def test_cents_agree_with_numpy(spark):
     amounts = np.random.default_rng(1).integers(0, 10**9, 20_000) / 1000
-    assert evaluate(spark, money.round_cents, amounts.tolist(), "double") == amounts.round(2).tolist()
+    assert (
+        evaluate(spark, money.round_cents, amounts.tolist(), "double") == amounts.round(2).tolist()
+    )
 
 
 def test_line_total_defaults_quantity_and_discount(spark):

@@ -39,7 +39,9 @@ def test_chain_roots(spark, shape):
     for node in parents:
         *below, top = chain_of(node, parents)
         expected.append((node, None, None) if parents[top] in parents else (node, top, len(below)))
-    assert bag(graph.chain_roots(frame(spark, "node long, parent long", parents.items()))) == bag(expected)
+    assert bag(
+        graph.chain_roots(frame(spark, "node long, parent long", parents.items()))
+    ) == bag(expected)
 
 
 @pytest.mark.parametrize("shape", [tangle, single_cycle, small_tree, dict])
@@ -50,7 +52,9 @@ def test_subtree_totals(spark, shape):
         for above in chain_of(node, parents):
             expected[above] += node * node + 1
     rows = [(node, parent, node * node + 1) for node, parent in parents.items()]
-    totals = graph.subtree_totals(frame(spark, "node long, parent long, weight long", rows), ["weight"])
+    totals = graph.subtree_totals(
+        frame(spark, "node long, parent long, weight long", rows), ["weight"]
+    )
     assert bag(totals) == bag(expected.items())
 
 

@@ -91,7 +91,14 @@ def test_an_interrupted_or_competing_change_is_never_seen(spark, store):
 def test_address_history_does_not_depend_on_the_spans(spark, rows_per_span):
     chance = random.Random(4)
     rows = [
-        (chance.choice([1, 1, 1, 2, n]), chance.choice(["A", "A", "A", "B", None]), "C", "S", "Z", n)
+        (
+            chance.choice([1, 1, 1, 2, n]),
+            chance.choice(["A", "A", "A", "B", None]),
+            "C",
+            "S",
+            "Z",
+            n,
+        )
         for n in range(-20, 300)
     ]
     expected = []
@@ -101,5 +108,7 @@ def test_address_history_does_not_depend_on_the_spans(spark, rows_per_span):
         ends = [row[-1] for row in starts[1:]] + [None]
         for version, (row, end) in enumerate(zip(starts, ends, strict=True), 1):
             expected.append((customer, version, *row[1:], end, end is None))
-    schema = "customer_id long, street string, city string, state string, zip_code string, row_no long"
+    schema = (
+        "customer_id long, street string, city string, state string, zip_code string, row_no long"
+    )
     assert bag(address_history(frame(spark, schema, rows), rows_per_span)) == bag(expected)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from martwright import Settings
 from martwright.operators import audit, enrich, reports, star
-from tests.helpers import bag, frame, listed
+from tests.helpers import CLEANED_LINES, bag, frame, listed
 
-LINES = "order_id long, item_id long, product_id long, quantity double, list_price double, discount double"
 KEYS = "order_id long, customer_id long, store_id long, staff_id long, order_date timestamp_ntz"
 PRODUCTS = "product_id long, product_name string, category_name string"
 
@@ -18,14 +17,19 @@ PRODUCTS = "product_id long, product_name string, category_name string"
 @pytest.fixture
 def lines(spark):
     rows = [(1, 1, 1, 2.0, 100.0, 0.1), (2, 1, 2, 1.0, 20.0, 0.0), (3, 1, 3, 1.0, 220.0, 0.0)]
-    return frame(spark, LINES, rows)
+    return frame(spark, CLEANED_LINES, rows)
 
 
 @pytest.fixture
 def orders(spark):
     """Order 1 comes twice alike, order 2 under two sellers, order 3 never."""
     morning, evening = datetime(2016, 1, 31, 9), datetime(2016, 1, 31, 21)
-    rows = [(1, 7, 1, 1, morning), (1, 7, 1, 1, morning), (2, 8, 1, 1, evening), (2, 8, 1, 2, evening)]
+    rows = [
+        (1, 7, 1, 1, morning),
+        (1, 7, 1, 1, morning),
+        (2, 8, 1, 1, evening),
+        (2, 8, 1, 2, evening),
+    ]
     return frame(spark, KEYS, rows)
 
 
@@ -42,7 +46,10 @@ def products(spark):
 @pytest.mark.parametrize("currency, total", [("EGP", 8757.0), ("XTS", 180.0), ("USD", 180.0)])
 def test_lines_are_converted_at_the_last_or_the_default_rate(spark, lines, currency, total):
     rates = frame(
-        spark, "currency_code string, rate_to_usd double, row_no long", [("EGP", 48.65, 2), ("EGP", 50.0, 1)]
+        spark, "currency_code string, rate_to_usd double, row_no long", [
+            ("EGP", 48.65, 2),
+            ("EGP", 50.0, 1),
+        ]
     )
     priced = enrich.enrich_lines(lines, rates, Settings(target_currency=currency))
     assert priced.where("order_id = 1").first()[f"final_price_{currency.lower()}"] == total
@@ -107,7 +114,9 @@ def test_reconciliation_fails_over_a_single_cent(lines, orders, sales, products)
     def reconcile(monthly):
         priced, keys = enrich.price_in_dollars(lines), star.order_keys(orders)
         categories = reports.category_revenue(sales, products)
-        return listed(audit.revenue_reconciliation(priced, keys, sales, products, monthly, categories))
+        return listed(
+            audit.revenue_reconciliation(priced, keys, sales, products, monthly, categories)
+        )
 
     monthly = reports.monthly_sales(sales)
     assert reconcile(monthly) == [(420.0, 20.0, 440.0, 220.0, 220.0, 40.0, 400.0)]

@@ -18,7 +18,10 @@ from martwright.operators.star import with_dimension
 from martwright.queries import models
 from tests.helpers import bag, frame, listed
 
-ORDERS = "order_id long, store_id long, order_date timestamp_ntz, required_date timestamp_ntz, shipped_date timestamp_ntz"
+ORDERS = """
+    order_id long, store_id long,
+    order_date timestamp_ntz, required_date timestamp_ntz, shipped_date timestamp_ntz
+"""
 SALES = "order_id long, customer_id long, date_id int, final_price_usd double"
 
 
@@ -30,7 +33,9 @@ def sales(spark, sample_folder):
 
 def test_late_orders_get_the_higher_risks(spark, sample_folder):
     scored = models.late_delivery_model(spark, sample_folder).toPandas()
-    late, on_time = (scored.late_probability[scored.is_late_delivery == flag] for flag in (True, False))
+    late, on_time = (
+        scored.late_probability[scored.is_late_delivery == flag] for flag in (True, False)
+    )
     assert scored.late_probability.between(0, 1).all() and scored.order_id.is_unique
     assert np.greater.outer(late.to_numpy(), on_time.to_numpy()).mean() >= 0.8
 
@@ -80,11 +85,17 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, sample_folder):
 @pytest.mark.parametrize("amounts, expected", [([], []), ([5, 5], [1, 1]), ([9, 5, 9], [2, 1, 2])])
 def test_equal_customers_share_a_segment(spark, amounts, expected):
     rows = [(n, n, 20200101, float(amount)) for n, amount in enumerate(amounts)]
-    assert [row[-1] for row in sorted(listed(customer_segments(frame(spark, SALES, rows))))] == expected
+    assert [
+        row[-1] for row in sorted(listed(customer_segments(frame(spark, SALES, rows))))
+    ] == expected
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_folder, sales):
-    offers = models.product_recommendations(spark, sample_folder).toPandas().sort_values("offer_rank")
+    offers = (
+        models.product_recommendations(spark, sample_folder)
+        .toPandas()
+        .sort_values("offer_rank")
+    )
     past, future = sales[sales.date_id < 2020_00_00], sales[sales.date_id > 2020_00_00]
     owned, wanted, offered = (
         rows.groupby("customer_id").product_id.agg(set).to_dict() for rows in (past, future, offers)
@@ -103,7 +114,9 @@ def test_recommendations_beat_the_best_sellers(spark, sample_folder, sales):
 
 def test_a_customer_who_has_nearly_everything_gets_the_rest(spark):
     missing = {1: {17, 60, 199}, 2: set(), 3: set(range(100, 200, 10))}
-    rows = [(c, product) for c, gaps in missing.items() for product in range(200) if product not in gaps]
+    rows = [
+        (c, product) for c, gaps in missing.items() for product in range(200) if product not in gaps
+    ]
     offers = recommend_products(frame(spark, "customer_id long, product_id long", rows))
     assert bag(offers.select("customer_id", "offer_rank", "product_id")) == bag(
         [(1, 1, 17), (1, 2, 60), (1, 3, 199), *((3, n + 1, 100 + 10 * n) for n in range(5))]

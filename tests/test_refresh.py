@@ -6,7 +6,16 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from martwright import Database, LakeFolder, RawFolder, Settings, SourceSystems, cli, output_layers, refresh
+from martwright import (
+    Database,
+    LakeFolder,
+    RawFolder,
+    Settings,
+    SourceSystems,
+    cli,
+    output_layers,
+    refresh,
+)
 from martwright.sinks.layers import IncompleteLayerError, Layer
 from martwright.sinks.warehouse import CatalogSchema, LoadMismatchError, publish
 from tests.helpers import bag, listed
@@ -45,7 +54,9 @@ def shop(spark, tmp_path):
     for name, text in SHOP.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    return SourceSystems(LakeFolder(spark, f"{tmp_path}/exports"), LakeFolder(spark, f"{tmp_path}/lake"))
+    return SourceSystems(
+        LakeFolder(spark, f"{tmp_path}/exports"), LakeFolder(spark, f"{tmp_path}/lake")
+    )
 
 
 class FullDisk(Layer):
@@ -61,7 +72,9 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
         "--format csv --currency EUR --facts-by-day "
         f"--warehouse-schema shop --warehouse-url {url}".split()
     )
-    stored = {name: layer.tables() for name, layer in output_layers(spark, f"{tmp_path}/out").items()}
+    stored = {
+        name: layer.tables() for name, layer in output_layers(spark, f"{tmp_path}/out").items()
+    }
     assert sorted(listed(stored["reports"]["monthly_sales"])) == MONTHLY_SALES
     assert ("order_items", 5, 1, 0, 1, 1, 3) in listed(stored["cleaned"]["quality_report"])
     assert stored["transformed"]["returns"].count() == 1
@@ -84,7 +97,9 @@ def test_a_restart_keeps_finished_layers_only_for_the_same_inputs(spark, shop, t
     def fail_in_the_mart(**changes):
         options = {"run_time": RUN_TIME, "resume": True, **changes}
         with pytest.raises(OSError, match="No space"):
-            refresh(spark, shop, {**layers, "mart": FullDisk(spark, layers["mart"].folder)}, **options)
+            refresh(
+                spark, shop, {**layers, "mart": FullDisk(spark, layers["mart"].folder)}, **options
+            )
 
     fail_in_the_mart()
     with pytest.raises(IncompleteLayerError):

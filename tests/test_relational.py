@@ -46,13 +46,19 @@ def test_skew_join_is_an_ordinary_equi_join(spark, how):
 
 
 def test_first_per_key_never_mixes_rows(spark):
-    rows = frame(spark, "id int, a string, b int, row_no int", [(1, "a", 2, 9), (1, None, 1, 4), (1, "b", 0, 5)])
+    rows = frame(
+        spark,
+        "id int, a string, b int, row_no int",
+        [(1, "a", 2, 9), (1, None, 1, 4), (1, "b", 0, 5)],
+    )
     assert listed(relational.first_per_key(rows, "id")) == [(1, None, 1)]
     assert listed(relational.first_per_key(rows.drop("row_no"), "id")) == [(1, "a", 2)]
 
 
 def test_latest_per_key_counts_null_as_earliest(spark):
-    rows = frame(spark, "id int, value string, seen int", [(1, "z", None), (1, None, -3), (2, "y", None)])
+    rows = frame(
+        spark, "id int, value string, seen int", [(1, "z", None), (1, None, -3), (2, "y", None)]
+    )
     latest = relational.latest_per_key(rows, ["id"], ["seen"])
     assert bag(latest) == bag([(1, None, -3), (2, "y", None)])
 

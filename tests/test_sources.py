@@ -22,7 +22,19 @@ from tests.helpers import bag, frame, listed
 RUN_TIME = datetime(2021, 4, 1, 6)
 
 # Made-up values that are hard to store faithfully.
-AWKWARD_TEXTS = ['a "b", c', "back\\", '\\"', "two\nlines", "cr\r\nlf", "a\rb", " pad ", "007", "NA", "#1", "Ж李"]
+AWKWARD_TEXTS = [
+    'a "b", c',
+    "back\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf",
+    "a\rb",
+    " pad ",
+    "007",
+    "NA",
+    "#1",
+    "Ж李",
+]
 
 
 @pytest.fixture
@@ -144,7 +156,12 @@ def test_a_database_does_not_print_its_login(spark):
 
 @pytest.mark.parametrize(
     "status, body",
-    [(None, None), (500, '{"conversion_rates": {"A": 1}}'), (200, "{}"), (200, '{"conversion_rates": {}}')],
+    [
+        (None, None),
+        (500, '{"conversion_rates": {"A": 1}}'),
+        (200, "{}"),
+        (200, '{"conversion_rates": {}}'),
+    ],
 )
 def test_a_failed_latest_call_falls_back_instead_of_going_back(spark, status, body):
     calls = [(1, RUN_TIME, 200, '{"conversion_rates": {"EGP": 2}}'), (2, RUN_TIME, status, body)]

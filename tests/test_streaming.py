@@ -16,7 +16,7 @@ from martwright.sources.rates import rate_history
 from martwright.streaming.lines import MONTHLY_SALES, QUALITY_COUNTERS, quality_counters
 from martwright.streaming.orders import DELIVERY_COUNTS
 from martwright.streaming.rates import CURRENT_RATES
-from tests.helpers import bag
+from tests.helpers import bag, listed
 
 
 @pytest.fixture
@@ -39,7 +39,9 @@ def run_stream(spark, tmp_path):
             cli.main(["stream", job, *folders, *options, f"--checkpoint={checkpoint}"])
 
         land_and_catch_up(0, tmp_path / "first")
-        shutil.copytree(tmp_path / "first", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+        shutil.copytree(
+            tmp_path / "first", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits")
+        )
         land_and_catch_up(1, tmp_path / "crashed")
         return SnapshotStore(spark, str(tmp_path / "output")).latest()
 
@@ -52,13 +54,17 @@ def test_each_valid_line_is_stored_once(spark, retail, run_stream, tmp_path):
 
 
 def test_lines_and_headers_meet_whichever_comes_first(retail, run_stream):
-    state = run_stream("fact-sales", "--rate=7.77", lines=retail.raw("order_items"), orders=retail.raw("orders"))
+    state = run_stream(
+        "fact-sales", "--rate=7.77", lines=retail.raw("order_items"), orders=retail.raw("orders")
+    )
     assert bag(state.read(MATCHED_SALES)) == bag(dated(retail.fact_sales))
 
 
 def test_late_lines_correct_their_month(retail, odd_folder, run_stream):
     orders = f"--orders={odd_folder}/raw_orders.parquet"
-    totals = run_stream("monthly-sales", orders, lines=retail.raw("order_items")).read(MONTHLY_SALES)
+    totals = (
+        run_stream("monthly-sales", orders, lines=retail.raw("order_items")).read(MONTHLY_SALES)
+    )
     assert bag(decimals_as_doubles(totals.drop("line_count"))) == bag(monthly_sales(retail.sales))
     assert totals.agg(F.sum("line_count")).first()[0] == dated(retail.sales).count()
 
@@ -71,16 +77,20 @@ def test_newer_versions_move_orders_between_counts(retail, run_stream):
 
 
 def test_no_line_is_counted_twice(retail, run_stream):
-    counters = run_stream("quality-counters", lines=retail.raw("order_items")).read(QUALITY_COUNTERS)
+    counters = run_stream("quality-counters", lines=retail.raw("order_items")).read(
+        QUALITY_COUNTERS
+    )
     assert bag(counters) == bag(quality_counters(retail.raw("order_items")))
     assert counters.agg(F.sum("rows_seen")).first()[0] == retail.raw("order_items").count()
 
 
 def test_each_currency_keeps_its_last_good_rate(retail, run_stream):
     payloads = retail.source.rate_payloads()
-    expected = {}
-    for row in sorted(rate_history(payloads).collect(), key=lambda row: (row.fetched_at, row.fetch_id)):
-        if not row.is_fallback and row.rate_to_usd is not None and row.currency_code not in ("", "N/A"):
-            expected[row.currency_code] = (row.currency_code, row.rate_to_usd, row.fetch_id, row.fetched_at)
+    history = listed(rate_history(payloads).orderBy("fetched_at", "fetch_id"))
+    expected = {
+        code: (code, rate, fetch_id, fetched_at)
+        for fetch_id, fetched_at, code, rate, is_fallback in history
+        if not is_fallback and rate is not None and code not in ("", "N/A")
+    }
     state = run_stream("current-rates", payloads=payloads)
     assert bag(state.read(CURRENT_RATES)) == bag(expected.values())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import strip
-from martwright.operators.graph import groups_by_shared_key
+from martwright.operators.graph import connected_components, links_by_shared_key
 from martwright.operators.relational import skew_join
 from martwright.operators.star import dim_customer
 from martwright.settings import UNKNOWN
@@ -24,7 +24,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     """
     accounts = materialize(customers.select("customer_id", _contact_keys().alias("keys")))
     holdings = accounts.select(F.col("customer_id").alias("node"), F.explode("keys").alias("key"))
-    members = groups_by_shared_key(holdings).toDF("customer_id", "group_id")
+    members = connected_components(links_by_shared_key(holdings)).toDF("customer_id", "group_id")
     grouped = accounts.join(members, "customer_id", "left").select(
         "customer_id", F.coalesce("group_id", "customer_id").alias("group_id")
     )
@@ -42,7 +42,7 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     `customers` are the cleaned rows, in all versions. `matched_id` is the lowest id of the person,
     `name_distance` the edit distance between the two accounts' first-delivered names.
     """
-    members = groups_by_shared_key(_near_name_keys(customers)).toDF("customer_id", "group_id")
+    members = connected_components(_near_name_links(customers)).toDF("customer_id", "group_id")
     names = materialize(dim_customer(customers).select("customer_id", "full_name"))
     persons = names.toDF("group_id", "matched_name").join(_group_sizes(members), "group_id")
     return skew_join(members.join(names, "customer_id"), persons, "group_id").select(
@@ -55,25 +55,32 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     )
 
 
-def _near_name_keys(customers: DataFrame) -> DataFrame:
-    """A key per contact detail that several accounts share and per name with one letter less."""
+def _near_name_links(customers: DataFrame) -> DataFrame:
+    """Edges between accounts that share a contact detail under the same or nearly the same name.
+
+    Names are shortened only where a contact detail has several, and only once per spelling.
+    """
     first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
     details = F.array_compact(F.array_append(_contact_keys(), _address_key()))
-    contacts = materialize(
-        customers.where((first != "") & (last != "")).select(
-            F.col("customer_id").alias("node"),
-            F.array(F.concat(first, last), F.concat(last, first)).alias("names"),
-            F.explode(details).alias("contact"),
-        )
+    exact = materialize(
+        customers.withColumns({"first": first, "last": last})
+        .select("customer_id", "first", "last", F.explode(details).alias("contact"))
+        .selectExpr("customer_id AS node", "struct(contact, first, last) AS key")
+    ).where("key.first != '' AND key.last != ''")
+
+    spellings = exact.groupBy("key.contact", "key.first", "key.last").agg(
+        F.min("node").alias("node")
     )
-    holders = contacts.groupBy("contact").agg((F.min("node") < F.max("node")).alias("several"))
+    contested = spellings.groupBy("contact").count().where("count > 1")
+    both_orders = F.array(F.concat("first", "last"), F.concat("last", "first"))
     shortened = F.overlay("name", F.lit(""), "gap", 1)
-    return materialize(
-        skew_join(contacts, holders.where("several"), "contact", "left_semi")
-        .withColumn("name", F.explode("names"))
+    near = materialize(
+        skew_join(spellings, contested, "contact", "left_semi")
+        .withColumn("name", F.explode(both_orders))
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
         .select("node", F.unhex(F.md5(F.concat_ws(" ", shortened, "contact"))).alias("key"))
     )
+    return links_by_shared_key(exact).union(links_by_shared_key(near))
 
 
 def _group_sizes(members: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Sales by store, period and category."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,11 @@ def sales_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     """Sales by year, store state and category, with every subtotal.
 
     Null is a group like any other; `grouping_level` adds 4, 2 and 1 for each of the three columns
-    that is summed over. Lines are summed per order before the cube multiplies them.
+    that is summed over.
+
+    Counting distinct orders in a plain cube would shuffle every order eight times. But orders that
+    fall into the same mix of cells count alike at every level, and there are few mixes. So only
+    one row per mix and cell is multiplied. A mix is at most as long as the cube has finest cells.
     """
     axes = ("year", "store_state", "category_name")
     per_order = (
@@ -29,14 +35,23 @@ def sales_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Data
             revenue().alias("revenue"),
         )
     )
-    cube = per_order.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").cast("double").alias("revenue_usd"),
+    sums = [F.sum(name).alias(name) for name in ("lines", "units", "revenue")]
+    cells = F.collect_list(F.struct(*axes)).over(Window.partitionBy("order_id"))
+    levels = [["mix", *kept] for size in range(4) for kept in combinations(axes, size)]
+    return (
+        per_order.withColumn("mix", F.sort_array(cells))
+        .groupBy("mix", *axes)
+        .agg(F.count("*").alias("orders"), *sums)
+        .groupingSets(levels, "mix", *axes)
+        .agg(F.grouping_id().alias("level"), F.max("orders").alias("orders"), *sums)
+        .groupBy(F.col("level").cast("int").alias("grouping_level"), *axes)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("orders").alias("order_count"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("double").alias("revenue_usd"),
+        )
     )
-    return cube.select("grouping_level", *axes, "line_count", "order_count", "units", "revenue_usd")
 
 
 def top_products_per_store(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_ONE_TIDY_WORD = r"\A[A-Z][a-z]*+\z"
 
 
 def strip(text: Column) -> Column:
@@ -14,10 +15,12 @@ def strip(text: Column) -> Column:
 def tidy(text: Column) -> Column:
     """Strip, then capitalise every run of letters: `o'neil 3rd` becomes `O'Neil 3Rd`.
 
-    `initcap` starts a word only after a space, so each run borrows one for that step.
+    `initcap` starts a word only after a space, so each run borrows one for that step. Most names
+    are tidy as they come, and skip all this.
     """
     spaced = F.regexp_replace(strip(text), r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    capitalised = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(_ONE_TIDY_WORD), text).otherwise(capitalised)
 
 
 def full_name(first: Column, last: Column) -> Column:

@@ -36,8 +36,8 @@ def predict_categories(products: DataFrame, smoothing: float = 20.0) -> DataFram
     others = seen["labelled"] - F.isnotnull("category_name").cast("int")
     prior = (F.col("size") - own) / others
     evidence = F.log1p((F.col("with_feature") - own) / (smoothing * prior))
-    # Decimal terms make the sum, and so the choice between close categories, repeatable.
-    term = F.when(is_prior, F.log(prior)).otherwise(evidence).cast("decimal(8,5)")
+    # Whole-number terms make the sum, and so the choice between close categories, repeatable.
+    term = F.floor(1e6 * F.when(is_prior, F.log(prior)).otherwise(evidence))
     best_first = F.struct(-F.col("score"), "candidate")
     predictions = (
         skew_join(features, skew_join(counts, sizes, "candidate"), "feature", "inner")

@@ -13,19 +13,17 @@ from martwright.operators.relational import skew_join
 from martwright.workspace import materialize, materialize_measured
 
 
-def groups_by_shared_key(holdings: DataFrame) -> DataFrame:
-    """Group the nodes that are chained by holding the same keys.
+def links_by_shared_key(holdings: DataFrame) -> DataFrame:
+    """Edges that connect the nodes holding the same key: from each to the key's lowest holder.
 
-    `holdings` has the columns `node` and `key`, and is read twice. Every holder is linked only to
-    its key's lowest holder. Returns the rows of `connected_components`.
+    `holdings` has the columns `node` and `key`, and is read twice.
     """
     shared = (
         holdings.groupBy("key")
-        .agg(F.min("node").alias("low"), F.max("node").alias("highest"))
-        .where("low < highest")
+        .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
+        .where("lowest < highest")
     )
-    links = skew_join(holdings, shared, "key", "inner")
-    return connected_components(links.select("node", "low"))
+    return skew_join(holdings, shared, "key", "inner").select("node", "lowest")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, moved = materialize(edges.where("high > low")), True
+    edges, moved = materialize(edges.where("high > low").distinct()), True
     while moved:
         lifted = skew_join(edges, _lowest_neighbours(edges, as_key="low"), "low").select(
             "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")

@@ -17,6 +17,7 @@ from martwright.schemas import LINEAGE, ROW_NO
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.snapshots import Snapshot, SnapshotStore
+from martwright.workspace import materialize
 
 ORDERS = "orders"
 
@@ -62,12 +63,17 @@ def load_sales(
     """
     state, rules = store.latest(), settings.rules("order_items")
     ids = stack(raw.select("order_id").dropna() for raw in (raw_lines, raw_orders))
-    buckets = state.buckets_of(ids)
+    affected = materialize(ids.distinct(), store.spark)
+    buckets = state.buckets_of(affected)
     arrived = {
         _SEEN_LINES: comparable_rows(raw_lines.drop(ROW_NO, *LINEAGE), rules).distinct(),
         _SEEN_KEYS: order_keys(valid_rows(raw_orders, settings.rules("orders"))),
     }
-    old = {name: state.read(name, buckets, like=rows) for name, rows in arrived.items()}
+    # Narrowed to the affected orders first, stored rows need no shuffle when the batch is small.
+    old = {
+        name: skew_join(state.read(name, buckets, like=rows), affected, "order_id", "left_semi")
+        for name, rows in arrived.items()
+    }
 
     def remember(name: str) -> DataFrame:
         rows = arrived[name]
@@ -78,7 +84,7 @@ def load_sales(
         return match_lines(priced, keys, how)
 
     new = for_each_table(store.spark, arrived, remember)
-    of_new_lines = facts(new[_SEEN_LINES], state.read(_SEEN_KEYS, buckets), "left")
+    of_new_lines = facts(new[_SEEN_LINES], old[_SEEN_KEYS].union(new[_SEEN_KEYS]), "left")
     of_new_keys = facts(old[_SEEN_LINES], new[_SEEN_KEYS], "inner")
     waiting = state.read(WAITING_SALES, buckets, like=of_new_lines)
     still_waiting = skew_join(waiting, new[_SEEN_KEYS].select("order_id"), "order_id", "left_anti")

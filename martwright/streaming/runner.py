@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from martwright.session import session_options
 
 # Repeats must merge however far apart they arrive, so state has no expiry and belongs on disk.
-_STATE_OPTIONS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -57,7 +57,7 @@ class StreamRunner:
         return self._start(stream.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        options = dict(_STATE_OPTIONS)
+        options = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

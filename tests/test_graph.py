@@ -71,4 +71,5 @@ def test_connected_components(spark, shape):
 
 def test_a_key_with_very_many_holders_is_no_burden(spark):
     holdings = spark.range(200_000).selectExpr("id AS node", "'placeholder' AS key")
-    assert listed(graph.groups_by_shared_key(holdings).groupBy("root").count()) == [(0, 199_999)]
+    members = graph.connected_components(graph.links_by_shared_key(holdings))
+    assert listed(members.groupBy("root").count()) == [(0, 199_999)]

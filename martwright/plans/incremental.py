@@ -5,6 +5,8 @@ interrupted one leaves the previous state in place. Only the buckets of the orde
 are read.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from martwright.schemas import LINEAGE, ROW_NO
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.snapshots import Snapshot, SnapshotStore
-from martwright.workspace import materialize
+from martwright.workspace import temporary_table
 
 ORDERS = "orders"
 
@@ -27,6 +29,13 @@ MATCHED_SALES, WAITING_SALES = "matched_sales", "waiting_sales"
 _SEEN_LINES, _SEEN_KEYS = "seen_lines", "seen_order_keys"
 
 
+class _Seen(NamedTuple):
+    """The rows of a batch's orders: those from earlier batches, and those that it adds."""
+
+    earlier: DataFrame
+    new: DataFrame
+
+
 def merge_orders(
     state: Snapshot, raw_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> tuple[DataFrame, DataFrame]:
@@ -61,42 +70,21 @@ def load_sales(
     New facts are the new lines with all known order keys, and the earlier lines with the new keys.
     `rate` converts dollars into the target currency.
     """
-    state, rules = store.latest(), settings.rules("order_items")
-    ids = stack(raw.select("order_id").dropna() for raw in (raw_lines, raw_orders))
-    affected = materialize(ids.distinct(), store.spark)
-    buckets = state.buckets_of(affected)
+    lines = comparable_rows(raw_lines.drop(ROW_NO, *LINEAGE), settings.rules("order_items"))
     arrived = {
-        _SEEN_LINES: comparable_rows(raw_lines.drop(ROW_NO, *LINEAGE), rules).distinct(),
+        _SEEN_LINES: lines.distinct(),
         _SEEN_KEYS: order_keys(valid_rows(raw_orders, settings.rules("orders"))),
     }
-    # Narrowed to the affected orders first, stored rows need no shuffle when the batch is small.
-    old = {
-        name: skew_join(state.read(name, buckets, like=rows), affected, "order_id", "left_semi")
-        for name, rows in arrived.items()
-    }
-
-    def remember(name: str) -> DataFrame:
-        rows = arrived[name]
-        return state.append(name, null_safe_join(rows, old[name], rows.columns, "left_anti"))
-
-    def facts(lines: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        priced = price_lines(finish_rows(lines, rules), settings.target_currency, F.lit(rate))
-        return match_lines(priced, keys, how)
-
-    new = for_each_table(store.spark, arrived, remember)
-    of_new_lines = facts(new[_SEEN_LINES], old[_SEEN_KEYS].union(new[_SEEN_KEYS]), "left")
-    of_new_keys = facts(old[_SEEN_LINES], new[_SEEN_KEYS], "inner")
-    waiting = state.read(WAITING_SALES, buckets, like=of_new_lines)
-    still_waiting = skew_join(waiting, new[_SEEN_KEYS].select("order_id"), "order_id", "left_anti")
-    changes = {
-        MATCHED_SALES: lambda: state.append(
-            MATCHED_SALES, of_new_lines.where("date_id IS NOT NULL").unionByName(of_new_keys)
-        ),
-        WAITING_SALES: lambda: state.replace(
-            WAITING_SALES, of_new_lines.where("date_id IS NULL").unionByName(still_waiting), buckets
-        ),
-    }
-    for_each_table(store.spark, changes, lambda name: changes[name]())
+    order_ids = stack(raw.select("order_id") for raw in (raw_lines, raw_orders)).dropna().distinct()
+    state = store.latest()
+    with temporary_table(store.spark, order_ids) as affected:
+        buckets = state.buckets_of(affected)
+        seen = for_each_table(
+            store.spark, arrived, lambda name: _remember(
+                state, name, arrived[name], affected, buckets
+            )
+        )
+        _update_facts(state, seen[_SEEN_LINES], seen[_SEEN_KEYS], buckets, rate, settings)
     state.compact()
     state.commit()
 
@@ -105,3 +93,35 @@ def stored_sales(store: SnapshotStore) -> DataFrame:
     """The fact table over everything loaded so far; waiting lines have null order keys."""
     state = store.latest()
     return state.read(MATCHED_SALES).unionByName(state.read(WAITING_SALES))
+
+
+def _remember(
+    state: Snapshot, name: str, rows: DataFrame, affected: DataFrame, buckets: list[int]
+) -> _Seen:
+    """Append those rows that the table lacks.
+
+    Stored rows are first narrowed to the affected orders, so a small batch does not shuffle them.
+    """
+    earlier = skew_join(state.read(name, buckets, like=rows), affected, "order_id", "left_semi")
+    unseen = null_safe_join(rows, earlier, rows.columns, "left_anti")
+    return _Seen(earlier, state.append(name, unseen))
+
+
+def _update_facts(
+    state: Snapshot, lines: _Seen, keys: _Seen, buckets: list[int], rate: float, settings: Settings
+) -> None:
+    def priced(rows: DataFrame) -> DataFrame:
+        cleaned = finish_rows(rows, settings.rules("order_items"))
+        return price_lines(cleaned, settings.target_currency, F.lit(rate))
+
+    of_new_lines = match_lines(priced(lines.new), keys.earlier.unionByName(keys.new))
+    of_new_keys = match_lines(priced(lines.earlier), keys.new, "inner")
+    waited = state.read(WAITING_SALES, buckets, like=of_new_lines)
+    still_waiting = skew_join(waited, keys.new.select("order_id"), "order_id", "left_anti")
+    matched = of_new_lines.where("date_id IS NOT NULL").unionByName(of_new_keys)
+    waiting = of_new_lines.where("date_id IS NULL").unionByName(still_waiting)
+    writes = {
+        MATCHED_SALES: lambda: state.append(MATCHED_SALES, matched),
+        WAITING_SALES: lambda: state.replace(WAITING_SALES, waiting, buckets),
+    }
+    for_each_table(matched.sparkSession, writes, lambda name: writes[name]())

@@ -10,9 +10,9 @@ from martwright.operators.cleaning import MISSING_REQUIRED, clean, with_verdict
 from martwright.operators.enrich import price_in_dollars
 from martwright.operators.star import order_keys
 from martwright.settings import DEFAULT_SETTINGS, Settings
-from martwright.sinks.snapshots import SnapshotStore
+from martwright.sinks.snapshots import Snapshot, SnapshotStore
 from martwright.streaming.runner import StreamRunner
-from martwright.workspace import materialize
+from martwright.workspace import materialize, temporary_table
 
 MONTHLY_SALES, QUALITY_COUNTERS = "monthly_sales", "quality_counters"
 
@@ -43,23 +43,13 @@ def start_monthly_sales(
     )
 
     def add(lines: DataFrame, batch_id: int) -> None:
+        totals = F.count("*").alias("lines"), revenue().alias("revenue")
         # Evaluating the batch advances the state of seen lines, so a replay needs this step too.
-        totals = lines.groupBy("order_id").agg(
-            F.count("*").alias("lines"), revenue().alias("revenue")
-        )
-        per_order = materialize(totals, store.spark)
-        state = store.latest()
-        if state.has_applied(batch_id):
-            return
-        added = order_months.join(per_order, "order_id").select(
-            "period",
-            (F.col("lines") * F.col("copies")).alias("line_count"),
-            (F.col("revenue") * F.col("copies")).cast(TOTAL).alias("revenue_usd"),
-        )
-        months = added.unionByName(state.read(MONTHLY_SALES, like=added)).groupBy("period")
-        sums = [F.sum(name).alias(name) for name in ("line_count", "revenue_usd")]
-        state.replace(MONTHLY_SALES, months.agg(*sums))
-        state.commit(batch_id)
+        with temporary_table(store.spark, lines.groupBy("order_id").agg(*totals)) as per_order:
+            state = store.latest()
+            if not state.has_applied(batch_id):
+                _add_to_months(state, order_months.join(per_order, "order_id"))
+                state.commit(batch_id)
 
     new_lines = price_in_dollars(clean(raw_lines, settings.rules("order_items")))
     return runner.for_each_batch(new_lines, add)
@@ -96,3 +86,14 @@ def start_quality_counters(
         state.commit(batch_id)
 
     return runner.for_each_batch(quality_counters(raw_lines, settings), save, "complete")
+
+
+def _add_to_months(state: Snapshot, orders: DataFrame) -> None:
+    added = orders.select(
+        "period",
+        (F.col("lines") * F.col("copies")).alias("line_count"),
+        (F.col("revenue") * F.col("copies")).cast(TOTAL).alias("revenue_usd"),
+    )
+    months = added.unionByName(state.read(MONTHLY_SALES, like=added)).groupBy("period")
+    sums = [F.sum(name).alias(name) for name in ("line_count", "revenue_usd")]
+    state.replace(MONTHLY_SALES, months.agg(*sums))

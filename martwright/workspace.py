@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -28,16 +30,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/martwright-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it from there.
 
     The table outlives lost executors, ends the lineage, and gives later joins its true size.
-    `reader` is the session to read it in, if not the frame's own.
     """
-    spark = reader or frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame.sparkSession, frame, new_folder(frame.sparkSession, "step"))
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -45,3 +43,22 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(frame.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream leaves no trail.
+
+    The table is read in `spark`, because a micro-batch's own session may not adapt its plans.
+    """
+    own_folder = new_folder(spark, "batch")
+    try:
+        yield _stored(spark, frame, own_folder)
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def _stored(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

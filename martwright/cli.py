@@ -90,7 +90,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = (SnapshotStore(spark, args.output), runner, settings)
     match args.job:
         case "clean-lines":
-            query = lines.start_line_cleaning(landed("lines"), args.output, runner, settings)
+            query = lines.start_line_cleaning(landed("lines"), *target)
         case "quality-counters":
             query = lines.start_quality_counters(landed("lines"), *target)
         case "monthly-sales":

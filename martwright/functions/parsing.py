@@ -49,8 +49,7 @@ def to_number(text: Column) -> Column:
 
     The cast alone is too generous: it also takes `NaN`, `inf`, `2d` and hexadecimal.
     """
-    number = F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
-    return _strictly_between(number, F.lit(-math.inf), F.lit(math.inf))
+    return _strictly_between(_to_double(text), F.lit(-math.inf), F.lit(math.inf))
 
 
 def to_integer(text: Column) -> Column:
@@ -60,8 +59,8 @@ def to_integer(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """Any number without a fraction, such as `2019.0`, as a bigint. Long ids keep every digit."""
-    number = to_number(text)
-    is_whole = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+    number = _to_double(text)
+    is_whole = (number % 1 == 0) & (F.abs(number) < 2.0**63)
     return F.coalesce(to_integer(text), F.when(is_whole, number.try_cast("bigint")))
 
 
@@ -90,6 +89,10 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
+def _to_double(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
+
+
 def _strictly_between(value: Column, low: Column, high: Column) -> Column:
     """The value, or null if it is not between the bounds. Unlike `when`, this evaluates it once."""
     return F.nullif(F.nullif(F.least(F.greatest(value, low), high), low), high)

@@ -123,7 +123,7 @@ def finish_rows(comparable: DataFrame, rules: TableRules) -> DataFrame:
 def clean(raw: DataFrame, rules: TableRules) -> DataFrame:
     """Clean a table in one scan and one shuffle, with repeats combined before the shuffle.
 
-    Rules that name an absent column are skipped. A table without `row_no` may also be a stream.
+    Rules that name an absent column are skipped.
     """
     return finish_rows(merge_repeats(comparable_rows(raw, rules)), rules)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import enrich, history, star
 from martwright.operators.cleaning import clean, valid_rows
+from martwright.operators.relational import first_per_key, select_existing
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sources.extraction import RawFolder
@@ -65,8 +66,7 @@ class Retail:
 
     @cached_property
     def enriched_orders(self) -> DataFrame:
-        lookups = self.valid("customers"), self.valid("stores")
-        return enrich.enrich_orders(self.cleaned("orders"), *lookups, self.settings)
+        return self._enriched(self.cleaned("orders"))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -113,8 +113,9 @@ class Retail:
 
     @cached_property
     def dim_order(self) -> DataFrame:
-        tables = map(self.valid, ("orders", "customers", "stores"))
-        return star.dim_order(enrich.enrich_orders(*tables, self.settings))
+        """Each order's first row is picked before the lookups, so repeats never reach them."""
+        first = first_per_key(self.valid("orders"), "order_id")
+        return select_existing(self._enriched(first), star.ORDER_COLUMNS)
 
     @cached_property
     def order_states(self) -> DataFrame:
@@ -137,3 +138,7 @@ class Retail:
             "dim_staff": self.dim_staff,
             "dim_order": self.dim_order,
         }
+
+    def _enriched(self, orders: DataFrame) -> DataFrame:
+        lookups = self.valid("customers"), self.valid("stores")
+        return enrich.enrich_orders(orders, *lookups, self.settings)

@@ -73,8 +73,13 @@ class Snapshot:
         self._state = state
 
     def has_applied(self, batch_id: int) -> bool:
-        """Whether a stream's micro-batch is already part of this state."""
-        return batch_id <= self._state["batch_id"]
+        """Whether a stream's micro-batch is already part of this state.
+
+        Only the last batch can come again, so an older id means that the checkpoint was replaced.
+        """
+        if batch_id < self._state["batch_id"]:
+            raise ValueError(f"{self._root} is ahead of the stream's checkpoint")
+        return batch_id == self._state["batch_id"]
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the rows fall into; at most as many as the store has."""

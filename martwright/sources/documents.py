@@ -18,6 +18,7 @@ from martwright.functions.parsing import (
     to_number,
     to_type,
 )
+from martwright.operators.relational import with_costly_columns
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
@@ -149,4 +150,4 @@ def _unquoted(field: Column) -> Column:
 def _typed(texts: DataFrame, schema: StructType, missing_words: tuple[str, ...]) -> DataFrame:
     present = {name: null_if_missing(named(name), missing_words) for name in schema.fieldNames()}
     typed = {field.name: to_type(named(field.name), field.dataType) for field in schema}
-    return texts.withColumns(present).withColumns(typed)
+    return with_costly_columns(texts.withColumns(present), typed)

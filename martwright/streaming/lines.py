@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import TOTAL, revenue
 from martwright.functions.parsing import from_epoch_seconds, to_number
-from martwright.operators.cleaning import MISSING_REQUIRED, clean, with_verdict
+from martwright.operators.cleaning import (
+    MISSING_REQUIRED,
+    comparable_rows,
+    finish_rows,
+    with_verdict,
+)
 from martwright.operators.enrich import price_in_dollars
 from martwright.operators.star import order_keys
 from martwright.settings import DEFAULT_SETTINGS, Settings
@@ -14,14 +19,46 @@ from martwright.sinks.snapshots import Snapshot, SnapshotStore
 from martwright.streaming.runner import StreamRunner
 from martwright.workspace import materialize, temporary_table
 
-MONTHLY_SALES, QUALITY_COUNTERS = "monthly_sales", "quality_counters"
+CLEANED_LINES = "order_items_cleaned"
+MONTHLY_SALES = "monthly_sales"
+QUALITY_COUNTERS = "quality_counters"
+
+
+def unseen_lines(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each cleaned line, in the first batch that brings it. The query must run in update mode.
+
+    `dropDuplicates` would send all copies of a line to one task. An aggregate merges them before
+    the shuffle; its state is the time of the first and of the last batch that had the line.
+    """
+    rules = settings.rules("order_items")
+    rows = comparable_rows(raw_lines, rules)
+    seen = (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+    return finish_rows(seen.where("_is_new").drop("_is_new"), rules)
 
 
 def start_line_cleaning(
-    raw_lines: DataFrame, folder: str, runner: StreamRunner, settings: Settings = DEFAULT_SETTINGS
+    raw_lines: DataFrame,
+    store: SnapshotStore,
+    runner: StreamRunner,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Append each distinct valid line to a Parquet table once. State remembers the lines seen."""
-    return runner.append_to(clean(raw_lines, settings.rules("order_items")), folder)
+    """Add each distinct valid line to the table `CLEANED_LINES`, exactly once."""
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        state = store.latest()
+        if state.has_applied(batch_id):
+            # The state of seen lines advances only when the batch is evaluated.
+            lines.write.format("noop").mode("append").save()
+            return
+        state.append(CLEANED_LINES, lines)
+        state.compact()
+        state.commit(batch_id)
+
+    return runner.for_each_batch(unseen_lines(raw_lines, settings), add, "update")
 
 
 def start_monthly_sales(
@@ -51,8 +88,7 @@ def start_monthly_sales(
                 _add_to_months(state, order_months.join(per_order, "order_id"))
                 state.commit(batch_id)
 
-    new_lines = price_in_dollars(clean(raw_lines, settings.rules("order_items")))
-    return runner.for_each_batch(new_lines, add)
+    return runner.for_each_batch(price_in_dollars(unseen_lines(raw_lines, settings)), add, "update")
 
 
 def quality_counters(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martwright.session import session_options
@@ -44,22 +44,15 @@ class StreamRunner:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
-        """Add the stream's rows to a Parquet table, each exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", folder)
-        return self._start(stream.sparkSession, writer)
-
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call `apply(rows, batch_id)` per batch. After a failure, a batch may come again."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
-        return self._start(stream.sparkSession, writer)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        spark = stream.sparkSession
         options = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
         with session_options(spark, options):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+            return writer.option("checkpointLocation", self.checkpoint).start()

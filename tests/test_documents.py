@@ -9,11 +9,13 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from martwright import RawFolder
 from martwright.functions.parsing import CSV_MISSING_WORDS, MISSING_WORDS
 from martwright.queries import cleaning, mart, sources
 from martwright.schemas import PRODUCT_RECORD
 from martwright.sources.documents import csv_rows, parse_json
-from tests.helpers import bag, evaluate, frame, listed
+from martwright.sources.lake import product_records
+from tests.helpers import bag, evaluate, frame, listed, physical_plan
 
 
 @pytest.fixture(params=["odd_folder", "sample_folder"])
@@ -134,6 +136,12 @@ def test_merging_equals_applying_the_records_one_by_one(spark, folder):
     assert bag(mart.merge_product_files(spark, folder)) == bag(table.values())
 
 
+def test_a_filter_on_the_records_does_not_split_them_again(spark, odd_folder):
+    records = product_records(RawFolder(spark, odd_folder).lake_files())
+    filtered = records.where("list_price BETWEEN 1 AND 2 AND product_id IS NOT NULL")
+    assert physical_plan(filtered).count("regexp_") == physical_plan(records).count("regexp_")
+
+
 def test_long_fields_and_broken_quotes_do_not_fail_the_job(spark):
     # Both documents are made up to strain the splitter; the second never closes its quote.
     name = 'a "quoted", long\nname ' * 20_000

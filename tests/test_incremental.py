@@ -71,6 +71,8 @@ def test_many_appends_are_found_and_compacted(spark, store):
         state.commit(batch_id=order_id)
     state = store.latest()
     assert state.has_applied(6) and not state.has_applied(7)
+    with pytest.raises(ValueError, match="checkpoint"):
+        state.has_applied(0)
     assert len(state.folders()) == 1
     assert bag(state.read("ids")) == bag((order_id,) for order_id in range(7))
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL, over the sample tables plus odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.queries import (
@@ -152,11 +154,24 @@ WITH_ZERO_ROWS = (
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def compared(request, spark, odd_folder):
+    """The selected queries, run and compared several at a time because each leaves cores idle."""
+
+    def compare(query):
+        result = query(spark, odd_folder)
+        assert_matches_sql(result, EXPECTED[query], odd_folder)
+        return result
+
+    tests = [test for test in request.session.items if "compared" in test.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_with_a_scalable_plan(spark, odd_folder, query):
-    result = query(spark, odd_folder)
-    assert_matches_sql(result, EXPECTED[query], odd_folder)
-    plan = physical_plan(result)
+def test_query_matches_its_sql_with_a_scalable_plan(compared, query):
+    plan = physical_plan(compared[query].result())
     assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
 
 

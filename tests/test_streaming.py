@@ -13,7 +13,12 @@ from martwright.operators.reports import dated, monthly_sales
 from martwright.plans.incremental import MATCHED_SALES
 from martwright.sinks.snapshots import SnapshotStore
 from martwright.sources.rates import rate_history
-from martwright.streaming.lines import MONTHLY_SALES, QUALITY_COUNTERS, quality_counters
+from martwright.streaming.lines import (
+    CLEANED_LINES,
+    MONTHLY_SALES,
+    QUALITY_COUNTERS,
+    quality_counters,
+)
 from martwright.streaming.orders import DELIVERY_COUNTS
 from martwright.streaming.rates import CURRENT_RATES
 from tests.helpers import bag, listed
@@ -48,9 +53,9 @@ def run_stream(spark, tmp_path):
     return run
 
 
-def test_each_valid_line_is_stored_once(spark, retail, run_stream, tmp_path):
-    run_stream("clean-lines", lines=retail.raw("order_items"))
-    assert bag(spark.read.parquet(str(tmp_path / "output"))) == bag(retail.cleaned("order_items"))
+def test_each_valid_line_is_stored_once(retail, run_stream):
+    state = run_stream("clean-lines", lines=retail.raw("order_items"))
+    assert bag(state.read(CLEANED_LINES)) == bag(retail.cleaned("order_items"))
 
 
 def test_lines_and_headers_meet_whichever_comes_first(retail, run_stream):

@@ -27,6 +27,10 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def absolute(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def entries(self, path: str) -> list[Entry]:
         """The children of a folder, or a file's own entry, in name order.
 

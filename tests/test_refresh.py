@@ -1,5 +1,6 @@
 """The refresh from end to end: reruns, failures, restarts, the warehouse and the command line."""
 
+import os
 import uuid
 from datetime import date, datetime
 
@@ -132,6 +133,11 @@ def test_an_absent_table_fails_before_anything_is_written(spark, shop, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+def test_a_relative_warehouse_location_starts_at_the_working_folder(spark, tmp_path):
+    publish({"numbers": spark.range(3)}, CatalogSchema(spark, "nearby", os.path.relpath(tmp_path)))
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
 def test_publishing_notices_doubled_rows(spark, tmp_path):
     class Stuttering(CatalogSchema):
         def read_table(self, name):

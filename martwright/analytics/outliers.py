@@ -21,7 +21,7 @@ def unusual_lines(
 
     Distance is in interquartile ranges, on a log scale for price and quantity. `score` is a line's
     greatest distance and `reasons` lists the measures beyond `threshold`. A product with fewer than
-    `min_lines` lines is judged on price alone, against the catalogue `products`.
+    `min_lines` lines is rated on price alone, against the catalogue `products`.
 
     Quartiles are taken on a fixed grid of values, so a best-seller's summary has a bounded size.
     """

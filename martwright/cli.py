@@ -20,7 +20,7 @@ from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
 from martwright.session import build_session
 from martwright.settings import Settings
 from martwright.sinks.snapshots import SnapshotStore
-from martwright.sinks.warehouse import CatalogSchema, publish
+from martwright.sinks.warehouse import CatalogSchema, publish, view_results
 from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, Sources, SourceSystems
 from martwright.sources.files import read_parquet
@@ -64,12 +64,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     origin, settings = _sources(spark, args), _settings(args)
     result = refresh(spark, origin, layers, args.run_time, settings, args.resume)
     star_schema = result.tables["mart"]
+    for_views = {**star_schema, "orders": result.tables["transformed"]["orders"]}
     if args.warehouse_schema:
         warehouse = CatalogSchema(spark, args.warehouse_schema, f"{args.output}/warehouse")
-        publish({**star_schema, "orders": result.tables["transformed"]["orders"]}, warehouse)
+        publish(for_views, warehouse)
         warehouse.create_views()
     if args.warehouse_url:
-        publish(star_schema, _database(spark, args.warehouse_url, args.warehouse_login))
+        database = _database(spark, args.warehouse_url, args.warehouse_login)
+        publish({**star_schema, **view_results(spark, for_views)}, database)
     result.summary().show(100, truncate=False)
 
 
@@ -136,10 +138,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if args.raw:
         return RawFolder(spark, args.raw)
     if args.exports:
-        database = LakeFolder(spark, args.exports)
+        database = LakeFolder(spark, args.exports, args.multi_line)
     else:
         database = _database(spark, args.database_url, args.database_login)
-    return SourceSystems(database, LakeFolder(spark, args.lake), args.rate_log)
+    return SourceSystems(database, LakeFolder(spark, args.lake, args.multi_line), args.rate_log)
 
 
 def _database(spark: SparkSession, url: str, login: Path | None) -> Database:
@@ -165,6 +167,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database-url", help="JDBC URL of the order database")
     command.add_argument("--database-login", type=Path, help="TOML file of its JDBC properties")
     command.add_argument("--lake", help="lake folder with the other tables")
+    command.add_argument(
+        "--split-csv",
+        dest="multi_line",
+        action="store_false",
+        help="read each CSV file with several tasks; no value may hold a line break",
+    )
     command.add_argument("--rate-log", help="Parquet table of exchange-rate responses")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     command.add_argument("--facts-by-day", action="store_true", help="partition the fact table")

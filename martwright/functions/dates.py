@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 
 def date_key(moment: Column) -> Column:
+    """The key of a day, or of the day of a timestamp."""
     day = moment.cast("date")
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
 def key_year(key: Column) -> Column:
+    """A date key's calendar year."""
     return (key / 10_000).cast("int")
 
 
@@ -19,6 +21,7 @@ def key_month(key: Column) -> Column:
 
 
 def key_day(key: Column) -> Column:
+    """The day that a date key stands for."""
     return F.make_date(key_year(key), (key / 100).cast("int") % 100, key % 100)
 
 

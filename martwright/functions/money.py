@@ -1,26 +1,26 @@
 """Prices are doubles rounded per line; totals are decimals, so they ignore partitioning."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
 
-# Holds any total. Single amounts use a narrower type, which Spark keeps in one machine word.
+# The type of a total that is stored or added to further.
 TOTAL = "decimal(38,2)"
-_AMOUNT = "decimal(18,2)"
 
 
 def round_cents(amount: Column) -> Column:
     """Scale by 100, round halves to even, scale back.
 
-    `round` and `bround` work on the printed form of a double and differ on about one line in
-    fifty and one in two hundred.
+    `round` and `bround` work on the printed form of a double instead, and take 1.015 to 1.02.
     """
     return F.rint(amount * 100) / 100
 
 
 def line_total(unit_price: Column, quantity: Column, discount: Column) -> Column:
-    """Price times quantity less the discount, in cents. No quantity is 1; no discount is 0."""
+    """Price times quantity less the discount, to the cent. No quantity is 1; no discount 0."""
     gross = unit_price * F.coalesce(quantity, F.lit(1.0))
     return round_cents(gross * (1 - F.coalesce(discount, F.lit(0.0))))
 
@@ -30,16 +30,20 @@ def converted_total(rate: Column) -> Column:
     return line_total(F.col("list_price_usd") * rate, F.col("quantity"), F.col("discount"))
 
 
-def exact(amount: Column) -> Column:
-    """An amount that is already rounded to cents, as a decimal."""
-    return amount.cast(_AMOUNT)
+def exact_sum(amount: Column) -> Column:
+    """The aggregate sum of amounts that are rounded to cents, as a decimal; 0 over no rows.
+
+    Going through whole cents is cheaper than a direct cast, which prints every double first.
+    """
+    cents = F.rint(amount * 100).cast("bigint").cast("decimal(19,0)")
+    return sum_or_zero(cents) * Decimal("0.01")
 
 
 def revenue() -> Column:
-    """The aggregate sum of `final_price_usd` as a decimal; 0 over no rows."""
-    return sum_or_zero(exact(F.col("final_price_usd")))
+    """The `exact_sum` of `final_price_usd`."""
+    return exact_sum(F.col("final_price_usd"))
 
 
 def converted_revenue(rate: Column) -> Column:
-    """The aggregate sum of `converted_total` as a decimal."""
+    """The exact sum of `converted_total`, whose cents a weak currency can push beyond 64 bits."""
     return sum_or_zero(converted_total(rate).cast(TOTAL))

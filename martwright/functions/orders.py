@@ -26,6 +26,7 @@ def is_late(required: Column, shipped: Column) -> Column:
 
 
 def delivery_status(required: Column, shipped: Column) -> Column:
+    """Not shipped, late or on time. An order shipped without a promised date is on time."""
     return F.when(shipped.isNull(), NOT_SHIPPED).when(shipped > required, LATE).otherwise(ON_TIME)
 
 
@@ -35,4 +36,5 @@ def delivery_counts(status: Column) -> list[Column]:
 
 
 def status_label(code: Column, labels: Mapping[int, str]) -> Column:
+    """The label of a status code; `Unknown` for any other code and for null."""
     return F.coalesce(F.try_element_at(constant_map(labels), code), F.lit("Unknown"))

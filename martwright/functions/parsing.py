@@ -41,6 +41,7 @@ _MAX_EPOCH_SECONDS = 9.2e9
 
 
 def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
+    """The text, or null if it is one of `words`."""
     return F.when(~text.isin(*words), text)
 
 

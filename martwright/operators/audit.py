@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, percent, sum_or_zero
-from martwright.functions.money import TOTAL, exact, revenue
+from martwright.functions.money import TOTAL, exact_sum, revenue
 from martwright.functions.parsing import MISSING_WORDS
 from martwright.operators.relational import decimals_as_doubles, side_by_side, stack_labelled
 from martwright.schemas import ROW_NO
@@ -141,7 +141,7 @@ def revenue_reconciliation(
     order_totals = lines.groupBy("order_id").agg(revenue().alias("revenue"))
     product_totals = sales.groupBy("product_id").agg(revenue().alias("revenue"))
     categorised = products.where(F.isnotnull("category_name"))
-    undated = sum_or_zero(F.when(F.isnull("date_id"), exact(F.col("final_price_usd"))))
+    undated = exact_sum(F.when(F.isnull("date_id"), F.col("final_price_usd")))
     reported = sum_or_zero(F.col("revenue_usd").cast(TOTAL))
     figures = side_by_side(
         order_totals.join(conflicts, "order_id", "left").agg(

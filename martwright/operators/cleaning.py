@@ -60,6 +60,7 @@ def fill_defaults(frame: DataFrame, fills: Mapping[str, str | float]) -> DataFra
 
 
 def drop_incomplete(frame: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Drop the rows with a null in a required column."""
     return frame.where(_is_complete(required))
 
 
@@ -88,6 +89,7 @@ def read_dates(frame: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def tidy_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip and capitalise the given columns."""
     return frame.withColumns({name: tidy(named(name)) for name in columns})
 
 
@@ -100,6 +102,7 @@ def merge_repeats(frame: DataFrame) -> DataFrame:
 
 
 def apply_checks(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Keep the rows for which every check is true."""
     return frame.where(all_of(map(_condition, checks)))
 
 

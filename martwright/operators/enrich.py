@@ -69,6 +69,7 @@ def enrich_lines(
 
 
 def with_delivery_metrics(orders: DataFrame) -> DataFrame:
+    """Add the days an order took to ship, whether it was late, and its delivery status."""
     required, shipped = F.col("required_date"), F.col("shipped_date")
     return orders.withColumns(
         {
@@ -91,6 +92,7 @@ def with_locality(
 
 
 def with_status_label(orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add `order_status_label` beside the status code."""
     label = status_label(F.col("order_status"), settings.status_labels)
     return orders.withColumn("order_status_label", label)
 
@@ -111,6 +113,7 @@ def enrich_orders(
 
 
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add `category_name`; null for an unknown category."""
     return with_lookup(products, categories, "category_id", category_name="category_name")
 
 

@@ -1,10 +1,11 @@
 """Relational building blocks that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martwright.functions.columns import all_of, named
 from martwright.schemas import ROW_NO
@@ -87,19 +88,22 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight out of the join's own shuffle
     and no later step reuses its partitioning. A lookup table that was just grouped by the key
-    would rule that out. Null-safe equality is hashed differently from a grouping, which gives the
-    join shuffles of its own. Null keys still match nothing, and a side that Spark measures as
-    small is still broadcast. The columns of `left` keep their order.
+    would rule that out. So keys are compared in an equivalent form that hashes differently from a
+    grouping, which gives the join shuffles of its own. Null keys still match nothing, and a side
+    that Spark measures as small is still broadcast. The columns of `left` keep their order.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return null_safe_join(left, right.where(all_of(map(F.isnotnull, keys))), keys, how)
+    keyed = right.where(all_of(map(F.isnotnull, keys)))
+    kinds = [side.schema[key].dataType for side in (left, right) for key in keys]
+    if all(isinstance(kind, IntegralType) for kind in kinds):
+        # Complemented integers keep Spark's fast hash table and radix sort for such keys.
+        return _join(left, keyed, keys, how, lambda a, b: F.bitwise_not(a) == F.bitwise_not(b))
+    return null_safe_join(left, keyed, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return _join(left, right, keys, how, F.equal_null)
 
 
 def top_k(frame: DataFrame, k: int, order: Sequence[Column], rank: str) -> DataFrame:
@@ -139,3 +143,15 @@ def number_rows(frame: DataFrame, split: Column, name: str) -> DataFrame:
         .withColumn(name, F.col("_slot") + F.col("_offset"))
         .drop("_split", "_slot", "_offset")
     )
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    equal: Callable[[str, str], Column],
+) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = all_of(equal(key, alias) for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

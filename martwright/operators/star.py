@@ -71,22 +71,27 @@ def dim_date(orders: DataFrame) -> DataFrame:
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
+    """One row per cleaned customer, without the street and with a `full_name`."""
     return _with_full_name(_dimension(customers, CUSTOMER_COLUMNS))
 
 
 def dim_product(products: DataFrame) -> DataFrame:
+    """One row per enriched product, sold or not."""
     return _dimension(products, PRODUCT_COLUMNS)
 
 
 def dim_store(stores: DataFrame) -> DataFrame:
+    """One row per cleaned store."""
     return _dimension(stores, STORE_COLUMNS)
 
 
 def dim_staff(staffs: DataFrame) -> DataFrame:
+    """One row per cleaned employee, with a `full_name`. Managers are not resolved."""
     return _with_full_name(_dimension(staffs, STAFF_COLUMNS))
 
 
 def dim_order(orders: DataFrame) -> DataFrame:
+    """One row per enriched order: its first version, even if a later one shows it shipped."""
     return _dimension(orders, ORDER_COLUMNS)
 
 

@@ -32,6 +32,7 @@ class Retail:
         self._stored: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
+        """A raw dataset. That of `exchange_rates` is the latest response of the rate service."""
         if name not in self._raw:
             self._raw[name] = (
                 latest_rates(self.source.rate_payloads(), self.settings.fallback_rates)
@@ -41,9 +42,11 @@ class Retail:
         return self._raw[name]
 
     def raw_tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several raw datasets, with their schemas read at the same time."""
         return for_each_table(self.spark, names, self.raw)
 
     def cleaned(self, name: str) -> DataFrame:
+        """A dataset cleaned by its rules."""
         if name in self._stored:
             return self._stored[name]
         return clean(self.raw(name), self.settings.rules(name))
@@ -61,11 +64,13 @@ class Retail:
 
     @cached_property
     def priced_lines(self) -> DataFrame:
+        """The cleaned order lines, priced in dollars and in the target currency."""
         rates = self.valid("exchange_rates")
         return enrich.enrich_lines(self.cleaned("order_items"), rates, self.settings)
 
     @cached_property
     def enriched_orders(self) -> DataFrame:
+        """Every cleaned version of every order, with delivery, locality and status label."""
         return self._enriched(self.cleaned("orders"))
 
     @cached_property
@@ -125,6 +130,7 @@ class Retail:
 
     @cached_property
     def latest_orders(self) -> DataFrame:
+        """Each order's latest valid version."""
         return history.latest_orders(self.raw("orders"), self.settings)
 
     def mart(self) -> dict[str, DataFrame]:

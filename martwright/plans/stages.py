@@ -72,6 +72,7 @@ def transformed_tables(
 
 
 def mart_tables(transformed: Tables) -> dict[str, DataFrame]:
+    """The fact table and the six dimensions."""
     return {
         "fact_sales": star.fact_sales(transformed["order_items"], transformed["orders"]),
         "dim_date": star.dim_date(transformed["orders"]),

@@ -26,6 +26,7 @@ def filled(dataset: str, **fills: str) -> str:
 
 
 def complete(rows: str, *required: str) -> str:
+    """The rows that have all required columns."""
     return f"SELECT * FROM ({rows}) WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in required)
 
 
@@ -38,6 +39,7 @@ def merged(rows: str, dataset: str, *numbers: str) -> str:
 
 
 def converted(rows: str, reader: Callable[[str], str], *columns: str) -> str:
+    """The rows with `reader` applied to each of `columns`."""
     return f"SELECT * REPLACE ({', '.join(f'{reader(c)} AS {c}' for c in columns)}) FROM ({rows})"
 
 

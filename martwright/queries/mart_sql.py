@@ -17,6 +17,7 @@ from martwright.queries.values_sql import cents, extraction_time, stripped
 
 
 def first_rows(rows: str, key: str) -> str:
+    """Each key's row with the lowest `row_no`."""
     return f"SELECT DISTINCT ON ({key}) * FROM ({rows}) ORDER BY {key}, row_no"
 
 

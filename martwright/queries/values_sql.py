@@ -6,6 +6,7 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
 def present(text: str, in_csv: bool = False) -> str:
+    """The text, or null if it means "no value"."""
     words = CSV_MISSING_WORDS if in_csv else MISSING_WORDS
     return f"CASE WHEN {text} NOT IN {words} THEN {text} END"
 
@@ -19,6 +20,7 @@ def number(text: str) -> str:
 
 
 def whole(text: str, kind: str) -> str:
+    """A number without a fraction that fits the integer type `kind`."""
     return f"CASE WHEN {number(text)} % 1 = 0 THEN try_cast({number(text)} AS {kind}) END"
 
 
@@ -28,6 +30,7 @@ def comparable(text: str) -> str:
 
 
 def moment(text: str) -> str:
+    """An ISO or month-first date as a timestamp."""
     iso = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
     us = r"\d\d?/\d\d?/\d{4}"
     trimmed = f"trim({text}, ' ')"
@@ -54,6 +57,7 @@ def tidy(text: str) -> str:
 
 
 def cents(amount: str) -> str:
+    """An amount rounded to cents, halves to even."""
     return f"round_even(({amount}) * 100, 0) / 100"
 
 

@@ -95,6 +95,9 @@ class Settings:
     """Everything about a refresh that is a business decision.
 
     default_rate: converts prices when the exchange rates lack `target_currency`.
+    price_range, discount_range, quantity_range: inclusive bounds of a valid line, in dollars per
+        unit, as a fraction, and in units. The price bounds also hold for the catalogue.
+    order_window: the first and last valid order date, both at midnight.
     locality_field: the column that a customer and a store must share for an order to be local.
     table_rules: rules for further tables, or replacements for the standard ones.
     extra_checks: checks by table name, applied after that table's own.
@@ -139,6 +142,7 @@ class Settings:
         return cls(**values)
 
     def _standard_rules(self) -> dict[str, TableRules]:
+        """The required columns, fills, types, names and ranges of the ten retail datasets."""
         price = Check.between("bad_price", "list_price", *self.price_range)
         return {
             "orders": TableRules(

@@ -78,6 +78,7 @@ class Layer:
         self._save_manifest({"fingerprint": fingerprint, "tables": self._written})
 
     def mark_incomplete(self) -> None:
+        """Stop readers and restarts from trusting the tables that are there."""
         self._save_manifest({})
 
     def is_complete(self, fingerprint: str) -> bool:

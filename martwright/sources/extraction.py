@@ -42,6 +42,7 @@ def stamp(frame: DataFrame, source: str | Column, run_time: datetime) -> DataFra
 def stamp_all(
     tables: Mapping[str, DataFrame], source: str, run_time: datetime
 ) -> dict[str, DataFrame]:
+    """`stamp` for all tables of one source."""
     return {name: stamp(table, source, run_time) for name, table in tables.items()}
 
 
@@ -66,9 +67,11 @@ class RawFolder:
         return read_parquet(self.spark, self._path(f"raw_{name}"), RAW_SCHEMAS[name])
 
     def tables(self) -> dict[str, DataFrame]:
+        """All nine raw tables by name."""
         return for_each_table(self.spark, RAW_SCHEMAS, self.table)
 
     def rate_payloads(self) -> DataFrame:
+        """The log of calls to the exchange-rate service."""
         return read_parquet(self.spark, self._path("rate_payloads"), RATE_PAYLOADS)
 
     def lake_files(self) -> DataFrame:

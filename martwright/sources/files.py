@@ -1,7 +1,8 @@
 """One table from a CSV, JSON or Parquet file, or from a folder of such files.
 
-If a table's declared schema has `row_no` and its files do not, the rows are numbered in file
-order. That costs a copy in the shared folder, so large extracts should bring their own.
+A table is read in its declared schema, or with inferred types if it has none. If the declared
+schema has `row_no` and the files do not, the rows are numbered in file order. That costs a copy in
+the shared folder, so large extracts should bring their own.
 """
 
 import re
@@ -31,15 +32,8 @@ _STARTS_WITH_A_COLUMN = re.compile(r'\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{\s*(?:"\d
 _LAYOUT_BYTES = 65_536
 
 
-def read_table(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | None = None
-) -> DataFrame:
-    """Read a table in its declared `schema`, or with inferred types if it has none."""
-    readers = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
-    return readers[file_format](spark, path, schema)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet. Columns stored in another type than the declared one are converted."""
     table = spark.read.parquet(_literal(path))
     return conform(_in_file_order(table, schema), schema) if schema else table
 

@@ -1,6 +1,7 @@
 """The file lake: one table per file stem, in folders of any depth."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.schemas import PRODUCT_RECORD, RAW_SCHEMAS
 from martwright.session import for_each_table
 from martwright.sources.documents import csv_rows, json_rows
-from martwright.sources.files import read_table
+from martwright.sources.files import read_csv, read_json, read_parquet
 from martwright.storage import Storage
 
 # The supported file endings. When several files have one stem, the later format wins.
@@ -17,16 +18,22 @@ FORMATS = ("csv", "json", "parquet")
 
 
 class LakeTable(NamedTuple):
+    """The file, or folder of part files, that supplies a table."""
+
     path: str
     file_format: str
 
 
 @dataclass(frozen=True)
 class LakeFolder:
-    """A folder tree of table files. A folder named like a file, `stocks.parquet`, is one table."""
+    """A folder tree of table files. A folder named like a file, `stocks.parquet`, is one table.
+
+    `multi_line` is as for `read_csv`.
+    """
 
     spark: SparkSession
     folder: str
+    multi_line: bool = True
 
     def find_tables(self) -> dict[str, LakeTable]:
         """The file that supplies each table: the best format, then the newest.
@@ -49,9 +56,15 @@ class LakeFolder:
     def read_tables(self) -> dict[str, DataFrame]:
         """Every table; known ones in their declared schema."""
         found = self.find_tables()
+        readers = {
+            "csv": partial(read_csv, multi_line=self.multi_line),
+            "json": read_json,
+            "parquet": read_parquet,
+        }
 
         def read(name: str) -> DataFrame:
-            return read_table(self.spark, *found[name], RAW_SCHEMAS.get(name))
+            path, file_format = found[name]
+            return readers[file_format](self.spark, path, RAW_SCHEMAS.get(name))
 
         return for_each_table(self.spark, found, read)
 

@@ -28,6 +28,7 @@ class Storage:
         return system.exists(location)
 
     def absolute(self, path: str) -> str:
+        """The path as a full URI."""
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
@@ -49,6 +50,7 @@ class Storage:
         return sorted(found)
 
     def read_text(self, path: str, max_bytes: int = 2**31 - 1) -> str:
+        """A UTF-8 file, or as much of its start as is asked for."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
@@ -57,6 +59,7 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create or overwrite a file. A crash may leave it cut off."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:

@@ -1,4 +1,4 @@
-"""The models, judged on data they have not learned from."""
+"""The models, scored on data they have not learned from."""
 
 from datetime import date, datetime
 from itertools import islice

@@ -18,7 +18,7 @@ from martwright import (
     refresh,
 )
 from martwright.sinks.layers import IncompleteLayerError, Layer
-from martwright.sinks.warehouse import CatalogSchema, LoadMismatchError, publish
+from martwright.sinks.warehouse import VIEWS, CatalogSchema, LoadMismatchError, publish
 from tests.helpers import bag, listed
 
 RUN_TIME = datetime(2021, 4, 1, 6)
@@ -70,7 +70,7 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     cli.main(
         f"refresh --exports {tmp_path}/exports --lake {tmp_path}/lake --output {tmp_path}/out "
-        "--format csv --currency EUR --facts-by-day "
+        "--format csv --currency EUR --facts-by-day --split-csv "
         f"--warehouse-schema shop --warehouse-url {url}".split()
     )
     stored = {
@@ -89,6 +89,8 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
     assert "final_price_eur" in stored["mart"]["fact_sales"].columns
     for name, table in stored["mart"].items():
         assert bag(Database(spark, url).read_table(name)) == bag(table)
+    for view in VIEWS:
+        assert bag(Database(spark, url).read_table(view)) == bag(spark.table(f"shop.{view}"))
 
 
 def test_a_restart_keeps_finished_layers_only_for_the_same_inputs(spark, shop, tmp_path):

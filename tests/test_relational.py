@@ -23,10 +23,11 @@ AS_IF_LARGE = {
 }
 
 
-def test_a_hot_key_is_split_even_between_two_groupings(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_hot_key_is_split_even_between_two_groupings(spark, kind):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast(kind).alias("key")
     facts = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("amount"))
-    lookup = spark.range(90_000).selectExpr("id AS key", "id AS name", "id AS row_no")
+    lookup = spark.range(90_000).selectExpr(f"{kind}(id) AS key", "id AS name", "id AS row_no")
     with session_options(spark, AS_IF_LARGE):
         totals = (
             with_lookup(facts, lookup, "key", name="name")
@@ -39,9 +40,11 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_skew_join_is_an_ordinary_equi_join(spark, how):
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_skew_join_is_an_ordinary_equi_join(spark, how, kind):
     left = frame(spark, "key bigint, a int", [(0, 1), (None, 2), (1, 3), (1, 4), (2, 5)])
     right = frame(spark, "key bigint, b int", [(0, 1), (None, 2), (1, 3), (1, 4)])
+    left, right = (side.withColumn("key", F.col("key").cast(kind)) for side in (left, right))
     assert bag(relational.skew_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 

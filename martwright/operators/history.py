@@ -12,6 +12,11 @@ from martwright.settings import DEFAULT_SETTINGS, Settings
 ADDRESS = ("street", "city", "state", "zip_code")
 
 
+def order_versions(raw_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The valid order rows, repeats included, with their extraction time."""
+    return with_extraction_time(valid_rows(raw_orders, settings.rules("orders")))
+
+
 def newest_versions(orders: DataFrame) -> DataFrame:
     """Each order's row with the latest extraction time (null is earliest), then the last row."""
     recency = [name for name in ("extraction_date", ROW_NO) if name in orders.columns]
@@ -20,7 +25,7 @@ def newest_versions(orders: DataFrame) -> DataFrame:
 
 def latest_orders(raw_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each order's latest valid state. The dimension `dim_order` keeps the first instead."""
-    return newest_versions(with_extraction_time(valid_rows(raw_orders, settings.rules("orders"))))
+    return newest_versions(order_versions(raw_orders, settings))
 
 
 def merge_products(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import comparable_rows, finish_rows, valid_rows
 from martwright.operators.enrich import price_lines
-from martwright.operators.history import latest_orders, newest_versions
+from martwright.operators.history import newest_versions, order_versions
 from martwright.operators.relational import null_safe_join, skew_join, stack
 from martwright.operators.star import match_lines, order_keys
 from martwright.schemas import LINEAGE, ROW_NO
@@ -44,7 +44,7 @@ def merge_orders(
     Returns the rows of the affected buckets as they were before and as they are now.
     """
     buckets = state.buckets_of(raw_orders)
-    arrived = latest_orders(raw_orders, settings)
+    arrived = order_versions(raw_orders, settings)
     before = state.read(ORDERS, buckets, like=arrived)
     return before, state.replace(ORDERS, newest_versions(before.unionByName(arrived)), buckets)
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from martwright import Retail
+from martwright.analytics import sketches
 from martwright.analytics.baskets import products_bought_together
 from martwright.analytics.identity import fuzzy_matches
 from martwright.analytics.outliers import unusual_lines
@@ -85,6 +86,25 @@ def test_frequent_products_miss_none_and_invent_none(spark, sample_folder, sales
         assert abs(estimate - lines[year, product]) <= 0.001 * year_lines
 
 
+def test_sketches_keep_their_bounds_once_they_are_full(spark):
+    """Product -1 is on exactly 0.2% of the lines, -2 on just under 0.1%, the rest on one each."""
+    lines = 500_000
+    sales = spark.range(lines).selectExpr(
+        "20200101 AS date_id",
+        "1 AS store_id",
+        "id AS order_id",
+        "id AS customer_id",
+        "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1010 = 1 THEN -2 ELSE id END AS product_id",
+        "double(id + 1) AS final_price_usd",
+    )
+    assert listed(sketches.frequent_products(sales)) == [
+        (2020, -1, pytest.approx(1_000, abs=0.001 * lines), lines)
+    ]
+    assert listed(sketches.active_customers(sales))[0][1:] == pytest.approx([lines] * 3, rel=0.05)
+    quantiles = listed(sketches.order_value_quantiles(sales))[0][2:]
+    assert quantiles == pytest.approx([250_000, 450_000, 495_000], abs=0.005 * lines)
+
+
 def test_fuzzy_matches_need_a_similar_name_and_a_shared_contact(spark):
     # Made-up people. The first four are one person; the others resemble them in just one way.
     rows = [

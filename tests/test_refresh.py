@@ -18,7 +18,8 @@ from martwright import (
     refresh,
 )
 from martwright.sinks.layers import IncompleteLayerError, Layer
-from martwright.sinks.warehouse import VIEWS, CatalogSchema, LoadMismatchError, publish
+from martwright.sinks.warehouse import VIEWS, CatalogSchema, publish
+from martwright.sources.database import LoadMismatchError
 from tests.helpers import bag, listed
 
 RUN_TIME = datetime(2021, 4, 1, 6)

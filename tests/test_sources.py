@@ -9,6 +9,7 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martwright import Database, LakeFolder, RawFolder, SourceSystems
 from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
@@ -148,6 +149,17 @@ def test_replacing_a_database_table_leaves_nothing_of_the_old_one(spark, databas
     assert bag(database.read_table("things")) == bag(rows)
 
 
+def test_a_failed_load_leaves_the_old_database_table(spark, database):
+    database.replace_table("numbers", spark.range(2))
+    with pytest.raises(PySparkException, match="lost"):
+        database.replace_table(
+            "numbers", spark.range(90).where("isnull(assert_true(id < 80, 'lost'))")
+        )
+    assert bag(database.read_table("numbers")) == bag([(0,), (1,)])
+    database.replace_table("numbers", spark.range(1))
+    assert database.table_names() == ["NUMBERS"]
+
+
 def test_a_database_does_not_print_its_login(spark):
     # A made-up login.
     database = Database(spark, "jdbc:derby:memory:x;password=made-up", {"password": "made-up"})

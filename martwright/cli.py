@@ -19,7 +19,7 @@ from martwright.queries import analytics, cleaning, jobs, mart, models, reports,
 from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
 from martwright.session import build_session
 from martwright.settings import Settings
-from martwright.sinks.snapshots import SnapshotStore
+from martwright.sinks.snapshots import IDS_PER_BUCKET, SnapshotStore
 from martwright.sinks.warehouse import CatalogSchema, publish, view_results
 from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, Sources, SourceSystems
@@ -78,7 +78,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     extract = Retail(spark, args.extract, _settings(args))
     headers, items = extract.raw("orders"), extract.raw("order_items")
-    store = SnapshotStore(spark, args.output)
+    store = _store(spark, args)
     incremental.upsert_orders(store, headers, extract.settings)
     incremental.load_sales(store, items, headers, args.rate, extract.settings)
 
@@ -89,7 +89,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return landing_stream(spark, getattr(args, option), schemas.get(option, RATE_PAYLOADS))
 
     runner, settings = StreamRunner(args.checkpoint, args.interval), _settings(args)
-    target = (SnapshotStore(spark, args.output), runner, settings)
+    target = (_store(spark, args), runner, settings)
     match args.job:
         case "clean-lines":
             query = lines.start_line_cleaning(landed("lines"), *target)
@@ -144,6 +144,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return SourceSystems(database, LakeFolder(spark, args.lake, args.multi_line), args.rate_log)
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
+    return SnapshotStore(spark, args.output, ids_per_bucket=args.ids_per_bucket)
+
+
 def _database(spark: SparkSession, url: str, login: Path | None) -> Database:
     properties = tomllib.loads(login.read_text(encoding="utf-8")) if login else {}
     return Database(spark, url, {key: str(value) for key, value in properties.items()})
@@ -158,6 +162,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="folder of the stored tables")
     job.add_argument("--settings", type=Path, help="TOML file of business rules")
     job.add_argument("--currency", help="target currency")
+    batches = argparse.ArgumentParser(add_help=False, parents=[job])
+    batches.add_argument(
+        "--ids-per-bucket",
+        type=int,
+        default=IDS_PER_BUCKET,
+        help="about the number of new orders in a batch; fixed by the first batch",
+    )
 
     command = commands.add_parser("refresh", parents=[job], help="rebuild all layers")
     command.set_defaults(run=_refresh)
@@ -183,12 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse-url", help="publish the mart to this JDBC database")
     command.add_argument("--warehouse-login", type=Path, help="TOML file of its JDBC properties")
 
-    command = commands.add_parser("load", parents=[job], help="merge one extract of orders")
+    command = commands.add_parser("load", parents=[batches], help="merge one extract of orders")
     command.set_defaults(run=_load)
     command.add_argument("extract", help="folder of raw_orders.parquet and raw_order_items.parquet")
     command.add_argument("--rate", type=float, required=True, help="target currency per dollar")
 
-    command = commands.add_parser("stream", parents=[job], help="follow landing folders")
+    command = commands.add_parser("stream", parents=[batches], help="follow landing folders")
     command.set_defaults(run=_stream)
     command.add_argument("job", choices=_STREAM_JOBS)
     command.add_argument("--checkpoint", required=True, help="folder of the job's progress")

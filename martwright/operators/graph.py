@@ -6,7 +6,7 @@ the members of a group, and stores the outcome of every pass in the shared folde
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.relational import skew_join
@@ -96,31 +96,10 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     on cycles. Those are named by the lowest id met on the way, and take their component's total.
     """
     nodes = materialize(_with_known_parents(parents))
-    kinds = dict(nodes.dtypes)
-    sums = [F.sum(name).cast(kinds[name]).alias(name) for name in measures]
     state, ancestors_before = nodes.withColumn("lowest", F.col("parent")), None
     while True:
-        onward = state.select("node", "parent", "lowest").toDF(
-            "parent", "next_parent", "next_lowest"
-        )
-        own = skew_join(state, onward, "parent").select(
-            "node",
-            F.col("next_parent").alias("parent"),
-            F.least("lowest", "next_lowest").alias("lowest"),
-            (F.col("next_lowest") < F.col("lowest")).alias("lowered"),
-            *measures,
-        )
-        handed_up = state.where("parent IS NOT NULL").select(
-            F.col("parent").alias("node"), *measures
-        )
         state, measured = materialize_measured(
-            own.unionByName(handed_up, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                *[F.max(name).alias(name) for name in ("parent", "lowest", "lowered")],
-                (F.count("*") > 1).alias("is_ancestor"),
-                *sums,
-            ),
+            _double_reach(state, measures),
             ancestors=F.count_if("is_ancestor"),
             unnamed=F.count_if(F.col("is_ancestor") & F.col("lowered")),
             under_way=F.count("parent"),
@@ -128,18 +107,43 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
         if not measured["under_way"]:
             return state.select("node", *measures)
         if measured["ancestors"] == ancestors_before and not measured["unnamed"]:
-            break
+            off_cycles = state.where("NOT is_ancestor").select("node", *measures)
+            return off_cycles.unionByName(_cycle_totals(nodes, state, measures))
         ancestors_before = measured["ancestors"]
 
-    cycles = state.where("is_ancestor").select("node", F.col("lowest").alias("cycle"))
-    looping = nodes.drop("parent").join(state.select("node", "parent").dropna(), "node")
-    totals = (
-        skew_join(looping, cycles.toDF("parent", "cycle"), "parent")
-        .groupBy("cycle")
-        .agg(*sums)
+
+def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every node hands its totals to its `parent`, and takes that one's parent as its own."""
+    onward = state.selectExpr("node AS parent", "parent AS next_parent", "lowest AS next_lowest")
+    own = skew_join(state, onward, "parent").select(
+        "node",
+        F.col("next_parent").alias("parent"),
+        F.least("lowest", "next_lowest").alias("lowest"),
+        (F.col("next_lowest") < F.col("lowest")).alias("lowered"),
+        *measures,
     )
-    on_cycles = skew_join(cycles, totals, "cycle").drop("cycle")
-    return state.where("NOT is_ancestor").select("node", *measures).unionByName(on_cycles)
+    handed_up = state.where("parent IS NOT NULL").selectExpr("parent AS node", *measures)
+    return (
+        own.unionByName(handed_up, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            *[F.max(name).alias(name) for name in ("parent", "lowest", "lowered")],
+            (F.count("*") > 1).alias("is_ancestor"),
+            *_sums(measures),
+        )
+    )
+
+
+def _cycle_totals(nodes: DataFrame, state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For each node on a cycle, the totals of all nodes whose jumps have ended on that cycle."""
+    cycles = state.where("is_ancestor").selectExpr("node", "lowest AS cycle")
+    looping = nodes.drop("parent").join(state.select("node", "parent").dropna(), "node")
+    members = skew_join(looping, cycles.toDF("parent", "cycle"), "parent")
+    return skew_join(cycles, members.groupBy("cycle").agg(*_sums(measures)), "cycle").drop("cycle")
+
+
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in measures]
 
 
 def _lowest_neighbours(edges: DataFrame, as_key: str) -> DataFrame:

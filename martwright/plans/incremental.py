@@ -43,7 +43,7 @@ def merge_orders(
 
     Returns the rows of the affected buckets as they were before and as they are now.
     """
-    buckets = state.buckets_of(raw_orders)
+    buckets = state.buckets_of(raw_orders.dropna(subset=["order_id"]))
     arrived = order_versions(raw_orders, settings)
     before = state.read(ORDERS, buckets, like=arrived)
     return before, state.replace(ORDERS, newest_versions(before.unionByName(arrived)), buckets)

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from martwright.storage import Storage
 
+IDS_PER_BUCKET = 32_768
+
 
 class SnapshotStore:
     """A folder of tables that change together.
@@ -32,7 +34,7 @@ class SnapshotStore:
         spark: SparkSession,
         folder: str,
         key: str = "order_id",
-        ids_per_bucket: int = 32_768,
+        ids_per_bucket: int = IDS_PER_BUCKET,
         buckets: int = 1_024,
     ):
         self.spark = spark

@@ -9,6 +9,7 @@ import pytest
 
 from martwright import build_session
 from tests.odd_rows import ODD_ROWS
+from tests.tangled_rows import ROW_COUNTS, tangled_table
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -57,6 +58,17 @@ def odd_folder(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tangled_folder(data_root, tmp_path_factory) -> str:
+    """Random raw tables, beside the sample's rate responses and lake files."""
+    folder = tmp_path_factory.mktemp("tangled")
+    for name in ODD_ROWS:
+        sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        table = tangled_table(name, sample.schema) if name in ROW_COUNTS else sample
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_folder(data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

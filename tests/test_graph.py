@@ -39,9 +39,8 @@ def test_chain_roots(spark, shape):
     for node in parents:
         *below, top = chain_of(node, parents)
         expected.append((node, None, None) if parents[top] in parents else (node, top, len(below)))
-    assert bag(
-        graph.chain_roots(frame(spark, "node long, parent long", parents.items()))
-    ) == bag(expected)
+    roots = graph.chain_roots(frame(spark, "node long, parent long", parents.items()))
+    assert bag(roots) == bag(expected)
 
 
 @pytest.mark.parametrize("shape", [tangle, single_cycle, small_tree, dict])

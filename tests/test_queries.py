@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against that SQL, over the sample tables plus odd rows."""
+"""Every query that SQL can state, against that SQL: over odd, tangled and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -151,30 +151,35 @@ WITH_ZERO_ROWS = (
     reports.revenue_reconciliation,
 )
 
+# Conflicting rows and ties matter most to these.
+TIE_SENSITIVE = (mart.__name__, reports.__name__, analytics.__name__)
+
+CASES = [
+    *[(query, "odd") for query in EXPECTED],
+    *[(query, "tangled") for query in EXPECTED if query.__module__ in TIE_SENSITIVE],
+    *[(query, "empty") for query in WITH_ZERO_ROWS],
+]
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.fixture(scope="module")
-def compared(request, spark, odd_folder):
-    """The selected queries, run and compared several at a time because each leaves cores idle."""
+def compared(request, spark, odd_folder, tangled_folder, empty_folder):
+    """The selected cases, run and compared several at a time because each leaves cores idle."""
+    folders = {"odd": odd_folder, "tangled": tangled_folder, "empty": empty_folder}
 
-    def compare(query):
-        result = query(spark, odd_folder)
-        assert_matches_sql(result, EXPECTED[query], odd_folder)
+    def compare(query, tables):
+        result = query(spark, folders[tables])
+        assert_matches_sql(result, EXPECTED[query], folders[tables])
         return result
 
     tests = [test for test in request.session.items if "compared" in test.fixturenames]
-    selected = [test.callspec.params["query"] for test in tests]
+    selected = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
     with ThreadPoolExecutor(6) as pool:
-        yield {query: pool.submit(compare, query) for query in selected}
+        yield {case: pool.submit(compare, *case) for case in selected}
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_with_a_scalable_plan(compared, query):
-    plan = physical_plan(compared[query].result())
+@pytest.mark.parametrize("query, tables", CASES)
+def test_query_matches_its_sql_with_a_scalable_plan(compared, query, tables):
+    plan = physical_plan(compared[query, tables].result())
     assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
-
-
-@pytest.mark.parametrize("query", WITH_ZERO_ROWS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_on_empty_extracts(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), EXPECTED[query], empty_folder)

@@ -4,6 +4,7 @@ from martwright.plans.refresh import RefreshResult, output_layers, refresh
 from martwright.plans.retail import Retail
 from martwright.session import build_session
 from martwright.settings import Check, Settings, TableRules
+from martwright.sinks.snapshots import SnapshotStore
 from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, SourceSystems
 from martwright.sources.lake import LakeFolder
@@ -16,6 +17,7 @@ __all__ = [
     "RefreshResult",
     "Retail",
     "Settings",
+    "SnapshotStore",
     "SourceSystems",
     "TableRules",
     "build_session",

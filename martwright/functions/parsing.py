@@ -40,7 +40,7 @@ _TOO_LATE = "TIMESTAMP_NTZ '2262-01-01 00:00:00'"
 _MAX_EPOCH_SECONDS = 9.2e9
 
 
-def null_if_missing(text: Column, words: Sequence[str] = MISSING_WORDS) -> Column:
+def null_if_missing(text: Column, words: Sequence[str | Column] = MISSING_WORDS) -> Column:
     """The text, or null if it is one of `words`."""
     return F.when(~text.isin(*words), text)
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import all_of, count_true, named, sum_or_zero
+from martwright.functions.columns import all_of, count_true, named
 from martwright.functions.parsing import MISSING_WORDS, null_if_missing, to_moment, to_number
 from martwright.functions.text import tidy
 from martwright.operators.relational import stack_labelled, with_costly_columns
@@ -20,24 +20,25 @@ from martwright.settings import Check, Settings, TableRules
 
 MISSING_REQUIRED = "missing_required"
 
-FUNNEL_COLUMNS = (
-    "rows_before",
-    "null_cells_found",
-    "rows_dropped_null",
-    "duplicates_found",
-    "rows_dropped_domain",
-    "rows_after",
-)
+# The counts of the quality report, as aggregates over the rows of `_graded`.
+FUNNEL_COUNTS = {
+    "rows_before": "sum(_copies)",
+    "null_cells_found": "sum(_missing)",
+    "rows_dropped_null": "sum(if(_complete, 0, _copies))",
+    "duplicates_found": "sum(if(_complete, _copies - 1, 0))",
+    "rows_dropped_domain": "count_if(_complete AND NOT _valid)",
+    "rows_after": "count_if(_complete AND _valid)",
+}
 
 _UNREADABLE = "_unreadable"
 
 
 def normalize_missing(frame: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Turn the words that mean "no value", and floating-point NaN, into null."""
-    changes = {}
+    changes, literals = {}, [F.lit(word) for word in words]
     for name, kind in frame.dtypes:
         if kind == "string":
-            changes[name] = null_if_missing(named(name), words)
+            changes[name] = null_if_missing(named(name), literals)
         elif kind in ("float", "double"):
             changes[name] = F.when(~F.isnan(named(name)), named(name))
     return frame.withColumns(changes)
@@ -152,7 +153,7 @@ def clean_counted(raw: DataFrame, rules: TableRules) -> tuple[DataFrame, Callabl
 
 
 def quality_funnel(raw: DataFrame, rules: TableRules) -> DataFrame:
-    """One row of `FUNNEL_COLUMNS`. The rows before, less the three drops, are the rows after."""
+    """One row of `FUNNEL_COUNTS`. The rows before, less the three drops, are the rows after."""
     return _graded(raw, rules.for_columns(raw.columns)).agg(*_funnel_counts())
 
 
@@ -225,16 +226,7 @@ def _graded(raw: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _funnel_counts() -> list[Column]:
-    copies, complete, valid = F.col("_copies"), F.col("_complete"), F.col("_valid")
-    counts = (
-        sum_or_zero(copies),
-        sum_or_zero("_missing"),
-        sum_or_zero(F.when(~complete, copies)),
-        sum_or_zero(F.when(complete, copies - 1)),
-        F.count(F.when(complete & ~valid, 1)),
-        F.count(F.when(complete & valid, 1)),
-    )
-    return [count.alias(name) for name, count in zip(FUNNEL_COLUMNS, counts, strict=True)]
+    return [F.expr(f"coalesce({count}, 0) AS {name}") for name, count in FUNNEL_COUNTS.items()]
 
 
 def _is_complete(required: Sequence[str]) -> Column:

@@ -1,12 +1,12 @@
 """The four stages of a refresh. Each takes the tables of the stages before it, by name."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.operators import enrich, reports, star
-from martwright.operators.cleaning import FUNNEL_COLUMNS, clean, clean_counted, rejected_rows
+from martwright.operators.cleaning import FUNNEL_COUNTS, clean, clean_counted, rejected_rows
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import Layer
@@ -29,14 +29,9 @@ def store_cleaned(
         return stored
 
     cleaned = for_each_table(layer.spark, raw, store)
-    entries = [
-        F.struct(
-            F.lit(name).alias("dataset"),
-            *[F.expr(f"{funnels[name][count]}L AS {count}") for count in FUNNEL_COLUMNS],
-        )
-        for name in raw
-    ]
-    report = layer.spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*entries)))
+    entries = json.dumps([{"dataset": name, **funnels[name]} for name in raw])
+    schema = f"array<struct<dataset string, {', '.join(f'{n} bigint' for n in FUNNEL_COUNTS)}>>"
+    report = layer.spark.sql("SELECT inline(from_json(?, ?))", [entries, schema])
     return {**cleaned, QUALITY_REPORT: layer.write(QUALITY_REPORT, report, QUALITY_REPORT)}
 
 

@@ -1,6 +1,7 @@
 """A layer is a folder with one subfolder per table, and a manifest that says when it is whole."""
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from martwright.session import for_each_table
 from martwright.sources.files import CSV_OPTIONS
-from martwright.storage import Storage
+from martwright.storage import Storage, literal_path
 from martwright.workspace import new_folder
 
 # The layers of a refresh in the order they are built, with the suffix of their tables' folders.
@@ -52,15 +53,15 @@ class Layer:
 
     def write(self, name: str, rows: DataFrame, stored_as: str | None = None) -> DataFrame:
         """Replace one table, and return it as read back from its files."""
-        table = {
-            "folder": stored_as or name + self.suffix,
-            "format": self.file_format,
-            "schema": rows.schema.jsonValue(),
-        }
+        folder = stored_as or name + self.suffix
+        # Names come from the sources, and must not point the overwrite at another folder.
+        if not re.fullmatch(r"[^./\\][^/\\]*", folder):
+            raise ValueError(f"{folder!r} cannot be the folder of a table")
+        table = {"folder": folder, "format": self.file_format, "schema": rows.schema.jsonValue()}
         column = self.partition_by.get(name)
         writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
         writer.options(**_FORMAT_OPTIONS[self.file_format]).save(
-            f"{self.folder}/{table['folder']}", self.file_format, "overwrite"
+            f"{self.folder}/{folder}", self.file_format, "overwrite"
         )
         self._written[name] = table
         return self._read(table)
@@ -95,7 +96,7 @@ class Layer:
     def _read(self, table: dict) -> DataFrame:
         path, schema = f"{self.folder}/{table['folder']}", StructType.fromJson(table["schema"])
         reader = self.spark.read.options(**_FORMAT_OPTIONS[table["format"]])
-        stored = reader.load(path, table["format"], schema)
+        stored = reader.load(literal_path(path), table["format"], schema)
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
     def _manifest(self) -> dict:

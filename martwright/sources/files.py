@@ -17,7 +17,7 @@ from martwright.operators.cleaning import normalize_missing
 from martwright.operators.relational import number_rows, with_global_rank
 from martwright.schemas import ROW_NO
 from martwright.sources.documents import cells_to_rows, json_cells, narrowest_type
-from martwright.storage import Storage
+from martwright.storage import Storage, literal_path
 
 # RFC 4180: a header, quotes escaped by doubling, line breaks inside quotes, no trimming.
 CSV_OPTIONS = {
@@ -34,7 +34,7 @@ _LAYOUT_BYTES = 65_536
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet. Columns stored in another type than the declared one are converted."""
-    table = spark.read.parquet(_literal(path))
+    table = spark.read.parquet(literal_path(path))
     return conform(_in_file_order(table, schema), schema) if schema else table
 
 
@@ -46,11 +46,11 @@ def read_csv(
     A file whose values may hold line breaks is read by one task, so large tables should come as a
     folder of files. If no value does, `multi_line=False` lets Spark split each file.
     """
-    headed = spark.read.options(**CSV_OPTIONS).csv(_literal(path), multiLine=False)
+    headed = spark.read.options(**CSV_OPTIONS).csv(literal_path(path), multiLine=False)
     # Not enforcing the schema makes Spark verify that all files have the same header.
     one_file = len(headed.inputFiles()) == 1
     table = spark.read.options(**CSV_OPTIONS).csv(
-        _literal(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
+        literal_path(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
     )
     texts = normalize_missing(_in_file_order(table, schema), CSV_MISSING_WORDS)
     return conform(texts, schema) if schema else _with_inferred_types(texts)
@@ -66,7 +66,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
         texts = _read_json_columns(spark, path, schema)
         return conform(texts, schema) if schema else _with_inferred_types(texts)
     table = spark.read.json(
-        _literal(path),
+        literal_path(path),
         multiLine=start.lstrip().startswith("["),
         primitivesAsString=schema is not None,
         mode="FAILFAST",
@@ -96,7 +96,7 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 def describe_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
     """The number of files under `paths` and a hash of their names, sizes and times of change."""
     listing = spark.read.load(
-        [_literal(path) for path in paths], "binaryFile", recursiveFileLookup=True
+        [literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return tuple(listing.agg(F.count("*"), digest).first())
@@ -122,7 +122,7 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
 
 
 def _read_json_columns(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    documents = spark.read.text(_literal(path), wholetext=True).select(
+    documents = spark.read.text(literal_path(path), wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content")
     )
     cells = json_cells(documents)
@@ -157,8 +157,3 @@ def _first_bytes(storage: Storage, path: str) -> str:
         if start.strip():
             return start
     return ""
-
-
-def _literal(path: str) -> str:
-    """Spark's readers take a glob pattern; a discovered path must match only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

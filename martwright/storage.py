@@ -1,11 +1,17 @@
 """Listings and small marker files, on any file system that Spark can reach."""
 
+import re
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The glob pattern, as Spark's readers take it, that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Entry(NamedTuple):
     """A file or folder in a listing."""
 

@@ -98,6 +98,14 @@ def test_a_csv_layer_loses_nothing_but_empty_text(spark, tmp_path):
     assert (tmp_path / "notes_cleaned").is_dir()
 
 
+def test_a_table_name_stays_inside_its_layer(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path / "deep" / "layer"))
+    assert layer.write("sizes [old]", spark.range(2)).count() == 2
+    for name in ("", "..", "a/../../b"):
+        with pytest.raises(ValueError, match="folder of a table"):
+            layer.write(name, spark.range(1))
+
+
 def test_lake_clashes_go_to_the_best_format_then_the_newest(spark, tmp_path):
     write(tmp_path / "a/sizes.json", '[{"size": 1}]')
     write(tmp_path / "sizes.csv", "size\n2")

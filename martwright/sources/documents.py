@@ -108,10 +108,15 @@ def json_rows(documents: DataFrame, schema: StructType) -> DataFrame:
     return _typed(rows, schema, MISSING_WORDS)
 
 
-def json_cells(documents: DataFrame) -> DataFrame:
-    """The `column`, `_label` and `text` of every cell in JSON documents laid out by column."""
+def json_cells(documents: DataFrame, strict: bool = False) -> DataFrame:
+    """The `column`, `_label` and `text` of every cell in JSON documents laid out by column.
+
+    A damaged document has no cells or, if `strict`, is an error.
+    """
     keys = _keys(documents)
     columns = parse_json(F.col("content"), "map<string, map<string, string>>")
+    if strict:
+        columns = F.coalesce(columns, F.raise_error("A JSON object of columns is damaged"))
     by_column = documents.select(*keys, F.posexplode(columns).alias("column_no", "column", "cells"))
     cells = F.posexplode("cells").alias("cell_no", "_label", "text")
     return by_column.select(*keys, "column_no", "column", cells)

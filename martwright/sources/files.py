@@ -5,6 +5,7 @@ schema has `row_no` and the files do not, the rows are numbered in file order. T
 the shared folder, so large extracts should bring their own.
 """
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,14 +60,17 @@ def read_csv(
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read JSON Lines, an array of records or an object of columns; the first bytes tell which.
 
-    Only JSON Lines can be split within a file.
+    Only JSON Lines can be split within a file. Unless the first record has exactly the declared
+    columns, finding the delivered ones takes an extra pass. A damaged file is an error.
     """
     start = _first_bytes(Storage(spark), path)
     if _STARTS_WITH_A_COLUMN.match(start):
         texts = _read_json_columns(spark, path, schema)
         return conform(texts, schema) if schema else _with_inferred_types(texts)
+    as_declared = schema is not None and _first_record_keys(start) == set(schema.names)
     table = spark.read.json(
         literal_path(path),
+        ", ".join(f"`{name}` string" for name in schema.names) if as_declared else None,
         multiLine=start.lstrip().startswith("["),
         primitivesAsString=schema is not None,
         mode="FAILFAST",
@@ -125,7 +129,7 @@ def _read_json_columns(spark: SparkSession, path: str, schema: StructType | None
     documents = spark.read.text(literal_path(path), wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content")
     )
-    cells = json_cells(documents)
+    cells = json_cells(documents, strict=True)
     header = cells.groupBy("column").agg(F.min("column_no").alias("position")).orderBy("position")
     columns = [row.column for row in header.collect()]
     if not columns:
@@ -148,6 +152,14 @@ def _in_file_order(table: DataFrame, schema: StructType | None) -> DataFrame:
     return number_rows(table, F.struct("_metadata.file_path", "_metadata.file_block_start"), ROW_NO)
 
 
+def _first_record_keys(start: str) -> set[str]:
+    try:
+        record, _ = json.JSONDecoder().raw_decode(start, start.index("{"))
+    except ValueError:
+        return set()
+    return set(record)
+
+
 def _first_bytes(storage: Storage, path: str) -> str:
     for entry in storage.entries(path):
         if entry.is_folder:

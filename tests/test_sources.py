@@ -79,6 +79,15 @@ def test_all_json_layouts_give_the_same_table(spark, tmp_path, text, schema):
     assert bag(table) == bag([(1, "NA", 1), (2, None, 2)] if schema else [(1, "NA"), (2, None)])
 
 
+@pytest.mark.parametrize(
+    "text", ['{"brand_id": {"0": 1, "1"', '{"brand_id": 1, "brand_name": "a", "row_no": 1}\n{"bra']
+)
+def test_a_cut_off_json_table_is_an_error_not_a_shorter_table(spark, tmp_path, text):
+    # The files are cut off on purpose.
+    with pytest.raises(Exception, match="damaged|MALFORMED"):
+        read_json(spark, write(tmp_path / "brands.json", text), RAW_SCHEMAS["brands"]).collect()
+
+
 def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
     for name, ids in {"a.csv": range(1, 40), "b.csv": range(40, 3_000)}.items():
         write(tmp_path / name, "\n".join(["brand_id", *map(str, ids)]))

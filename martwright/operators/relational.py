@@ -84,7 +84,7 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An equi-join whose frequent keys adaptive execution can always split over many tasks.
+    """An equi-join in which adaptive execution can split the keys that are frequent in `left`.
 
     Spark splits a skewed partition only if both sides come straight out of the join's own shuffle
     and no later step reuses its partitioning. A lookup table that was just grouped by the key

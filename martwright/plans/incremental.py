@@ -117,7 +117,8 @@ def _update_facts(
     of_new_lines = match_lines(priced(lines.new), keys.earlier.unionByName(keys.new))
     of_new_keys = match_lines(priced(lines.earlier), keys.new, "inner")
     waited = state.read(WAITING_SALES, buckets, like=of_new_lines)
-    still_waiting = skew_join(waited, keys.new.select("order_id"), "order_id", "left_anti")
+    now_known = keys.new.select("order_id").distinct()
+    still_waiting = skew_join(waited, now_known, "order_id", "left_anti")
     matched = of_new_lines.where("date_id IS NOT NULL").unionByName(of_new_keys)
     waiting = of_new_lines.where("date_id IS NULL").unionByName(still_waiting)
     writes = {

@@ -105,7 +105,7 @@ class Snapshot:
         bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{folder}")
         empty = {"schema": rows.schema.jsonValue(), "buckets": {}}
         buckets = self._state["tables"].setdefault(name, empty)["buckets"]
-        written = Storage(self._spark).entries(f"{self._root}/{folder}")
+        written = list(Storage(self._spark).entries(f"{self._root}/{folder}"))
         for entry in written:
             buckets.setdefault(entry.name.removeprefix("bucket="), []).append(
                 f"{folder}/{entry.name}"

@@ -49,7 +49,7 @@ def read_csv(
     """
     headed = spark.read.options(**CSV_OPTIONS).csv(literal_path(path), multiLine=False)
     # Not enforcing the schema makes Spark verify that all files have the same header.
-    one_file = len(headed.inputFiles()) == 1
+    one_file = not Storage(spark).is_folder(path)
     table = spark.read.options(**CSV_OPTIONS).csv(
         literal_path(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
     )
@@ -103,6 +103,8 @@ def describe_files(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
         [literal_path(path) for path in paths], "binaryFile", recursiveFileLookup=True
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    # No content is read, so there is no need for as many tasks as the files' sizes suggest.
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
     return tuple(listing.agg(F.count("*"), digest).first())
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,6 @@ class Entry(NamedTuple):
     path: str
     name: str
     is_folder: bool
-    size: int
     modified: int
 
 
@@ -38,22 +38,25 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def entries(self, path: str) -> list[Entry]:
-        """The children of a folder, or a file's own entry, in name order.
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
+    def entries(self, path: str) -> Iterator[Entry]:
+        """The children of a folder, or a file's own entry, fetched as they are asked for.
 
         Names that start with `_` or `.` are left out, as Spark's readers leave them out.
         """
         system, location = self._locate(path)
         if not system.exists(location):
-            return []
-        found = []
-        for status in system.listStatus(location):
+            return
+        statuses = system.listStatusIterator(location)
+        while statuses.hasNext():
+            status = statuses.next()
             child = status.getPath().toString()
             name = child.rpartition("/")[2]
             if not name.startswith(("_", ".")):
-                facts = status.isDirectory(), status.getLen(), status.getModificationTime()
-                found.append(Entry(child, name, *facts))
-        return sorted(found)
+                yield Entry(child, name, status.isDirectory(), status.getModificationTime())
 
     def read_text(self, path: str, max_bytes: int = 2**31 - 1) -> str:
         """A UTF-8 file, or as much of its start as is asked for."""

@@ -23,12 +23,14 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.mark.parametrize("kind", ["bigint", "string"])
-def test_a_hot_key_is_split_even_between_two_groupings(spark, kind):
+@pytest.mark.parametrize(
+    "kind, partitions", [("bigint", "32"), ("string", "32"), ("bigint", "2048")]
+)
+def test_a_hot_key_is_split_even_between_two_groupings(spark, kind, partitions):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast(kind).alias("key")
     facts = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("amount"))
     lookup = spark.range(90_000).selectExpr(f"{kind}(id) AS key", "id AS name", "id AS row_no")
-    with session_options(spark, AS_IF_LARGE):
+    with session_options(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": partitions}):
         totals = (
             with_lookup(facts, lookup, "key", name="name")
             .groupBy("key")

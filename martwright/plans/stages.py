@@ -38,14 +38,11 @@ def store_cleaned(
 def store_with_rejects(
     name: str, raw: DataFrame, layer: Layer, settings: Settings = DEFAULT_SETTINGS
 ) -> tuple[DataFrame, DataFrame]:
-    """Store one dataset cleaned and, as `<name>_rejected`, the raw rows that need repair."""
-    rules, rejected = settings.rules(name), f"{name}_rejected"
-    writes = {
-        name: lambda: layer.write(name, clean(raw, rules)),
-        rejected: lambda: layer.write(rejected, rejected_rows(raw, rules), stored_as=rejected),
-    }
-    stored = for_each_table(layer.spark, writes, lambda table: writes[table]())
-    return stored[name], stored[rejected]
+    """Store a dataset as `<name>_cleaned` and its rows that need repair as `<name>_rejected`."""
+    rules = settings.rules(name)
+    parts = {f"{name}_cleaned": clean(raw, rules), f"{name}_rejected": rejected_rows(raw, rules)}
+    cleaned, rejected = layer.write_all(parts).values()
+    return cleaned, rejected
 
 
 def transformed_tables(

@@ -8,7 +8,7 @@ from martwright.plans.retail import Retail
 from martwright.plans.stages import QUALITY_REPORT, store_cleaned, store_with_rejects
 from martwright.schemas import DATASETS
 from martwright.settings import Check, Settings, TableRules
-from martwright.sinks.layers import scratch_layer
+from martwright.sinks.layers import open_layer
 from martwright.sources.extraction import RawFolder
 
 STRICT_SETTINGS = (
@@ -82,17 +82,19 @@ def custom_validator(
 ) -> DataFrame:
     """Clean and store the datasets that have extra checks, and return their quality report."""
     raw = Retail(spark, folder, settings).raw_tables(settings.extra_checks)
-    return store_cleaned(raw, scratch_layer(spark, "cleaned"), settings)[QUALITY_REPORT]
+    return store_cleaned(raw, open_layer(spark, "cleaned"), settings)[QUALITY_REPORT]
 
 
-def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_order_items(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store cleaned and rejected order lines apart, and return the rejects with their reason."""
-    return _quarantine(Retail(spark, folder), "order_items")
+    return _quarantine(Retail(spark, folder), "order_items", output)
 
 
-def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store cleaned and rejected order headers apart, and return the rejects with their reason."""
-    return _quarantine(Retail(spark, folder), "orders")
+    return _quarantine(Retail(spark, folder), "orders", output)
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +103,7 @@ def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return stack_labelled({name: audit.column_profile(t) for name, t in tables.items()}, "dataset")
 
 
-def _quarantine(retail: Retail, dataset: str) -> DataFrame:
-    layer = scratch_layer(retail.spark, "cleaned")
+def _quarantine(retail: Retail, dataset: str, output: str | None) -> DataFrame:
+    layer = open_layer(retail.spark, "quarantine", output)
     _, rejects = store_with_rejects(dataset, retail.raw(dataset), layer, retail.settings)
     return rejects

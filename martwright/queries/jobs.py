@@ -1,6 +1,6 @@
-"""The refresh and its stages, run into a new folder of the shared storage and then measured.
+"""The refresh and its single stages, each stored and then measured.
 
-To keep the outputs, call `martwright.refresh` or `python -m martwright refresh` with a folder.
+A job replaces its layers under `output`. Without one it uses a new folder of the shared storage.
 """
 
 from datetime import datetime
@@ -15,10 +15,16 @@ from martwright.operators.relational import stack_labelled
 from martwright.operators.reports import long_format
 from martwright.plans.refresh import refresh
 from martwright.plans.retail import Retail
-from martwright.plans.stages import QUALITY_REPORT, report_tables, store_cleaned, transformed_tables
+from martwright.plans.stages import (
+    QUALITY_REPORT,
+    Tables,
+    report_tables,
+    store_cleaned,
+    transformed_tables,
+)
 from martwright.schemas import LINEAGE
-from martwright.settings import Settings
-from martwright.sinks.layers import scratch_layer
+from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.sinks.layers import open_layer
 from martwright.sinks.warehouse import VIEWS, CatalogSchema, create_session_views, publish
 from martwright.sources.extraction import FROM_LAKE, RawFolder, stamp
 from martwright.workspace import new_folder
@@ -41,15 +47,27 @@ def full_refresh(
     return result.summary().drop("reused")
 
 
-def clean_catalog(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def clean_catalog(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store the cleaned layer, and return its stored quality report."""
-    return _cleaned_layer(spark, folder, run_time)[QUALITY_REPORT]
+    return _store_cleaned(RawFolder(spark, folder), output, run_time, settings)[QUALITY_REPORT]
 
 
-def transform_catalog(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def transform_catalog(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store the cleaned and transformed layers, and return each dataset's rows and null cells."""
-    cleaned = _cleaned_layer(spark, folder, run_time)
-    transformed = scratch_layer(spark, "transformed").write_all(transformed_tables(cleaned))
+    cleaned = _store_cleaned(RawFolder(spark, folder), output, run_time, settings)
+    transformed = _store(spark, "transformed", transformed_tables(cleaned, settings), output)
     measured = {
         name: table.agg(
             F.count("*").alias("rows_out"),
@@ -61,12 +79,12 @@ def transform_catalog(spark: SparkSession, folder: str, run_time: datetime = RUN
     return rows_in.join(stack_labelled(measured, "dataset"), "dataset")
 
 
-def star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the mart, and return the kind, rows and columns of its tables."""
-    return mart_summary(_stored_mart(spark, folder))
+    return mart_summary(_store_mart(spark, folder, output))
 
 
-def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def report_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the eight reports of one state of the mart, and return all their figures."""
     retail = Retail(spark, folder).storing("orders")
     needed = {
@@ -76,17 +94,17 @@ def report_catalog(spark: SparkSession, folder: str) -> DataFrame:
         "dim_store": retail.dim_store,
         "dim_order": retail.order_states,
     }
-    mart = scratch_layer(spark, "mart").write_all(needed)
-    stored = scratch_layer(spark, "reports").write_all(
-        report_tables(mart, retail.cleaned("orders"))
-    )
-    return long_format(stored, "report")
+    reports = report_tables(_store(spark, "mart", needed), retail.cleaned("orders"))
+    return long_format(_store(spark, "reports", reports, output), "report")
 
 
-def warehouse_load(spark: SparkSession, folder: str, schema: str = "sales_mart") -> DataFrame:
-    """Publish the mart, publish it again over itself, and return the rows and nulls per column."""
-    mart = _stored_mart(spark, folder)
-    warehouse = CatalogSchema(spark, schema, new_folder(spark, "warehouse"))
+def warehouse_load(
+    spark: SparkSession, folder: str, output: str | None = None, schema: str = "trial_mart"
+) -> DataFrame:
+    """Publish the mart twice, to show that reloading is safe, and count each column's nulls."""
+    output = output or new_folder(spark, "warehouse")
+    mart = _store_mart(spark, folder, output)
+    warehouse = CatalogSchema(spark, schema, f"{output}/warehouse")
     publish(mart, warehouse)
     profiles = {name: column_profile(table) for name, table in publish(mart, warehouse).items()}
     return stack_labelled(profiles, "table_name").select(
@@ -108,20 +126,31 @@ def warehouse_views(spark: SparkSession, folder: str) -> DataFrame:
     return long_format({view: spark.sql(f"SELECT * FROM {view}") for view in VIEWS}, "view_name")
 
 
-def export_csv_layer(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Export the cleaned customers as CSV, export them again over it, and read the files back."""
-    customers = stamp(Retail(spark, folder).cleaned("customers"), FROM_LAKE, run_time)
-    layer = scratch_layer(spark, "cleaned", "csv")
-    layer.write("customers", customers)
-    return layer.write("customers", customers)
+def export_csv_layer(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Export the cleaned customers as CSV twice to one place, and read the files back."""
+    customers = Retail(spark, folder).storing("customers").cleaned("customers")
+    stamped, layer = stamp(customers, FROM_LAKE, run_time), open_layer(
+        spark, "export", output, "csv"
+    )
+    layer.write("customers_cleaned", stamped)
+    return layer.write("customers_cleaned", stamped)
+
 
+def _store(spark: SparkSession, name: str, tables: Tables, output: str | None = None) -> Tables:
+    with open_layer(spark, name, output).rewriting() as layer:
+        return layer.write_all(tables)
 
-def _cleaned_layer(spark: SparkSession, folder: str, run_time: datetime) -> dict[str, DataFrame]:
-    return store_cleaned(
-        RawFolder(spark, folder).extract(run_time), scratch_layer(spark, "cleaned")
-    )
+
+def _store_cleaned(
+    source: RawFolder, output: str | None, run_time: datetime, settings: Settings
+) -> Tables:
+    raw = source.extract(run_time, settings)
+    with open_layer(source.spark, "cleaned", output).rewriting() as layer:
+        return store_cleaned(raw, layer, settings)
 
 
-def _stored_mart(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _store_mart(spark: SparkSession, folder: str, output: str | None) -> Tables:
     retail = Retail(spark, folder).storing("orders", "order_items", "customers")
-    return scratch_layer(spark, "mart").write_all(retail.mart())
+    return _store(spark, "mart", retail.mart(), output)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import enrich, history
 from martwright.plans.retail import Retail
-from martwright.sinks.layers import scratch_layer
+from martwright.sinks.layers import open_layer
 from martwright.sources.lake import product_records
 
 
@@ -66,9 +66,9 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.address_history(Retail(spark, folder).cleaned("customers"))
 
 
-def merge_product_files(spark: SparkSession, folder: str) -> DataFrame:
+def merge_product_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply all landed product lists to the catalogue, store it, and return what was stored."""
     retail = Retail(spark, folder)
     records = product_records(retail.source.lake_files())
     merged = history.merge_products(retail.valid("products"), records, retail.settings)
-    return scratch_layer(spark, "catalogue").write("products", merged)
+    return open_layer(spark, "catalogue", output).write("products", merged)

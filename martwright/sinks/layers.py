@@ -112,6 +112,9 @@ class Layer:
         Storage(self.spark).write_text(self._manifest_path, json.dumps(manifest, sort_keys=True))
 
 
-def scratch_layer(spark: SparkSession, name: str, file_format: str = "parquet") -> Layer:
-    """An empty layer in a new folder of the shared storage."""
-    return Layer(spark, new_folder(spark, name), LAYER_SUFFIXES.get(name, ""), file_format)
+def open_layer(
+    spark: SparkSession, name: str, output: str | None = None, file_format: str = "parquet"
+) -> Layer:
+    """The layer `name` under `output`, or else in a new folder of the shared storage."""
+    folder = f"{output}/{name}" if output else new_folder(spark, name)
+    return Layer(spark, folder, LAYER_SUFFIXES.get(name, ""), file_format)

@@ -17,6 +17,7 @@ from martwright import (
     output_layers,
     refresh,
 )
+from martwright.queries.cleaning import quarantine_order_items
 from martwright.sinks.layers import IncompleteLayerError, Layer
 from martwright.sinks.warehouse import VIEWS, CatalogSchema, publish
 from martwright.sources.database import LoadMismatchError
@@ -136,6 +137,14 @@ def test_an_absent_table_fails_before_anything_is_written(spark, shop, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+def test_a_rerun_replaces_both_halves_of_the_quarantine(spark, odd_folder, empty_folder, tmp_path):
+    for folder, has_rows in ((odd_folder, True), (empty_folder, False)):
+        quarantine_order_items(spark, folder, str(tmp_path))
+        for half in ("cleaned", "rejected"):
+            stored = spark.read.parquet(f"{tmp_path}/quarantine/order_items_{half}")
+            assert stored.isEmpty() != has_rows
+
+
 def test_a_relative_warehouse_location_starts_at_the_working_folder(spark, tmp_path):
     publish({"numbers": spark.range(3)}, CatalogSchema(spark, "nearby", os.path.relpath(tmp_path)))
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3

@@ -10,6 +10,7 @@ from martwright.functions.columns import constant_map
 from martwright.workspace import materialize
 
 _TRAITS = ("recency_days", "order_count", "revenue_usd")
+_MIN_PARTITIONS, _CUSTOMERS_PER_PARTITION = 8, 1_000_000
 
 
 def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -21,17 +22,21 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     customers = with_recency(materialize(customer_totals(sales))).select("customer_id", *_TRAITS)
     logs = [F.log1p(name) for name in _TRAITS]
     spreads = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in logs]
-    means, deviations = customers.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
+    count, means, deviations = customers.agg(
+        F.count("*"), F.array(*map(F.avg, logs)), F.array(*spreads)
+    ).first()
     if not any(deviations):
         return customers.withColumn("segment", F.lit(1))
 
     def scaled(value: Column, mean: float, deviation: float | None) -> Column:
         return (value - mean) / deviation if deviation else F.lit(0.0)
 
-    points = customers.withColumn(
-        "features", array_to_vector(F.array(*map(scaled, logs, means, deviations)))
-    )
-    clustered = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points).transform(points)
+    features = array_to_vector(F.array(*map(scaled, logs, means, deviations)))
+    points = customers.withColumn("features", features)
+    # The first centres are drawn by position, so only a fixed layout makes the seed repeatable.
+    partitions = _MIN_PARTITIONS + count // _CUSTOMERS_PER_PARTITION
+    training = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    clustered = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(training).transform(points)
     clusters = (
         clustered.groupBy("prediction")
         .agg(F.avg("revenue_usd").alias("mean_revenue"), F.min("customer_id").alias("lowest_id"))

@@ -82,6 +82,14 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, sample_folder):
     assert (within**2).to_numpy().sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
+def test_segments_do_not_depend_on_the_order_of_the_sales(spark):
+    chance = np.random.default_rng(3)
+    days, amounts = chance.integers(1, 29, 900).tolist(), chance.integers(1, 999, 900).tolist()
+    rows = [(n, n * n % 401, 20200100 + days[n], float(amounts[n])) for n in range(900)]
+    forwards, backwards = frame(spark, SALES, rows), frame(spark, SALES, rows[::-1]).repartition(3)
+    assert bag(customer_segments(forwards)) == bag(customer_segments(backwards))
+
+
 @pytest.mark.parametrize("amounts, expected", [([], []), ([5, 5], [1, 1]), ([9, 5, 9], [2, 1, 2])])
 def test_equal_customers_share_a_segment(spark, amounts, expected):
     rows = [(n, n, 20200101, float(amount)) for n, amount in enumerate(amounts)]

@@ -59,9 +59,8 @@ def daily_rates(history: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
             "until": F.least(F.date_sub(next_fetch, 1), last_day),
         }
     )
-    days = spans.where("since <= until").withColumn(
-        "day", F.explode(each_day(F.col("since"), F.col("until")))
-    )
+    covered = each_day(F.col("since"), F.col("until"))
+    days = spans.where("since <= until").withColumn("day", F.explode(covered))
     return days.select(
         date_key(F.col("day")).alias("date_id"), "fetch_id", F.col("rate_to_usd").alias("rate")
     )
@@ -74,7 +73,8 @@ def revenue_at_order_date_rates(
 
     Before the first real rate the fallback rate applies and `fetch_id` is null. The rates are
     spread out to one row per day of the order window, which turns the as-of match into an
-    equi-join with a side whose size the calendar bounds.
+    equi-join with a side whose size the calendar bounds. So `settings` must have the order window
+    that `sales` was built with.
     """
     currency = settings.target_currency
     fallback = float(settings.fallback_rates.get(currency, settings.default_rate))

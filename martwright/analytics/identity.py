@@ -68,9 +68,7 @@ def _near_name_links(customers: DataFrame) -> DataFrame:
         .selectExpr("customer_id AS node", "struct(contact, first, last) AS key")
     ).where("key.first != '' AND key.last != ''")
 
-    spellings = exact.groupBy("key.contact", "key.first", "key.last").agg(
-        F.min("node").alias("node")
-    )
+    spellings = exact.groupBy("key").agg(F.min("node").alias("node")).select("node", "key.*")
     contested = spellings.groupBy("contact").count().where("count > 1")
     both_orders = F.array(F.concat("first", "last"), F.concat("last", "first"))
     shortened = F.overlay("name", F.lit(""), "gap", 1)

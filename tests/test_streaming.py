@@ -11,6 +11,7 @@ from martwright.operators.history import latest_orders
 from martwright.operators.relational import decimals_as_doubles
 from martwright.operators.reports import dated, monthly_sales
 from martwright.plans.incremental import MATCHED_SALES
+from martwright.schemas import RAW_SCHEMAS
 from martwright.sinks.snapshots import SnapshotStore
 from martwright.sources.rates import rate_history
 from martwright.streaming.lines import (
@@ -19,9 +20,10 @@ from martwright.streaming.lines import (
     QUALITY_COUNTERS,
     quality_counters,
 )
-from martwright.streaming.orders import DELIVERY_COUNTS
+from martwright.streaming.orders import DELIVERY_COUNTS, start_delivery_counts
 from martwright.streaming.rates import CURRENT_RATES
-from tests.helpers import bag, listed
+from martwright.streaming.runner import StreamRunner, landing_stream
+from tests.helpers import bag, frame, listed
 
 
 @pytest.fixture
@@ -99,3 +101,27 @@ def test_each_currency_keeps_its_last_good_rate(retail, run_stream):
     }
     state = run_stream("current-rates", payloads=payloads)
     assert bag(state.read(CURRENT_RATES)) == bag(expected.values())
+
+
+def test_a_running_stream_drops_a_store_that_loses_its_last_order(spark, tmp_path):
+    landing, schema = str(tmp_path / "landing"), RAW_SCHEMAS["orders"]
+    store = SnapshotStore(spark, str(tmp_path / "output"))
+
+    def land(store_id, shipped, extracted):
+        order = (1, 1, "2", "2019-05-01", "2019-05-03", shipped, store_id, 1, extracted, store_id)
+        frame(spark, schema, [order]).write.parquet(landing, "append")
+
+    def counts():
+        query.processAllAvailable()
+        return listed(store.latest().read(DELIVERY_COUNTS))
+
+    land(7, None, "100")
+    runner = StreamRunner(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    query = start_delivery_counts(landing_stream(spark, landing, schema), store, runner)
+    try:
+        assert counts() == [(7, 0, 0, 1)]
+        land(8, "2019-05-04", "200")
+        land(9, None, "50")
+        assert counts() == [(8, 0, 1, 0)]
+    finally:
+        query.stop()

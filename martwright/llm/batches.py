@@ -59,12 +59,16 @@ def with_computed(
     (added,) = StructType.fromDDL(output)
     wanted = frame.columns if keep is None else keep
     kept = [name for name in wanted if name.lower() != added.name]
+    sent = list(dict.fromkeys([*kept, *inputs]))
 
     def extend(batches: Batches) -> Batches:
+        batches = (batch.rename_columns(sent) for batch in batches)
         for batch in text_slices(batches) if "text" in inputs else batches:
             values = compute(*[batch[name] for name in inputs])
             yield pa.record_batch([*batch.select(kept).columns, values], [*kept, added.name])
 
-    sent = frame.select(*map(named, dict.fromkeys([*kept, *inputs])))
+    # mapInArrow would read a dot in a column's name as a path into a struct.
+    aliases = [name if name in inputs else f"_{place}" for place, name in enumerate(sent)]
     fields = [frame.schema.toNullable()[name] for name in kept]
-    return map_batches(sent, extend, StructType([*fields, added]))
+    rows = frame.select(*map(named, sent)).toDF(*aliases)
+    return map_batches(rows, extend, StructType([*fields, added]))

@@ -11,7 +11,7 @@ import heapq
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pandas as pd
@@ -65,7 +65,7 @@ class Vocabulary:
         for text, piece in by_text.items():
             if len(text) == 1:
                 char_pieces[ord(text)] = piece
-            neighbours.update(_pair(by_text.get(a, 0), by_text.get(b, 0)) for a, b in pairwise(text))
+            neighbours.update(starmap(_pair, pairwise(by_text.get(char, 0) for char in text)))
             for left, right in ((text[:cut], text[cut:]) for cut in range(1, len(text))):
                 if left in by_text and right in by_text:
                     merges[_pair(by_text[left], by_text[right])] = piece

@@ -12,7 +12,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """`materialize`, letting Spark free the step's shuffle files as soon as the table is written."""
+    """`materialize`, letting Spark free the step's shuffle files once the table is written."""
     with session_options(frame.sparkSession, _FREE_SHUFFLES):
         return materialize(frame)
 

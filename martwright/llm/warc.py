@@ -149,7 +149,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     size and shuffles the pages only if it is too large to broadcast.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha"))
+    digested = pages.select("page_id", "url", payload.alias("payload"))
+    digested = digested.withColumn("sha", F.sha1("payload"))
     shared = stored(
         digested.where(F.length("payload") >= min_bytes)
         .groupBy("sha")

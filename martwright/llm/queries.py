@@ -1,11 +1,26 @@
 """Each corpus operator applied to a folder of Parquet tables, as functions of (spark, folder)."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import decontamination, language_model, pieces, toxicity, warc
+from martwright.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    maxscore,
+    pieces,
+    pii,
+    pii_candidates,
+    secret_scan,
+    toxicity,
+    warc,
+)
+from martwright.llm.pii_examples import planted_examples
+from martwright.llm.tables import stored
 from martwright.workspace import new_folder
 
 
@@ -66,6 +81,61 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantised inner product."""
+    vectors = stored(maxscore.quantise(read_table(spark, folder, "embeddings"), scale=64))
+    return maxscore.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one to within one character."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.corpus_identifiers(docs), keep=["doc_id"])
+    return _span_report(found, secret_scan.BASE_KINDS, secret_scan.KINDS, ["start", "kind"])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = read_table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.fit(planted_examples(docs)))
+    return _span_report(found, pii_candidates.BASE_KINDS, pii_candidates.KINDS, ["kind", "start"])
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, and the number of documents that it links to."""
+    return jaccard_join.similarity_classes(read_table(spark, folder, "documents"))
+
+
+def _span_report(
+    found: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Base spans counted by kind and digested, and all spans listed as "kind:start:end"."""
+
+    def sortable(span: Column) -> Column:
+        keys = {"start": span.start, "kind": F.array_position(F.lit(list(kinds)), span.kind)}
+        label = F.concat_ws(":", span.kind, span.start, span.end)
+        return F.struct(*[keys[name] for name in order], span.end, label.alias("label"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.base)
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

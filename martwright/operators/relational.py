@@ -139,7 +139,7 @@ def number_rows(frame: DataFrame, split: Column, name: str) -> DataFrame:
         (rows_so_far - F.max("_slot")).alias("_offset")
     )
     return (
-        slotted.join(F.broadcast(one_row_per_split), "_split")
+        slotted.join(one_row_per_split, "_split", "left")
         .withColumn(name, F.col("_slot") + F.col("_offset"))
         .drop("_split", "_slot", "_offset")
     )

@@ -20,21 +20,41 @@ from martwright.functions.parsing import (
 )
 from martwright.operators.relational import with_costly_columns
 
+JSON_COLUMNS = "map<string, map<string, string>>"
+
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
 
 
 def parse_json(text: Column, kind: str) -> Column:
-    """The text as a value of the SQL type `kind`, or null unless all of it is well-formed JSON.
+    """The text as a value of the SQL type `kind`, or null unless it is one well-formed JSON value.
 
-    `from_json` stops after the first value and keeps what it read before an error. Wrapping the
-    text in an object shows whether the parser reached the end unharmed.
+    `from_json` stops after the first value and keeps what it read before an error. So the text is
+    wrapped between two keys that it cannot forge, being its own hash. Exactly those two come back
+    only if it neither ended early nor added anything.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"ended":true}'))
-    schema = f"document {kind}, ended boolean, damage string"
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
-    parsed = F.array(F.from_json(wrapped, schema, options))
-    return F.get(F.filter(parsed, lambda p: p["ended"] & p["damage"].isNull()), 0)["document"]
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(
+        F.lit('{"parts":{"'), seal, F.lit('":'), text, F.lit(',"'), seal, F.lit('":null}}')
+    )
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "damage",
+    }
+
+    def content(parsed: Column) -> Column:
+        is_sealed = parsed.damage.isNull() & (F.map_keys(parsed.parts) == F.array(seal, seal))
+        return F.when(is_sealed, F.get(F.map_values(parsed.parts), 0))
+
+    parsed = F.from_json(wrapped, f"parts map<string, {kind}>, damage string", options)
+    return F.transform(F.array(parsed), content)[0]
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether CSV text has a field that opens with a quote and is still open at the end."""
+    field = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+    return text.contains('"') & text.rlike(rf'\A\ufeff*+(?:{field}[,\n])*+"(?:[^"]++|"")*+\z')
 
 
 def narrowest_type(text: Column) -> Column:
@@ -102,27 +122,25 @@ def json_rows(documents: DataFrame, schema: StructType) -> DataFrame:
         .select(*keys, F.posexplode(records).alias("_label", "record"))
         .select(*keys, F.col("_label").cast("string"), "record.*")
     )
-    by_column = cells_to_rows(json_cells(documents.where(~is_array)), names)
+    by_column = _cells_to_rows(json_cells(documents.where(~is_array)), names)
     record_no = F.try_add(F.col("_label").try_cast("int"), F.lit(1)).alias("record_no")
     rows = by_record.unionByName(by_column).select(*keys, record_no, *map(named, names))
     return _typed(rows, schema, MISSING_WORDS)
 
 
-def json_cells(documents: DataFrame, strict: bool = False) -> DataFrame:
+def json_cells(documents: DataFrame, if_damaged: Column | None = None) -> DataFrame:
     """The `column`, `_label` and `text` of every cell in JSON documents laid out by column.
 
-    A damaged document has no cells or, if `strict`, is an error.
+    A damaged document has no cells, unless `if_damaged` raises an error.
     """
     keys = _keys(documents)
-    columns = parse_json(F.col("content"), "map<string, map<string, string>>")
-    if strict:
-        columns = F.coalesce(columns, F.raise_error("A JSON object of columns is damaged"))
+    columns = F.coalesce(parse_json(F.col("content"), JSON_COLUMNS), F.lit(if_damaged))
     by_column = documents.select(*keys, F.posexplode(columns).alias("column_no", "column", "cells"))
     cells = F.posexplode("cells").alias("cell_no", "_label", "text")
     return by_column.select(*keys, "column_no", "column", cells)
 
 
-def cells_to_rows(cells: DataFrame, columns: list[str]) -> DataFrame:
+def _cells_to_rows(cells: DataFrame, columns: list[str]) -> DataFrame:
     """Gather `json_cells` into one row per `_label`. Of repeated cells the last one counts."""
     row = [name for name in cells.columns if name not in ("column_no", "column", "cell_no", "text")]
     place = F.struct("column_no", "cell_no")

@@ -5,20 +5,28 @@ schema has `row_no` and the files do not, the rows are numbered in file order. T
 the shared folder, so large extracts should bring their own.
 """
 
-import json
-import re
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martwright.functions.columns import named
+from martwright.functions.columns import all_of, named
 from martwright.functions.parsing import CSV_MISSING_WORDS, to_type
 from martwright.operators.cleaning import normalize_missing
-from martwright.operators.relational import number_rows, with_global_rank
+from martwright.operators.relational import number_rows
 from martwright.schemas import ROW_NO
-from martwright.sources.documents import cells_to_rows, json_cells, narrowest_type
+from martwright.sources.documents import (
+    JSON_COLUMNS,
+    ends_inside_quotes,
+    json_cells,
+    narrowest_type,
+    parse_json,
+)
 from martwright.storage import Storage, literal_path
+from martwright.workspace import materialize, new_folder
 
 # RFC 4180: a header, quotes escaped by doubling, line breaks inside quotes, no trimming.
 CSV_OPTIONS = {
@@ -29,53 +37,56 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_STARTS_WITH_A_COLUMN = re.compile(r'\s*\{\s*"(?:[^"\\]|\\.)*"\s*:\s*\{\s*(?:"\d+"|\})')
-_LAYOUT_BYTES = 65_536
+_JSON_RECORD = "map<string, string>"
+
+
+class DamagedFileError(ValueError):
+    """A file cannot be read to its end."""
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet. Columns stored in another type than the declared one are converted."""
-    table = spark.read.parquet(literal_path(path))
-    return conform(_in_file_order(table, schema), schema) if schema else table
+    table = spark.read.parquet(literal_path(_visible(spark, path)), mergeSchema=True)
+    if _lacks_row_numbers(table.columns, schema):
+        table = number_rows(table, _split(), ROW_NO)
+    return conform(table, schema) if schema else table
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV by header name, with all `CSV_MISSING_WORDS` as null.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV with all `CSV_MISSING_WORDS` as null. Each file's own header names its columns.
 
-    A file whose values may hold line breaks is read by one task, so large tables should come as a
-    folder of files. If no value does, `multi_line=False` lets Spark split each file.
+    A first pass over the lines finds the files in which a value holds a line break. Each of those
+    is read by one task, and all others are split. A quote that never closes is an error.
     """
-    headed = spark.read.options(**CSV_OPTIONS).csv(literal_path(path), multiLine=False)
-    # Not enforcing the schema makes Spark verify that all files have the same header.
-    one_file = not Storage(spark).is_folder(path)
-    table = spark.read.options(**CSV_OPTIONS).csv(
-        literal_path(path), headed.schema, multiLine=multi_line, enforceSchema=one_file
-    )
-    texts = normalize_missing(_in_file_order(table, schema), CSV_MISSING_WORDS)
-    return conform(texts, schema) if schema else _with_inferred_types(texts)
+    path = _visible(spark, path)
+    parts = []
+    for (_, multi_line, unclosed), files in _files_by_kind(_csv_kinds(_lines(spark, path)), path):
+        if unclosed:
+            raise DamagedFileError(f"{unquote(unclosed)} has a quote that never closes")
+        headed = _reader(spark, path).options(**CSV_OPTIONS).csv(files, multiLine=False)
+        # Only where records span lines can a stray quote swallow the ones that follow.
+        on_stray_quote = "RAISE_ERROR" if multi_line else "STOP_AT_DELIMITER"
+        reader = _reader(spark, path).options(**CSV_OPTIONS, unescapedQuoteHandling=on_stray_quote)
+        parts.append(reader.csv(files, headed.schema, multiLine=multi_line).select("*", _split()))
+    return _as_table(spark, [normalize_missing(part, CSV_MISSING_WORDS) for part in parts], schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read JSON Lines, an array of records or an object of columns; the first bytes tell which.
+    """Read JSON. Each file may be JSON Lines, an array of records or an object of columns.
 
-    Only JSON Lines can be split within a file. Unless the first record has exactly the declared
-    columns, finding the delivered ones takes an extra pass. A damaged file is an error.
+    The table has every column of any record, which takes a pass of its own to find. Nested values
+    stay JSON text. Only JSON Lines can be split within a file. A damaged file is an error.
     """
-    start = _first_bytes(Storage(spark), path)
-    if _STARTS_WITH_A_COLUMN.match(start):
-        texts = _read_json_columns(spark, path, schema)
-        return conform(texts, schema) if schema else _with_inferred_types(texts)
-    as_declared = schema is not None and _first_record_keys(start) == set(schema.names)
-    table = spark.read.json(
-        literal_path(path),
-        ", ".join(f"`{name}` string" for name in schema.names) if as_declared else None,
-        multiLine=start.lstrip().startswith("["),
-        primitivesAsString=schema is not None,
-        mode="FAILFAST",
-    )
-    return conform(_in_file_order(table, schema), schema) if schema else table
+    path = _visible(spark, path)
+    parts = []
+    for (layout,), files in _files_by_kind(_json_layouts(_lines(spark, path)), path):
+        texts = _reader(spark, path).text(files, wholetext=layout != "lines").select("*", _split())
+        records = _json_records(texts.where(F.col("value").rlike(r"\S")), layout)
+        keys = records.select(F.posexplode(F.map_keys("_record")).alias("position", "name"))
+        names = keys.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
+        values = {row.name: F.col("_record")[row.name] for row in names.collect()}
+        parts.append(records.withColumns(values).drop("_record"))
+    return _as_table(spark, parts, schema)
 
 
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
@@ -127,47 +138,120 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def _read_json_columns(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    documents = spark.read.text(literal_path(path), wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("content")
+def _visible(spark: SparkSession, path: str) -> str:
+    """Spark's readers skip a file whose name starts with `_`, so that is read from a copy."""
+    name = path.rpartition("/")[2]
+    if not name.startswith("_") or Storage(spark).is_folder(path):
+        return path
+    copy = f"{new_folder(spark, 'source')}/copy-of-{name}"
+    Storage(spark).copy_file(path, copy)
+    return copy
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that finds the partition columns of a folder, even for some of its files."""
+    return spark.read.option("basePath", path) if Storage(spark).is_folder(path) else spark.read
+
+
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` that is not blank, with its `file` and its `place` in that file's order."""
+    lines = spark.read.text(literal_path(path)).where(F.col("value").rlike(r"\S"))
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
     )
-    cells = json_cells(documents, strict=True)
-    header = cells.groupBy("column").agg(F.min("column_no").alias("position")).orderBy("position")
-    columns = [row.column for row in header.collect()]
-    if not columns:
-        return cells.select()
-    rows = cells_to_rows(cells, columns)
-    if _lacks_row_numbers(rows, schema):
-        label = F.col("_label")
-        rows = with_global_rank(rows, [F.col("_file"), label.try_cast("bigint"), label], ROW_NO)
-    return rows.drop("_file", "_label")
-
-
-def _lacks_row_numbers(table: DataFrame, schema: StructType | None) -> bool:
-    delivered = [name.lower() for name in table.columns]
-    return bool(schema and delivered) and ROW_NO in schema.names and ROW_NO not in delivered
 
 
-def _in_file_order(table: DataFrame, schema: StructType | None) -> DataFrame:
-    if not _lacks_row_numbers(table, schema):
-        return table
-    return number_rows(table, F.struct("_metadata.file_path", "_metadata.file_block_start"), ROW_NO)
-
-
-def _first_record_keys(start: str) -> set[str]:
-    try:
-        record, _ = json.JSONDecoder().raw_decode(start, start.index("{"))
-    except ValueError:
-        return set()
-    return set(record)
-
-
-def _first_bytes(storage: Storage, path: str) -> str:
-    for entry in storage.entries(path):
-        if entry.is_folder:
-            start = _first_bytes(storage, entry.path)
-        else:
-            start = storage.read_text(entry.path, _LAYOUT_BYTES)
-        if start.strip():
-            return start
-    return ""
+def _files_by_kind(kinds: DataFrame, path: str) -> Iterator[tuple[tuple, list[str]]]:
+    """The files grouped by the other columns of `kinds`, as paths for Spark's readers.
+
+    Files that are all alike are named by `path`, so their names are never collected.
+    """
+    columns = kinds.drop("file").columns
+    groups = materialize(kinds)
+    found = groups.select(*columns).distinct().orderBy(*columns).collect()
+    for kind in found:
+        members = groups.where(all_of(F.col(name).eqNullSafe(kind[name]) for name in columns))
+        files = [unquote(row.file) for row in members.collect()] if len(found) > 1 else [path]
+        yield tuple(kind), [literal_path(file) for file in files]
+
+
+def _csv_kinds(lines: DataFrame) -> DataFrame:
+    """Each `file`'s `header`, whether it is `multi_line`, and its name again if it is `unclosed`.
+
+    A file ends inside quotes if its last quote that is not doubled can open a field, and either
+    cannot close one or has no partner among the quotes at the edges of fields.
+    """
+    line = F.col("line")
+    marks = F.replace(line, F.lit('""'), F.lit(""))
+    last_marked = F.max_by(marks, F.when(marks.contains('"'), F.col("place")))
+    is_unpaired = F.sum(F.regexp_count(marks, F.lit('(?<![^,])"|"(?![^,])'))) % 2 == 1
+    can_open, can_close = last_marked.rlike('(^|,)"[^"]*$'), last_marked.rlike('"(,[^"]*)?$')
+    multi_line = F.bool_or(ends_inside_quotes(line))
+    return lines.groupBy("file").agg(
+        F.min_by(line, "place").alias("header"),
+        multi_line.alias("multi_line"),
+        F.when(multi_line & can_open & (is_unpaired | ~can_close), F.col("file")).alias("unclosed"),
+    )
+
+
+def _json_layouts(lines: DataFrame) -> DataFrame:
+    """Each `file`'s `layout`. A lone object whose values are all objects holds columns."""
+    files = lines.groupBy("file").agg(
+        F.min_by("line", "place").alias("first_line"), (F.count("*") == 1).alias("is_alone")
+    )
+    line = F.col("first_line")
+    values = F.map_values(parse_json(line, JSON_COLUMNS))
+    holds_columns = F.col("is_alone") & F.forall(values, lambda value: value.isNotNull())
+    layout = (
+        F.when(line.rlike(r"\A\s*\["), "array")
+        .when(parse_json(line, _JSON_RECORD).isNull() | holds_columns, "columns")
+        .otherwise("lines")
+    )
+    return files.select("file", layout.alias("layout"))
+
+
+def _json_records(texts: DataFrame, layout: str) -> DataFrame:
+    """Turn each text `value`, a line or a whole file, into `_record` maps in the file's order."""
+    others = [named(name) for name in texts.columns if name != "value"]
+    content = F.ltrim(F.col("value"), F.lit("\ufeff"))
+    damaged = F.raise_error(F.concat("_split.file_path", F.lit(" is damaged JSON")))
+    if layout == "lines":
+        record = F.coalesce(parse_json(content, _JSON_RECORD), damaged)
+        return texts.select(*others, record.alias("_record"))
+    if layout == "array":
+        records = F.coalesce(parse_json(content, f"array<{_JSON_RECORD}>"), damaged)
+        return texts.select(*others, F.explode(records).alias("_record"))
+    cells = F.sort_array(F.collect_list(F.struct("position", "cell")))["cell"]
+    last_cell = F.max_by(F.struct("column", "text"), F.struct("column_no", "cell_no"))
+    return (
+        json_cells(texts.select(*others, content.alias("content")), damaged)
+        .repartition("_split")
+        .groupBy(*others, "_label", "column")
+        .agg(F.min("column_no").alias("position"), last_cell.alias("cell"))
+        .groupBy(*others, "_label")
+        .agg(F.map_from_entries(cells).alias("_record"))
+        .sortWithinPartitions("_split", F.col("_label").try_cast("bigint"), "_label")
+        .drop("_label")
+    )
+
+
+def _as_table(spark: SparkSession, parts: list[DataFrame], schema: StructType | None) -> DataFrame:
+    """Rows of text with their `_split` as one typed table, whose columns are matched by name."""
+    if not parts:
+        return spark.createDataFrame([], schema or StructType())
+    texts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if _lacks_row_numbers(texts.drop("_split").columns, schema):
+        texts = number_rows(texts, F.col("_split"), ROW_NO)
+    texts = texts.drop("_split")
+    return conform(texts, schema) if schema else _with_inferred_types(texts)
+
+
+def _lacks_row_numbers(columns: list[str], schema: StructType | None) -> bool:
+    delivered = [name.lower() for name in columns]
+    return bool(schema and delivered) and ROW_NO in schema.names and ROW_NO not in delivered

@@ -1,39 +1,40 @@
 """The file lake: one table per file stem, in folders of any depth."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.cleaning import with_verdict
 from martwright.schemas import PRODUCT_RECORD, RAW_SCHEMAS
 from martwright.session import for_each_table
-from martwright.sources.documents import csv_rows, json_rows
+from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.sources.documents import csv_rows, ends_inside_quotes, json_rows, parse_json
 from martwright.sources.files import read_csv, read_json, read_parquet
 from martwright.storage import Storage
 
 # The supported file endings. When several files have one stem, the later format wins.
 FORMATS = ("csv", "json", "parquet")
 
+# What writers keep beside their data. Any other name that starts with `_` may be a table.
+_BOOKKEEPING = (".", "_temporary", "_spark_metadata", "_delta_log", "_manifest.json")
+
 
 class LakeTable(NamedTuple):
     """The file, or folder of part files, that supplies a table."""
 
     path: str
     file_format: str
+    modified: int
 
 
 @dataclass(frozen=True)
 class LakeFolder:
-    """A folder tree of table files. A folder named like a file, `stocks.parquet`, is one table.
-
-    `multi_line` is as for `read_csv`.
-    """
+    """A folder tree of table files. A folder named like a file, `stocks.parquet`, is one table."""
 
     spark: SparkSession
     folder: str
-    multi_line: bool = True
 
     def find_tables(self) -> dict[str, LakeTable]:
         """The file that supplies each table: the best format, then the newest.
@@ -42,11 +43,12 @@ class LakeFolder:
         """
         storage, candidates, unvisited = Storage(self.spark), [], [self.folder]
         while unvisited:
-            for entry in storage.entries(unvisited.pop()):
+            for entry in storage.entries(unvisited.pop(), _BOOKKEEPING):
                 stem, _, ending = entry.name.rpartition(".")
                 if stem and ending in FORMATS:
                     precedence = (FORMATS.index(ending), entry.modified)
-                    candidates.append((stem, precedence, LakeTable(entry.path, ending)))
+                    table = LakeTable(entry.path, ending, entry.modified)
+                    candidates.append((stem, precedence, table))
                 elif entry.is_folder:
                     unvisited.append(entry.path)
         if not candidates:
@@ -56,14 +58,10 @@ class LakeFolder:
     def read_tables(self) -> dict[str, DataFrame]:
         """Every table; known ones in their declared schema."""
         found = self.find_tables()
-        readers = {
-            "csv": partial(read_csv, multi_line=self.multi_line),
-            "json": read_json,
-            "parquet": read_parquet,
-        }
+        readers = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
 
         def read(name: str) -> DataFrame:
-            path, file_format = found[name]
+            path, file_format, _ = found[name]
             return readers[file_format](self.spark, path, RAW_SCHEMAS.get(name))
 
         return for_each_table(self.spark, found, read)
@@ -104,3 +102,34 @@ def product_records(files: DataFrame) -> DataFrame:
     from_csv = csv_rows(landed_documents(files, "csv", "landed_at"), PRODUCT_RECORD)
     from_json = json_rows(landed_documents(files, "json", "landed_at"), PRODUCT_RECORD)
     return from_csv.unionByName(from_json)
+
+
+def with_file_verdict(files: DataFrame) -> DataFrame:
+    """Add each landed file's `verdict`: unsupported, empty, malformed or else readable."""
+    path, content = F.col("path"), F.col("content")
+    is_json = path.endswith(".json")
+    is_damaged = F.when(is_json, parse_json(content, "string").isNull())
+    verdict = (
+        F.when(~is_json & ~path.endswith(".csv"), "unsupported")
+        .when(content.isNull() | ~content.rlike("[^\r\n\ufeff]"), "empty")
+        .when(is_damaged.otherwise(ends_inside_quotes(content)), "malformed")
+        .otherwise("readable")
+    )
+    return files.withColumn("verdict", verdict)
+
+
+def audit_files(judged: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each file of `with_file_verdict`, its records, and how many of them are valid products."""
+    records = product_records(judged.where("verdict = 'readable'"))
+    counts = (
+        with_verdict(records, settings.rules("products"))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("records"), F.count_if(F.isnull("reason")).alias("usable"))
+    )
+    return judged.join(counts, "file_id", "left").select(
+        "file_id",
+        "path",
+        "verdict",
+        F.zeroifnull("records").alias("record_count"),
+        F.zeroifnull("usable").alias("usable_records"),
+    )

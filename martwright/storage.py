@@ -23,10 +23,11 @@ class Entry(NamedTuple):
 
 
 class Storage:
-    """Metadata access through Hadoop's FileSystem. Table rows never pass through here."""
+    """Access to files and folders through Hadoop's FileSystem."""
 
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -42,10 +43,10 @@ class Storage:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
-    def entries(self, path: str) -> Iterator[Entry]:
+    def entries(self, path: str, hidden: tuple[str, ...] = ("_", ".")) -> Iterator[Entry]:
         """The children of a folder, or a file's own entry, fetched as they are asked for.
 
-        Names that start with `_` or `.` are left out, as Spark's readers leave them out.
+        Names with a `hidden` prefix are left out; by default, those that Spark's readers skip.
         """
         system, location = self._locate(path)
         if not system.exists(location):
@@ -55,15 +56,19 @@ class Storage:
             status = statuses.next()
             child = status.getPath().toString()
             name = child.rpartition("/")[2]
-            if not name.startswith(("_", ".")):
+            if not name.startswith(hidden):
                 yield Entry(child, name, status.isDirectory(), status.getModificationTime())
 
-    def read_text(self, path: str, max_bytes: int = 2**31 - 1) -> str:
-        """A UTF-8 file, or as much of its start as is asked for."""
+    def copy_file(self, path: str, new_path: str) -> None:
+        files = self._jvm.org.apache.hadoop.fs.FileUtil
+        files.copy(*self._locate(path), *self._locate(new_path), False, self._configuration)
+
+    def read_text(self, path: str) -> str:
+        """A small UTF-8 file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="replace")
+            return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
         finally:
             stream.close()
 

@@ -3,20 +3,23 @@
 import io
 import os
 import uuid
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import Mock
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from martwright import Database, LakeFolder, RawFolder, SourceSystems
 from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
 from martwright.session import session_options
 from martwright.settings import FALLBACK_RATES
 from martwright.sinks.layers import Layer
-from martwright.sources.files import read_csv, read_json
+from martwright.sources.files import DamagedFileError, read_csv, read_json
 from martwright.sources.rates import latest_rates, log_rate_call
 from tests.helpers import bag, frame, listed
 
@@ -79,8 +82,58 @@ def test_all_json_layouts_give_the_same_table(spark, tmp_path, text, schema):
     assert bag(table) == bag([(1, "NA", 1), (2, None, 2)] if schema else [(1, "NA"), (2, None)])
 
 
+@pytest.mark.parametrize("names", ["abcd", "dcba"])
+def test_each_json_file_has_its_own_layout_and_columns(spark, tmp_path, names):
+    texts = [
+        '[{"store_id": 1, "product_id": 1, "quantity": 1}, {"store_id": 9007199254740993}]',
+        '{"store_id": 3, "product_id": 3, "quantity": 3}\n' * 3_000 + '{"note": "late"}',
+        '{"quantity": {"b": 5, "a": 4}, "store_id": {"a": 4, "b": 5}}',
+        "{}",
+    ]
+    for name, text in zip(names, texts):
+        write(tmp_path / f"{name} [%41].json", text)
+    assert bag(read_json(spark, str(tmp_path), RAW_SCHEMAS["stocks"])) == bag(
+        [(1, 1, 1, None), (2**53 + 1, None, None, None), (None, None, None, "late")]
+        + [(3, 3, 3, None)] * 3_000
+        + [(4, None, 4, None), (5, None, 5, None)]
+    )
+
+
+def test_csv_files_are_matched_by_header_and_split_unless_a_value_spans_lines(spark, tmp_path):
+    write(tmp_path / "plain.csv", "id,name\n" + '1,16" rim\n2,"a,""b"""\n' * 500)
+    write(tmp_path / "broken lines.csv", 'note,id\n5" wide,3\n"two\nlines,",4\n')
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        table = read_csv(spark, str(tmp_path)).select("id", "name", "note")
+        assert table.rdd.getNumPartitions() > 4
+    assert bag(table) == bag(
+        [(1, '16" rim', None), (2, 'a,"b"', None)] * 500
+        + [(3, None, '5" wide'), (4, None, "two\nlines,")]
+    )
+
+
+@pytest.mark.parametrize("rest", ["3,c\n4,d\n", '3,"c"\n4,d\n'])
+def test_an_unclosed_quote_fails_and_names_its_file(spark, tmp_path, rest):
+    # The quote is left open on purpose.
+    path = write(tmp_path / "brands.csv", f'brand_id,brand_name\n1,"a"\n2,"b\n{rest}')
+    with pytest.raises((DamagedFileError, Py4JJavaError, PySparkException), match="brands.csv"):
+        read_csv(spark, path, RAW_SCHEMAS["brands"]).collect()
+
+
+def test_tables_may_start_with_an_underscore(spark, tmp_path):
+    for path in ("_file.csv", "_folder.csv/part.csv", "_old/deep.csv", "_temporary/draft.csv"):
+        write(tmp_path / path, "n\n1")
+    tables = LakeFolder(spark, str(tmp_path)).read_tables()
+    found = {name: listed(table) for name, table in tables.items()}
+    assert found == dict.fromkeys(["_file", "_folder", "deep"], [(1,)])
+
+
 @pytest.mark.parametrize(
-    "text", ['{"brand_id": {"0": 1, "1"', '{"brand_id": 1, "brand_name": "a", "row_no": 1}\n{"bra']
+    "text",
+    [
+        '{"brand_id": {"0": 1, "1"',
+        '{"brand_id": 1, "brand_name": "a", "row_no": 1}\n{"bra',
+        '[{"brand_id": 1}] [{"bra',
+    ],
 )
 def test_a_cut_off_json_table_is_an_error_not_a_shorter_table(spark, tmp_path, text):
     # The files are cut off on purpose.
@@ -92,7 +145,7 @@ def test_rows_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path
     for name, ids in {"a.csv": range(1, 40), "b.csv": range(40, 3_000)}.items():
         write(tmp_path / name, "\n".join(["brand_id", *map(str, ids)]))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        table = read_csv(spark, str(tmp_path), RAW_SCHEMAS["brands"], multi_line=False)
+        table = read_csv(spark, str(tmp_path), RAW_SCHEMAS["brands"])
     assert bag(table) == bag((n, n) for n in range(1, 3_000))
 
 
@@ -159,6 +212,14 @@ def test_a_parallel_database_read_gives_every_row_once(spark, odd_folder, databa
     assert bag(extracted) == bag(orders)
 
 
+def test_a_stray_id_leaves_a_database_read_balanced(spark, database):
+    ids = [*range(0, 90_000, 300), -5, None, 2**62]
+    database.replace_table("order", frame(spark, "kind int, id long", [(1, n) for n in ids]))
+    table = replace(database, split_columns={"order": "id"}).read_table("order")
+    shares = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == len(ids) and max(shares) < 0.4 * len(ids)
+
+
 def test_replacing_a_database_table_leaves_nothing_of_the_old_one(spark, database):
     rows = [(text,) for text in [*AWKWARD_TEXTS, "", None, "long" * 20_000]]
     database.replace_table("things", frame(spark, "id long, size double", [(1, 2.0)]))

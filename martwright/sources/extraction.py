@@ -32,6 +32,9 @@ class Sources(Protocol):
     def paths(self) -> list[str]:
         """The files and folders behind them, for noticing that the sources have changed."""
 
+    def identity(self) -> tuple:
+        """What else tells these sources from others. It may hold a login, so only hash it."""
+
 
 def stamp(frame: DataFrame, source: str | Column, run_time: datetime) -> DataFrame:
     """Add the lineage columns: when the rows were extracted, and from where."""
@@ -93,6 +96,9 @@ class RawFolder:
     def paths(self) -> list[str]:
         return [*(self._path(f"raw_{name}") for name in RAW_SCHEMAS), self._path("rate_payloads")]
 
+    def identity(self) -> tuple:
+        return (self.folder.rstrip("/"),)
+
     def _path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
@@ -125,6 +131,12 @@ class SourceSystems:
         tables = [table.path for folder in folders for table in folder.find_tables().values()]
         return [*tables, self.rate_log] if self.rate_log else tables
 
+    def identity(self) -> tuple:
+        if isinstance(self.database, LakeFolder):
+            return self.database.find_tables(), self.lake.find_tables()
+        options = [option for option in self.database.properties.items() if option[0] != "password"]
+        return self.database.url, sorted(options), self.lake.find_tables()
+
     def _rate_payloads(self) -> DataFrame:
         if self.rate_log is None:
             return self.lake.spark.createDataFrame([], RATE_PAYLOADS)

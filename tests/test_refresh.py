@@ -17,9 +17,10 @@ from martwright import (
     output_layers,
     refresh,
 )
+from martwright.operators.relational import decimals_as_doubles
 from martwright.queries.cleaning import quarantine_order_items
 from martwright.sinks.layers import IncompleteLayerError, Layer
-from martwright.sinks.warehouse import VIEWS, CatalogSchema, publish
+from martwright.sinks.warehouse import VIEWS, CatalogSchema, publish, publish_with_views
 from martwright.sources.database import LoadMismatchError
 from tests.helpers import bag, listed
 
@@ -72,7 +73,7 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     cli.main(
         f"refresh --exports {tmp_path}/exports --lake {tmp_path}/lake --output {tmp_path}/out "
-        "--format csv --currency EUR --facts-by-day --split-csv "
+        "--format csv --currency EUR --facts-by-day "
         f"--warehouse-schema shop --warehouse-url {url}".split()
     )
     stored = {
@@ -92,7 +93,19 @@ def test_csv_in_csv_out_and_into_both_warehouses(spark, shop, tmp_path):
     for name, table in stored["mart"].items():
         assert bag(Database(spark, url).read_table(name)) == bag(table)
     for view in VIEWS:
-        assert bag(Database(spark, url).read_table(view)) == bag(spark.table(f"shop.{view}"))
+        rows = decimals_as_doubles(Database(spark, url).read_view(view))
+        assert bag(rows) == bag(spark.table(f"shop.{view}"))
+
+    database = Database(spark, url)
+    publish_with_views({**stored["mart"], "orders": stored["transformed"]["orders"]}, database)
+    database.execute(['DELETE FROM fact_sales WHERE "order_id" = 1'])
+    assert listed(database.read_view("vw_top_products")) == [("Bell", 20)]
+
+
+def test_another_database_is_another_source(spark, shop):
+    databases = [Database(spark, f"jdbc:derby:memory:{name}") for name in ("one", "one", "two")]
+    one, again, other = (SourceSystems(each, shop.lake).identity() for each in databases)
+    assert one == again != other
 
 
 def test_a_restart_keeps_finished_layers_only_for_the_same_inputs(spark, shop, tmp_path):

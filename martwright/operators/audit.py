@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import named, percent, sum_or_zero
 from martwright.functions.money import TOTAL, exact_sum, revenue
 from martwright.functions.parsing import MISSING_WORDS
-from martwright.operators.relational import decimals_as_doubles, side_by_side, stack_labelled
+from martwright.operators.relational import (
+    decimals_as_doubles,
+    side_by_side,
+    skew_join,
+    stack_labelled,
+)
 from martwright.schemas import ROW_NO
 
 # Reports hold doubles, which resolve cents up to ten trillion dollars. Below that the allowance
@@ -124,6 +129,36 @@ def stale_order_states(dimension: DataFrame, latest: DataFrame, sales: DataFrame
     )
 
 
+def double_counted_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The order lines with several fact rows, and by how much these exceed the latest version.
+
+    Every version of a priced line meets every one of its order's `order_keys`, so the two are
+    counted apart and multiplied. Among versions extracted together, the dearest is the latest.
+    """
+    latest = F.max(F.struct("extraction_date", "final_price_usd"))["final_price_usd"]
+    per_line = lines.groupBy("order_id", "item_id").agg(
+        F.count("*").alias("line_versions"), revenue().alias("revenue"), latest.alias("latest_usd")
+    )
+    per_order = keys.groupBy("order_id").agg(F.count("*").alias("order_versions"))
+    copies = F.coalesce("order_versions", F.lit(1))
+    counted = F.col("revenue") * copies
+    return (
+        skew_join(per_line, per_order, "order_id")
+        .select(
+            "order_id",
+            "item_id",
+            "line_versions",
+            F.zeroifnull("order_versions").alias("order_versions"),
+            (F.col("line_versions") * copies).alias("fact_rows"),
+            counted.alias("counted_usd"),
+            "latest_usd",
+            (counted - F.col("latest_usd").cast(TOTAL)).alias("overstated_usd"),
+        )
+        .where("fact_rows > 1")
+        .transform(decimals_as_doubles)
+    )
+
+
 def revenue_reconciliation(
     lines: DataFrame,
     keys: DataFrame,

@@ -1,7 +1,8 @@
 """The business reports over the mart.
 
-Revenue counts every fact row, whatever the status of its order. Facts are summed per key before
-a dimension is joined, so a best-selling product reaches the join as a single row.
+Revenue counts every fact row, whatever the status of its order. Facts are summed once per month
+and once per product, and the revenue reports start from those totals. So a best-selling product
+reaches the join with its dimension as a single row.
 """
 
 from collections.abc import Mapping
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from martwright.functions.columns import percent, sum_or_zero
-from martwright.functions.dates import key_month, key_year
-from martwright.functions.money import revenue
+from martwright.functions.dates import key_month
+from martwright.functions.money import exact_sum, revenue
 from martwright.functions.orders import DELIVERY_COLUMNS, delivery_counts
 from martwright.operators.relational import (
     decimals_as_doubles,
@@ -28,36 +29,55 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.isnotnull("date_id"))
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
-    """Revenue per month with sales; `period` is the month's first day."""
+def month_totals(sales: DataFrame) -> DataFrame:
+    """The exact revenue of each month with sales; `period` is the month's first day."""
     months = dated(sales).groupBy(key_month(F.col("date_id")).alias("period"))
-    return months.agg(revenue().cast("double").alias("revenue_usd")).orderBy("period")
+    return months.agg(revenue().alias("revenue_usd"))
 
 
-def yearly_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per calendar year with sales."""
-    years = dated(sales).groupBy(key_year(F.col("date_id")).alias("year"))
-    return years.agg(revenue().cast("double").alias("revenue_usd")).orderBy("year")
+def product_totals(sales: DataFrame) -> DataFrame:
+    """Each product's unweighted mean discount, in percent, and its exact revenue.
 
+    `sales` are fact rows, or lines that each stand for a number of `copies`.
+    """
+    copies = F.col("copies") if "copies" in sales.columns else F.lit(1)
+    # Decimal sums do not depend on the order of the rows, so equal discounts stay equal.
+    discounts = F.sum(F.col("discount").cast("decimal(18,17)") * copies.cast("decimal(12,0)"))
+    mean_discount = discounts.cast("decimal(30,17)") / F.sum(copies).cast("decimal(13,0)")
+    return sales.groupBy("product_id").agg(
+        (mean_discount * 100).alias("avg_discount_pct"),
+        exact_sum(F.col("final_price_usd"), copies).alias("revenue_usd"),
+    )
+
+
+def monthly_sales(months: DataFrame) -> DataFrame:
+    """Revenue per month with sales, from `month_totals`."""
+    return decimals_as_doubles(months).orderBy("period")
 
-def revenue_by(sales: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
-    """Exact revenue per value of a product attribute. Sales without a value are left out."""
-    per_product = sales.groupBy("product_id").agg(revenue().alias("revenue_usd"))
-    described = per_product.join(products.select("product_id", attribute).dropna(), "product_id")
+
+def yearly_revenue(months: DataFrame) -> DataFrame:
+    """Revenue per calendar year with sales, from `month_totals`."""
+    years = months.groupBy(F.year("period").alias("year"))
+    return years.agg(F.sum("revenue_usd").cast("double").alias("revenue_usd")).orderBy("year")
+
+
+def revenue_by(totals: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
+    """`product_totals` summed per value of an attribute. Products without one are left out."""
+    described = totals.join(products.select("product_id", attribute).dropna(), "product_id")
     return described.groupBy(attribute).agg(F.sum("revenue_usd").alias("revenue_usd"))
 
 
-def top_products(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def top_products(totals: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The `k` product names with the most revenue. Ids that share a name count together."""
     order = [F.desc("revenue_usd"), F.asc("product_name")]
-    names = revenue_by(sales, products, "product_name")
+    names = revenue_by(totals, products, "product_name")
     return decimals_as_doubles(top_k(names, k, order, "revenue_rank"))
 
 
-def category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+def category_revenue(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per category name, highest first. The window holds one row per category."""
     rank = F.row_number().over(Window.orderBy(F.desc("revenue_usd"), "category_name"))
-    categories = revenue_by(sales, products, "category_name")
+    categories = revenue_by(totals, products, "category_name")
     return decimals_as_doubles(categories.withColumn("revenue_rank", rank)).orderBy("revenue_rank")
 
 
@@ -94,15 +114,10 @@ def customer_states(customers: DataFrame, k: int = 12) -> DataFrame:
     return top_k(counts, k, [F.desc("customer_count"), F.asc("state")], "count_rank")
 
 
-def discount_vs_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each categorised product's unweighted mean discount, in percent, and its revenue."""
-    # A decimal mean does not depend on the order of the rows, so equal discounts stay equal.
-    mean_discount = F.avg(F.col("discount").cast("decimal(18,17)"))
-    per_product = sales.groupBy("product_id").agg(
-        (mean_discount * 100).alias("avg_discount_pct"), revenue().alias("revenue_usd")
-    )
+def discount_vs_revenue(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The `product_totals` of each categorised product, beside its category."""
     categorised = products.select("product_id", "category_name").dropna()
-    return decimals_as_doubles(categorised.join(per_product, "product_id"))
+    return decimals_as_doubles(categorised.join(totals, "product_id"))
 
 
 def revenue_growth(yearly: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from martwright.functions.dates import calendar_parts, date_key
 from martwright.functions.text import full_name
 from martwright.operators.relational import first_per_key, select_existing, skew_join
 from martwright.schemas import ROW_NO
+from martwright.workspace import materialize
 
 # The columns of each dimension, key first.
 CUSTOMER_COLUMNS = (
@@ -100,12 +101,17 @@ def order_keys(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", "store_id", "staff_id", "order_date").distinct()
 
 
-def match_lines(lines: DataFrame, keys: DataFrame, how: str = "left") -> DataFrame:
-    """Fact rows from priced lines and `order_keys`."""
+def matched_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fact rows of the priced lines whose order is among the `order_keys`."""
     dated_keys = keys.withColumn("date_id", date_key(F.col("order_date")))
-    matched = skew_join(lines, dated_keys, "order_id", how)
-    totals = [name for name in lines.columns if name.startswith("final_price_")]
-    return select_existing(matched, [*FACT_KEYS, *FACT_MEASURES, *totals])
+    return _as_facts(skew_join(lines, dated_keys, "order_id", "inner"))
+
+
+def orphan_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fact rows of the other lines, with nulls for what their order would tell."""
+    orphans = skew_join(lines, keys.select("order_id").distinct(), "order_id", "left_anti")
+    kinds = {"date_id": "int", **dict(keys.drop("order_id").dtypes)}
+    return _as_facts(orphans.withColumns({n: F.lit(None).cast(kind) for n, kind in kinds.items()}))
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -113,9 +119,27 @@ def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     A line without an order stays, with null keys. An order that came under conflicting keys gives
     its lines once per set of keys. `date_id` follows from the order date, so the calendar needs
-    no join.
+    no join. This is not a left join, because Spark can split only the left side of one, and an
+    order may have very many versions as well as very many lines.
+    """
+    keys = order_keys(orders)
+    return matched_lines(lines, keys).unionByName(orphan_lines(lines, keys))
+
+
+def conflicting_orders(orders: DataFrame) -> DataFrame:
+    """The orders with several sets of keys, and so the `copies` of their lines among the facts."""
+    counts = order_keys(orders).groupBy("order_id").agg(F.count("*").alias("copies"))
+    return counts.where("copies > 1")
+
+
+def with_copies(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with their number of `copies` in `fact_sales`, for sums that need no order column.
+
+    The conflicts are stored first. Spark then knows their size, and while they are few it joins
+    them without shuffling the lines.
     """
-    return match_lines(lines, order_keys(orders))
+    conflicts = materialize(conflicting_orders(orders))
+    return skew_join(lines, conflicts, "order_id").fillna({"copies": 1})
 
 
 def with_dimension(facts: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
@@ -124,6 +148,11 @@ def with_dimension(facts: DataFrame, dimension: DataFrame, *columns: str) -> Dat
     return skew_join(facts, dimension.select(key, *columns), key)
 
 
+def _as_facts(lines: DataFrame) -> DataFrame:
+    totals = [name for name in lines.columns if name.startswith("final_price_")]
+    return select_existing(lines, [*FACT_KEYS, *FACT_MEASURES, *totals])
+
+
 def _dimension(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(select_existing(frame, [*columns, ROW_NO]), key=columns[0])
 

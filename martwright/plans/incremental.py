@@ -14,7 +14,7 @@ from martwright.operators.cleaning import comparable_rows, finish_rows, valid_ro
 from martwright.operators.enrich import price_lines
 from martwright.operators.history import newest_versions, order_versions
 from martwright.operators.relational import null_safe_join, skew_join, stack
-from martwright.operators.star import match_lines, order_keys
+from martwright.operators.star import matched_lines, order_keys, orphan_lines
 from martwright.schemas import LINEAGE, ROW_NO
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
@@ -114,13 +114,12 @@ def _update_facts(
         cleaned = finish_rows(rows, settings.rules("order_items"))
         return price_lines(cleaned, settings.target_currency, F.lit(rate))
 
-    of_new_lines = match_lines(priced(lines.new), keys.earlier.unionByName(keys.new))
-    of_new_keys = match_lines(priced(lines.earlier), keys.new, "inner")
-    waited = state.read(WAITING_SALES, buckets, like=of_new_lines)
-    now_known = keys.new.select("order_id").distinct()
-    still_waiting = skew_join(waited, now_known, "order_id", "left_anti")
-    matched = of_new_lines.where("date_id IS NOT NULL").unionByName(of_new_keys)
-    waiting = of_new_lines.where("date_id IS NULL").unionByName(still_waiting)
+    new_lines, known = priced(lines.new), keys.earlier.unionByName(keys.new)
+    of_new_keys = matched_lines(priced(lines.earlier), keys.new)
+    matched = matched_lines(new_lines, known).unionByName(of_new_keys)
+    orphans = orphan_lines(new_lines, known)
+    waited = state.read(WAITING_SALES, buckets, like=orphans)
+    waiting = orphans.unionByName(orphan_lines(waited, keys.new))
     writes = {
         MATCHED_SALES: lambda: state.append(MATCHED_SALES, matched),
         WAITING_SALES: lambda: state.replace(WAITING_SALES, waiting, buckets),

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators import enrich, history, star
+from martwright.operators import enrich, history, reports, star
 from martwright.operators.cleaning import clean, valid_rows
 from martwright.operators.relational import first_per_key, select_existing
 from martwright.session import for_each_table
@@ -80,8 +80,23 @@ class Retail:
     @cached_property
     def sales(self) -> DataFrame:
         """`fact_sales` in US dollars alone, which needs no exchange rates."""
-        lines = enrich.price_in_dollars(self.cleaned("order_items"))
-        return star.fact_sales(lines, self.valid("orders"))
+        return star.fact_sales(self.dollar_lines, self.valid("orders"))
+
+    @cached_property
+    def dollar_lines(self) -> DataFrame:
+        """The cleaned order lines, priced in US dollars alone."""
+        return enrich.price_in_dollars(self.cleaned("order_items"))
+
+    @cached_property
+    def month_totals(self) -> DataFrame:
+        """The fact table's revenue by month."""
+        keys = star.order_keys(self.valid("orders"))
+        return reports.month_totals(star.matched_lines(self.dollar_lines, keys))
+
+    @cached_property
+    def product_totals(self) -> DataFrame:
+        """The fact table's totals by product, which do not take its join to compute."""
+        return reports.product_totals(star.with_copies(self.dollar_lines, self.valid("orders")))
 
     @cached_property
     def dim_date(self) -> DataFrame:

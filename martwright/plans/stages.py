@@ -10,6 +10,7 @@ from martwright.operators.cleaning import FUNNEL_COUNTS, clean, clean_counted, r
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import Layer
+from martwright.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -77,17 +78,23 @@ def mart_tables(transformed: Tables) -> dict[str, DataFrame]:
 
 
 def report_tables(mart: Tables, orders: DataFrame) -> dict[str, DataFrame]:
-    """The eight business reports. `orders` are the transformed orders, in all their versions."""
+    """The eight business reports. `orders` are the transformed orders, in all their versions.
+
+    The fact table is scanned here, once for its months and once for its products.
+    """
     sales, products = mart["fact_sales"], mart["dim_product"]
+    sums = {"months": reports.month_totals, "products": reports.product_totals}
+    stored = for_each_table(sales.sparkSession, sums, lambda by: materialize(sums[by](sales)))
+    months, totals = stored.values()
     return {
-        "monthly_sales": reports.monthly_sales(sales),
-        "top_products": reports.top_products(sales, products),
-        "category_revenue": reports.category_revenue(sales, products),
+        "monthly_sales": reports.monthly_sales(months),
+        "top_products": reports.top_products(totals, products),
+        "category_revenue": reports.category_revenue(totals, products),
         "order_status_mix": reports.order_status_mix(mart["dim_order"]),
         "delivery_by_store": reports.delivery_by_store(
             orders, mart["dim_order"], mart["dim_store"]
         ),
         "customer_states": reports.customer_states(mart["dim_customer"]),
-        "yearly_revenue": reports.yearly_revenue(sales),
-        "discount_vs_revenue": reports.discount_vs_revenue(sales, products),
+        "yearly_revenue": reports.yearly_revenue(months),
+        "discount_vs_revenue": reports.discount_vs_revenue(totals, products),
     }

@@ -38,6 +38,16 @@ def sales(lines, orders):
     return star.fact_sales(enrich.price_in_dollars(lines), orders)
 
 
+@pytest.fixture
+def months(sales):
+    return reports.month_totals(sales)
+
+
+@pytest.fixture
+def totals(sales):
+    return reports.product_totals(sales)
+
+
 @pytest.fixture
 def products(spark):
     return frame(spark, PRODUCTS, [(1, "Bell", "Parts"), (2, "Bell", None), (3, "Axle", "Parts")])
@@ -76,14 +86,28 @@ def test_only_conflicting_keys_multiply_lines_and_orphans_stay(sales, orders):
     assert star.dim_date(orders).count() == 1
 
 
-def test_undated_lines_count_for_categories_but_not_for_months(sales, products):
-    assert listed(reports.monthly_sales(sales)) == [(date(2016, 1, 1), 220.0)]
-    assert listed(reports.category_revenue(sales, products)) == [("Parts", 400.0, 1)]
+def test_weighted_lines_give_the_totals_of_the_fact_table(lines, orders, totals):
+    weighted = star.with_copies(enrich.price_in_dollars(lines), orders)
+    assert bag(reports.product_totals(weighted)) == bag(totals)
+
+
+def test_versions_of_a_line_and_of_its_order_multiply(spark, orders):
+    early, late = datetime(2016, 2, 1), datetime(2016, 2, 2)
+    rows = [(1, 1, early, 5.0), (2, 1, None, 9.0), (2, 1, early, 0.1), (2, 1, late, 0.2)]
+    rows += [(3, 1, late, 4.0), (3, 1, late, 6.0)]
+    schema = "order_id long, item_id long, extraction_date timestamp_ntz, final_price_usd double"
+    doubled = audit.double_counted_lines(frame(spark, schema, rows), star.order_keys(orders))
+    assert bag(doubled) == bag([(2, 1, 3, 2, 6, 18.6, 0.2, 18.4), (3, 1, 2, 0, 2, 10.0, 6.0, 4.0)])
+
+
+def test_undated_lines_count_for_categories_but_not_for_months(months, totals, products):
+    assert listed(reports.monthly_sales(months)) == [(date(2016, 1, 1), 220.0)]
+    assert listed(reports.category_revenue(totals, products)) == [("Parts", 400.0, 1)]
 
 
-def test_ids_with_one_name_merge_and_ties_go_to_the_first_name(sales, products):
-    assert listed(reports.top_products(sales, products)) == [("Axle", 220.0, 1), ("Bell", 220.0, 2)]
-    assert listed(reports.top_products(sales, products, k=1)) == [("Axle", 220.0, 1)]
+def test_ids_with_one_name_merge_and_ties_go_to_the_first_name(totals, products):
+    assert listed(reports.top_products(totals, products)) == [("Axle", 220, 1), ("Bell", 220, 2)]
+    assert listed(reports.top_products(totals, products, k=1)) == [("Axle", 220.0, 1)]
 
 
 def test_status_shares_are_sorted_and_halves_go_to_even(spark):
@@ -93,7 +117,8 @@ def test_status_shares_are_sorted_and_halves_go_to_even(spark):
 
 def test_growth_needs_revenue_in_the_year_directly_before(spark):
     amounts = [(20190101, 5.0), (20150101, 0.0), (20180101, 20.0), (20160101, 10.0)]
-    yearly = reports.yearly_revenue(frame(spark, "date_id int, final_price_usd double", amounts))
+    sales = frame(spark, "date_id int, final_price_usd double", amounts)
+    yearly = reports.yearly_revenue(reports.month_totals(sales))
     assert [row[0] for row in listed(yearly)] == [2015, 2016, 2018, 2019]
     assert listed(reports.revenue_growth(yearly)) == [
         (2015, 0.0, None, None),
@@ -106,19 +131,19 @@ def test_growth_needs_revenue_in_the_year_directly_before(spark):
 def test_one_discount_for_all_has_no_correlation(spark, products):
     rows = [(1, 0.1, 5.0)] * 3 + [(3, 0.1, 9.0)]
     sales = frame(spark, "product_id long, discount double, final_price_usd double", rows)
-    discounts = reports.discount_vs_revenue(sales, products)
+    discounts = reports.discount_vs_revenue(reports.product_totals(sales), products)
     assert listed(reports.discount_correlation(discounts)) == [(2, None)]
 
 
-def test_reconciliation_fails_over_a_single_cent(lines, orders, sales, products):
+def test_reconciliation_fails_over_a_single_cent(lines, orders, sales, months, totals, products):
     def reconcile(monthly):
         priced, keys = enrich.price_in_dollars(lines), star.order_keys(orders)
-        categories = reports.category_revenue(sales, products)
+        categories = reports.category_revenue(totals, products)
         return listed(
             audit.revenue_reconciliation(priced, keys, sales, products, monthly, categories)
         )
 
-    monthly = reports.monthly_sales(sales)
+    monthly = reports.monthly_sales(months)
     assert reconcile(monthly) == [(420.0, 20.0, 440.0, 220.0, 220.0, 40.0, 400.0)]
     with pytest.raises(SparkRuntimeException, match="does not balance"):
         reconcile(monthly.withColumn("revenue_usd", F.col("revenue_usd") + 0.01))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import Retail
-from martwright.operators import relational
+from martwright.operators import relational, star
 from martwright.operators.enrich import with_lookup
 from martwright.operators.reports import monthly_sales
 from martwright.session import session_options
@@ -41,6 +41,24 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, kind, partitions):
     assert "skew=true" in physical_plan(totals)
 
 
+def test_an_order_with_very_many_versions_is_split(spark):
+    order_id = "if(id % 3 = 0, 0, id) AS order_id"
+    keys = [f"xxhash64(id, '{key}') AS {key}_id" for key in ("customer", "store", "staff")]
+    orders = spark.range(0, 90_000, numPartitions=8).selectExpr(
+        order_id, *keys, "TIMESTAMP_NTZ '2016-01-01' AS order_date"
+    )
+    facts = star.fact_sales(spark.range(5).toDF("order_id"), orders)
+    with session_options(spark, AS_IF_LARGE):
+        assert len(facts.collect()) == 30_004
+    assert re.search(r"skew=true.*Inner", physical_plan(facts))
+
+
+def test_product_reports_shuffle_lines_only_to_merge_repeats(spark, sample_folder):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = physical_plan(Retail(spark, sample_folder).product_totals)
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("kind", ["int", "string"])
 def test_skew_join_is_an_ordinary_equi_join(spark, how, kind):
@@ -78,7 +96,7 @@ def test_global_rank_spans_partitions_and_ties(spark):
 
 def test_a_report_reads_only_its_columns_and_parses_each_once(spark, sample_folder):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(monthly_sales(Retail(spark, sample_folder).sales))
+        plan = physical_plan(monthly_sales(Retail(spark, sample_folder).month_totals))
     orders_scan = next(line for line in plan.splitlines() if "raw_orders" in line)
     assert "shipped_date" not in orders_scan
     assert "IsNotNull(customer_id)" in orders_scan

@@ -1,5 +1,6 @@
 """Retail ETL and sales analytics on Spark: from raw extracts to a star schema and its reports."""
 
+from martwright.plans.backfill import SalesHistory
 from martwright.plans.refresh import RefreshResult, output_layers, refresh
 from martwright.plans.retail import Retail
 from martwright.session import build_session
@@ -16,6 +17,7 @@ __all__ = [
     "RawFolder",
     "RefreshResult",
     "Retail",
+    "SalesHistory",
     "Settings",
     "SnapshotStore",
     "SourceSystems",

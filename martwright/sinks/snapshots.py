@@ -20,13 +20,16 @@ from martwright.storage import Storage
 
 IDS_PER_BUCKET = 32_768
 
+_MAX_BUCKETS_PER_BATCH = 100_000
+
 
 class SnapshotStore:
     """A folder of tables that change together.
 
     Tables that have the integer column `key` are bucketed by it. `ids_per_bucket` should be near
-    the number of new ids in a batch. The layout is fixed by the first commit. There may be one
-    writer at a time.
+    the number of new ids in a batch. New ids open new buckets, so a batch's cost does not grow with
+    the history. Ids that are not consecutive need a fixed number of `buckets` instead. The layout
+    is fixed by the first commit. There may be one writer at a time.
     """
 
     def __init__(
@@ -35,7 +38,7 @@ class SnapshotStore:
         folder: str,
         key: str = "order_id",
         ids_per_bucket: int = IDS_PER_BUCKET,
-        buckets: int = 1_024,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -55,6 +58,10 @@ class SnapshotStore:
             return Snapshot(self, {"version": 0, "batch_id": -1, "tables": {}, **self._layout})
         return Snapshot(self, json.loads(storage.read_text(_commit_path(self.folder, version))))
 
+    def alike(self, folder: str) -> "SnapshotStore":
+        """A store with the same layout in another folder."""
+        return SnapshotStore(self.spark, folder, **self._layout)
+
     def unused_folders(self) -> list[str]:
         """The data folders that the latest state does not need. Ask while no batch is running."""
         storage, used = Storage(self.spark), self.latest().folders()
@@ -84,8 +91,11 @@ class Snapshot:
         return batch_id == self._state["batch_id"]
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows fall into; at most as many as the store has."""
-        return [row[0] for row in rows.select(self._bucket(rows)).distinct().collect()]
+        """The buckets that the rows fall into. Raises if the layout scatters them too widely."""
+        found = rows.select(self._bucket(rows)).distinct().take(_MAX_BUCKETS_PER_BATCH + 1)
+        if len(found) > _MAX_BUCKETS_PER_BATCH:
+            raise ValueError(f"{self._root} needs more ids per bucket, or a number of buckets")
+        return [row[0] for row in found]
 
     def read(
         self, name: str, buckets: Collection[int] | None = None, like: DataFrame | None = None
@@ -145,7 +155,8 @@ class Snapshot:
         key, run, buckets = (self._state[name] for name in ("key", "ids_per_bucket", "buckets"))
         if key not in rows.columns:
             return F.lit(0)
-        return F.expr(f"coalesce(pmod(`{key}` div {run}, {buckets}), 0)")
+        bucket = F.expr(f"coalesce(`{key}` div {run}, 0)")
+        return F.pmod(bucket, F.lit(buckets)) if buckets else bucket
 
 
 def _commit_path(folder: str, version: int) -> str:

@@ -17,7 +17,7 @@ from martwright.operators.star import order_keys
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.snapshots import Snapshot, SnapshotStore
 from martwright.streaming.runner import StreamRunner
-from martwright.workspace import materialize, temporary_table
+from martwright.workspace import new_folder, temporary_table
 
 CLEANED_LINES = "order_items_cleaned"
 MONTHLY_SALES = "monthly_sales"
@@ -49,14 +49,13 @@ def start_line_cleaning(
     """Add each distinct valid line to the table `CLEANED_LINES`, exactly once."""
 
     def add(lines: DataFrame, batch_id: int) -> None:
-        state = store.latest()
-        if state.has_applied(batch_id):
-            # The state of seen lines advances only when the batch is evaluated.
-            lines.write.format("noop").mode("append").save()
-            return
-        state.append(CLEANED_LINES, lines)
-        state.compact()
-        state.commit(batch_id)
+        # Evaluating the batch advances the state of seen lines, so a replay needs this step too.
+        with temporary_table(store.spark, lines) as arrived:
+            state = store.latest()
+            if not state.has_applied(batch_id):
+                state.append(CLEANED_LINES, arrived)
+                state.compact()
+                state.commit(batch_id)
 
     return runner.for_each_batch(unseen_lines(raw_lines, settings), add, "update")
 
@@ -70,13 +69,16 @@ def start_monthly_sales(
 ) -> StreamingQuery:
     """Keep the table `MONTHLY_SALES` current; a line counts for the month of its order.
 
-    `orders` is a fixed table of cleaned orders. A batch's new lines are summed per order before
-    they meet it, and the resulting totals are added to the stored ones.
+    `orders` is a fixed table of cleaned orders, which is first stored by ranges of ids. A batch's
+    new lines are summed per order and meet only their own ranges, and the resulting totals are
+    added to the stored ones.
     """
-    order_months = materialize(
+    by_id = store.alike(new_folder(store.spark, "order-months")).latest()
+    by_id.append(
+        "order_months",
         order_keys(orders)
         .groupBy("order_id", F.trunc("order_date", "month").alias("period"))
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies")),
     )
 
     def add(lines: DataFrame, batch_id: int) -> None:
@@ -85,6 +87,7 @@ def start_monthly_sales(
         with temporary_table(store.spark, lines.groupBy("order_id").agg(*totals)) as per_order:
             state = store.latest()
             if not state.has_applied(batch_id):
+                order_months = by_id.read("order_months", by_id.buckets_of(per_order))
                 _add_to_months(state, order_months.join(per_order, "order_id"))
                 state.commit(batch_id)
 

@@ -22,7 +22,7 @@ from tests.helpers import bag, frame, listed
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return SnapshotStore(spark, str(tmp_path / "store"), ids_per_bucket=500, buckets=4)
+    return SnapshotStore(spark, str(tmp_path / "store"), ids_per_bucket=500)
 
 
 def test_upserts_ignore_order_and_replays(spark, odd_folder, store):
@@ -63,6 +63,24 @@ def test_only_touched_buckets_are_rewritten(spark, store):
     assert [path.rpartition("/")[2] for path in store.unused_folders()] == ["bucket=3"]
 
 
+def test_new_orders_never_touch_old_ranges_however_high_their_ids(spark, odd_folder, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    old = RawFolder(spark, odd_folder).table("orders").where("order_id BETWEEN 1 AND 100")
+    incremental.upsert_orders(store, old)
+    state, old_folders = store.latest(), store.latest().folders()
+    new = old.withColumn("order_id", old.order_id + 2**30)
+    before, after = incremental.merge_orders(state, new)
+    assert not before.inputFiles() and old_folders < state.folders()
+    assert state.read(incremental.ORDERS).count() == 2 * after.count() > 0
+
+
+def test_scattered_ids_need_a_fixed_number_of_buckets(spark, tmp_path):
+    ids = spark.range(200_000).select(F.xxhash64("id").alias("order_id"))
+    with pytest.raises(ValueError, match="number of buckets"):
+        SnapshotStore(spark, str(tmp_path)).latest().buckets_of(ids)
+    assert len(SnapshotStore(spark, str(tmp_path), buckets=4).latest().buckets_of(ids)) == 4
+
+
 def test_many_appends_are_found_and_compacted(spark, store):
     for order_id in range(7):
         state = store.latest()

@@ -58,6 +58,7 @@ def run_stream(spark, tmp_path):
 def test_each_valid_line_is_stored_once(retail, run_stream):
     state = run_stream("clean-lines", lines=retail.raw("order_items"))
     assert bag(state.read(CLEANED_LINES)) == bag(retail.cleaned("order_items"))
+    assert len(state.read(CLEANED_LINES).inputFiles()) == len(state.folders())
 
 
 def test_lines_and_headers_meet_whichever_comes_first(retail, run_stream):
@@ -72,7 +73,8 @@ def test_late_lines_correct_their_month(retail, odd_folder, run_stream):
     totals = (
         run_stream("monthly-sales", orders, lines=retail.raw("order_items")).read(MONTHLY_SALES)
     )
-    assert bag(decimals_as_doubles(totals.drop("line_count"))) == bag(monthly_sales(retail.sales))
+    expected = monthly_sales(retail.month_totals)
+    assert bag(decimals_as_doubles(totals.drop("line_count"))) == bag(expected)
     assert totals.agg(F.sum("line_count")).first()[0] == dated(retail.sales).count()
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import percent, sum_or_zero
 from martwright.functions.dates import date_key, each_day, key_day
 from martwright.functions.orders import is_late, latency_days
+from martwright.operators.relational import skew_join
+from martwright.operators.reports import dated
 from martwright.settings import REJECTED_STATUS
 from martwright.workspace import materialize
 
@@ -15,9 +17,10 @@ def stock_cover(stocks: DataFrame, sales: DataFrame, days: int = 90) -> DataFram
 
     `stock_state` is `out` without stock, otherwise `idle` without recent sales, else `selling`.
     """
+    pair = ("store_id", "product_id")
+    sales = materialize(dated(sales).select(*pair, "date_id", "quantity"))
     first_day = sales.agg(date_key(F.date_sub(key_day(F.max("date_id")), days - 1))).scalar()
     recent = sales.where(F.col("date_id") >= first_day)
-    pair = ("store_id", "product_id")
     on_hand, sold = F.col("on_hand"), F.col("units_sold")
     cover = F.try_divide(float(days) * F.greatest(on_hand, F.lit(0)), sold)
     state = F.when(on_hand <= 0, "out").when(sold == 0, "idle").otherwise("selling")
@@ -84,13 +87,15 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     )
 
 
-def stock_transfers(cover: DataFrame) -> DataFrame:
+def stock_transfers(cover: DataFrame, stores: DataFrame) -> DataFrame:
     """Moves of idle stock to the stores that have sold out of a product, from `stock_cover`.
 
     A sold-out store asks for as many units as it recently sold, and the largest stock serves the
     largest need first. A product's offers and needs are each laid end to end on one scale; every
     stretch between two ends is a move. That takes one row per store, not one per pair of stores.
+    Only the known `stores` give or take.
     """
+    cover = skew_join(cover, stores.select("store_id"), "store_id", "left_semi")
     offers = F.col("stock_state") == "idle"
     units = F.when(offers, F.col("on_hand")).otherwise(F.ceil("units_sold"))
     largest_first = Window.partitionBy("product_id", offers).orderBy(units.desc(), "store_id")

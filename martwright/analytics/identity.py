@@ -7,6 +7,7 @@ are linked, so a placeholder phone number on a million accounts costs a million
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import constant_map
 from martwright.functions.text import strip
 from martwright.operators.graph import connected_components, links_by_shared_key
 from martwright.operators.relational import skew_join
@@ -16,6 +17,12 @@ from martwright.workspace import materialize
 
 _MIN_PHONE_DIGITS = 7
 
+# How much a shared detail says if only two records have it. A match needs 1 in all.
+EVIDENCE = {"phone": 2.0, "address": 2.0, "email": 1.2, "mailbox": 0.8, "city": 0.25}
+
+# Words that are spelt out in one address and shortened or left out in another.
+STREET_WORDS = "street st avenue ave road rd drive dr lane ln court ct boulevard blvd".split()
+
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Every account's group of accounts chained by an e-mail address or a phone number.
@@ -34,10 +41,12 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 def fuzzy_matches(customers: DataFrame) -> DataFrame:
     """The accounts that probably belong to the holder of an account with a lower id.
 
-    Two accounts match if they have ever shared an e-mail address, a phone number or a street
-    address, and their names become equal by leaving out at most one letter of each. That covers a
-    missing, extra, wrong or swapped letter; first and last name may also be exchanged. Matches
-    chain, so an account is found even when all its contact details have changed step by step.
+    Two records match if their names become equal by leaving out at most one letter of each, and
+    the `EVIDENCE` of the details that they share adds up to 1. That covers a missing, extra, wrong
+    or swapped letter; first and last name may also be exchanged. But for the city, a detail's
+    evidence is divided by log2 of the number of different records that have it. So a rare phone
+    number is enough, a placeholder is not, and a mailbox name and a city are enough together.
+    Matches chain, so an account is found even when all its details have changed step by step.
 
     `customers` are the cleaned rows, in all versions. `matched_id` is the lowest id of the person,
     `name_distance` the edit distance between the two accounts' first-delivered names.
@@ -55,18 +64,61 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     )
 
 
+def _weighed_details(customers: DataFrame) -> DataFrame:
+    """For each named record of an account, the `details` that another account has too."""
+    first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
+    values = _details()
+    records = customers.select(
+        F.col("customer_id").alias("node"),
+        first.alias("first"),
+        last.alias("last"),
+        *[value.alias(kind) for kind, value in values.items()],
+    )
+    record = ["node", "first", "last", "content"]
+    held = materialize(
+        records.withColumn("content", F.xxhash64("first", "last", *values))
+        .unpivot(record, list(values), "kind", "value")
+    ).where("first != '' AND last != '' AND value IS NOT NULL")
+
+    dilution = F.log2(F.greatest(F.count_distinct("content"), F.lit(2)))
+    dilution = F.when(F.col("kind") == "city", 1).otherwise(dilution)
+    weights = held.groupBy("kind", "value").agg(
+        (constant_map(EVIDENCE)[F.col("kind")] / dilution).alias("weight"),
+        (F.min("node") < F.max("node")).alias("is_shared"),
+    )
+    details = F.sort_array(F.collect_set(F.struct("kind", "value", "weight")))
+    weighed = skew_join(held, weights.where("is_shared"), ["kind", "value"], "inner")
+    return weighed.groupBy(*record).agg(details.alias("details"))
+
+
+def _sufficient_sets(details: Column) -> Column:
+    """As texts, the sets of details that are enough for a match and have none to spare.
+
+    Two records share enough exactly if they share one such set, so they need not be compared.
+    """
+
+    def subset(mask: Column) -> Column:
+        return F.filter(details, lambda _, place: F.bit_get(mask, place) == 1)
+
+    def is_just_enough(chosen: Column) -> Column:
+        total = F.aggregate(chosen["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return (total >= 1) & (total - F.array_min(chosen["weight"]) <= 1)
+
+    masks = F.sequence(F.lit(1), (2 ** F.array_size(details) - 1).cast("int"))
+    subsets = F.transform(masks, subset)
+    return F.transform(F.filter(subsets, is_just_enough), lambda chosen: F.to_json(chosen))
+
+
 def _near_name_links(customers: DataFrame) -> DataFrame:
-    """Edges between accounts that share a contact detail under the same or nearly the same name.
+    """Edges between accounts that share enough details under the same or nearly the same name.
 
-    Names are shortened only where a contact detail has several, and only once per spelling.
+    Names are shortened only where a set of details has several, and only once per spelling.
     """
-    first, last = _letters(F.col("first_name")), _letters(F.col("last_name"))
-    details = F.array_compact(F.array_append(_contact_keys(), _address_key()))
     exact = materialize(
-        customers.withColumns({"first": first, "last": last})
-        .select("customer_id", "first", "last", F.explode(details).alias("contact"))
-        .selectExpr("customer_id AS node", "struct(contact, first, last) AS key")
-    ).where("key.first != '' AND key.last != ''")
+        _weighed_details(customers)
+        .withColumn("contact", F.explode(_sufficient_sets(F.col("details"))))
+        .selectExpr("node", "struct(contact, first, last) AS key")
+    )
 
     spellings = exact.groupBy("key").agg(F.min("node").alias("node")).select("node", "key.*")
     contested = spellings.groupBy("contact").count().where("count > 1")
@@ -86,19 +138,31 @@ def _group_sizes(members: DataFrame) -> DataFrame:
 
 
 def _contact_keys() -> Column:
+    return F.array_compact(F.array(_email(), _phone()))
+
+
+def _email() -> Column:
     email = F.lower(strip(F.col("email")))
-    digits = F.regexp_replace("phone", "[^0-9]", "")
-    return F.array_compact(
-        F.array(
-            F.when(email.contains("@"), email),
-            F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits),
-        )
-    )
+    return F.when(email.contains("@"), email)
 
 
-def _address_key() -> Column:
-    street = F.regexp_replace(F.lower("street"), r"[^\p{L}\p{N}]", "")
-    return F.when(~street.isin("", UNKNOWN), F.concat_ws("/", street, _letters(F.col("city"))))
+def _phone() -> Column:
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    return F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits)
+
+
+def _details() -> dict[str, Column]:
+    """The kinds of `EVIDENCE` in the form in which they are compared; null where unknown."""
+    ignored = rf"\b(?:{'|'.join(STREET_WORDS)})\b|[^\p{{L}}\p{{N}}]"
+    street = F.regexp_replace(F.lower("street"), ignored, "")
+    city = _letters(F.col("city"))
+    return {
+        "phone": _phone(),
+        "address": F.when(~street.isin("", UNKNOWN), F.concat_ws("/", street, city)),
+        "email": _email(),
+        "mailbox": F.substring_index(_email(), "@", 1),
+        "city": F.when(~city.isin("", UNKNOWN), city),
+    }
 
 
 def _letters(text: Column) -> Column:

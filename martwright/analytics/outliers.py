@@ -12,36 +12,46 @@ from martwright.operators.relational import skew_join
 _MIN_SPREAD = {"price": math.log(1.1), "quantity": math.log(2), "discount": 0.1}
 
 _GRID_STEPS = 1_000
+_QUARTILES = [0.25, 0.5, 0.75]
+# The imagined lines with which every product starts, at each of the quartiles of all lines.
+_IMAGINED_LINES = [2, 3, 2]
 
 
-def unusual_lines(
-    lines: DataFrame, products: DataFrame, threshold: float = 5.0, min_lines: int = 8
-) -> DataFrame:
+def unusual_lines(lines: DataFrame, products: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The cleaned lines whose price, quantity or discount is far from their product's median.
 
     Distance is in interquartile ranges, on a log scale for price and quantity. `score` is a line's
-    greatest distance and `reasons` lists the measures beyond `threshold`. A product with fewer than
-    `min_lines` lines is rated on price alone, against the catalogue `products`.
+    greatest distance and `reasons` lists the measures beyond `threshold`.
 
-    Quartiles are taken on a fixed grid of values, so a best-seller's summary has a bounded size.
+    A product's own lines are joined by seven imagined ones, typical of all lines and priced as in
+    the catalogue `products` if it is there. So even a product's first line is rated on all three
+    measures, and its own habits take over as it sells. Quartiles are taken on a fixed grid of
+    values, so a best-seller's summary has a bounded size. `lines` is read several times.
     """
     scaled = {
         "price": F.log("list_price"),
         "quantity": F.log("quantity"),
         "discount": F.col("discount"),
     }
-
-    def quartiles(value: Column) -> Column:
-        on_grid = F.rint(value * _GRID_STEPS) / _GRID_STEPS
-        return F.when(F.count("*") >= min_lines, F.percentile(on_grid, [0.25, 0.5, 0.75]))
+    on_grid = {name: F.rint(value * _GRID_STEPS) / _GRID_STEPS for name, value in scaled.items()}
+    observed = lines.withColumns(on_grid).select("product_id", F.lit(1).alias("lines"), *scaled)
+    quartiles = [F.percentile(n, _QUARTILES, F.col("lines")).alias(f"usual_{n}") for n in scaled]
+    overall = zip(scaled, observed.agg(*quartiles).first(), strict=True)
+    typical = {name: F.lit(values).cast("array<double>")[F.col("nth")] for name, values in overall}
 
     catalogue = products.select("product_id", F.col("list_price").alias("catalogue_price"))
-    as_catalogued = F.array_repeat(F.log("catalogue_price"), 3)
-    norms = (
-        lines.groupBy("product_id")
-        .agg(*[quartiles(value).alias(f"usual_{name}") for name, value in scaled.items()])
+    imagined = (
+        lines.select("product_id")
+        .distinct()
         .join(catalogue, "product_id", "left")
-        .withColumn("usual_price", F.coalesce("usual_price", as_catalogued))
+        .select("*", F.posexplode(F.lit(_IMAGINED_LINES)).alias("nth", "lines"))
+        .withColumns(typical)
+        .withColumn("price", F.coalesce(F.log("catalogue_price"), "price"))
+    )
+    norms = (
+        observed.unionByName(imagined, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.max("catalogue_price").alias("catalogue_price"), *quartiles)
     )
 
     def distance(name: str) -> Column:

@@ -10,9 +10,8 @@ from martwright.functions.columns import sum_or_zero
 from martwright.functions.orders import is_late
 from martwright.workspace import materialize_measured, new_folder
 
-_CATEGORIES = ["store_id", "month", "weekday", "promised_days"]
-_FEATURES = [*_CATEGORIES, "log_promised_hours"]
-_LONGEST_PROMISE_HOURS = 30 * 24
+_CATEGORIES = ["store_id", "month", "weekday", "promise_class"]
+_FEATURES = [*_CATEGORIES, "log_promise"]
 
 
 def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
@@ -20,7 +19,8 @@ def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
 
     The model is a logistic regression on the store, month, weekday and the time promised. Past
     orders are counted per combination of those, so the optimiser iterates over a weighted table
-    that stops growing with their number. Features are hashed, which admits unseen stores.
+    that stops growing with their number. Features are hashed, which admits unseen stores. An
+    order without a promised date cannot be late.
     """
     labelled = _with_features(_with_outcome(past)).withColumn("label", _was_late().cast("double"))
     training, seen = materialize_measured(
@@ -36,7 +36,7 @@ def late_delivery_risk(past: DataFrame, orders: DataFrame) -> DataFrame:
         inputCols=_FEATURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**14
     )
     scored = _fit(hasher.transform(training)).transform(hasher.transform(_with_features(orders)))
-    risk = vector_to_array("probability")[1]
+    risk = F.when(F.isnull("required_date"), 0.0).otherwise(vector_to_array("probability")[1])
     return scored.select(*orders.columns, risk.alias("late_probability"))
 
 
@@ -65,13 +65,13 @@ def _with_outcome(orders: DataFrame) -> DataFrame:
 
 
 def _with_features(orders: DataFrame) -> DataFrame:
-    promised = F.timestamp_diff("HOUR", F.col("order_date"), F.col("required_date"))
-    hours = F.greatest(F.least(promised, F.lit(_LONGEST_PROMISE_HOURS)), F.lit(0))
+    """Promises are rounded on a logarithmic scale, so that any length fits into few values."""
+    days = F.timestamp_diff("HOUR", F.col("order_date"), F.col("required_date")) / 24
     return orders.withColumns(
         {
             "month": F.month("order_date"),
             "weekday": F.weekday("order_date"),
-            "promised_days": F.floor(hours / 24),
-            "log_promised_hours": F.log(hours + 24),
+            "promise_class": F.floor(10 * F.asinh(F.floor(days))),
+            "log_promise": F.rint(50 * F.asinh(days)) / 50,
         }
     )

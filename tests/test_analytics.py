@@ -2,15 +2,18 @@
 
 import bisect
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import log2
+from string import ascii_lowercase
 
 import pytest
 
 from martwright import Retail
 from martwright.analytics import sketches
 from martwright.analytics.baskets import products_bought_together
-from martwright.analytics.identity import fuzzy_matches
+from martwright.analytics.identity import EVIDENCE, STREET_WORDS, fuzzy_matches
 from martwright.analytics.outliers import unusual_lines
 from martwright.operators.reports import dated
 from martwright.queries import analytics
@@ -134,20 +137,31 @@ def test_fuzzy_matches_agree_with_comparing_all_pairs(spark, odd_folder):
         names = (first + last, last + first) if first and last else ()
         return {name[:gap] + name[gap + 1 :] for name in names for gap in range(len(name) + 1)}
 
-    def contacts(row):
-        phone, street = only(str.isdigit, row.phone), only(str.isalnum, row.street)
+    def details(row):
+        phone, city = only(str.isdigit, row.phone), only(str.isalpha, row.city)
+        words = re.split(r"\W", row.street.lower())
+        street = only(str.isalnum, "".join(word for word in words if word not in STREET_WORDS))
+        email = row.email.strip().lower()
         usable = {
-            row.email.strip().lower(): "@" in row.email,
-            phone: len(phone) >= 7,
-            (street, only(str.isalpha, row.city)): street not in ("", "unknown"),
+            ("email", email): "@" in email,
+            ("mailbox", email.partition("@")[0]): "@" in email,
+            ("phone", phone): len(phone) >= 7,
+            ("address", street, city): street not in ("", "unknown"),
+            ("city", city): city not in ("", "unknown"),
         }
-        return {contact for contact, counts in usable.items() if counts}
+        return frozenset(detail for detail, counts in usable.items() if counts)
 
-    customers = Retail(spark, odd_folder).cleaned("customers").collect()
-    accounts = [(row.customer_id, spellings(row), contacts(row)) for row in customers]
+    def evidence(detail):
+        return EVIDENCE[detail[0]] / (1 if detail[0] == "city" else log2(max(holders[detail], 2)))
+
+    customers = list(filter(spellings, Retail(spark, odd_folder).cleaned("customers").collect()))
+    names = [(only(str.isalpha, r.first_name), only(str.isalpha, r.last_name)) for r in customers]
+    records = set(zip(names, map(details, customers)))
+    holders = Counter(detail for _, held in records for detail in held)
+    accounts = [(row.customer_id, spellings(row), details(row)) for row in customers]
     persons = {account: {account} for account, *_ in accounts}
     for one, other in combinations(accounts, 2):
-        if one[1] & other[1] and one[2] & other[2]:
+        if one[1] & other[1] and sum(map(evidence, one[2] & other[2])) >= 1:
             united = persons[one[0]] | persons[other[0]]
             persons |= dict.fromkeys(united, united)
     expected = [(n, min(person), len(person)) for n, person in persons.items() if n != min(person)]
@@ -156,16 +170,50 @@ def test_fuzzy_matches_agree_with_comparing_all_pairs(spark, odd_folder):
     assert bag(matches.select("customer_id", "matched_id", "group_size")) == bag(expected)
 
 
+def test_planted_second_accounts_are_found_and_placeholders_join_nobody(spark):
+    # Made-up people, a third of whom gave the same placeholder phone number.
+    chance, placeholder = random.Random(5), "000 000 0000"
+
+    def person(n):
+        first = chance.choice(["Jan", "Jon", "Ron", "Roy", "Ray", "May", "Katarina"])
+        phone = placeholder if n % 3 == 0 else f"555 {n:07d}"
+        contact = f"box{n}@a.example", phone, f"{n} Elm Street", chance.choice(ascii_lowercase)
+        return n, first, chance.choice(["Smith", "Lindqvist"]), *contact
+
+    def second_account(n, first, last, email, phone, street, city):
+        new = person(n + 1_000)
+        still_shared = [
+            (email, *new[4:]),
+            (new[3], phone, *new[5:]),
+            (*new[3:5], street.replace("Street", "St."), city),
+            (email.replace("@a.", "@b."), *new[4:6], city),
+        ]
+        return new[0], first, last[:-2] + "u" + last[-1], *still_shared[n % 4]
+
+    people = [person(n) for n in range(600)]
+    columns = ("first_name", "last_name", "email", "phone", "street", "city")
+    schema = "customer_id long, " + ", ".join(f"{name} string" for name in columns)
+    rows = people + [second_account(*row) for row in people[:200]]
+    found = listed(fuzzy_matches(frame(spark, schema, rows)).select("customer_id", "matched_id"))
+    right = sum(account == matched + 1_000 for account, matched in found)
+    assert right == len(found) and right >= 0.9 * 200
+
+    names = ["Jan", "Jon", "Ron", "Roy", "Ray", "May"]
+    smiths = [(n, x, "Smith", f"{x}@a.example", placeholder, x, x) for n, x in enumerate(names)]
+    assert fuzzy_matches(frame(spark, schema, smiths)).isEmpty()
+
+
 def test_lines_are_unusual_only_for_their_own_product(spark):
-    usual = [(n, 1, 1, 1.0 + n % 2, 1_000.0 - n % 3 * 50, n % 4 * 0.05) for n in range(40)]
+    usual = [(n, 1, 1, 1.0 + n % 2, 1_000.0 - n % 3 * 50, n % 4 * 0.05) for n in range(400)]
     in_bulk = [(n, 2, 2, 100.0 + n, 0.5, 0.8) for n in range(40)]
     planted = {
-        (100, 1, 1, 1.0, 100.0, 0.0): "price",
-        (101, 1, 1, 120.0, 1_000.0, 0.8): "quantity,discount",
-        (102, 1, 3, 500.0, 900.0, 0.9): "price",
+        (500, 1, 1, 1.0, 100.0, 0.0): "price",
+        (501, 1, 1, 120.0, 1_000.0, 0.9): "quantity,discount",
+        (502, 1, 3, 1.0, 900.0, 0.0): "price",
+        (503, 1, 4, 500.0, 900.0, 0.9): "quantity,discount",
     }
-    without_history = [(103, 1, 4, 500.0, 900.0, 0.9)]
-    lines = frame(spark, CLEANED_LINES, [*usual, *in_bulk, *planted, *without_history])
+    new_and_ordinary = [(504, 1, 5, 2.0, 900.0, 0.1)]
+    lines = frame(spark, CLEANED_LINES, [*usual, *in_bulk, *planted, *new_and_ordinary])
     flagged = unusual_lines(lines, frame(spark, "product_id long, list_price double", [(3, 90.0)]))
     assert {row[:6]: row[-1] for row in listed(flagged)} == planted
 

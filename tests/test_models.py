@@ -1,6 +1,6 @@
 """The models, scored on data they have not learned from."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright import Retail
 from martwright.models.categories import predict_categories
 from martwright.models.forecast import forecast_year
-from martwright.models.late_delivery import late_delivery_backtest
+from martwright.models.late_delivery import late_delivery_backtest, late_delivery_risk
 from martwright.models.recommendations import recommend_products
 from martwright.models.segments import customer_segments
 from martwright.operators.reports import dated
@@ -31,6 +31,16 @@ def sales(spark, sample_folder):
     return with_dimension(dated(retail.sales), retail.dim_product, "category_name").toPandas()
 
 
+def test_a_longer_promise_is_always_the_safer_one(spark, sample_folder):
+    placed = datetime(2020, 3, 2)
+    rows = [(1, placed, placed + timedelta(days)) for days in (31, 60, 300)] + [(1, placed, None)]
+    schema = "store_id long, order_date timestamp_ntz, required_date timestamp_ntz"
+    orders = frame(spark, schema, rows)
+    scored = late_delivery_risk(Retail(spark, sample_folder).latest_orders, orders)
+    risks = [row.late_probability for row in scored.collect()]
+    assert risks[0] > risks[1] > risks[2] > risks[3] == 0
+
+
 def test_late_orders_get_the_higher_risks(spark, sample_folder):
     scored = models.late_delivery_model(spark, sample_folder).toPandas()
     late, on_time = (

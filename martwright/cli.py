@@ -6,21 +6,22 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.cleaning import valid_rows
 from martwright.plans import incremental
+from martwright.plans.backfill import SalesHistory
 from martwright.plans.refresh import output_layers, refresh
 from martwright.plans.retail import Retail
 from martwright.queries import analytics, cleaning, jobs, mart, models, reports, sources, steps
 from martwright.schemas import RATE_PAYLOADS, RAW_SCHEMAS
 from martwright.session import build_session
-from martwright.settings import Settings
+from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.snapshots import IDS_PER_BUCKET, SnapshotStore
-from martwright.sinks.warehouse import CatalogSchema, publish, view_results
+from martwright.sinks.warehouse import CatalogSchema, publish, publish_with_views
 from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, Sources, SourceSystems
 from martwright.sources.files import read_parquet
@@ -63,15 +64,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     layers = output_layers(spark, args.output, args.format, args.facts_by_day)
     origin, settings = _sources(spark, args), _settings(args)
     result = refresh(spark, origin, layers, args.run_time, settings, args.resume)
-    star_schema = result.tables["mart"]
-    for_views = {**star_schema, "orders": result.tables["transformed"]["orders"]}
+    for_views = {**result.tables["mart"], "orders": result.tables["transformed"]["orders"]}
     if args.warehouse_schema:
         warehouse = CatalogSchema(spark, args.warehouse_schema, f"{args.output}/warehouse")
         publish(for_views, warehouse)
         warehouse.create_views()
     if args.warehouse_url:
         database = _database(spark, args.warehouse_url, args.warehouse_login)
-        publish({**star_schema, **view_results(spark, for_views)}, database)
+        publish_with_views(for_views, database)
     result.summary().show(100, truncate=False)
 
 
@@ -108,12 +108,25 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    history = SalesHistory(spark, args.output)
+    facts = Retail(spark, args.raw, _settings(args)).fact_sales
+    if args.days:
+        history.backfill(facts, *args.days)
+    else:
+        history.load(facts)
+
+
 def _fetch_rates(spark: SparkSession, args: argparse.Namespace) -> None:
     log_rate_call(spark, args.url_file.read_text(encoding="utf-8").strip(), args.rate_log)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = _queries()[args.name](spark, args.folder)
+    query, options = _queries()[args.name], {}
+    # Queries that only list or parse what was delivered depend on no settings.
+    if parameter := inspect.signature(query).parameters.get("settings"):
+        options["settings"] = _settings(args, parameter.default)
+    result = query(spark, args.folder, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -129,8 +142,8 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    settings = Settings.from_toml(args.settings) if args.settings else Settings()
+def _settings(args: argparse.Namespace, default: Settings = DEFAULT_SETTINGS) -> Settings:
+    settings = Settings.from_toml(args.settings, default) if args.settings else default
     return replace(settings, target_currency=args.currency or settings.target_currency)
 
 
@@ -138,14 +151,15 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if args.raw:
         return RawFolder(spark, args.raw)
     if args.exports:
-        database = LakeFolder(spark, args.exports, args.multi_line)
+        database = LakeFolder(spark, args.exports)
     else:
         database = _database(spark, args.database_url, args.database_login)
-    return SourceSystems(database, LakeFolder(spark, args.lake, args.multi_line), args.rate_log)
+        database = replace(database, split_columns=dict(args.split_column))
+    return SourceSystems(database, LakeFolder(spark, args.lake), args.rate_log)
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> SnapshotStore:
-    return SnapshotStore(spark, args.output, ids_per_bucket=args.ids_per_bucket)
+    return SnapshotStore(spark, args.output, "order_id", args.ids_per_bucket, args.buckets)
 
 
 def _database(spark: SparkSession, url: str, login: Path | None) -> Database:
@@ -158,10 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    job = argparse.ArgumentParser(add_help=False)
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--settings", type=Path, help="TOML file of business rules")
+    rules.add_argument("--currency", help="target currency")
+    job = argparse.ArgumentParser(add_help=False, parents=[rules])
     job.add_argument("--output", required=True, help="folder of the stored tables")
-    job.add_argument("--settings", type=Path, help="TOML file of business rules")
-    job.add_argument("--currency", help="target currency")
     batches = argparse.ArgumentParser(add_help=False, parents=[job])
     batches.add_argument(
         "--ids-per-bucket",
@@ -169,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         default=IDS_PER_BUCKET,
         help="about the number of new orders in a batch; fixed by the first batch",
     )
+    batches.add_argument("--buckets", type=int, help="for order ids that are not consecutive")
 
     command = commands.add_parser("refresh", parents=[job], help="rebuild all layers")
     command.set_defaults(run=_refresh)
@@ -179,10 +195,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database-login", type=Path, help="TOML file of its JDBC properties")
     command.add_argument("--lake", help="lake folder with the other tables")
     command.add_argument(
-        "--split-csv",
-        dest="multi_line",
-        action="store_false",
-        help="read each CSV file with several tasks; no value may hold a line break",
+        "--split-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="integer column that spreads a database table over the connections",
     )
     command.add_argument("--rate-log", help="Parquet table of exchange-rate responses")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -209,12 +227,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--payloads", help="folder of exchange-rate responses")
     command.add_argument("--rate", type=float, help="target currency per dollar")
 
+    command = commands.add_parser("history", parents=[job], help="store the sales facts by month")
+    command.set_defaults(run=_history)
+    command.add_argument("raw", help="folder of raw_<table>.parquet and rate_payloads.parquet")
+    command.add_argument(
+        "--days",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="rebuild only these order days of the stored table",
+    )
+
     command = commands.add_parser("fetch-rates", help="log one call to the rate service")
     command.set_defaults(run=_fetch_rates)
     command.add_argument("url_file", type=Path, help="file with the service's URL and its key")
     command.add_argument("rate_log", help="Parquet table of exchange-rate responses")
 
-    command = commands.add_parser("query", help="answer one question from a folder of extracts")
+    command = commands.add_parser("query", parents=[rules], help="answer a question from extracts")
     command.set_defaults(run=_query)
     command.add_argument("name", choices=_queries(), metavar="NAME", help="see the command list")
     command.add_argument("folder")

@@ -11,11 +11,16 @@ from martwright.analytics import (
     fulfilment,
     identity,
     outliers,
+    prices,
     sales,
     sketches,
     staff,
 )
+from martwright.operators.cleaning import valid_rows
 from martwright.plans.retail import Retail
+from martwright.queries.cleaning import STRICT_SETTINGS
+from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.sources.lake import product_records
 from martwright.sources.rates import rate_history
 
 # XTS is the ISO 4217 code for testing. No service quotes it, so it shows how a gap is reported.
@@ -23,115 +28,173 @@ REPORT_CURRENCIES = ("USD", "EGP", "EUR", "GBP", "SAR", "AED", "XTS")
 
 
 def revenue_by_currency(
-    spark: SparkSession, folder: str, currencies: Sequence[str] = REPORT_CURRENCIES
+    spark: SparkSession,
+    folder: str,
+    currencies: Sequence[str] = REPORT_CURRENCIES,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Yearly revenue in several currencies at the latest rates."""
-    retail = Retail(spark, folder)
-    return currency.revenue_by_currency(retail.sales, retail.valid("exchange_rates"), currencies)
+    retail = Retail(spark, folder, settings)
+    rates = retail.valid("exchange_rates")
+    return currency.revenue_by_currency(retail.sales, rates, currencies, settings)
 
 
-def revenue_at_order_date_rates(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_at_order_date_rates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Daily revenue in the target currency at the rate known on each order day."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     history = rate_history(retail.source.rate_payloads())
-    return currency.revenue_at_order_date_rates(retail.sales, history)
+    return currency.revenue_at_order_date_rates(retail.sales, history, settings)
 
 
-def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+def sales_cube(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Sales by year, store state and category, with every subtotal."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     return sales.sales_cube(retail.sales, retail.dim_store, retail.product_categories)
 
 
-def top_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_per_store(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each store's ten best-selling products per year."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     return sales.top_products_per_store(retail.sales, retail.product_names)
 
 
-def rolling_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_store_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each store's daily revenue with trailing and year-to-date totals."""
-    return sales.rolling_store_revenue(Retail(spark, folder).sales)
+    return sales.rolling_store_revenue(Retail(spark, folder, settings).sales)
 
 
-def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_bridge(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each year's change in revenue, split into new and lost products, volume and price."""
-    return sales.revenue_bridge(Retail(spark, folder).sales)
+    return sales.revenue_bridge(Retail(spark, folder, settings).sales)
+
+
+def sales_at_catalog_prices(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each product's yearly sales against the price lists that had landed by the order day."""
+    retail = Retail(spark, folder, settings)
+    changes = valid_rows(product_records(retail.source.lake_files()), settings.rules("products"))
+    return prices.sales_at_catalog_prices(retail.sales, changes, retail.product_names)
 
 
-def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+def customer_value(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every buying customer's recency, orders and revenue, ranked by revenue."""
-    return customers.customer_value(Retail(spark, folder).sales)
+    return customers.customer_value(Retail(spark, folder, settings).sales)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
-    return customers.cohort_retention(Retail(spark, folder).sales)
+    return customers.cohort_retention(Retail(spark, folder, settings).sales)
 
 
-def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+def stock_cover(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Stock on hand against recent sales, per store and product."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     return fulfilment.stock_cover(retail.cleaned("stocks"), retail.sales)
 
 
-def stock_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Which store should send how much of its idle stock to which sold-out store."""
-    return fulfilment.stock_transfers(stock_cover(spark, folder))
+def stock_transfers(
+    spark: SparkSession, folder: str, settings: Settings = STRICT_SETTINGS
+) -> DataFrame:
+    """Which store should send how much of its idle stock to which sold-out store.
+
+    Stock counts that fail a check of `settings` are not drawn on.
+    """
+    stores = Retail(spark, folder, settings).dim_store
+    return fulfilment.stock_transfers(stock_cover(spark, folder, settings), stores)
 
 
-def shipping_times(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_times(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many days each store takes to ship, and how often it is late, per year."""
-    return fulfilment.shipping_times(Retail(spark, folder).latest_orders)
+    return fulfilment.shipping_times(Retail(spark, folder, settings).latest_orders)
 
 
-def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The open and overdue orders of every store on every day."""
-    return fulfilment.open_order_backlog(Retail(spark, folder).latest_orders)
+    return fulfilment.open_order_backlog(Retail(spark, folder, settings).latest_orders)
 
 
-def products_bought_together(spark: SparkSession, folder: str, min_orders: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, folder: str, min_orders: int = 3, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Pairs of products that are ordered together, with confidence and lift."""
-    return baskets.products_bought_together(Retail(spark, folder).valid("order_items"), min_orders)
+    lines = Retail(spark, folder, settings).valid("order_items")
+    return baskets.products_bought_together(lines, min_orders)
 
 
-def staff_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+def staff_hierarchy(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each employee's top manager and depth, and whose chain of managers loops."""
-    return staff.staff_hierarchy(Retail(spark, folder).dim_staff)
+    return staff.staff_hierarchy(Retail(spark, folder, settings).dim_staff)
 
 
-def team_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def team_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each employee's own sales and those of everyone below them."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     return staff.team_revenue(retail.dim_staff, retail.sales)
 
 
-def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_groups(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Accounts that are chained together by an e-mail address or a phone number."""
-    return identity.identity_groups(Retail(spark, folder).dim_customer)
+    return identity.identity_groups(Retail(spark, folder, settings).dim_customer)
 
 
-def fuzzy_customer_matches(spark: SparkSession, folder: str) -> DataFrame:
+def fuzzy_customer_matches(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Accounts that probably belong to one person despite misspelt names and new contacts."""
-    return identity.fuzzy_matches(Retail(spark, folder).cleaned("customers"))
+    return identity.fuzzy_matches(Retail(spark, folder, settings).cleaned("customers"))
 
 
-def unusual_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_order_lines(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Valid order lines with an unusual price, quantity or discount for their product."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings).storing("order_items")
     return outliers.unusual_lines(retail.cleaned("order_items"), retail.product_names)
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The estimated number of different customers per month and trailing year."""
-    return sketches.active_customers(Retail(spark, folder).sales)
+    return sketches.active_customers(Retail(spark, folder, settings).sales)
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The estimated median and upper percentiles of order value per store."""
-    return sketches.order_value_quantiles(Retail(spark, folder).sales)
+    return sketches.order_value_quantiles(Retail(spark, folder, settings).sales)
 
 
-def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The products that dominate each year's order lines, with estimated counts."""
-    return sketches.frequent_products(Retail(spark, folder).sales)
+    return sketches.frequent_products(Retail(spark, folder, settings).sales)

@@ -134,21 +134,29 @@ COHORT_RETENTION = f"""
     GROUP BY 1, 2, 3
 """
 
-STOCK_COVER = f"""
-    WITH recent AS (SELECT * FROM ({DATED_SALES}) QUALIFY max(sale_date) OVER () - sale_date < 90),
-    sold AS (SELECT store_id, product_id, sum(quantity) AS units FROM recent GROUP BY ALL),
-    held AS (SELECT store_id, product_id, sum(quantity) AS stock FROM ({CLEAN_STOCKS}) GROUP BY ALL)
-    SELECT store_id, product_id, coalesce(stock, 0)::BIGINT AS on_hand,
-           coalesce(units, 0) AS units_sold,
-           90 * greatest(on_hand, 0)::DOUBLE / units AS days_of_cover,
-           CASE WHEN on_hand <= 0 THEN 'out'
-                WHEN units IS NULL THEN 'idle'
-                ELSE 'selling' END AS stock_state
-    FROM held FULL JOIN sold USING (store_id, product_id)
-"""
+
+def _cover(stocks: str) -> str:
+    return f"""
+        WITH recent AS (FROM ({DATED_SALES}) QUALIFY max(sale_date) OVER () - sale_date < 90),
+        sold AS (SELECT store_id, product_id, sum(quantity) AS units FROM recent GROUP BY ALL),
+        held AS (SELECT store_id, product_id, sum(quantity) AS stock FROM ({stocks}) GROUP BY ALL)
+        SELECT store_id, product_id, coalesce(stock, 0)::BIGINT AS on_hand,
+               coalesce(units, 0) AS units_sold,
+               90 * greatest(on_hand, 0)::DOUBLE / units AS days_of_cover,
+               CASE WHEN on_hand <= 0 THEN 'out'
+                    WHEN units IS NULL THEN 'idle'
+                    ELSE 'selling' END AS stock_state
+        FROM held FULL JOIN sold USING (store_id, product_id)
+    """
+
+
+STOCK_COVER = _cover(CLEAN_STOCKS)
 
 STOCK_TRANSFERS = f"""
-    WITH cover AS ({STOCK_COVER}),
+    WITH cover AS (
+        FROM ({_cover(f"FROM ({CLEAN_STOCKS}) WHERE quantity BETWEEN 0 AND 1000")})
+        SEMI JOIN ({DIM_STORE}) USING (store_id)
+    ),
     offers AS (
         SELECT *, sum(on_hand) OVER (PARTITION BY product_id ORDER BY on_hand DESC, store_id) AS top
         FROM cover

@@ -7,7 +7,7 @@ from martwright.operators.relational import stack_labelled
 from martwright.plans.retail import Retail
 from martwright.plans.stages import QUALITY_REPORT, store_cleaned, store_with_rejects
 from martwright.schemas import DATASETS
-from martwright.settings import Check, Settings, TableRules
+from martwright.settings import DEFAULT_SETTINGS, Check, Settings, TableRules
 from martwright.sinks.layers import open_layer
 from martwright.sources.extraction import RawFolder
 
@@ -19,44 +19,60 @@ STRICT_SETTINGS = (
 )
 
 
-def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+def clean_orders(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Order headers with a valid date and status, without incomplete rows and repeats."""
-    return Retail(spark, folder).cleaned("orders")
+    return Retail(spark, folder, settings).cleaned("orders")
 
 
-def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def clean_order_items(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Order lines with price, discount and quantity in range, without repeats."""
-    return Retail(spark, folder).cleaned("order_items")
+    return Retail(spark, folder, settings).cleaned("order_items")
 
 
-def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Customer accounts with contact gaps filled and tidy names and places."""
-    return Retail(spark, folder).cleaned("customers")
+    return Retail(spark, folder, settings).cleaned("customers")
 
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+def clean_products(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The catalogue with tidy names and valid prices."""
-    return Retail(spark, folder).cleaned("products")
+    return Retail(spark, folder, settings).cleaned("products")
 
 
-def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
+def clean_stores(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Stores with contact gaps filled and tidy names and places."""
-    return Retail(spark, folder).cleaned("stores")
+    return Retail(spark, folder, settings).cleaned("stores")
 
 
-def clean_staffs(spark: SparkSession, folder: str) -> DataFrame:
+def clean_staffs(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Employees with surname and phone filled and tidy names."""
-    return Retail(spark, folder).cleaned("staffs")
+    return Retail(spark, folder, settings).cleaned("staffs")
 
 
-def clean_stocks(spark: SparkSession, folder: str) -> DataFrame:
+def clean_stocks(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Stock counts without incomplete rows and repeats."""
-    return Retail(spark, folder).cleaned("stocks")
+    return Retail(spark, folder, settings).cleaned("stocks")
 
 
-def clean_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def clean_lookups(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The cleaned brands and categories in one list."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     lookups = {
         dataset: retail.cleaned(dataset).withColumnsRenamed(
             {f"{entity}_id": "lookup_id", f"{entity}_name": "lookup_name"}
@@ -71,30 +87,44 @@ def clean_without_rules(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean(RawFolder(spark, folder).table("order_items"), TableRules())
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """What cleaning would remove from each dataset; a dry run that stores nothing."""
-    retail = Retail(spark, folder)
-    return cleaning.quality_report(retail.raw_tables(DATASETS), retail.settings)
+    retail = Retail(spark, folder, settings)
+    return cleaning.quality_report(retail.raw_tables(DATASETS), settings)
 
 
 def custom_validator(
-    spark: SparkSession, folder: str, settings: Settings = STRICT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = STRICT_SETTINGS,
 ) -> DataFrame:
     """Clean and store the datasets that have extra checks, and return their quality report."""
     raw = Retail(spark, folder, settings).raw_tables(settings.extra_checks)
-    return store_cleaned(raw, open_layer(spark, "cleaned"), settings)[QUALITY_REPORT]
+    with open_layer(spark, "cleaned", output).rewriting() as layer:
+        return store_cleaned(raw, layer, settings)[QUALITY_REPORT]
 
 
 def quarantine_order_items(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Store cleaned and rejected order lines apart, and return the rejects with their reason."""
-    return _quarantine(Retail(spark, folder), "order_items", output)
+    return _quarantine(Retail(spark, folder, settings), "order_items", output)
 
 
-def quarantine_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def quarantine_orders(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store cleaned and rejected order headers apart, and return the rejects with their reason."""
-    return _quarantine(Retail(spark, folder), "orders", output)
+    return _quarantine(Retail(spark, folder, settings), "orders", output)
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,13 @@
 A job replaces its layers under `output`. Without one it uses a new folder of the shared storage.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
+from martwright.functions.money import TOTAL
 from martwright.operators.audit import column_profile, mart_summary
 from martwright.operators.cleaning import null_cells
 from martwright.operators.relational import stack_labelled
@@ -22,27 +23,36 @@ from martwright.plans.stages import (
     store_cleaned,
     transformed_tables,
 )
-from martwright.schemas import LINEAGE
+from martwright.schemas import DATASETS, LINEAGE
+from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import open_layer
 from martwright.sinks.warehouse import VIEWS, CatalogSchema, create_session_views, publish
 from martwright.sources.extraction import FROM_LAKE, RawFolder, stamp
-from martwright.workspace import new_folder
+from martwright.workspace import materialize, new_folder
 
 # A fixed default keeps the lineage of these runs comparable.
 RUN_TIME = datetime(2021, 4, 1, 6)
 
+# An example of other business rules: recent orders, dearer goods, shallow discounts and euros.
+TRIAL_SETTINGS = Settings(
+    target_currency="EUR",
+    price_range=(20, 250_000),
+    discount_range=(0, 0.25),
+    quantity_range=(0.5, 10),
+    order_window=(date(2017, 1, 1), date(2099, 12, 31)),
+)
+
 
 def full_refresh(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    currency: str = "EGP",
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the whole refresh, and return the rows and control total of each stored table."""
     output = output or new_folder(spark, "refresh")
-    settings = Settings(target_currency=currency)
     result = refresh(spark, RawFolder(spark, folder), output, run_time, settings)
     return result.summary().drop("reused")
 
@@ -79,42 +89,50 @@ def transform_catalog(
     return rows_in.join(stack_labelled(measured, "dataset"), "dataset")
 
 
-def star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def star_schema(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store the mart, and return the kind, rows and columns of its tables."""
-    return mart_summary(_store_mart(spark, folder, output))
+    return mart_summary(_store_mart(Retail(spark, folder, settings), output))
 
 
-def report_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def report_catalog(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Store the eight reports of one state of the mart, and return all their figures."""
-    retail = Retail(spark, folder).storing("orders")
-    needed = {
-        "fact_sales": retail.sales,
-        "dim_customer": retail.dim_customer,
-        "dim_product": retail.product_categories,
-        "dim_store": retail.dim_store,
-        "dim_order": retail.order_states,
-    }
-    reports = report_tables(_store(spark, "mart", needed), retail.cleaned("orders"))
+    retail = Retail(spark, folder, settings).storing("orders")
+    reports = _reports(retail, materialize(retail.sales))
     return long_format(_store(spark, "reports", reports, output), "report")
 
 
 def warehouse_load(
-    spark: SparkSession, folder: str, output: str | None = None, schema: str = "trial_mart"
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    schema: str = "trial_mart",
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Publish the mart twice, to show that reloading is safe, and count each column's nulls."""
+    """Publish the mart over any earlier load, and count each column's nulls in the warehouse."""
     output = output or new_folder(spark, "warehouse")
-    mart = _store_mart(spark, folder, output)
+    mart = _store_mart(Retail(spark, folder, settings), output)
     warehouse = CatalogSchema(spark, schema, f"{output}/warehouse")
-    publish(mart, warehouse)
     profiles = {name: column_profile(table) for name, table in publish(mart, warehouse).items()}
     return stack_labelled(profiles, "table_name").select(
         "table_name", "column_name", "row_count", F.col("null_cells").alias("null_count")
     )
 
 
-def warehouse_views(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_views(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Define the SQL views in this session, and return all their figures as read through them."""
-    retail = Retail(spark, folder).storing("orders")
+    retail = Retail(spark, folder, settings).storing("orders")
     tables = {
         "fact_sales": retail.sales,
         "dim_product": retail.product_names,
@@ -127,15 +145,50 @@ def warehouse_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv_layer(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Export the cleaned customers as CSV twice to one place, and read the files back."""
-    customers = Retail(spark, folder).storing("customers").cleaned("customers")
-    stamped, layer = stamp(customers, FROM_LAKE, run_time), open_layer(
-        spark, "export", output, "csv"
-    )
-    layer.write("customers_cleaned", stamped)
-    return layer.write("customers_cleaned", stamped)
+    """Export the cleaned customers as CSV over any earlier export, and read the files back."""
+    stamped = stamp(Retail(spark, folder, settings).cleaned("customers"), FROM_LAKE, run_time)
+    return open_layer(spark, "export", output, "csv").write("customers_cleaned", stamped)
+
+
+def settings_impact(
+    spark: SparkSession, folder: str, settings: Settings = TRIAL_SETTINGS
+) -> DataFrame:
+    """Every reported figure under the default settings, beside its value under `settings`."""
+    runs = {"default_value": Settings(), "changed_value": settings}
+
+    def figures(run: str) -> DataFrame:
+        return _all_figures(Retail(spark, folder, runs[run])).withColumnRenamed("value", run)
+
+    default, changed = for_each_table(spark, runs, figures).values()
+    return default.join(changed, ["report", "label", "measure"], "full")
+
+
+def _all_figures(retail: Retail) -> DataFrame:
+    """The reports, each dataset's cleaned rows and the revenue in the target currency."""
+    facts = materialize(retail.storing("orders", "order_items").fact_sales)
+    rows = {name: retail.cleaned(name).agg(F.count("*").alias("rows_after")) for name in DATASETS}
+    local_price = F.col(f"final_price_{retail.settings.target_currency.lower()}").cast(TOTAL)
+    total = facts.agg(F.lit("total").alias("rows"), sum_or_zero(local_price).alias("revenue_local"))
+    others = {QUALITY_REPORT: stack_labelled(rows, "dataset"), "fact_sales": total}
+    return materialize(long_format({**_reports(retail, facts), **others}, "report"))
+
+
+def _reports(retail: Retail, facts: DataFrame) -> Tables:
+    """The eight reports over stored facts, with only those dimensions that they use."""
+    dimensions = {
+        "dim_customer": retail.dim_customer,
+        "dim_product": retail.product_categories,
+        "dim_store": retail.dim_store,
+        "dim_order": retail.order_states,
+    }
+    mart = {"fact_sales": facts, **_store(retail.spark, "mart", dimensions)}
+    return report_tables(mart, retail.cleaned("orders"))
 
 
 def _store(spark: SparkSession, name: str, tables: Tables, output: str | None = None) -> Tables:
@@ -151,6 +204,6 @@ def _store_cleaned(
         return store_cleaned(raw, layer, settings)
 
 
-def _store_mart(spark: SparkSession, folder: str, output: str | None) -> Tables:
-    retail = Retail(spark, folder).storing("orders", "order_items", "customers")
-    return _store(spark, "mart", retail.mart(), output)
+def _store_mart(retail: Retail, output: str | None) -> Tables:
+    mart = retail.storing("orders", "order_items", "customers").mart()
+    return _store(retail.spark, "mart", mart, output)

@@ -135,3 +135,25 @@ EXPORTED_CUSTOMERS = f"""
            '2021-04-01T06:00:00' AS extraction_timestamp, 'DeltaLake' AS data_source
     FROM ({CLEAN_CUSTOMERS})
 """
+
+_LOCAL_TOTAL = f"""
+    SELECT 'total' AS facts, coalesce(sum(final_price_egp::DECIMAL(38, 2)), 0) AS revenue_local
+    FROM ({mart_sql.FACT_SALES})
+"""
+_ALL_FIGURES = f"""
+    {REPORT_FIGURES}
+    UNION ALL {_figures("report", "quality_report", QUALITY_REPORT, "dataset", "rows_after")}
+    UNION ALL {_figures("report", "fact_sales", _LOCAL_TOTAL, "facts", "revenue_local")}
+"""
+_TRIAL_FIGURES = (
+    _ALL_FIGURES.replace("'2015-01-01' AND '2020-12-31'", "'2017-01-01' AND '2099-12-31'")
+    .replace("list_price BETWEEN 0.01 AND 100000", "list_price BETWEEN 20 AND 250000")
+    .replace("discount BETWEEN 0 AND 1", "discount BETWEEN 0 AND 0.25")
+    .replace("quantity BETWEEN 1 AND 1000", "quantity BETWEEN 0.5 AND 10")
+    .replace("currency_code = 'EGP'", "currency_code = 'EUR'")
+)
+
+SETTINGS_IMPACT = f"""
+    SELECT report, label, measure, usual.value AS default_value, trial.value AS changed_value
+    FROM ({_ALL_FIGURES}) usual FULL JOIN ({_TRIAL_FIGURES}) trial USING (report, label, measure)
+"""

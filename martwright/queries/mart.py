@@ -4,71 +4,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import enrich, history
 from martwright.plans.retail import Retail
+from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import open_layer
 from martwright.sources.lake import product_records
 
 
-def price_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def price_order_items(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every cleaned order line priced in US dollars and in the target currency."""
-    return Retail(spark, folder).priced_lines
+    return Retail(spark, folder, settings).priced_lines
 
 
-def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_orders(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every cleaned order with delivery metrics, customer locality and its status label."""
-    return Retail(spark, folder).enriched_orders
+    return Retail(spark, folder, settings).enriched_orders
 
 
-def enrich_products(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_products(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every cleaned product with its brand and category names."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     return enrich.enrich_products(
         retail.cleaned("products"), retail.valid("brands"), retail.valid("categories")
     )
 
 
-def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+def fact_sales(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Priced order lines with their date, customer, product, store and staff keys."""
-    return Retail(spark, folder).fact_sales
+    return Retail(spark, folder, settings).fact_sales
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def dim_date(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The calendar attributes of every day on which an order was placed."""
-    return Retail(spark, folder).dim_date
+    return Retail(spark, folder, settings).dim_date
 
 
-def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customer(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row per customer, with a full name."""
-    return Retail(spark, folder).dim_customer
+    return Retail(spark, folder, settings).dim_customer
 
 
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One row per product, with brand and category names."""
-    return Retail(spark, folder).dim_product
+    return Retail(spark, folder, settings).dim_product
 
 
-def dim_store(spark: SparkSession, folder: str) -> DataFrame:
+def dim_store(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per store."""
-    return Retail(spark, folder).dim_store
+    return Retail(spark, folder, settings).dim_store
 
 
-def dim_staff(spark: SparkSession, folder: str) -> DataFrame:
+def dim_staff(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per employee, with a full name."""
-    return Retail(spark, folder).dim_staff
+    return Retail(spark, folder, settings).dim_staff
 
 
-def dim_order(spark: SparkSession, folder: str) -> DataFrame:
+def dim_order(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per order, with its status, delivery and locality."""
-    return Retail(spark, folder).dim_order
+    return Retail(spark, folder, settings).dim_order
 
 
-def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every address that each customer has had, as numbered versions."""
-    return history.address_history(Retail(spark, folder).cleaned("customers"))
+    return history.address_history(Retail(spark, folder, settings).cleaned("customers"))
 
 
-def merge_product_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_product_files(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Apply all landed product lists to the catalogue, store it, and return what was stored."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     records = product_records(retail.source.lake_files())
-    merged = history.merge_products(retail.valid("products"), records, retail.settings)
+    merged = history.merge_products(retail.valid("products"), records, settings)
     return open_layer(spark, "catalogue", output).write("products", merged)

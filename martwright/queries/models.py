@@ -1,4 +1,7 @@
-"""Learned predictions. Those about the future learn from the years before `year` alone."""
+"""Learned predictions. Those about the future learn from the years before `year` alone.
+
+By default that is the last year of the order window.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,33 +9,44 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import key_year
 from martwright.models import categories, forecast, late_delivery, recommendations, segments
 from martwright.plans.retail import Retail
-from martwright.settings import DEFAULT_SETTINGS
-
-LAST_YEAR = DEFAULT_SETTINGS.order_window[1].year
+from martwright.settings import DEFAULT_SETTINGS, Settings
 
 
-def late_delivery_model(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
+def late_delivery_model(
+    spark: SparkSession, folder: str, year: int | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The predicted risk of shipping late for each shipped order of `year`, and what happened."""
-    return late_delivery.late_delivery_backtest(Retail(spark, folder).latest_orders, year)
+    orders = Retail(spark, folder, settings).latest_orders
+    return late_delivery.late_delivery_backtest(orders, year or settings.last_year)
 
 
-def category_revenue_forecast(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
+def category_revenue_forecast(
+    spark: SparkSession, folder: str, year: int | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The forecast and the true revenue per category for each month of `year`."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
+    year = year or settings.last_year
     return forecast.category_forecast_backtest(retail.sales, retail.product_categories, year)
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Five customer segments by recency, number of orders and revenue."""
-    return segments.customer_segments(Retail(spark, folder).sales)
+    return segments.customer_segments(Retail(spark, folder, settings).sales)
 
 
-def product_recommendations(spark: SparkSession, folder: str, year: int = LAST_YEAR) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, folder: str, year: int | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Five products to offer each customer in `year`."""
-    earlier = Retail(spark, folder).sales.where(key_year(F.col("date_id")) < year)
+    year = year or settings.last_year
+    earlier = Retail(spark, folder, settings).sales.where(key_year(F.col("date_id")) < year)
     return recommendations.recommend_products(earlier)
 
 
-def product_category_model(spark: SparkSession, folder: str) -> DataFrame:
+def product_category_model(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """A suggested category for every product, beside its known one."""
-    return categories.predict_categories(Retail(spark, folder).dim_product)
+    return categories.predict_categories(Retail(spark, folder, settings).dim_product)

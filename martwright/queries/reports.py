@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators import audit, cleaning, enrich, reports, star
 from martwright.operators.relational import stack_labelled
 from martwright.plans.retail import Retail
+from martwright.plans.stages import store_cleaned
 from martwright.schemas import DATASETS
+from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.sinks.layers import open_layer
+from martwright.workspace import materialize
 
 # The datasets behind the dimensions, with their key in the fact table.
 _DIMENSION_KEYS = {
@@ -17,87 +21,122 @@ _DIMENSION_KEYS = {
 }
 
 
-def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Revenue per month."""
-    return reports.monthly_sales(Retail(spark, folder).sales)
+    return reports.monthly_sales(Retail(spark, folder, settings).month_totals)
 
 
-def yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Revenue per calendar year."""
-    return reports.yearly_revenue(Retail(spark, folder).sales)
+    return reports.yearly_revenue(Retail(spark, folder, settings).month_totals)
 
 
-def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_growth(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each year's revenue and its change against the year before."""
-    return reports.revenue_growth(yearly_revenue(spark, folder))
+    return reports.revenue_growth(yearly_revenue(spark, folder, settings))
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
+def top_products(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten product names with the highest revenue."""
-    retail = Retail(spark, folder)
-    return reports.top_products(retail.sales, retail.product_names)
+    retail = Retail(spark, folder, settings)
+    return reports.top_products(retail.product_totals, retail.product_names)
 
 
-def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def category_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Revenue per product category, highest first."""
-    retail = Retail(spark, folder)
-    return reports.category_revenue(retail.sales, retail.product_categories)
+    retail = Retail(spark, folder, settings)
+    return reports.category_revenue(retail.product_totals, retail.product_categories)
 
 
-def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_mix(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The number and share of orders in each status."""
-    return reports.order_status_mix(Retail(spark, folder).order_states)
+    return reports.order_status_mix(Retail(spark, folder, settings).order_states)
 
 
-def delivery_by_store(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_by_store(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """On-time, late and unshipped orders per store."""
-    retail = Retail(spark, folder).storing("orders")
+    retail = Retail(spark, folder, settings).storing("orders")
     return reports.delivery_by_store(
         retail.cleaned("orders"), retail.order_states, retail.dim_store
     )
 
 
-def customer_states(spark: SparkSession, folder: str) -> DataFrame:
+def customer_states(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The twelve states with the most customers."""
-    return reports.customer_states(Retail(spark, folder).dim_customer)
+    return reports.customer_states(Retail(spark, folder, settings).dim_customer)
 
 
-def discount_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def discount_vs_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each product's mean discount beside its revenue and category."""
-    retail = Retail(spark, folder)
-    return reports.discount_vs_revenue(retail.sales, retail.product_categories)
+    retail = Retail(spark, folder, settings)
+    return reports.discount_vs_revenue(retail.product_totals, retail.product_categories)
 
 
-def discount_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def discount_correlation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether products with deeper discounts earn more."""
-    return reports.discount_correlation(discount_vs_revenue(spark, folder))
+    return reports.discount_correlation(discount_vs_revenue(spark, folder, settings))
 
 
-def late_and_local_rates(spark: SparkSession, folder: str) -> DataFrame:
+def late_and_local_rates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The shares of orders that shipped late and that came from the store's own state."""
-    orders = Retail(spark, folder).enriched_orders
+    orders = Retail(spark, folder, settings).enriched_orders
     return reports.flag_rates(orders, late="is_late_delivery", local="is_local_customer")
 
 
-def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def headline_kpis(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Revenue, orders, fact rows, late rate, repeats and missing cells in one row."""
-    retail = Retail(spark, folder)
-    quality = cleaning.quality_report(retail.raw_tables(DATASETS), retail.settings)
-    return reports.headline_kpis(retail.sales, retail.order_states, quality)
+    retail = Retail(spark, folder, settings)
+    others = retail.raw_tables(DATASETS)
+    # These two are needed as rows too, so they are stored while their funnel is counted.
+    needed = {name: others.pop(name) for name in ("orders", "order_items")}
+    orders, lines, funnels = store_cleaned(needed, open_layer(spark, "cleaned"), settings).values()
+    return reports.headline_kpis(
+        star.fact_sales(enrich.price_in_dollars(lines), orders),
+        star.dim_order(enrich.with_delivery_metrics(orders)),
+        funnels.unionByName(cleaning.quality_report(others, settings)),
+    )
 
 
-def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_keys(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The fact rows, and their revenue, that point to no dimension row."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     known = {
         key: retail.valid(name).select(key).distinct() for name, key in _DIMENSION_KEYS.items()
     }
     return audit.orphan_keys(retail.sales, known)
 
 
-def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def key_conflicts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ids for which a dimension chose among several rows, and the columns that disagree."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     conflicts = {
         name: audit.key_conflicts(retail.cleaned(name), key)
         for name, key in _DIMENSION_KEYS.items()
@@ -105,22 +144,36 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return stack_labelled(conflicts, "dataset")
 
 
-def stale_order_states(spark: SparkSession, folder: str) -> DataFrame:
+def stale_order_states(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many orders have moved on from the status that the order dimension shows for them."""
-    retail = Retail(spark, folder)
-    latest = enrich.with_status_label(enrich.with_delivery_metrics(retail.latest_orders))
+    retail = Retail(spark, folder, settings)
+    latest = enrich.with_status_label(enrich.with_delivery_metrics(retail.latest_orders), settings)
     return audit.stale_order_states(retail.order_states, latest, retail.sales)
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Why revenue differs between priced lines, the fact table and the reports, to the cent."""
-    retail = Retail(spark, folder).storing("orders", "order_items")
-    sales, products = retail.sales, retail.product_categories
+    retail = Retail(spark, folder, settings).storing("orders", "order_items")
+    sales = materialize(retail.sales.select("date_id", "product_id", "discount", "final_price_usd"))
+    products = materialize(retail.product_categories.select("product_id", "category_name"))
     return audit.revenue_reconciliation(
-        lines=enrich.price_in_dollars(retail.cleaned("order_items")),
+        lines=retail.dollar_lines,
         keys=star.order_keys(retail.cleaned("orders")),
         sales=sales,
         products=products,
-        monthly_report=reports.monthly_sales(sales),
-        category_report=reports.category_revenue(sales, products),
+        monthly_report=reports.monthly_sales(reports.month_totals(sales)),
+        category_report=reports.category_revenue(reports.product_totals(sales), products),
     )
+
+
+def double_counted_lines(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The order lines that the fact table counts more than once, and the revenue that this adds."""
+    retail = Retail(spark, folder, settings)
+    lines = enrich.with_extraction_time(retail.dollar_lines)
+    return audit.double_counted_lines(lines, star.order_keys(retail.valid("orders")))

@@ -183,3 +183,23 @@ REVENUE_RECONCILIATION = f"""
            {total("if(category_name IS NULL, 0, final_price_usd)")}::DOUBLE AS category_report_usd
     FROM ({SALES_WITH_PRODUCTS})
 """
+
+DOUBLE_COUNTED_LINES = f"""
+    WITH facts AS (
+        SELECT order_id, item_id, count(*) AS fact_rows, count(date_id) AS dated, {total()} AS sum
+        FROM ({FACT_SALES})
+        GROUP BY ALL
+    ),
+    versions AS (
+        SELECT order_id, item_id, count(*) AS line_versions,
+               first(final_price_usd ORDER BY extraction_date DESC NULLS LAST, final_price_usd DESC)
+                   AS latest_usd
+        FROM ({PRICED_LINES})
+        GROUP BY ALL
+    )
+    SELECT order_id, item_id, line_versions, dated // line_versions AS order_versions, fact_rows,
+           sum::DOUBLE AS counted_usd, latest_usd,
+           (sum - latest_usd::DECIMAL(18, 2))::DOUBLE AS overstated_usd
+    FROM facts JOIN versions USING (order_id, item_id)
+    WHERE fact_rows > 1
+"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.retail import Retail
 from martwright.schemas import PRODUCT_RECORD
+from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.sinks.layers import open_layer
 from martwright.sources import rates
 from martwright.sources.documents import csv_column_types, csv_rows, json_rows
 from martwright.sources.extraction import RawFolder
-from martwright.sources.lake import choose_files, landed_documents
+from martwright.sources.lake import audit_files, choose_files, landed_documents, with_file_verdict
 
 
 def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,14 +32,31 @@ def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     return csv_column_types(_documents(spark, folder, "csv"))
 
 
-def rate_history(spark: SparkSession, folder: str) -> DataFrame:
+def audit_lake_files(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Store the empty and malformed landed files apart, and account for every file's records."""
+    judged = with_file_verdict(RawFolder(spark, folder).lake_files())
+    damaged = judged.where("verdict IN ('empty', 'malformed')")
+    open_layer(spark, "quarantine", output).write("lake_files_rejected", damaged)
+    return audit_files(judged, settings)
+
+
+def rate_history(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The rates of every call to the rate service, with the fallback for failed calls."""
-    return rates.rate_history(RawFolder(spark, folder).rate_payloads())
+    return rates.rate_history(RawFolder(spark, folder).rate_payloads(), settings.fallback_rates)
 
 
-def exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+def exchange_rates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The cleaned rates that a refresh would use now."""
-    return Retail(spark, folder).cleaned("exchange_rates")
+    return Retail(spark, folder, settings).cleaned("exchange_rates")
 
 
 def _documents(spark: SparkSession, folder: str, file_format: str) -> DataFrame:

@@ -14,7 +14,7 @@ from martwright.operators import audit, cleaning, enrich, relational, reports, s
 from martwright.plans.retail import Retail
 from martwright.queries.jobs import RUN_TIME
 from martwright.schemas import ROW_NO
-from martwright.settings import DEFAULT_SETTINGS
+from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sources.extraction import FROM_DATABASE, RawFolder, stamp
 from martwright.sources.rates import rate_history
 
@@ -32,9 +32,11 @@ def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return stamp(RawFolder(spark, folder).table("orders"), FROM_DATABASE, RUN_TIME)
 
 
-def rates_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def rates_fallback(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The failed calls to the rate service, with the rates that stood in for each."""
-    history = rate_history(RawFolder(spark, folder).rate_payloads())
+    history = rate_history(RawFolder(spark, folder).rate_payloads(), settings.fallback_rates)
     return history.where("is_fallback").drop("is_fallback")
 
 
@@ -48,41 +50,55 @@ def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.normalize_missing(RawFolder(spark, folder).table("customers"))
 
 
-def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def fill_defaults(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The customers once their contact gaps are filled."""
-    fills = DEFAULT_SETTINGS.rules("customers").fills
+    fills = settings.rules("customers").fills
     return cleaning.fill_defaults(normalize_nulls(spark, folder), fills)
 
 
-def drop_null_critical(spark: SparkSession, folder: str) -> DataFrame:
+def drop_null_critical(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The filled customers that have every required column."""
-    required = DEFAULT_SETTINGS.rules("customers").required
-    return cleaning.drop_incomplete(fill_defaults(spark, folder), required)
+    required = settings.rules("customers").required
+    return cleaning.drop_incomplete(fill_defaults(spark, folder, settings), required)
 
 
-def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_rows(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The complete customers without exact repeats, before their names are tidied."""
-    return cleaning.merge_repeats(drop_null_critical(spark, folder))
+    return cleaning.merge_repeats(drop_null_critical(spark, folder, settings))
 
 
-def validate_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+def validate_order_dates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The complete orders whose date lies in the order window, whatever their status."""
-    return _passing(Retail(spark, folder), "orders", "bad_date")
+    return _passing(Retail(spark, folder, settings), "orders", "bad_date")
 
 
-def validate_order_status(spark: SparkSession, folder: str) -> DataFrame:
+def validate_order_status(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The complete orders with a known status, whatever their date."""
-    return _passing(Retail(spark, folder), "orders", "bad_status")
+    return _passing(Retail(spark, folder, settings), "orders", "bad_status")
 
 
-def validate_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def validate_order_items(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The complete lines with price, discount and quantity in range, repeats included."""
-    return Retail(spark, folder).valid("order_items")
+    return Retail(spark, folder, settings).valid("order_items")
 
 
-def validate_products(spark: SparkSession, folder: str) -> DataFrame:
+def validate_products(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The complete products with a price in range, repeats included."""
-    return Retail(spark, folder).valid("products")
+    return Retail(spark, folder, settings).valid("products")
 
 
 def null_cell_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,156 +112,204 @@ def null_cell_count(spark: SparkSession, folder: str) -> DataFrame:
     return relational.stack_labelled(counts, "dataset")
 
 
-def quality_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def quality_funnel(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many order lines each cleaning step removes."""
-    retail = Retail(spark, folder)
-    return cleaning.quality_funnel(retail.raw("order_items"), retail.settings.rules("order_items"))
+    retail = Retail(spark, folder, settings)
+    return cleaning.quality_funnel(retail.raw("order_items"), settings.rules("order_items"))
 
 
-def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+def coerce_numeric(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The raw order lines with their measures read as numbers, null where that fails."""
     lines = RawFolder(spark, folder).table("order_items")
-    return cleaning.read_numbers(lines, DEFAULT_SETTINGS.rules("order_items"))
+    return cleaning.read_numbers(lines, settings.rules("order_items"))
 
 
-def coerce_dates(spark: SparkSession, folder: str) -> DataFrame:
+def coerce_dates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The raw orders with their dates read as timestamps, null where that fails."""
     orders = RawFolder(spark, folder).table("orders")
-    return cleaning.read_dates(orders, DEFAULT_SETTINGS.rules("orders"))
+    return cleaning.read_dates(orders, settings.rules("orders"))
 
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw spelling of a customer's city, its tidy form, and how many rows have it."""
-    spellings = normalize_nulls(spark, folder).groupBy("city").agg(F.count("*").alias("row_count"))
+    customers = normalize_nulls(spark, folder)
+    spellings = customers.groupBy("city").agg(F.count("*").alias("row_count"))
     return spellings.withColumn("tidy_city", text.tidy(F.col("city")))
 
 
-def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def epoch_to_timestamp(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each cleaned order's extraction time."""
-    orders = enrich.with_extraction_time(Retail(spark, folder).cleaned("orders"))
+    orders = enrich.with_extraction_time(Retail(spark, folder, settings).cleaned("orders"))
     return orders.select(*_ORDER, "extraction_date")
 
 
-def join_exchange_rate(spark: SparkSession, folder: str) -> DataFrame:
+def join_exchange_rate(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each cleaned line's price with the rate that will convert it."""
-    retail = Retail(spark, folder)
-    rate = enrich.target_rate(retail.valid("exchange_rates")).scalar()
+    retail = Retail(spark, folder, settings)
+    rate = enrich.target_rate(retail.valid("exchange_rates"), settings).scalar()
     return retail.cleaned("order_items").select(*_LINE, "list_price", rate.alias("rate"))
 
 
-def convert_price(spark: SparkSession, folder: str) -> DataFrame:
+def convert_price(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each line's unit price in dollars and in the target currency."""
-    return Retail(spark, folder).priced_lines.select(*_LINE, "list_price_usd", "list_price_egp")
+    return _in_each_currency(Retail(spark, folder, settings), "list_price")
 
 
-def line_total(spark: SparkSession, folder: str) -> DataFrame:
+def line_total(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each line's total in dollars, beside what it is made of."""
-    lines = enrich.price_in_dollars(Retail(spark, folder).cleaned("order_items"))
+    lines = enrich.price_in_dollars(Retail(spark, folder, settings).cleaned("order_items"))
     return lines.select(*_LINE, "list_price_usd", "quantity", "discount", "final_price_usd")
 
 
-def line_total_local(spark: SparkSession, folder: str) -> DataFrame:
+def line_total_local(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each line's total in dollars and in the target currency."""
-    return Retail(spark, folder).priced_lines.select(*_LINE, "final_price_usd", "final_price_egp")
+    return _in_each_currency(Retail(spark, folder, settings), "final_price")
 
 
-def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_latency(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The whole days from each order to its shipment."""
-    return _deliveries(spark, folder, "order_date", "shipped_date", "latency_days")
+    retail = Retail(spark, folder, settings)
+    return _deliveries(retail, "order_date", "shipped_date", "latency_days")
 
 
-def late_flag(spark: SparkSession, folder: str) -> DataFrame:
+def late_flag(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Whether each order shipped after it was promised."""
-    return _deliveries(spark, folder, "required_date", "shipped_date", "is_late_delivery")
+    retail = Retail(spark, folder, settings)
+    return _deliveries(retail, "required_date", "shipped_date", "is_late_delivery")
 
 
-def delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_status(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each order as on time, late or not shipped."""
-    return _deliveries(spark, folder, "delivery_status")
+    return _deliveries(Retail(spark, folder, settings), "delivery_status")
 
 
-def status_label(spark: SparkSession, folder: str) -> DataFrame:
+def status_label(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each order's status code with its label."""
-    orders = enrich.with_status_label(Retail(spark, folder).cleaned("orders"))
+    orders = enrich.with_status_label(Retail(spark, folder, settings).cleaned("orders"), settings)
     return orders.select(*_ORDER, "order_status", "order_status_label")
 
 
-def order_locality(spark: SparkSession, folder: str) -> DataFrame:
+def order_locality(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The states of each order's customer and store, and whether they are the same."""
-    orders = Retail(spark, folder).enriched_orders
+    orders = Retail(spark, folder, settings).enriched_orders
     return orders.select(*_ORDER, "customer_state", "store_state", "is_local_customer")
 
 
-def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_by_key(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each customer's first cleaned row, in full."""
-    return relational.first_per_key(Retail(spark, folder).valid("customers"), "customer_id")
+    customers = Retail(spark, folder, settings).valid("customers")
+    return relational.first_per_key(customers, "customer_id")
 
 
-def full_name(spark: SparkSession, folder: str) -> DataFrame:
+def full_name(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each customer's two names and the full name made of them."""
-    customers = Retail(spark, folder).dim_customer
+    customers = Retail(spark, folder, settings).dim_customer
     return customers.select("customer_id", "first_name", "last_name", "full_name")
 
 
-def fold_case(spark: SparkSession, folder: str) -> DataFrame:
+def fold_case(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each customer's state in the upper case in which reports compare it."""
-    return Retail(spark, folder).dim_customer.select("customer_id", F.upper("state").alias("state"))
+    customers = Retail(spark, folder, settings).dim_customer
+    return customers.select("customer_id", F.upper("state").alias("state"))
 
 
-def distinct_projection(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_projection(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The different sets of keys under which each order was delivered."""
-    return star.order_keys(Retail(spark, folder).valid("orders"))
+    return star.order_keys(Retail(spark, folder, settings).valid("orders"))
 
 
-def date_key(spark: SparkSession, folder: str) -> DataFrame:
+def date_key(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each order's date with the key of its day."""
-    orders = Retail(spark, folder).cleaned("orders")
+    orders = Retail(spark, folder, settings).cleaned("orders")
     return orders.select(
         *_ORDER, "order_date", dates.date_key(F.col("order_date")).alias("date_id")
     )
 
 
-def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_parts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The calendar attributes of the day on which each order was placed."""
-    orders = Retail(spark, folder).cleaned("orders").select(*_ORDER, "order_date")
+    orders = Retail(spark, folder, settings).cleaned("orders").select(*_ORDER, "order_date")
     return orders.withColumns(dates.calendar_parts(F.col("order_date").cast("date")))
 
 
-def month_period(spark: SparkSession, folder: str) -> DataFrame:
+def month_period(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The month that each dated fact row counts for."""
-    sales = reports.dated(Retail(spark, folder).sales)
+    sales = reports.dated(Retail(spark, folder, settings).sales)
     return sales.select(*_LINE, "date_id", dates.key_month(F.col("date_id")).alias("period"))
 
 
-def join_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+def join_order_keys(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each line with its order's customer, store and seller; null for a line without an order."""
-    return Retail(spark, folder).sales.select(*_LINE, "customer_id", "store_id", "staff_id")
+    sales = Retail(spark, folder, settings).sales
+    return sales.select(*_LINE, "customer_id", "store_id", "staff_id")
 
 
-def join_date_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's shipping day as a key of the calendar; null if the calendar lacks that day."""
-    retail = Retail(spark, folder)
-    shipped = retail.cleaned("orders").select(*_ORDER, F.to_date("shipped_date").alias("date"))
-    return relational.skew_join(shipped, retail.dim_date.select("date", "date_id"), "date")
+def join_date_key(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The day on which each order was placed, with its key from the calendar dimension."""
+    retail = Retail(spark, folder, settings)
+    placed = retail.cleaned("orders").select(*_ORDER, F.to_date("order_date").alias("date"))
+    return relational.skew_join(placed, retail.dim_date.select("date", "date_id"), "date")
 
 
-def join_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def join_sales_calendar(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each fact row's revenue with its year and month."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     sales = retail.sales.select(*_LINE, "date_id", "final_price_usd")
     return star.with_dimension(sales, retail.dim_date, "year", "month", "month_name")
 
 
-def join_sales_product(spark: SparkSession, folder: str) -> DataFrame:
+def join_sales_product(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each fact row's revenue with its product's name and category."""
-    retail = Retail(spark, folder)
+    retail = Retail(spark, folder, settings)
     sales = retail.sales.select(*_LINE, "product_id", "final_price_usd")
     return star.with_dimension(sales, retail.product_categories, "product_name", "category_name")
 
 
-def join_order_store(spark: SparkSession, folder: str) -> DataFrame:
+def join_order_store(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each cleaned order row with its order's delivery status and its store's name."""
-    retail = Retail(spark, folder).storing("orders")
+    retail = Retail(spark, folder, settings).storing("orders")
     return (
         retail.cleaned("orders")
         .select("order_id", "store_id")
@@ -254,39 +318,49 @@ def join_order_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+def late_delivery_rate(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The share of all cleaned orders, shipped or not, that were late."""
-    return reports.flag_rates(late_flag(spark, folder), late="is_late_delivery")
+    return reports.flag_rates(late_flag(spark, folder, settings), late="is_late_delivery")
 
 
-def local_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+def local_customer_rate(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The share of all cleaned orders that came from the store's own state."""
-    return reports.flag_rates(order_locality(spark, folder), local="is_local_customer")
+    return reports.flag_rates(order_locality(spark, folder, settings), local="is_local_customer")
 
 
-def table_summary(spark: SparkSession, folder: str) -> DataFrame:
+def table_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The rows and columns that each mart table would have; a dry run that stores nothing."""
-    return audit.mart_summary(Retail(spark, folder).mart())
+    return audit.mart_summary(Retail(spark, folder, settings).mart())
 
 
-def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+def sort_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The revenue of every product name, highest first."""
-    retail = Retail(spark, folder)
-    names = reports.revenue_by(retail.sales, retail.product_names, "product_name")
+    retail = Retail(spark, folder, settings)
+    names = reports.revenue_by(retail.product_totals, retail.product_names, "product_name")
     return relational.decimals_as_doubles(names).orderBy(F.desc("revenue_usd"), "product_name")
 
 
-def top_k_by_measure(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_k_by_measure(
+    spark: SparkSession, folder: str, k: int = 10, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The `k` brands with the most revenue."""
-    retail = Retail(spark, folder)
-    brands = reports.revenue_by(retail.sales, retail.dim_product, "brand_name")
+    retail = Retail(spark, folder, settings)
+    brands = reports.revenue_by(retail.product_totals, retail.dim_product, "brand_name")
     order = [F.desc("revenue_usd"), F.asc("brand_name")]
     return relational.decimals_as_doubles(relational.top_k(brands, k, order, "revenue_rank"))
 
 
-def top_k_by_count(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
+def top_k_by_count(
+    spark: SparkSession, folder: str, k: int = 12, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The `k` cities with the most customers."""
-    customers = Retail(spark, folder).dim_customer
+    customers = Retail(spark, folder, settings).dim_customer
     cities = customers.groupBy("city").agg(F.count("*").alias("customer_count"))
     return relational.top_k(cities, k, [F.desc("customer_count"), F.asc("city")], "count_rank")
 
@@ -297,6 +371,10 @@ def _passing(retail: Retail, dataset: str, reason: str) -> DataFrame:
     return cleaning.valid_rows(retail.raw(dataset), replace(rules, checks=checks, codes=()))
 
 
-def _deliveries(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    orders = Retail(spark, folder).cleaned("orders")
-    return enrich.with_delivery_metrics(orders).select(*_ORDER, *columns)
+def _in_each_currency(retail: Retail, amount: str) -> DataFrame:
+    amounts = [f"{amount}_{code.lower()}" for code in ("USD", retail.settings.target_currency)]
+    return relational.select_existing(retail.priced_lines, [*_LINE, *amounts])
+
+
+def _deliveries(retail: Retail, *columns: str) -> DataFrame:
+    return enrich.with_delivery_metrics(retail.cleaned("orders")).select(*_ORDER, *columns)

@@ -112,9 +112,9 @@ ORDER_CALENDAR = f"""
     FROM ({CLEAN_ORDERS}) JOIN ({DIM_DATE}) days ON order_date::DATE = days.date
 """
 
-SHIPPING_DAY_KEYS = f"""
-    SELECT order_id, row_no, shipped_date::DATE AS "date", date_id
-    FROM ({CLEAN_ORDERS}) LEFT JOIN ({DIM_DATE}) days ON shipped_date::DATE = days.date
+CALENDAR_KEYS = f"""
+    SELECT order_id, row_no, order_date::DATE AS "date", date_id
+    FROM ({CLEAN_ORDERS}) LEFT JOIN ({DIM_DATE}) days ON order_date::DATE = days.date
 """
 
 FIRST_CUSTOMER_ROWS = f"""

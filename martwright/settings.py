@@ -116,6 +116,11 @@ class Settings:
     table_rules: Mapping[str, TableRules] = field(default_factory=dict)
     extra_checks: Mapping[str, tuple[Check, ...]] = field(default_factory=dict)
 
+    @property
+    def last_year(self) -> int:
+        """The year in which the order window ends."""
+        return self.order_window[1].year
+
     def rules(self, dataset: str) -> TableRules:
         """The cleaning rules of a dataset; empty rules if it has none."""
         rules = {**self._standard_rules(), **self.table_rules}.get(dataset, TableRules())
@@ -127,8 +132,8 @@ class Settings:
         return replace(self, extra_checks={**self.extra_checks, dataset: checks})
 
     @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
-        """Read settings from a TOML file whose keys are this class's field names."""
+    def from_toml(cls, path: str | Path, defaults: Settings | None = None) -> Settings:
+        """Read a TOML file whose keys are field names. Other fields keep their `defaults`."""
         values = _with_tuples(tomllib.loads(Path(path).read_text(encoding="utf-8")))
         if "status_labels" in values:
             values["status_labels"] = {int(k): v for k, v in values["status_labels"].items()}
@@ -139,7 +144,10 @@ class Settings:
             dataset: TableRules(**{**rules, "checks": _checks(rules.get("checks", ()))})
             for dataset, rules in values.get("table_rules", {}).items()
         }
-        return cls(**values)
+        defaults = defaults or cls()
+        for name in ("extra_checks", "table_rules"):
+            values[name] = {**getattr(defaults, name), **values[name]}
+        return replace(defaults, **values)
 
     def _standard_rules(self) -> dict[str, TableRules]:
         """The required columns, fills, types, names and ranges of the ten retail datasets."""

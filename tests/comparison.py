@@ -44,7 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         if row != wanted:
             cells = dict(zip(names, row, strict=True))
             # In a long table, `measure` says which figure `value` holds.
-            meanings = [cells["measure"] if name == "value" else name for name in names]
+            meanings = [cells.get("measure", n) if n.endswith("value") else n for n in names]
             assert all(map(_same, row, wanted, meanings)), f"{row} != {wanted}"
 
 

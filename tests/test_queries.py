@@ -29,6 +29,8 @@ EXPECTED = {
     jobs.transform_catalog: jobs_sql.TRANSFORMED_SUMMARY,
     jobs.star_schema: jobs_sql.MART_SUMMARY,
     jobs.report_catalog: jobs_sql.REPORT_FIGURES,
+    jobs.settings_impact: jobs_sql.SETTINGS_IMPACT,
+    reports.double_counted_lines: reports_sql.DOUBLE_COUNTED_LINES,
     jobs.warehouse_load: jobs_sql.MART_COLUMN_NULLS,
     jobs.warehouse_views: jobs_sql.VIEW_FIGURES,
     jobs.export_csv_layer: jobs_sql.EXPORTED_CUSTOMERS,
@@ -127,7 +129,7 @@ EXPECTED = {
     steps.calendar_parts: steps_sql.ORDER_CALENDAR,
     steps.month_period: steps_sql.LINE_MONTHS,
     steps.join_order_keys: steps_sql.LINE_ORDER_KEYS,
-    steps.join_date_key: steps_sql.SHIPPING_DAY_KEYS,
+    steps.join_date_key: steps_sql.CALENDAR_KEYS,
     steps.join_sales_calendar: steps_sql.LINE_CALENDAR,
     steps.join_sales_product: steps_sql.LINE_PRODUCTS,
     steps.join_order_store: reports_sql.ORDER_DELIVERIES,

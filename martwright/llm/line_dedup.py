@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
-from martwright.llm.tables import document_key, let, stored, unused_name
-from martwright.operators.relational import skew_join
+from martwright.llm.tables import document_key, let, shuffled_join, stored, unused_name
 
 _STRETCHES_PER_STEP = 16
 _PLACE = ["document", "line_no"]
@@ -47,8 +46,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
 def _rewritten(docs: DataFrame, min_chars: int, count_name: str) -> DataFrame:
     firsts = stored(_first_occurrences(docs, min_chars))
     near_repeats = stored(_near_repeats(stored(_suspects(docs, firsts))))
-    kept = firsts.join(near_repeats, _PLACE, "left_anti")
-    marked, numbers = _with_line_numbers(docs, kept, "left")
+    places = firsts.unionByName(near_repeats.toDF("document", "repeat"), allowMissingColumns=True)
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat"))
+    marked, numbers = _with_line_numbers(docs, places.groupBy("document").agg(kept), "left")
 
     def rewrite(lines: Column) -> Column:
         exempt = F.transform(lines, lambda line, n: F.when(~_takes_part(line, min_chars), n))
@@ -103,9 +103,8 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The `place` and `line` of the distinct lines that share a half with another one."""
     halves = firsts.select(*_PLACE, F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    marked, numbers = _with_line_numbers(
-        docs.select("doc_id", "text"), skew_join(halves, stored(shared), "half", "inner"), "inner"
-    )
+    places = shuffled_join(halves, shared, "half").groupBy("document").agg(F.collect_set("line_no"))
+    marked, numbers = _with_line_numbers(docs.select("doc_id", "text"), places, "inner")
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform(
@@ -131,9 +130,9 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         longest //= _STRETCHES_PER_STEP
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
-    pairs = skew_join(variants, earliest, "key", "inner").where("earlier < place")
-    pairs = pairs.select("place", "earlier").distinct().join(lines, "place")
-    pairs = skew_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier", "inner")
+    pairs = shuffled_join(variants, earliest, "key").where("earlier < place")
+    pairs = shuffled_join(pairs.select("place", "earlier").distinct(), lines, "place")
+    pairs = shuffled_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier")
     return pairs.where(F.levenshtein("line", "earlier_line", threshold=1) == 1).select("place.*")
 
 
@@ -159,12 +158,11 @@ def _finer(variants: DataFrame) -> DataFrame:
 def _shared(variants: DataFrame) -> DataFrame:
     """The variants that more than one line has."""
     keys = variants.groupBy("key").count().where("count > 1").select("key")
-    return skew_join(variants, keys, "key", "inner")
+    return shuffled_join(variants, keys, "key")
 
 
-def _with_line_numbers(docs: DataFrame, places: DataFrame, how: str) -> tuple[DataFrame, Column]:
-    """The documents, and a column with the numbers of their lines that are among the `places`."""
+def _with_line_numbers(docs: DataFrame, lists: DataFrame, how: str) -> tuple[DataFrame, Column]:
+    """The documents joined with a table of `document` and line numbers, and those as a column."""
     key, numbers = unused_name(docs, "document"), unused_name(docs, "numbers")
-    by_document = places.groupBy(F.col("document").alias(key))
-    by_document = stored(by_document.agg(F.collect_set("line_no").alias(numbers)))
-    return skew_join(docs.withColumn(key, document_key()), by_document, key, how), F.col(numbers)
+    keyed = docs.withColumn(key, document_key())
+    return shuffled_join(keyed, stored(lists.toDF(key, numbers)), key, how), F.col(numbers)

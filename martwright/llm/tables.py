@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.relational import skew_join
 from martwright.session import session_options
 from martwright.workspace import materialize
 
@@ -17,6 +18,15 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """`skew_join` for two tables that both grow with the corpus, so that neither is broadcast.
+
+    Spark would go by a stored table's compressed size, which can be a fortieth of what it takes
+    in memory.
+    """
+    return skew_join(left, right.hint("merge"), on, how)
+
+
 def document_key() -> Column:
     """Identifies and orders documents even where ids are null or repeat: by id, then text hash."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

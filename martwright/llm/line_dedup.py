@@ -123,6 +123,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         "deleted",
         F.xxhash64(F.length("line") - F.col("deleted")).alias("key"),
         F.col("line").alias("stretch"),
+        F.lit(0).alias("position"),
     )
     longest = lines.agg(F.max(F.length("line"))).first()[0] or 1
     while longest:
@@ -131,9 +132,24 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
     pairs = shuffled_join(variants, earliest, "key").where("earlier < place")
-    pairs = shuffled_join(pairs.select("place", "earlier").distinct(), lines, "place")
+    pairs = pairs.groupBy("place", "earlier").agg(F.min("position").alias("position"))
+    pairs = shuffled_join(pairs, lines, "place")
     pairs = shuffled_join(pairs, lines.toDF("earlier", "earlier_line"), "earlier")
-    return pairs.where(F.levenshtein("line", "earlier_line", threshold=1) == 1).select("place.*")
+    is_near = _within_one_edit(F.col("line"), F.col("earlier_line"), F.col("position"))
+    return pairs.where(is_near).select("place.*")
+
+
+def _within_one_edit(one: Column, other: Column, position: Column) -> Column:
+    """Verify the edit distance of two lines whose variants suggest an edit at `position`.
+
+    A common start and end do not change the distance, and `levenshtein` takes quadratic time even
+    with a threshold. So those are compared directly, and it is given only what lies between.
+    """
+    tail = F.greatest(F.least(F.length(one), F.length(other)) - position - 1, F.lit(0))
+    middles = [F.substr(x, position + 1, F.length(x) - position - tail) for x in (one, other)]
+    same_start = F.left(one, position) == F.left(other, position)
+    same_end = F.right(one, tail) == F.right(other, tail)
+    return same_start & same_end & (F.levenshtein(*middles) <= 1)
 
 
 def _finer(variants: DataFrame) -> DataFrame:
@@ -146,12 +162,13 @@ def _finer(variants: DataFrame) -> DataFrame:
     last_position = F.length(stretch) - deleted
     parts = variants.withColumn("width", (last_position / _STRETCHES_PER_STEP).cast("int") + 1)
     parts = parts.withColumn("start", F.explode(F.sequence(F.lit(0), last_position, width)))
-    before, after = F.left(stretch, start), F.substr(stretch, start + width + deleted + 1)
+    before, after = F.left(stretch, start), F.substr(stretch, start + width + deleted)
     return parts.select(
         "place",
         "deleted",
         F.xxhash64("key", start, before, after).alias("key"),
         F.substr(stretch, start + 1, width - 1 + deleted).alias("stretch"),
+        (F.col("position") + start).alias("position"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import forest
 from martwright.llm.batches import Batches, map_batches, with_computed
-from martwright.llm.tables import document_key, stored, unused_name
+from martwright.llm.tables import document_key, shuffled_join, stored, unused_name
 from martwright.operators.graph import connected_components
 from martwright.operators.relational import skew_join, stack
 
@@ -150,7 +150,7 @@ def _leaves_with_neighbours(
     """The nodes that any pass can meet, with their text, which is fetched only this once."""
     meeting = _in_shared_subtrees(nodes, depth, similarity).select("node").distinct()
     wanted = stored(nodes.join(meeting, "node"))
-    leaves = skew_join(texts, wanted, "document", "inner")
+    leaves = shuffled_join(texts, wanted, "document")
     return leaves.select("node", "copies", "shingles", "paths", "text").distinct()
 
 

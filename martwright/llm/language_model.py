@@ -37,13 +37,13 @@ _GROUP_TOKENS = 2_000_000
 class Training:
     """How a model is fitted.
 
-    The network sees every training token once. The documents are dealt into `rounds`, each as
-    large as all before it. In a round, every task trains a copy on its own documents, and the
+    The network sees every training token once. The documents are dealt into `phases`, each as
+    large as all before it. In a phase, every task trains a copy on its own documents, and the
     copies are averaged. `lookup_bytes` bounds the frequent tokens that travel with the tasks.
     """
 
     shape: gru.Shape = gru.Shape()
-    rounds: int = 3
+    phases: int = 3
     lanes: int = 256
     steps: int = 16
     rate: float = 0.02
@@ -107,11 +107,11 @@ def fit(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     lexicon = _lexicon(counts, texts.count(), training.lookup_bytes)
     shape = training.shape
     weights = gru.initial_weights(shape, lexicon.unit_frequencies(shape), training.seed)
-    cuts = [0, *(2**number for number in range(training.rounds))]
+    cuts = [0, *(2**number for number in range(training.phases))]
     lot = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(cuts[-1]))
     for low, high in pairwise(cuts):
         share = texts.where(lot.between(low, high - 1))
-        weights = _train_round(share, lexicon, weights, training.rate / high**0.5, training)
+        weights = _train_phase(share, lexicon, weights, training.rate / high**0.5, training)
     return LanguageModel(counts, lexicon, weights)
 
 
@@ -190,7 +190,7 @@ def _lexicon(counts: DataFrame, documents: int, lookup_bytes: int) -> Lexicon:
     )
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, lexicon: Lexicon, start: gru.Weights, rate: float, training: Training
 ) -> gru.Weights:
     """The average of what each task learns from `start`, weighted by the tokens it saw."""

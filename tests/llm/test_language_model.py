@@ -74,7 +74,7 @@ def test_base_scores_use_the_counts_of_all_tokens(spark, lookup_bytes):
     learnt = rows[::2]
     counts = Counter(token for _, text in learnt for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    training = language_model.Training(rounds=1, lookup_bytes=lookup_bytes)
+    training = language_model.Training(phases=1, lookup_bytes=lookup_bytes)
     model = language_model.fit(with_clashes(documents(spark, learnt), "token", "count"), training)
     assert model.lexicon.tokens == counts.total()
     assert model.lexicon.frequent.nbytes <= lookup_bytes

@@ -69,6 +69,21 @@ def drop_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     return skew_join(docs.withColumn(key, document_key()), leaking, key, "left_anti").drop(key)
 
 
+def with_fragments(items: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under the same ids what removing repeated lines can leave of them.
+
+    That is any one line, or the first and last line together, since those two share their line
+    with the text around them. Fragments of fewer than `min_words` words are no evidence of a leak.
+    """
+    lines = F.split("text", "\n")
+    ends = F.concat_ws("\n", lines[0], F.element_at(lines, -1))
+    fragments = items.where(F.array_size(lines) > 1).select(
+        "item_id", F.explode(F.array_append(lines, ends)).alias("text")
+    )
+    telling = fragments.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words)
+    return items.select("item_id", "text").unionByName(telling)
+
+
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     text = F.make_valid_utf8("text").alias("text")
     items = items.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()

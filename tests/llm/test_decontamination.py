@@ -84,3 +84,11 @@ def test_leaks_are_found_anywhere_and_clean_rows_are_left_alone(spark, index_byt
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert bag(drop_leaks(documents(spark, ODD_DOCS), frame(spark, ITEMS, []))) == bag(ODD_DOCS)
+
+
+def test_an_item_that_lost_its_inner_lines_is_found_by_its_fragments(spark):
+    generator = random.Random(3)
+    first, inner, last = (prose(generator, count) for count in (6, 30, 5))
+    items = frame(spark, ITEMS, [(1, f"{first}\n{inner}\n{last}"), (2, None)])
+    docs = documents(spark, [(1, f"so {first}\n{last} ends"), (2, inner), (3, f"only {first}")])
+    assert bag(find_leaks(docs, with_fragments(items)).select("doc_id")) == bag([(1,), (2,)])

@@ -72,12 +72,16 @@ def _is_iban(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """Proposes the matches of a pattern. A `base` generator's well-formed ones are certain."""
+    """Proposes the matches of a pattern. A `base` generator's well-formed ones are certain.
+
+    Every match holds the character that it `needs`, so texts without one are not searched.
+    """
 
     kind: str
     pattern: str
     well_formed: Callable[[Column], Column]
     base: bool = False
+    needs: str = "[0-9]"
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -89,6 +93,7 @@ GENERATORS = (
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++",
         _like("@"),
         base=True,
+        needs="@",
     ),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ipv4, base=True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card, base=True),
@@ -98,11 +103,13 @@ GENERATORS = (
         rf"(?<!{_MAILBOX}){_MAILBOX}++(?i: ?[\[(]at[\])] ?| at | @ ){_LABEL}"
         rf"(?:(?i: ?[\[(]dot[\])] ?| dot |\.){_LABEL})++",
         _like(r"(?i)[\[(@]| dot "),
+        needs="[aA@]",
     ),
     Generator(
         "ip",
         r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])",
         _like(r"^(?:\w+:){7}\w+$|^(?=.*[0-9])\w{4}(?::\w+)*::(?:\w+:)*\w+$"),
+        needs=":",
     ),
     Generator(
         "card",
@@ -135,8 +142,12 @@ def candidates(text: Column) -> Column:
     def label(by_generator: Column) -> Column:
         return F.concat(*[_labelled(by_generator[n], n) for n in range(len(GENERATORS))])
 
-    patterns = [generator.pattern for generator in GENERATORS]
-    found = matches(F.coalesce(text, F.lit("")), patterns, _CONTEXT_CHARS)
+    def search(present: Column) -> Column:
+        searches = [(F.when(present[marks.index(g.needs)], text), g.pattern) for g in GENERATORS]
+        return matches(searches, _CONTEXT_CHARS)
+
+    marks = sorted({generator.needs for generator in GENERATORS})
+    found = let(F.array(*map(text.rlike, marks)), search)
     return F.transform(let(found, label), _described)
 
 

@@ -72,7 +72,7 @@ def corpus_identifiers(docs: DataFrame, count: int = 2_000) -> list[str]:
 
     Values are not counted, or a secret with many copies would come to hide itself.
     """
-    name = rf"(?<![\w.-])(?=[\w.-]*?(?:{_CUE}))[\w.-]++(?=[\"']? *+[:=(])"
+    name = rf"(?<![\w.-])(?=[\w.-]++[\"']? *+[:=])(?=[\w.-]*?(?:{_CUE}))[\w.-]++"
     names = F.array_join(F.regexp_extract_all("text", F.lit(name), 0), " ")
     words = F.regexp_extract_all(names, F.lit("[A-Z]?[a-z]{3,24}|[A-Z]{3,24}"), 0)
     assigning = F.col("text").contains("=") | F.col("text").contains(":")

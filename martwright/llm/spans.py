@@ -37,14 +37,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(let(values, cut), scan_blocks)
 
 
-def matches(text: Column, patterns: Sequence[str], context_chars: int) -> Column:
-    """For each pattern, its leftmost non-overlapping matches: `start`, `value`, `before`, `after`.
+def matches(searches: Sequence[tuple[Column, str]], context_chars: int) -> Column:
+    """For each text and pattern, the leftmost non-overlapping matches; none in a null text.
 
-    The context before and after a match stops at the next one. Spark does not tell where a match
-    is, but the lengths of the matches and of the gaps between them do.
+    A match has a `start`, a `value`, and the text `before` and `after` it up to the next match.
+    Spark does not tell where a match is, but the lengths of matches and of the gaps between do.
     """
 
-    def cut(pattern: Column) -> Column:
+    def cut(text: Column, pattern: Column) -> Column:
         def with_gaps(values: Column) -> Column:
             return F.array(values, F.when(F.array_size(values) > 0, F.split(text, pattern)))
 
@@ -64,7 +64,7 @@ def matches(text: Column, patterns: Sequence[str], context_chars: int) -> Column
         )
         return F.when(F.isnotnull(gaps), located).otherwise(F.array())
 
-    return F.transform(F.array(*[cut(F.lit(pattern)) for pattern in patterns]), locate)
+    return F.transform(F.array(*[cut(text, F.lit(pattern)) for text, pattern in searches]), locate)
 
 
 def reach_before(spans: Column) -> Column:

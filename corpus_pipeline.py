@@ -28,8 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or what line removal has left of one."""
+    items = decontamination.with_fragments(read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_leaks(docs, items)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Every query that SQL can state, against that SQL: over odd, tangled and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
+from martwright import workspace
 from martwright.queries import (
     analytics,
     analytics_sql,
@@ -165,11 +167,22 @@ CASES = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_scalable(result):
+    plan = physical_plan(result)
+    assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
+
+
 @pytest.fixture(scope="module")
 def compared(request, spark, odd_folder, tangled_folder, empty_folder):
     """The selected cases, run and compared several at a time because each leaves cores idle."""
     folders = {"odd": odd_folder, "tangled": tangled_folder, "empty": empty_folder}
 
+    store = workspace._stored
+
+    def store_if_scalable(session, step, folder):
+        assert_scalable(step)
+        return store(session, step, folder)
+
     def compare(query, tables):
         result = query(spark, folders[tables])
         assert_matches_sql(result, EXPECTED[query], folders[tables])
@@ -177,11 +190,10 @@ def compared(request, spark, odd_folder, tangled_folder, empty_folder):
 
     tests = [test for test in request.session.items if "compared" in test.fixturenames]
     selected = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
-    with ThreadPoolExecutor(6) as pool:
+    with patch.object(workspace, "_stored", store_if_scalable), ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(compare, *case) for case in selected}
 
 
 @pytest.mark.parametrize("query, tables", CASES)
 def test_query_matches_its_sql_with_a_scalable_plan(compared, query, tables):
-    plan = physical_plan(compared[query, tables].result())
-    assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
+    assert_scalable(compared[query, tables].result())

@@ -5,13 +5,16 @@ import io
 import json
 import math
 import re
+from collections import Counter, defaultdict
+from datetime import date
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from martwright import RawFolder
+from martwright import RawFolder, Retail
 from martwright.functions.parsing import CSV_MISSING_WORDS, MISSING_WORDS
-from martwright.queries import cleaning, mart, sources
+from martwright.queries import analytics, cleaning, mart, sources
 from martwright.schemas import PRODUCT_RECORD
 from martwright.sources.documents import csv_rows, parse_json
 from martwright.sources.lake import product_records
@@ -136,6 +139,40 @@ def test_merging_equals_applying_the_records_one_by_one(spark, folder):
     assert bag(mart.merge_product_files(spark, folder)) == bag(table.values())
 
 
+def usable_records(folder):
+    records = [*csv_products(folder), *json_products(folder)]
+    return [r for r in records if None not in (*r[2:4], r[-1]) and 0.01 <= r[-1] <= 100_000]
+
+
+def test_the_audit_counts_the_records_of_every_readable_file(spark, sample_folder):
+    records = Counter(r[0] for r in [*csv_products(sample_folder), *json_products(sample_folder)])
+    usable = Counter(record[0] for record in usable_records(sample_folder))
+    audit = listed(sources.audit_lake_files(spark, sample_folder))
+    assert len(audit) == RawFolder(spark, sample_folder).lake_files().count()
+    assert all(counts == [records[n], usable[n]] for n, _, _, *counts in audit)
+
+
+def test_catalog_prices_equal_looking_up_each_line(spark, sample_folder):
+    retail = Retail(spark, sample_folder)
+    landed_at = {file["file_id"]: file["landed_at"] for file in landed(sample_folder, "")}
+    history = defaultdict(list)
+    for product_id, price in listed(retail.product_names.select("product_id", "list_price")):
+        history[product_id].append((date.min, price))
+    for record in sorted(usable_records(sample_folder), key=lambda r: (landed_at[r[0]], r[:2])):
+        history[record[2]].append((landed_at[record[0]].date(), record[-1]))
+
+    totals = Counter()
+    for line in retail.sales.dropna(subset="date_id").collect():
+        day, paid = date.fromisoformat(str(line.date_id)), line.list_price_usd
+        for price in [price for since, price in history[line.product_id] if since <= day][-1:]:
+            amounts = line.final_price_usd, price * line.quantity * (1 - line.discount)
+            figures = [1, paid < price, paid > price, *(round(x * 100) for x in amounts)]
+            totals[line.product_id, day.year] += np.array(figures)
+    assert bag(analytics.sales_at_catalog_prices(spark, sample_folder)) == bag(
+        (*key, *total / [1, 1, 1, 100, 100]) for key, total in totals.items()
+    )
+
+
 def test_a_filter_on_the_records_does_not_split_them_again(spark, odd_folder):
     records = product_records(RawFolder(spark, odd_folder).lake_files())
     filtered = records.where("list_price BETWEEN 1 AND 2 AND product_id IS NOT NULL")
@@ -161,6 +198,8 @@ def test_json_must_be_well_formed_to_its_end(spark):
         '{"a": 1}}',
         '{"a": 1',
         '{"a": 1,}',
+        '{"a": 1},"b":{}',
+        '{"a": 1}},"parts":{"b":{}',
         "{'a': 1}",
         '[{"a": 1}]',
         "",

@@ -144,7 +144,7 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _settings(args: argparse.Namespace, default: Settings = DEFAULT_SETTINGS) -> Settings:
     settings = Settings.from_toml(args.settings, default) if args.settings else default
-    return replace(settings, target_currency=args.currency or settings.target_currency)
+    return settings.in_currency(args.currency)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:

@@ -49,10 +49,12 @@ def full_refresh(
     folder: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
+    currency: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the whole refresh, and return the rows and control total of each stored table."""
     output = output or new_folder(spark, "refresh")
+    settings = settings.in_currency(currency)
     result = refresh(spark, RawFolder(spark, folder), output, run_time, settings)
     return result.summary().drop("reused")
 

@@ -126,6 +126,10 @@ class Settings:
         rules = {**self._standard_rules(), **self.table_rules}.get(dataset, TableRules())
         return replace(rules, checks=(*rules.checks, *self.extra_checks.get(dataset, ())))
 
+    def in_currency(self, currency: str | None) -> Settings:
+        """These settings with another target currency, if one is given."""
+        return replace(self, target_currency=currency or self.target_currency)
+
     def with_check(self, dataset: str, check: Check) -> Settings:
         """These settings with one more check registered for a dataset."""
         checks = (*self.extra_checks.get(dataset, ()), check)

@@ -1,10 +1,8 @@
-"""Finding benchmark items inside documents, by SimHash (Charikar, 2002).
+"""Finding benchmark items inside documents, by SimHash.
 
-Every window of a document that is as long as some item gets a 64-bit fingerprint, the bitwise
-majority of its word pairs' hashes. Fingerprints are cut into four blocks. Two that differ in at
-most r bits differ in at most r // 4 bits of some block, so an index of the items' blocks and their
-close variants finds every item within the radius (Norouzi et al., "Fast Search in Hamming Space
-with Multi-Index Hashing", 2012). Exact similarity then decides about these candidates.
+Every window of a document that is as long as some item gets a fingerprint of its word pairs. An
+index of Hamming blocks gives all items of that length whose fingerprint is within a radius, and
+exact similarity then decides about these candidates.
 
 The index travels with the tasks, so the corpus is scanned and never shuffled.
 """
@@ -21,17 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from martwright.llm import simhash
 from martwright.llm.arrays import offsets_of, ranges, string_bytes
 from martwright.llm.batches import Batches, map_batches, text_slices
 from martwright.llm.tables import document_key, stored, unused_name
 from martwright.llm.words import plain_words, run_hashes, word_hashes
 from martwright.operators.relational import skew_join, stack
 
-_BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-# Picks flag n from byte n, when the flags of a fingerprint's four blocks are read as one integer.
-_OWN_FLAGS = np.uint32(0x08040201)
-# Windows are fingerprinted for this many starts at a time, which keeps the counters in cache.
-_TILE_WORDS = 4096
+# At most this many starts are fingerprinted at a time, which keeps the counters in cache, and at
+# most this many windows, which bounds memory where items come in very many sizes.
+_TILE_STARTS, _TILE_WINDOWS = 16_000, 4_000_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +84,7 @@ def with_fragments(items: DataFrame, min_words: int = 8) -> DataFrame:
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     text = F.make_valid_utf8("text").alias("text")
     items = items.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()
-    entry_bytes = 20 * _BLOCKS * len(_flips(matching.radius))
+    entry_bytes = simhash.HammingIndex.bytes_per_entry(matching.radius)
     total_bytes = items.agg(F.sum(3 * F.octet_length("text") + entry_bytes)).first()[0] or 1
     parts = ceil(total_bytes / matching.index_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
@@ -126,32 +123,15 @@ class _Passages:
         self._byte_offsets = string_bytes(words.strings)[1]
 
     def fingerprints(self, start: int, count: int, sizes: np.ndarray) -> np.ndarray:
-        """SimHashes of `count` consecutive windows, in one row for each size.
-
-        Running totals of every bit make a window's votes a single subtraction, whatever its size.
-        Several counters share a 64-bit word: carries between them cancel in the subtraction.
-        """
-        longest = int(max(sizes))
-        hashes = self._hashes[start : start + count + longest]
-        pairs = np.zeros(count + longest, np.uint64)
-        pairs[1 : len(hashes)] = run_hashes(hashes, 2)
-        counter = np.min_scalar_type(longest)
-        bits = np.unpackbits(pairs.view(np.uint8)).astype(counter, copy=False)
-        totals = np.cumsum(bits.view(np.uint64).reshape(len(pairs), -1), axis=0)
-        prints = np.empty((len(sizes), count), np.uint64)
-        for row, voters in zip(prints, (sizes - 1).tolist()):
-            votes = (totals[voters : voters + count] - totals[:count]).view(counter)
-            row[:] = np.packbits(votes > voters // 2, bitorder="little").view(np.uint64)
-        return prints
+        """The SimHashes of `count` consecutive windows, in one row for each size in words."""
+        pairs = run_hashes(self._hashes[start : start + count + sizes[-1]], 2)
+        return simhash.sliding_fingerprints(pairs, count, (sizes - 1).tolist())
 
     def whole_fingerprints(self, texts: np.ndarray) -> np.ndarray:
         """The SimHash of each of these texts as a whole."""
-        voters = self.counts[texts] - 1
-        pairs = run_hashes(self._hashes[ranges(self.offsets[texts], voters + 1)], 2)
-        pairs = pairs[ranges(offsets_of(voters + 1)[:-1], voters)]
-        bits = np.unpackbits(pairs.view(np.uint8)).reshape(-1, 64)
-        votes = np.add.reduceat(bits, offsets_of(voters)[:-1], dtype=np.int32)
-        return np.packbits(votes > voters[:, None] // 2, bitorder="little").view(np.uint64)
+        counts = self.counts[texts]
+        pairs = run_hashes(self._hashes[ranges(self.offsets[texts], counts)], 2)
+        return simhash.fingerprints(pairs[ranges(offsets_of(counts)[:-1], counts - 1)], counts - 1)
 
     def weighted_shingles(self, start: int, end: int, width: int) -> Counter:
         """The summed length in bytes of each shingle's occurrences among these words."""
@@ -163,44 +143,6 @@ class _Passages:
         return bag
 
 
-class HammingIndex:
-    """Finds all fingerprints of the same group within a radius. Groups are numbered from 0."""
-
-    def __init__(self, prints: np.ndarray, groups: np.ndarray, radius: int):
-        self._prints, self._radius = prints, radius
-        variants = prints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ _flips(radius)
-        keys = self._key(groups[:, None, None], np.arange(_BLOCKS)[:, None], variants).ravel()
-        self._keys, counts = np.unique(keys, return_counts=True)
-        self._offsets = offsets_of(counts)
-        self._entries = (np.argsort(keys) // (_BLOCKS * variants.shape[2])).astype(np.int32)
-        # For each group and block value, one flag per block position at which it is indexed.
-        self._flags = np.zeros((groups.max(initial=-1) + 1, _BLOCK_VALUES), np.uint8)
-        for block in range(_BLOCKS):
-            self._flags[groups[:, None], variants[:, block]] |= 1 << block
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Columns of `probes`, which has a row per group, the entries near them, and distances."""
-        values = probes.view(np.uint16)
-        flags = np.empty(values.shape, np.uint8)
-        for table, row, out in zip(self._flags, values, flags):
-            table.take(row, out=out, mode="wrap")
-        flags.view(np.uint32)[:] &= _OWN_FLAGS
-        hits = np.flatnonzero(flags != 0)
-        keys = self._key(hits // values.shape[1], hits % _BLOCKS, values.take(hits))
-        slots = np.searchsorted(self._keys, keys)
-        first = self._offsets[slots]
-        counts = self._offsets[slots + 1] - first
-        entries, probed = self._entries[ranges(first, counts)], np.repeat(hits // _BLOCKS, counts)
-        distances = np.bitwise_count(self._prints[entries] ^ probes.take(probed))
-        near = distances <= self._radius
-        found = np.stack([probed[near] % probes.shape[1], entries[near], distances[near]])
-        return np.unique(found, axis=1)
-
-    @staticmethod
-    def _key(group: np.ndarray, block: np.ndarray, value: np.ndarray) -> np.ndarray:
-        return (group * _BLOCKS + block) * _BLOCK_VALUES + value
-
-
 class ItemIndex:
     """Benchmark items, grouped by their number of words and indexed by fingerprint."""
 
@@ -210,7 +152,7 @@ class ItemIndex:
         self._indexed = np.flatnonzero(self._items.counts >= self._shortest)
         self._sizes, groups = np.unique(self._items.counts[self._indexed], return_inverse=True)
         prints = self._items.whole_fingerprints(self._indexed)
-        self._index = HammingIndex(prints, groups, matching.radius)
+        self._index = simhash.HammingIndex(prints, groups, matching.radius)
 
     def best_windows(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item number, the similarity, distance and first word of the best match."""
@@ -237,8 +179,9 @@ class ItemIndex:
             return
         ends = np.repeat(passages.offsets[1:], passages.counts)
         sizes = self._items.counts[self._indexed]
-        for tile in range(0, len(ends), _TILE_WORDS):
-            prints = passages.fingerprints(tile, min(_TILE_WORDS, len(ends) - tile), self._sizes)
+        starts = min(_TILE_STARTS, ceil(_TILE_WINDOWS / len(self._sizes)))
+        for tile in range(0, len(ends), starts):
+            prints = passages.fingerprints(tile, min(starts, len(ends) - tile), self._sizes)
             found = self._index.search(prints)
             found[0] += tile
             yield from found.T[found[0] + sizes[found[1]] <= ends[found[0]]].tolist()
@@ -250,9 +193,3 @@ class ItemIndex:
             shorter = passages.counts[texts[found[0]]] < sizes[found[1]]
             found[0] = passages.offsets[texts[found[0]]]
             yield from found.T[shorter].tolist()
-
-
-def _flips(radius: int) -> np.ndarray:
-    """The changes to one block that are within its share of the radius."""
-    masks = np.arange(_BLOCK_VALUES).astype(np.uint16)
-    return masks[np.bitwise_count(masks) <= radius // _BLOCKS]

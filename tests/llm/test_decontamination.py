@@ -6,7 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martwright.llm.decontamination import HammingIndex, ItemIndex, Matching, drop_leaks, find_leaks
+from martwright.llm.decontamination import (
+    ItemIndex,
+    Matching,
+    drop_leaks,
+    find_leaks,
+    with_fragments,
+)
+from martwright.llm.simhash import HammingIndex, fingerprints, sliding_fingerprints
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_DOCS, assert_clashes_kept, documents, prose, with_clashes, words
 
@@ -26,6 +33,14 @@ def best_similarity(text, item):
     return max(2 * (bag & wanted).total() / (bag.total() + wanted.total()) for bag in windows)
 
 
+def test_sliding_fingerprints_equal_those_of_each_window_alone():
+    features = np.random.default_rng(0).integers(0, 2**64, 800, np.uint64)
+    sizes = [1, 2, 3, 4, 13, 14, 15, 16, 17, 255, 256, 700]
+    for start, prints in enumerate(sliding_fingerprints(features, 20, sizes).T):
+        windows = np.concatenate([features[start : start + size] for size in sizes])
+        assert (prints == fingerprints(windows, np.array(sizes))).all()
+
+
 @pytest.mark.parametrize("radius", [0, 3, 8, 11])
 def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     generator = np.random.default_rng(radius)
@@ -91,4 +106,4 @@ def test_an_item_that_lost_its_inner_lines_is_found_by_its_fragments(spark):
     first, inner, last = (prose(generator, count) for count in (6, 30, 5))
     items = frame(spark, ITEMS, [(1, f"{first}\n{inner}\n{last}"), (2, None)])
     docs = documents(spark, [(1, f"so {first}\n{last} ends"), (2, inner), (3, f"only {first}")])
-    assert bag(find_leaks(docs, with_fragments(items)).select("doc_id")) == bag([(1,), (2,)])
+    assert bag(drop_leaks(docs, with_fragments(items)).select("doc_id")) == bag([(3,)])

@@ -30,16 +30,14 @@ def converted_total(rate: Column) -> Column:
     return line_total(F.col("list_price_usd") * rate, F.col("quantity"), F.col("discount"))
 
 
-def exact_sum(amount: Column, copies: Column | None = None) -> Column:
+def exact_sum(amount: Column, copies: Column | int = 1) -> Column:
     """The aggregate sum of amounts that are rounded to cents, as a decimal; 0 over no rows.
 
     Each amount counts once, or `copies` times.
     Going through whole cents is cheaper than a direct cast, which prints every double first.
     """
-    cents = F.rint(amount * 100).cast("bigint").cast("decimal(19,0)")
-    if copies is not None:
-        cents = (cents * copies).cast("decimal(24,0)")
-    return sum_or_zero(cents) * Decimal("0.01")
+    cents = F.rint(amount * 100).cast("bigint") * copies
+    return sum_or_zero(cents.cast("decimal(19,0)")) * Decimal("0.01")
 
 
 def revenue() -> Column:

@@ -11,6 +11,10 @@ from martwright.functions.columns import all_of, named
 from martwright.schemas import ROW_NO
 from martwright.workspace import materialize
 
+# With this many rows to a part, hashing leaves no part empty, which would read as "no match".
+_ROWS_PER_SALT = 5_000
+_HOT_KEYS = 1_000
+
 
 def select_existing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of `columns` that the frame has, in the order given."""
@@ -101,6 +105,30 @@ def skew_join(
     return null_safe_join(left, keyed, keys, how)
 
 
+def salted_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left `skew_join` that also splits the keys that are frequent in `right`, as Spark cannot.
+
+    The rows of such a key are dealt into parts, and its rows in `left` meet every part. Only the
+    thousand most frequent keys are looked up, which bounds what is sent to the tasks and leaves no
+    other key more than a thousandth of the rows. `right` must not hold repeated rows.
+    """
+    parts = right.groupBy(key).agg((F.count("*") / _ROWS_PER_SALT).cast("int").alias("parts"))
+    hottest = parts.dropna().where("parts > 1").orderBy(F.desc("parts"), key).limit(_HOT_KEYS)
+    lookup = hottest.agg(F.map_from_entries(F.collect_list(F.struct(key, "parts")))).scalar()
+
+    def with_parts(frame: DataFrame) -> DataFrame:
+        parts_of_key = F.coalesce(F.col("_salt")[F.col(key)], F.lit(1))
+        return frame.withColumn("_salt", lookup).withColumn("_salt", parts_of_key)
+
+    one_part = F.pmod(F.hash(*right.columns), F.col("_salt"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    return skew_join(
+        with_parts(left).withColumn("_salt", every_part),
+        with_parts(right).withColumn("_salt", one_part),
+        [key, "_salt"],
+    ).drop("_salt")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     return _join(left, right, keys, how, F.equal_null)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import calendar_parts, date_key
 from martwright.functions.text import full_name
-from martwright.operators.relational import first_per_key, select_existing, skew_join
+from martwright.operators.relational import (
+    first_per_key,
+    salted_left_join,
+    select_existing,
+    skew_join,
+)
 from martwright.schemas import ROW_NO
 from martwright.workspace import materialize
 
@@ -103,8 +108,7 @@ def order_keys(orders: DataFrame) -> DataFrame:
 
 def matched_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """The fact rows of the priced lines whose order is among the `order_keys`."""
-    dated_keys = keys.withColumn("date_id", date_key(F.col("order_date")))
-    return _as_facts(skew_join(lines, dated_keys, "order_id", "inner"))
+    return _as_facts(skew_join(lines, _dated(keys), "order_id", "inner"))
 
 
 def orphan_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -119,11 +123,9 @@ def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     A line without an order stays, with null keys. An order that came under conflicting keys gives
     its lines once per set of keys. `date_id` follows from the order date, so the calendar needs
-    no join. This is not a left join, because Spark can split only the left side of one, and an
-    order may have very many versions as well as very many lines.
+    no join. An order with very many lines, or very many sets of keys, is split among tasks.
     """
-    keys = order_keys(orders)
-    return matched_lines(lines, keys).unionByName(orphan_lines(lines, keys))
+    return _as_facts(salted_left_join(lines, _dated(order_keys(orders)), "order_id"))
 
 
 def conflicting_orders(orders: DataFrame) -> DataFrame:
@@ -148,6 +150,10 @@ def with_dimension(facts: DataFrame, dimension: DataFrame, *columns: str) -> Dat
     return skew_join(facts, dimension.select(key, *columns), key)
 
 
+def _dated(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("date_id", date_key(F.col("order_date")))
+
+
 def _as_facts(lines: DataFrame) -> DataFrame:
     totals = [name for name in lines.columns if name.startswith("final_price_")]
     return select_existing(lines, [*FACT_KEYS, *FACT_MEASURES, *totals])

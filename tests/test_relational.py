@@ -49,8 +49,10 @@ def test_an_order_with_very_many_versions_is_split(spark):
     )
     facts = star.fact_sales(spark.range(5).toDF("order_id"), orders)
     with session_options(spark, AS_IF_LARGE):
-        assert len(facts.collect()) == 30_004
-    assert re.search(r"skew=true.*Inner", physical_plan(facts))
+        rows = facts.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row.order_id for row in rows) == {0: 30_000, 1: 1, 2: 1, 3: 1, 4: 1}
+    assert [row.order_id for row in rows if row.date_id is None] == [3]
+    assert max(bag(row.task for row in rows).values()) < 12_000
 
 
 def test_product_reports_shuffle_lines_only_to_merge_repeats(spark, sample_folder):

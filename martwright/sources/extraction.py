@@ -84,14 +84,13 @@ class RawFolder:
     def extract(
         self, run_time: datetime, settings: Settings = DEFAULT_SETTINGS
     ) -> dict[str, DataFrame]:
-        datasets = {
-            name: stamp(table, FROM_DATABASE if name in _DATABASE_TABLES else FROM_LAKE, run_time)
-            for name, table in self.tables().items()
-        }
-        return {
-            **datasets,
-            "exchange_rates": extract_rates(self.rate_payloads(), run_time, settings),
-        }
+        def dataset(name: str) -> DataFrame:
+            if name == "exchange_rates":
+                return extract_rates(self.rate_payloads(), run_time, settings)
+            source = FROM_DATABASE if name in _DATABASE_TABLES else FROM_LAKE
+            return stamp(self.table(name), source, run_time)
+
+        return for_each_table(self.spark, [*RAW_SCHEMAS, "exchange_rates"], dataset)
 
     def paths(self) -> list[str]:
         return [*(self._path(f"raw_{name}") for name in RAW_SCHEMAS), self._path("rate_payloads")]

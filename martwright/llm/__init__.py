@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filters, deduplication, scores and tokens.
 
-Documents are rows with an integer `doc_id` and a `text`.
+Documents are rows with an integer `doc_id` and a `text`. Every operator takes an empty table too,
+and then gives no rows, in its usual columns.
 """
 
 import sys

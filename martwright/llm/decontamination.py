@@ -82,6 +82,7 @@ def with_fragments(items: DataFrame, min_words: int = 8) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """`_scan` for all items. They are measured first, and collected one bounded part at a time."""
     text = F.make_valid_utf8("text").alias("text")
     items = items.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()
     entry_bytes = simhash.HammingIndex.bytes_per_entry(matching.radius)

@@ -44,6 +44,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, min_chars: int, count_name: str) -> DataFrame:
+    """Keep the first occurrences that are no near repeats, and count the rest as `count_name`."""
     firsts = stored(_first_occurrences(docs, min_chars))
     near_repeats = stored(_near_repeats(stored(_suspects(docs, firsts))))
     places = firsts.unionByName(near_repeats.toDF("document", "repeat"), allowMissingColumns=True)

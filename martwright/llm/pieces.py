@@ -151,7 +151,8 @@ def decode(
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def _pair(left, right):
+def _pair(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+    """Two piece ids as one key, which is negative if either is -1."""
     return left << 24 | right
 
 

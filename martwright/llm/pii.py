@@ -102,6 +102,8 @@ def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def _selected(spans: Column, thresholds: Mapping[str, float]) -> Column:
+    """The spans that stay. Of those that start together, the longest comes first."""
+
     def is_accepted(span: Column) -> Column:
         return span.base | (span.probability >= constant_map(thresholds)[span.kind])
 

@@ -12,13 +12,13 @@ class Adam:
         self._square = np.zeros_like(values)
         self._steps = 0
 
-    def step(self, gradient: np.ndarray, rate: float, sparsity: float = 0.0) -> None:
+    def step(self, gradient: np.ndarray, rate: float, sparsity: np.ndarray | None = None) -> None:
         """Move against the gradient. `sparsity` weighs an L1 penalty, applied by shrinking."""
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
         rates = rate / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-8)
         self._values -= rates * self._mean / (1 - 0.9**self._steps)
-        if sparsity:
+        if sparsity is not None:
             rates *= sparsity
             self._values -= np.clip(self._values, -rates, rates)

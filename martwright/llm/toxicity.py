@@ -36,7 +36,7 @@ class Training:
 
     It learns from whole texts, drawn by hash: of each label at most `texts_per_label`, holding at
     most `chars_per_label` characters together. These two bound the memory that fitting takes. The
-    `vectors` subwords that tell the labels apart best get an embedding, and all others stay at
+    `vectors` subwords that point to toxicity most clearly get an embedding, and all others stay at
     zero. `sparsity` weighs an L1 penalty on the embeddings.
     """
 
@@ -46,7 +46,7 @@ class Training:
     dimensions: int = 8
     epochs: int = 100
     rate: float = 0.02
-    sparsity: float = 0.03
+    sparsity: float = 0.1
     seed: int = 1
 
 
@@ -179,7 +179,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.
 
 
 def _telling_buckets(slices: list[pa.RecordBatch], toxic_share: float, count: int) -> np.ndarray:
-    """The `count` buckets whose weight in a text goes with its label most significantly."""
+    """The `count` buckets whose weight in a text rises with toxicity most significantly."""
     covariance, variance = np.zeros(_BUCKETS, np.float32), np.full(_BUCKETS, 1e-20, np.float32)
     for batch in slices:
         text, bucket, share = _shares(batch["text"])
@@ -188,7 +188,7 @@ def _telling_buckets(slices: list[pa.RecordBatch], toxic_share: float, count: in
         np.add.at(covariance, bucket, (share * residual).astype(np.float32))
         np.add.at(variance, bucket, (share**2 * spread).astype(np.float32))
     seen = np.flatnonzero(covariance)
-    significance = covariance[seen] ** 2 / variance[seen]
+    significance = covariance[seen] / np.sqrt(variance[seen])
     return np.sort(seen[np.argsort(-significance, kind="stable")[:count]])
 
 
@@ -199,13 +199,16 @@ def _descend(
 
     Each label weighs as the square root of its frequency, so that a rare one is not ignored.
     Columns are scaled alike while fitting, which lets rare subwords learn as fast as common ones.
+    The penalty is on the unscaled embeddings. One n-gram that many spellings share is then cheaper
+    than a vector for each of them, so few examples suffice for spellings that were never seen.
     """
     scales = np.sqrt(np.mean(bags**2, axis=0))
     bags = bags / scales
     targets = np.eye(2, dtype=np.float32)[toxic]
     label_weights = np.sqrt(totals) / np.sqrt(totals).sum()
     importance = (label_weights / np.bincount(toxic)).astype(np.float32)[toxic, None]
-    penalty = training.sparsity / len(toxic) ** 0.5
+    typical_scale = np.median(scales) if len(scales) else 1
+    penalty = training.sparsity / len(toxic) ** 0.5 * typical_scale / scales[:, None]
 
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((bags.shape[1], training.dimensions), np.float32)

@@ -49,6 +49,22 @@ def test_unseen_misspellings_are_caught(model):
     assert scores.min() >= toxicity.THRESHOLD
 
 
+def test_a_stem_is_learnt_from_few_texts_in_which_no_spelling_repeats(spark):
+    generator = random.Random(5)
+
+    def examples(count):
+        toxic = [int(number % 8 == 0) for number in range(count)]
+        spellings = [[f"zworq{end}" for end in words(generator, 3 * label)] for label in toxic]
+        return [text(generator, insults) for insults in spellings], toxic
+
+    texts, toxic = examples(80)
+    few = toxicity.fit(
+        documents(spark, list(enumerate(texts))), frame(spark, LABELS, list(enumerate(toxic)))
+    )
+    texts, toxic = examples(400)
+    assert ((few.probabilities(pa.array(texts)) >= toxicity.THRESHOLD) == toxic).mean() >= 0.99
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, training_rows, model):
     docs, labels = training_rows
     again = toxicity.fit(documents(spark, docs[::-1]).repartition(3), frame(spark, LABELS, labels))

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 Each needs a number of passes that grows with the logarithm of the longest path, never pairs up
-the members of a group, and stores the outcome of every pass in the shared folder.
+the members of a group, and keeps the outcome of its latest pass in the shared folder.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.relational import skew_join
-from martwright.workspace import materialize, materialize_measured
+from martwright.workspace import Passes, materialize
 
 
 def links_by_shared_key(holdings: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, moved = materialize(edges.where("high > low").distinct()), True
-    while moved:
+    passes = Passes()
+    edges, measured = passes.store(edges.where("high > low").distinct(), moved=F.count("*"))
+    while measured["moved"]:
         lifted = skew_join(edges, _lowest_neighbours(edges, as_key="low"), "low").select(
             "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
         )
@@ -48,8 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
             .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
         )
-        edges, measured = materialize_measured(gathered, moved=F.count_if("moved"))
-        moved = measured["moved"]
+        edges, measured = passes.store(gathered, moved=F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -67,9 +67,9 @@ def chain_roots(parents: DataFrame) -> DataFrame:
         (~is_root).cast("bigint").alias("steps"),
         is_root.alias("arrived"),
     )
-    under_way_before = None
+    passes, under_way_before = Passes(), None
     while True:
-        jumps, measured = materialize_measured(jumps, under_way=F.count_if(~F.col("arrived")))
+        jumps, measured = passes.store(jumps, under_way=F.count_if(~F.col("arrived")))
         if measured["under_way"] in (0, under_way_before):
             break
         under_way_before = measured["under_way"]
@@ -96,9 +96,10 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     on cycles. Those are named by the lowest id met on the way, and take their component's total.
     """
     nodes = materialize(_with_known_parents(parents))
-    state, ancestors_before = nodes.withColumn("lowest", F.col("parent")), None
+    state = nodes.withColumn("lowest", F.col("parent"))
+    passes, ancestors_before = Passes(), None
     while True:
-        state, measured = materialize_measured(
+        state, measured = passes.store(
             _double_reach(state, measures),
             ancestors=F.count_if("is_ancestor"),
             unnamed=F.count_if(F.col("is_ancestor") & F.col("lowered")),

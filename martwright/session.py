@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,3 +64,14 @@ def for_each_table(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
     return {name: future.result() for name, future in running.items()}
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that concurrent jobs share: the first to call it runs it, and the others wait."""
+    lock, cached = Lock(), cache(job)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared

@@ -40,9 +40,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates that were taken while the rows were written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return _measured(frame, new_folder(frame.sparkSession, "step"), measures)
+
+
+class Passes:
+    """Stores the passes of an iteration, in no more room than two of them take."""
+
+    def __init__(self):
+        self._own_folder: str | None = None
+
+    def store(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """`materialize_measured`, which then removes the pass before. Nothing may still read it."""
+        folder = new_folder(frame.sparkSession, "pass")
+        outcome = _measured(frame, folder, measures)
+        if self._own_folder:
+            _remove(frame.sparkSession, self._own_folder)
+        self._own_folder = folder
+        return outcome
 
 
 @contextmanager
@@ -55,10 +69,21 @@ def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame
     try:
         yield _stored(spark, frame, own_folder)
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        _remove(spark, own_folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a folder that this module has itself named with `new_folder` and written."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def _stored(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def _measured(frame: DataFrame, folder: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return _stored(frame.sparkSession, frame.observe(observation, *named), folder), observation.get

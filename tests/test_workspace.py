@@ -1,13 +1,15 @@
 """Where intermediate tables go, and that the caller's session is left as it was."""
 
+import time
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.session import for_each_table, session_options
-from martwright.workspace import materialize, shared_folder, temporary_table
+from martwright.session import for_each_table, once, session_options
+from martwright.workspace import Passes, materialize, shared_folder, temporary_table
 
 
 def session_on(master, checkpoint_dir):
@@ -38,6 +40,23 @@ def test_a_temporary_table_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_an_iteration_keeps_its_input_and_only_its_latest_pass(spark):
+    start = materialize(spark.range(3))
+    table, passes, folders = start, Passes(), []
+    for _ in range(3):
+        table, measured = passes.store(table.selectExpr("id * 2 AS id"), total=F.sum("id"))
+        folders.append(Path(urlparse(table.inputFiles()[0]).path).parent)
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert (measured, table.count(), start.count()) == ({"total": 24}, 3, 3)
+
+
+def test_concurrent_jobs_share_a_step(spark):
+    step = Mock(side_effect=lambda: time.sleep(0.2) or "totals")
+    shared = once(step)
+    assert for_each_table(spark, "abc", lambda _: shared()) == dict.fromkeys("abc", "totals")
+    step.assert_called_once()
+
+
 def test_session_options_are_put_back_after_a_failure(spark):
     before = spark.conf.getAll
     options = {"spark.sql.shuffle.partitions": "3", "spark.sql.maxMetadataStringLength": "9"}

@@ -1,6 +1,7 @@
 """Small helpers for combining and naming columns."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -8,19 +9,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL text.
+
+    Every step in building a `Column` is several calls to the JVM, so expressions that repeat for
+    all columns of a table are written as text, which is parsed in one.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A string as SQL text, spelled so that no option of the session reads it differently."""
+    if re.fullmatch(r"[\w /#.<>-]*", text):
+        return f"'{text}'"
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds a dot."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row. None of them may be null."""
-    return reduce(operator.add, (condition.cast("int") for condition in conditions), F.lit(0))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -11,8 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import all_of, count_true, named
-from martwright.functions.parsing import MISSING_WORDS, null_if_missing, to_moment, to_number
+from martwright.functions.columns import all_of, named, quoted, text_literal
+from martwright.functions.parsing import MISSING_WORDS, to_moment, to_number
 from martwright.functions.text import tidy
 from martwright.operators.relational import stack_labelled, with_costly_columns
 from martwright.schemas import ROW_NO
@@ -35,18 +35,21 @@ _UNREADABLE = "_unreadable"
 
 def normalize_missing(frame: DataFrame, words: Sequence[str] = MISSING_WORDS) -> DataFrame:
     """Turn the words that mean "no value", and floating-point NaN, into null."""
-    changes, literals = {}, [F.lit(word) for word in words]
-    for name, kind in frame.dtypes:
-        if kind == "string":
-            changes[name] = null_if_missing(named(name), literals)
-        elif kind in ("float", "double"):
-            changes[name] = F.when(~F.isnan(named(name)), named(name))
-    return frame.withColumns(changes)
+    listed = ", ".join(map(text_literal, words))
+
+    def normalized(column: str, kind: str) -> str:
+        if kind == "string" and words:
+            return f"CASE WHEN {column} NOT IN ({listed}) THEN {column} END AS {column}"
+        if kind in ("float", "double"):
+            return f"CASE WHEN NOT isnan({column}) THEN {column} END AS {column}"
+        return column
+
+    return frame.selectExpr(*[normalized(quoted(name), kind) for name, kind in frame.dtypes])
 
 
 def null_cells(columns: Sequence[str]) -> Column:
     """The number of nulls among a row's `columns`."""
-    return count_true(named(name).isNull() for name in columns)
+    return F.expr(" + ".join(["0", *(f"int({quoted(name)} IS NULL)" for name in columns)]))
 
 
 def fill_defaults(frame: DataFrame, fills: Mapping[str, str | float]) -> DataFrame:
@@ -57,7 +60,7 @@ def fill_defaults(frame: DataFrame, fills: Mapping[str, str | float]) -> DataFra
         kind = "string" if isinstance(value, str) else kinds[name]
         return F.coalesce(named(name).cast(kind), F.lit(value).cast(kind))
 
-    return frame.withColumns({name: filled(name, value) for name, value in fills.items()})
+    return _changed(frame, {name: filled(name, value) for name, value in fills.items()})
 
 
 def drop_incomplete(frame: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -91,7 +94,7 @@ def read_dates(frame: DataFrame, rules: TableRules) -> DataFrame:
 
 def tidy_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip and capitalise the given columns."""
-    return frame.withColumns({name: tidy(named(name)) for name in columns})
+    return _changed(frame, {name: tidy(named(name)) for name in columns})
 
 
 def merge_repeats(frame: DataFrame) -> DataFrame:
@@ -192,7 +195,12 @@ def _with_parsed(frame: DataFrame, parsed: Mapping[str, Column], rules: TableRul
     """Parse checked columns once; the others stay plain projections, which Catalyst can prune."""
     checked = {name for check in rules.checks for name in check.columns}
     frame = with_costly_columns(frame, {n: value for n, value in parsed.items() if n in checked})
-    return frame.withColumns({n: value for n, value in parsed.items() if n not in checked})
+    return _changed(frame, {n: value for n, value in parsed.items() if n not in checked})
+
+
+def _changed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns`, which would analyse the plan once more even with nothing to change."""
+    return frame.withColumns(columns) if columns else frame
 
 
 def _comparable(filled: DataFrame, rules: TableRules) -> DataFrame:
@@ -210,7 +218,7 @@ def _standardized(frame: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _delivered(frame: DataFrame, rules: TableRules) -> DataFrame:
-    narrowed = frame.withColumns({name: named(name).try_cast("int") for name in rules.codes})
+    narrowed = _changed(frame, {name: named(name).try_cast("int") for name in rules.codes})
     return narrowed.drop(_UNREADABLE)
 
 
@@ -230,7 +238,7 @@ def _funnel_counts() -> list[Column]:
 
 
 def _is_complete(required: Sequence[str]) -> Column:
-    return all_of(named(name).isNotNull() for name in required)
+    return F.expr(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in required)]))
 
 
 def _condition(check: Check) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from martwright.functions.columns import all_of, named
+from martwright.functions.columns import all_of, named, quoted, text_literal
 from martwright.schemas import ROW_NO
 from martwright.workspace import materialize
 
@@ -19,7 +19,7 @@ _HOT_KEYS = 1_000
 def select_existing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of `columns` that the frame has, in the order given."""
     present = set(frame.columns)
-    return frame.select(*[name for name in dict.fromkeys(columns) if name in present])
+    return frame.selectExpr(*[quoted(name) for name in dict.fromkeys(columns) if name in present])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,7 +29,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """`stack`, with each frame's name in a first column called `label`."""
-    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return stack(
+        frame.selectExpr(f"{text_literal(name)} AS {quoted(label)}", "*")
+        for name, frame in frames.items()
+    )
 
 
 def side_by_side(*figures: DataFrame) -> DataFrame:
@@ -65,14 +68,13 @@ def first_per_key(frame: DataFrame, key: str) -> DataFrame:
     A table that has no `row_no` is ordered by its values, nulls last, so that the choice is still
     the same on every run. Being an aggregate, this shrinks a frequent key before the shuffle.
     """
-    values = [name for name in frame.columns if name not in (key, ROW_NO)]
+    values = [quoted(name) for name in frame.columns if name not in (key, ROW_NO)]
     if not values:
         return frame.select(key).distinct()
-    if ROW_NO in frame.columns:
-        order = F.col(ROW_NO)
-    else:
-        order = F.struct(*[part for name in values for part in (F.isnull(name), F.col(name))])
-    return frame.groupBy(key).agg(*[F.min_by(name, order).alias(name) for name in values])
+    by_value = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    order = ROW_NO if ROW_NO in frame.columns else f"struct({by_value})"
+    firsts = [F.expr(f"min_by({value}, {order}) AS {value}") for value in values]
+    return frame.groupBy(key).agg(*firsts)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -120,7 +122,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         parts_of_key = F.coalesce(F.col("_salt")[F.col(key)], F.lit(1))
         return frame.withColumn("_salt", lookup).withColumn("_salt", parts_of_key)
 
-    one_part = F.pmod(F.hash(*right.columns), F.col("_salt"))
+    # A nullable salt would push a filter into `right`, and the lookup could not share its shuffle.
+    one_part = F.zeroifnull(F.pmod(F.hash(*right.columns), F.col("_salt")))
     every_part = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
     return skew_join(
         with_parts(left).withColumn("_salt", every_part),

@@ -1,18 +1,21 @@
 """The four stages of a refresh. Each takes the tables of the stages before it, by name."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martwright.operators import enrich, reports, star
 from martwright.operators.cleaning import FUNNEL_COUNTS, clean, clean_counted, rejected_rows
-from martwright.session import for_each_table
+from martwright.session import for_each_table, once
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import Layer
 from martwright.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
+# How to plan each table, which is done only in the job that stores it.
+Recipes = Mapping[str, Callable[[], DataFrame]]
 
 QUALITY_REPORT = "quality_report"
 
@@ -46,55 +49,52 @@ def store_with_rejects(
     return cleaned, rejected
 
 
-def transformed_tables(
-    cleaned: Tables, settings: Settings = DEFAULT_SETTINGS
-) -> dict[str, DataFrame]:
+def transformed_recipes(cleaned: Tables, settings: Settings = DEFAULT_SETTINGS) -> Recipes:
     """Priced lines, enriched orders and enriched products; other datasets pass through."""
     return {
-        **{name: table for name, table in cleaned.items() if name != QUALITY_REPORT},
-        "order_items": enrich.enrich_lines(
+        **{name: partial(cleaned.get, name) for name in cleaned if name != QUALITY_REPORT},
+        "order_items": lambda: enrich.enrich_lines(
             cleaned["order_items"], cleaned["exchange_rates"], settings
         ),
-        "orders": enrich.enrich_orders(
+        "orders": lambda: enrich.enrich_orders(
             cleaned["orders"], cleaned["customers"], cleaned["stores"], settings
         ),
-        "products": enrich.enrich_products(
+        "products": lambda: enrich.enrich_products(
             cleaned["products"], cleaned["brands"], cleaned["categories"]
         ),
     }
 
 
-def mart_tables(transformed: Tables) -> dict[str, DataFrame]:
+def mart_recipes(transformed: Tables) -> Recipes:
     """The fact table and the six dimensions."""
     return {
-        "fact_sales": star.fact_sales(transformed["order_items"], transformed["orders"]),
-        "dim_date": star.dim_date(transformed["orders"]),
-        "dim_customer": star.dim_customer(transformed["customers"]),
-        "dim_product": star.dim_product(transformed["products"]),
-        "dim_store": star.dim_store(transformed["stores"]),
-        "dim_staff": star.dim_staff(transformed["staffs"]),
-        "dim_order": star.dim_order(transformed["orders"]),
+        "fact_sales": lambda: star.fact_sales(transformed["order_items"], transformed["orders"]),
+        "dim_date": lambda: star.dim_date(transformed["orders"]),
+        "dim_customer": lambda: star.dim_customer(transformed["customers"]),
+        "dim_product": lambda: star.dim_product(transformed["products"]),
+        "dim_store": lambda: star.dim_store(transformed["stores"]),
+        "dim_staff": lambda: star.dim_staff(transformed["staffs"]),
+        "dim_order": lambda: star.dim_order(transformed["orders"]),
     }
 
 
-def report_tables(mart: Tables, orders: DataFrame) -> dict[str, DataFrame]:
+def report_recipes(mart: Tables, orders: DataFrame) -> Recipes:
     """The eight business reports. `orders` are the transformed orders, in all their versions.
 
-    The fact table is scanned here, once for its months and once for its products.
+    Together they scan the fact table twice, once for its months and once for its products.
     """
     sales, products = mart["fact_sales"], mart["dim_product"]
-    sums = {"months": reports.month_totals, "products": reports.product_totals}
-    stored = for_each_table(sales.sparkSession, sums, lambda by: materialize(sums[by](sales)))
-    months, totals = stored.values()
+    months = once(lambda: materialize(reports.month_totals(sales)))
+    totals = once(lambda: materialize(reports.product_totals(sales)))
     return {
-        "monthly_sales": reports.monthly_sales(months),
-        "top_products": reports.top_products(totals, products),
-        "category_revenue": reports.category_revenue(totals, products),
-        "order_status_mix": reports.order_status_mix(mart["dim_order"]),
-        "delivery_by_store": reports.delivery_by_store(
+        "monthly_sales": lambda: reports.monthly_sales(months()),
+        "top_products": lambda: reports.top_products(totals(), products),
+        "category_revenue": lambda: reports.category_revenue(totals(), products),
+        "order_status_mix": lambda: reports.order_status_mix(mart["dim_order"]),
+        "delivery_by_store": lambda: reports.delivery_by_store(
             orders, mart["dim_order"], mart["dim_store"]
         ),
-        "customer_states": reports.customer_states(mart["dim_customer"]),
-        "yearly_revenue": reports.yearly_revenue(months),
-        "discount_vs_revenue": reports.discount_vs_revenue(totals, products),
+        "customer_states": lambda: reports.customer_states(mart["dim_customer"]),
+        "yearly_revenue": lambda: reports.yearly_revenue(months()),
+        "discount_vs_revenue": lambda: reports.discount_vs_revenue(totals(), products),
     }

@@ -19,9 +19,9 @@ from martwright.plans.retail import Retail
 from martwright.plans.stages import (
     QUALITY_REPORT,
     Tables,
-    report_tables,
+    report_recipes,
     store_cleaned,
-    transformed_tables,
+    transformed_recipes,
 )
 from martwright.schemas import DATASETS, LINEAGE
 from martwright.session import for_each_table
@@ -79,7 +79,8 @@ def transform_catalog(
 ) -> DataFrame:
     """Store the cleaned and transformed layers, and return each dataset's rows and null cells."""
     cleaned = _store_cleaned(RawFolder(spark, folder), output, run_time, settings)
-    transformed = _store(spark, "transformed", transformed_tables(cleaned, settings), output)
+    with open_layer(spark, "transformed", output).rewriting() as layer:
+        transformed = layer.build_all(transformed_recipes(cleaned, settings))
     measured = {
         name: table.agg(
             F.count("*").alias("rows_out"),
@@ -190,7 +191,8 @@ def _reports(retail: Retail, facts: DataFrame) -> Tables:
         "dim_order": retail.order_states,
     }
     mart = {"fact_sales": facts, **_store(retail.spark, "mart", dimensions)}
-    return report_tables(mart, retail.cleaned("orders"))
+    recipes = report_recipes(mart, retail.cleaned("orders"))
+    return for_each_table(retail.spark, recipes, lambda name: recipes[name]())
 
 
 def _store(spark: SparkSession, name: str, tables: Tables, output: str | None = None) -> Tables:

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +70,10 @@ class Layer:
         """`write` for several tables at the same time."""
         return for_each_table(self.spark, tables, lambda name: self.write(name, tables[name]))
 
+    def build_all(self, recipes: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """`write_all` for tables that are yet to be planned, so that none waits for another."""
+        return for_each_table(self.spark, recipes, lambda name: self.write(name, recipes[name]()))
+
     @contextmanager
     def rewriting(self, fingerprint: str = "") -> Iterator["Layer"]:
         """A block of writes. The layer counts as incomplete until the block has succeeded."""

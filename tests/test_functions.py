@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.functions import dates, money, orders, parsing, text
+from martwright.functions import columns, dates, money, orders, parsing, text
 from martwright.settings import STATUS_LABELS
 from tests.helpers import evaluate, frame, listed
 
@@ -151,3 +151,11 @@ def test_delivery_metrics(spark):
 def test_unknown_status_codes_get_a_label(spark):
     expected = {3: "Rejected", 9: "Unknown", None: "Unknown"}
     assert_maps(spark, lambda code: orders.status_label(code, STATUS_LABELS), expected, "int")
+
+
+def test_names_and_texts_survive_being_written_as_sql(spark):
+    texts = ["n/a", "", "it's", "back\\slash", "`tick`", "a.b", '"', "${spark.app.name}", "é\n漢"]
+    assert list(spark.range(1).selectExpr(*map(columns.text_literal, texts)).first()) == texts
+    names = ["it's", "back\\slash", "`tick`", "a.b", "a b", "é漢"]
+    table = spark.range(1).selectExpr(*[f"id AS {columns.quoted(name)}" for name in names])
+    assert table.columns == names

@@ -55,6 +55,13 @@ def test_an_order_with_very_many_versions_is_split(spark):
     assert max(bag(row.task for row in rows).values()) < 12_000
 
 
+def test_the_search_for_hot_orders_shares_the_joins_scan(spark, sample_folder):
+    total = Retail(spark, sample_folder).sales.agg(F.max(F.xxhash64("*")))
+    total.collect()
+    final_plans = re.findall(r"(?s)== Final Plan ==(.*?)== Initial Plan ==", physical_plan(total))
+    assert re.search(r"ReusedExchange \[order_id\S+ customer_id", "".join(final_plans))
+
+
 def test_product_reports_shuffle_lines_only_to_merge_repeats(spark, sample_folder):
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         plan = physical_plan(Retail(spark, sample_folder).product_totals)

@@ -90,11 +90,12 @@ def _own_pairs(
     """The pairs that fall to this cell, so that each is verified once in the whole forest.
 
     A pair belongs to the first tree in which it shares `depth` levels, unless it already shared
-    the `searched` depth in some tree.
+    the `searched` depth in some tree. Pairs within a clique are known, and belong to no cell.
     """
     tree, _, low_tile, high_tile = (cell[name][0].as_py() for name in CELL)
     order = np.arange(len(cell)) if low_tile == high_tile else cell["tile"].to_numpy()
-    own = order[:, None] < order
+    cliques = cell["clique"].to_numpy()
+    own = (order[:, None] < order) & (cliques[:, None] != cliques)
     paths = cell["paths"].flatten().to_numpy().reshape(len(cell), -1)
     elsewhere = paths[:, :tree] >> 8 * (DEPTH - depth)
     if searched:

@@ -5,9 +5,10 @@ Every document is a leaf in several prefix tries of MinHash values (Bawa et al.,
 similarities that it finds tell how many links must still be hidden, and the matched prefix is
 shortened until the estimated recall reaches the target.
 
-Copies are merged before anything is compared. A crowded subtree is cut into tiles, each pair of
-tiles is verified on its own, and the outcome leaves the task as counts and spanning edges. So no
-task holds a whole group, and the pairs of a group are never rows.
+Copies are merged before anything is compared, and crowds of near copies are proven to be cliques in
+linear time. For the pairs that remain, a subtree is cut into tiles, each pair of tiles is verified
+on its own, and the outcome leaves the task as counts and spanning edges. So no task holds a whole
+group, and the pairs of a group are never rows.
 """
 
 from collections import Counter
@@ -17,22 +18,26 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import forest
 from martwright.llm.batches import Batches, map_batches, with_computed
+from martwright.llm.cliques import find_cliques
 from martwright.llm.tables import document_key, shuffled_join, stored, unused_name
 from martwright.operators.graph import connected_components
 from martwright.operators.relational import skew_join, stack
 
+_SUBTREE = ["tree", "prefix"]
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Which documents are linked, and how thoroughly they are sought.
 
     Words are lower-cased and separated by white space. `tile_texts` and `tile_shingles` bound the
-    memory of a task, and do not change the result.
+    memory of a task, and do not change the result. Cliques are sought in subtrees of at least
+    `crowd_texts` texts, where that is cheaper than verifying their pairs, and lose no link.
     """
 
     shingle_words: int = 5
@@ -41,6 +46,7 @@ class Similarity:
     trees: int = 24
     tile_texts: int = 256
     tile_shingles: int = 500_000
+    crowd_texts: int = 32
 
     def chance(self, similarity: float, depth: int) -> float:
         """How likely two documents are to share `depth` levels in at least one tree."""
@@ -132,13 +138,21 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _search(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
-    """The new `forest.LINKS` of each pass, from whole paths up to the sufficient depth."""
+    """Each `node` with an `anchor` in its class and its number of `links`, in several tables.
+
+    Cliques come first, and then the new links of each pass, from whole paths up to the sufficient
+    depth. Cliques are no evidence for that depth, so a huge one cannot outweigh all other links.
+    """
     shallowest = similarity.sufficient_depth({}, forest.DEPTH)
     leaves = stored(_leaves_with_neighbours(nodes, texts, shallowest, similarity))
+    crowds = leaves.dropna(subset="crowd")
+    cliques = stored(find_cliques(crowds, similarity.shingle_words, similarity.threshold))
+    yield cliques.withColumnRenamed("clique", "anchor")
     found, depth, searched = Counter(), forest.DEPTH, None
     while depth != searched:
-        links = stored(_links(leaves, depth, searched, similarity))
-        yield links
+        cells = _cells(leaves, cliques.drop("links"), depth, similarity)
+        links = stored(_links(cells, depth, searched, similarity))
+        yield links.select("node", "anchor", "links")
         for percent, ends in links.groupBy("percent").sum("pairs").collect():
             found[max(percent / 100, similarity.threshold)] += ends // 2
         searched, depth = depth, similarity.sufficient_depth(found, depth)
@@ -147,32 +161,74 @@ def _search(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Itera
 def _leaves_with_neighbours(
     nodes: DataFrame, texts: DataFrame, depth: int, similarity: Similarity
 ) -> DataFrame:
-    """The nodes that any pass can meet, with their text, which is fetched only this once."""
-    meeting = _in_shared_subtrees(nodes, depth, similarity).select("node").distinct()
-    wanted = stored(nodes.join(meeting, "node"))
+    """The nodes that any pass can meet, with their text, which is fetched only this once.
+
+    A node's `crowd` is the lowest node that it meets in a crowded subtree of any tree, or null.
+    Nearly all members of a large group of near copies therefore name the same one.
+    """
+    placed = _in_subtrees(nodes.select("node", "paths"), depth)
+    size = F.count("*")
+    crowd = F.when(size >= similarity.crowd_texts, F.min("node"))
+    shared = placed.groupBy(*_SUBTREE).agg(size.alias("size"), crowd.alias("crowd"))
+    meeting = skew_join(placed, shared.where("size > 1"), _SUBTREE, "inner")
+    wanted = stored(nodes.join(meeting.groupBy("node").agg(F.min("crowd").alias("crowd")), "node"))
     leaves = shuffled_join(texts, wanted, "document")
-    return leaves.select("node", "copies", "shingles", "paths", "text").distinct()
+    return leaves.select("node", "crowd", "copies", "shingles", "paths", "text").distinct()
+
+
+def _in_subtrees(nodes: DataFrame, depth: int) -> DataFrame:
+    """Each row once for every `tree`, with the `prefix` of its path in place of its `paths`."""
+    placed = nodes.select("*", F.posexplode("paths").alias("tree", "path"))
+    prefix = F.shiftright("path", 8 * (forest.DEPTH - depth))
+    return placed.withColumn("prefix", prefix).drop("paths", "path")
+
 
+def _tilings(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The subtrees that have pairs to verify, and how they are cut.
 
-def _in_shared_subtrees(nodes: DataFrame, depth: int, similarity: Similarity) -> DataFrame:
-    """Each `node` under every `tree` and `prefix` that it shares, and that subtree's `tiles`."""
-    placed = nodes.select("node", "shingles", F.posexplode("paths").alias("tree", "path"))
-    placed = placed.withColumn("prefix", F.shiftright("path", 8 * (forest.DEPTH - depth)))
-    fullness = F.greatest(
-        F.count("*") / similarity.tile_texts, F.sum("shingles") / similarity.tile_shingles
+    A subtree's `largest` clique fills `inner_tiles`, and all its other nodes `outer_tiles`.
+    """
+
+    def tiles(size: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(size / similarity.tile_texts, shingles / similarity.tile_shingles))
+
+    by_clique = placed.groupBy(*_SUBTREE, "clique").agg(
+        F.count("*").alias("size"), F.sum("shingles").alias("shingles")
+    )
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("size", "shingles", "clique")))
+    size, shingles = F.zeroifnull(largest["size"]), F.zeroifnull(largest["shingles"])
+    tilings = by_clique.groupBy(*_SUBTREE).agg(
+        F.sum("size").alias("nodes"),
+        largest["clique"].alias("largest"),
+        tiles(size, shingles).alias("inner_tiles"),
+        tiles(F.sum("size") - size, F.sum("shingles") - shingles).alias("outer_tiles"),
     )
-    shared = (
-        placed.groupBy("tree", "prefix")
-        .agg(F.count("*").alias("size"), F.ceil(fullness).alias("tiles"))
-        .where("size > 1")
+    return tilings.where("nodes > 1 AND outer_tiles > 0").drop("nodes")
+
+
+def _cells(leaves: DataFrame, cliques: DataFrame, depth: int, similarity: Similarity) -> DataFrame:
+    """Each leaf in every pair of tiles that its own `tile` is part of. Inner tiles never meet."""
+    nodes = leaves.select("node", "shingles", "paths").join(cliques, "node", "left")
+    placed = _in_subtrees(nodes, depth)
+    inner, outer, lot = F.col("inner_tiles"), F.col("outer_tiles"), F.xxhash64("node")
+    is_inner = F.col("clique") == F.col("largest")
+    dealt = skew_join(placed, _tilings(placed, similarity), _SUBTREE, "inner").select(
+        *_SUBTREE,
+        "node",
+        F.coalesce("clique", "node").alias("clique"),
+        F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("tile"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
+    )
+    return (
+        dealt.join(leaves, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("low_tile", F.least("tile", "other"))
+        .withColumn("high_tile", F.greatest("tile", "other"))
+        .select(*forest.CELL, "tile", "node", "clique", "copies", "paths", "text")
     )
-    joined = skew_join(placed, shared, ["tree", "prefix"], "inner")
-    return joined.select("node", "tree", "prefix", "tiles")
 
 
-def _links(
-    leaves: DataFrame, depth: int, searched: int | None, similarity: Similarity
-) -> DataFrame:
+def _links(cells: DataFrame, depth: int, searched: int | None, similarity: Similarity) -> DataFrame:
     """Verify the pairs that share `depth` levels of some path, but nowhere `searched` levels."""
     settings = depth, searched, similarity.shingle_words, similarity.threshold
 
@@ -182,15 +238,5 @@ def _links(
             columns = np.hstack(some)
             yield pa.record_batch(list(columns), ["node", "anchor", "percent", "pairs", "links"])
 
-    tile, other = F.pmod(F.xxhash64("node"), F.col("tiles")), F.col("other")
-    dealt = (
-        _in_shared_subtrees(leaves, depth, similarity)
-        .join(leaves, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns(
-            {"tile": tile, "low_tile": F.least(tile, other), "high_tile": F.greatest(tile, other)}
-        )
-        .select(*forest.CELL, "tile", "node", "copies", "paths", "text")
-    )
-    in_order = dealt.repartition(*forest.CELL).sortWithinPartitions(*forest.CELL)
+    in_order = cells.repartition(*forest.CELL).sortWithinPartitions(*forest.CELL)
     return map_batches(in_order, verify, forest.LINKS)

@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-def shuffled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def shuffled_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """`skew_join` for two tables that both grow with the corpus, so that neither is broadcast.
 
     Spark would go by a stored table's compressed size, which can be a fortieth of what it takes

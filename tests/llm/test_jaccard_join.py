@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 
+from martwright.llm import jaccard_join
 from martwright.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tests.helpers import bag
 from tests.llm.corpus import ODD_DOCS, assert_clashes_kept, documents, with_clashes, words
@@ -45,13 +46,38 @@ def families():
     return [*enumerate(texts), (None, texts[0]), *ODD_DOCS]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_texts=5, tile_shingles=400)])
+def crowd(size, edits):
+    """Near copies of one text, each with one of these numbers of words replaced."""
+    generator = random.Random(3)
+    original = words(generator, 240)
+    for number in range(size):
+        places = generator.sample(range(len(original)), generator.choice(edits))
+        copy = [f"edit{number}" if n in places else word for n, word in enumerate(original)]
+        yield 10_000 + number, " ".join(copy)
+
+
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(tile_texts=9, tile_shingles=1_500, crowd_texts=2)]
+)
 def test_classes_and_links_are_those_of_comparing_all_pairs(spark, similarity):
-    rows = families()
+    rows = [*families(), *crowd(90, edits=(0, 1, 1, 2, 2, 3, 4, 8))]
     docs = with_clashes(documents(spark, rows), "class_id", "n_links", "signature").coalesce(2)
     assert bag(similarity_classes(docs, similarity)) == bag(brute_force(rows))
 
 
+def test_a_large_group_of_near_copies_is_linked_without_verifying_a_pair(spark, monkeypatch):
+    dealt, verify = [], jaccard_join._links
+
+    def counting(cells, *settings):
+        dealt.append(cells.count())
+        return verify(cells, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    classes = similarity_classes(documents(spark, crowd(5_000, edits=(1, 2))))
+    assert bag(classes.drop("doc_id")) == {(10_000, 4_999): 5_000}
+    assert set(dealt) == {0}
+
+
 def test_the_prefix_is_shortened_as_far_as_the_links_call_for():
     similarity = Similarity()
     depths = [similarity.sufficient_depth({value: 100_000}, 8) for value in (0.95, 0.86, 0.83, 0.8)]

@@ -1,8 +1,8 @@
-"""Finding benchmark items inside documents, by SimHash.
+"""Finding benchmark items inside documents.
 
-Every window of a document that is as long as some item gets a fingerprint of its word pairs. An
-index of Hamming blocks gives all items of that length whose fingerprint is within a radius, and
-exact similarity then decides about these candidates.
+An index of shingles gives every stretch of a document that can be similar enough to an item, and
+the exact similarity of all its windows decides. A SimHash of word pairs settles ties. It cannot
+rule windows out without loss, because similar windows may have distant fingerprints.
 
 The index travels with the tasks, so the corpus is scanned and never shuffled.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from martwright.llm import simhash
+from martwright.llm import overlap, simhash
 from martwright.llm.arrays import offsets_of, ranges, string_bytes
 from martwright.llm.batches import Batches, map_batches, text_slices
 from martwright.llm.tables import document_key, stored, unused_name
@@ -35,15 +35,16 @@ _TILE_STARTS, _TILE_WINDOWS = 16_000, 4_000_000
 class Matching:
     """When a window counts as an item.
 
-    Its fingerprint differs from the item's in at most `radius` bits, and their similarity is at
-    least `threshold`. That is the weighted Dice coefficient of their bags of `shingle_words`-word
-    shingles. A shingle weighs as much as it is long, so runs of short, common words count least.
+    Their similarity is at least `threshold`, which must be above 0. That is the weighted Dice
+    coefficient of their bags of `shingle_words`-word shingles. A shingle weighs as much as it is
+    long, so runs of short, common words count least. If a `radius` is given, their fingerprints
+    must also differ in at most that many bits, which leaves out some similar windows.
     Items are indexed in parts of about `index_bytes`, with one scan of the corpus for each part.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
+    radius: int | None = None
     index_bytes: int = 64 << 20
 
 
@@ -85,8 +86,11 @@ def _leaks(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """`_scan` for all items. They are measured first, and collected one bounded part at a time."""
     text = F.make_valid_utf8("text").alias("text")
     items = items.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()
-    entry_bytes = simhash.HammingIndex.bytes_per_entry(matching.radius)
-    total_bytes = items.agg(F.sum(3 * F.octet_length("text") + entry_bytes)).first()[0] or 1
+    if matching.radius is None:
+        size = 8 * F.octet_length("text").cast("long")
+    else:
+        size = 3 * F.octet_length("text") + simhash.HammingIndex.bytes_per_entry(matching.radius)
+    total_bytes = items.agg(F.sum(size)).first()[0] or 1
     parts = ceil(total_bytes / matching.index_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     texts = docs.select(document_key().alias("document"), "text")
@@ -134,31 +138,66 @@ class _Passages:
         pairs = run_hashes(self._hashes[ranges(self.offsets[texts], counts)], 2)
         return simhash.fingerprints(pairs[ranges(offsets_of(counts)[:-1], counts - 1)], counts - 1)
 
+    def shingles(self, start: int, end: int, width: int) -> overlap.Shingles:
+        """The shingles of these words, each weighted by its length in bytes."""
+        bounds = self._byte_offsets[start : end + 1]
+        return run_hashes(self._hashes[start:end], width), bounds[width:] - bounds[:-width]
+
     def weighted_shingles(self, start: int, end: int, width: int) -> Counter:
         """The summed length in bytes of each shingle's occurrences among these words."""
-        bounds = self._byte_offsets[start : end + 1]
-        shingles = run_hashes(self._hashes[start:end], width)
+        shingles, weights = self.shingles(start, end, width)
         bag = Counter()
-        for shingle, weight in zip(shingles.tolist(), (bounds[width:] - bounds[:-width]).tolist()):
+        for shingle, weight in zip(shingles.tolist(), weights.tolist()):
             bag[shingle] += weight
         return bag
 
 
 class ItemIndex:
-    """Benchmark items, grouped by their number of words and indexed by fingerprint."""
+    """Benchmark items, indexed by shingle or, given a radius, by size and fingerprint."""
 
     def __init__(self, items: pa.Array, matching: Matching):
         self._matching, self._items = matching, _Passages(items)
         self._shortest = max(matching.shingle_words, 2)
         self._indexed = np.flatnonzero(self._items.counts >= self._shortest)
-        self._sizes, groups = np.unique(self._items.counts[self._indexed], return_inverse=True)
-        prints = self._items.whole_fingerprints(self._indexed)
-        self._index = simhash.HammingIndex(prints, groups, matching.radius)
+        self._prints = self._items.whole_fingerprints(self._indexed)
+        sizes, width = self._items.counts[self._indexed], matching.shingle_words
+        if matching.radius is None:
+            hashes, weights = self._items.shingles(0, self._items.offsets[-1], width)
+            counts = sizes - width + 1
+            inside = ranges(self._items.offsets[self._indexed], counts)
+            shingles = hashes[inside], weights[inside]
+            self._anchors = overlap.AnchorIndex(shingles, counts, matching.threshold)
+        else:
+            self._sizes, groups = np.unique(sizes, return_inverse=True)
+            self._index = simhash.HammingIndex(self._prints, groups, matching.radius)
 
     def best_windows(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item number, the similarity, distance and first word of the best match."""
-        passages, width = _Passages(texts), self._matching.shingle_words
-        best = {}
+        search = self._best_of_all if self._matching.radius is None else self._best_within_radius
+        return search(_Passages(texts))
+
+    def _best_of_all(self, passages: _Passages) -> dict:
+        best, width = {}, self._matching.shingle_words
+        hashes, _ = passages.shingles(0, passages.offsets[-1], width)
+        for text, entry, low, high in self._anchors.search(hashes, passages.offsets):
+            item = int(self._indexed[entry])
+            first, last = passages.offsets[text : text + 2]
+            size = min(self._items.counts[item], last - first)
+            if size < self._shortest:
+                continue
+            start, end = max(min(low + width, last) - size, first), min(high + size, last)
+            wanted = self._items.shingles(*self._items.offsets[item : item + 2], width)
+            scores = overlap.sliding_similarities(passages.shingles(start, end, width), wanted)
+            if (similarity := float(scores.max())) >= self._matching.threshold:
+                tied = start + np.flatnonzero(scores == similarity)
+                (prints,) = passages.fingerprints(tied[0], tied[-1] - tied[0] + 1, np.array([size]))
+                distances = np.bitwise_count(prints[tied - tied[0]] ^ self._prints[entry])
+                closest = distances.argmin()
+                best[text, item] = (similarity, int(distances[closest]), int(tied[closest] - first))
+        return best
+
+    def _best_within_radius(self, passages: _Passages) -> dict:
+        best, width = {}, self._matching.shingle_words
         for start, entry, distance in self._candidates(passages):
             text = int(np.searchsorted(passages.offsets, start, "right")) - 1
             item = int(self._indexed[entry])

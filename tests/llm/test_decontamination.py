@@ -67,9 +67,41 @@ def test_edited_items_are_found_with_their_exact_similarity():
     exact = {(n, n): best_similarity(*pair) for n, pair in enumerate(zip(texts, items))}
     similar = {pair for pair, similarity in exact.items() if similarity >= 0.8}
     found = ItemIndex(pa.array(items), Matching()).best_windows(pa.array(texts))
-    assert 30 < len(similar) < 80 and found.keys() <= similar and len(found) >= 0.9 * len(similar)
+    assert 30 < len(similar) < 80 and found.keys() == similar
     wide = ItemIndex(pa.array(items), Matching(radius=19)).best_windows(pa.array(texts))
     assert {pair: match[0] for pair, match in wide.items()} == {p: exact[p] for p in similar}
+    assert found == wide
+
+
+def test_shortened_items_are_found_however_far_their_fingerprints_lie(spark):
+    generator = random.Random(4)
+    items = [prose(generator, 50) for _ in range(1_000)]
+    texts = [" ".join(item.split()[:36]) for item in items]
+    similar = {n for n, pair in enumerate(zip(texts, items)) if best_similarity(*pair) >= 0.8}
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, ITEMS, [*enumerate(items)])
+    found = find_leaks(docs, benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(n, n) for n in similar}
+    assert max(row.distance for row in found) > 19
+    kept = {row.doc_id for row in drop_leaks(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - similar
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_repetitive_texts_match_as_by_brute_force(threshold):
+    generator = random.Random(5)
+
+    def repetitive(least, most):
+        return " ".join(generator.choices(["a", "bcd"], [5, 1], k=generator.randint(least, most)))
+
+    items, texts = [repetitive(5, 25) for _ in range(25)], [repetitive(0, 50) for _ in range(60)]
+    exact = {
+        (row, number): best_similarity(text, item)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+    }
+    found = ItemIndex(pa.array(items), Matching(threshold=threshold)).best_windows(pa.array(texts))
+    similar = {pair: similarity for pair, similarity in exact.items() if similarity >= threshold}
+    assert similar and {pair: match[0] for pair, match in found.items()} == similar
 
 
 @pytest.mark.parametrize("index_bytes", [30_000, 64 << 20])

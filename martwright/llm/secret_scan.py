@@ -3,11 +3,13 @@
 A name such as `default_session_timeout` is made of pieces that occur in the code around it, or in
 code everywhere. A key is not. So Zstandard is primed with a dictionary of identifiers and with the
 text around a string, and the string's novelty is what it adds to the compressed size, per byte.
-Strings that stay incompressible and stand in a sensitive context are reported.
+Strings that stay incompressible and stand in a sensitive context are reported: after a cue on their
+line, on the line before or inside the same string, or within a key block.
 """
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +36,11 @@ _CUE = (
     r"|://[\w.-]{1,64}:"
 )
 _STRING = r"[\w+/.~!#$%^&*-]{12,}=*"
+# A cue that is a part of a longer string, such as a URL's path.
+_INNER_CUE = rf"(?:{_CUE})[a-z]{{0,12}}[/._~!#$%^&*-]+"
+# The body of an armoured key, which may be cut off, and its last line, which may be short.
+_KEY_BLOCK = r"(?s)-----BEGIN [A-Z0-9 ]*KEY(?: BLOCK)?-----(.*?)(-----END|\Z)"
+_LAST_LINE = r"(?<![\w+/=\\])([\w+/]++=*+)(?:\s|\\[rn])*+\Z"
 _CUE_REACH, _CONTEXT_CHARS = 48, 512
 
 # Words from which names, settings and placeholders are commonly built.
@@ -145,19 +152,60 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[Span]:
     covered = bytearray(len(text))
     for start, end, *_ in spans:
         covered[start:end] = b"\1" * (end - start)
-    for start, end in _sensitive_strings(text):
+    for start, end in chain(_key_block_strings(text), _sensitive_strings(text)):
         if 0 in covered[start:end]:
             context = text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS]
             if (novelty := meter.novelty(text[start:end], context)) >= min_novelty:
                 spans.append(Span(start, end, "novel", False, novelty))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(spans)
 
 
 def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
-    """Strings that closely follow a cue on its line. Plain words count only as assigned values."""
-    for string in re.finditer(_STRING, text, re.ASCII):
-        lead = text[max(string.start() - _CUE_REACH, 0) : string.start()].rpartition("\n")[2]
-        if re.search(_CUE, lead, re.ASCII):
-            is_words = re.fullmatch(r"[A-Z]?[^A-Z0-9]*|[^a-z0-9]*", string[0])
-            if not is_words or re.search(r"[:=] *[\"']$", lead):
-                yield string.span()
+    """Strings that follow a cue. Plain words count only as assigned values.
+
+    A cue reaches across a line break, blank lines and indentation. For a string that opens its
+    line, it may stand anywhere on the line before.
+    """
+    previous = ""
+    for line in re.finditer(r"\S.*", text):
+        opening = re.match(r"\W*", line[0]).end()
+        for string in re.finditer(_STRING, line[0], re.ASCII):
+            start = line.start() + string.start()
+            own = text[max(start - _CUE_REACH, line.start()) : start]
+            reach = len(previous) if string.start() <= opening else _CUE_REACH - len(own)
+            above = previous[max(len(previous) - reach, 0) :]
+            if re.search(_CUE, f"{above}\n{own}", re.ASCII):
+                if not _is_words(string[0]) or _is_assigned(above, own):
+                    yield start, start + len(string[0])
+            yield from ((start + low, start + high) for low, high in _cued_parts(string[0]))
+        previous = line[0].rstrip()
+
+
+def _cued_parts(string: str) -> Iterator[tuple[int, int]]:
+    """What follows each cue inside a string: first as a whole, then by segments of a path."""
+    for cue, following in pairwise([*re.finditer(_INNER_CUE, string, re.ASCII), None]):
+        rest = string[cue.end() : following.start() if following else None]
+        for part in chain(re.finditer(_STRING, rest), re.finditer(r"[^/&#]{12,}", rest)):
+            if not _is_words(part[0]):
+                yield cue.end() + part.start(), cue.end() + part.end()
+
+
+def _key_block_strings(text: str) -> Iterator[tuple[int, int]]:
+    """The strings from a key's BEGIN line to its END line or, without one, to the text's end."""
+    for block in re.finditer(_KEY_BLOCK, text):
+        strings = re.compile(_STRING, re.ASCII).finditer(text, *block.span(1))
+        yield from (string.span() for string in strings if not _is_words(string[0]))
+        if block[2] and (last := re.compile(_LAST_LINE, re.ASCII).search(text, *block.span(1))):
+            yield last.span(1)
+
+
+def _is_words(string: str) -> bool:
+    return bool(re.fullmatch(r"[A-Z]?[^A-Z0-9]*|[^a-z0-9]*", string))
+
+
+def _is_assigned(above: str, own: str) -> bool:
+    """Whether a quoted value comes next. A name on its line must hold the cue itself."""
+    if own in ('"', "'"):
+        return above.endswith((":", "="))
+    return bool(re.search(_CUE, own, re.ASCII) and re.search(r"[:=] *[\"']$", own))

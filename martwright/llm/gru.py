@@ -3,6 +3,7 @@
 Units are numbered by falling frequency and cut into classes of equal size. The output is factored
 as P(class) * P(unit | class), so a prediction costs two small softmaxes instead of one large one.
 Sequences lie end to end in one array, each closed by `END`, which also resets the state.
+Where `inputs` are given, they name the embedding that each unit is read by, in place of its own.
 """
 
 from collections.abc import Iterator
@@ -25,20 +26,26 @@ class Shape:
     """The width of embeddings and state, and the layout of the `classes * class_size` units."""
 
     width: int = 16
-    classes: int = 32
+    classes: int = 40
     class_size: int = 32
 
     @property
     def units(self) -> int:
         return self.classes * self.class_size
 
+    @property
+    def extra_inputs(self) -> int:
+        """How many embeddings follow those of the units."""
+        return 4 * self.units
+
 
 class Weights:
     """The network's parameters, or a gradient, as named views of one `flat` array."""
 
     def __init__(self, shape: Shape, flat: np.ndarray | None = None):
         width, by_class = shape.width, (shape.classes, shape.class_size)
-        sizes = [(shape.units, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
+        inputs = shape.units + shape.extra_inputs
+        sizes = [(inputs, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
         sizes += [(shape.classes, width), (shape.classes, 1), (*by_class, width), (*by_class, 1)]
         *cuts, total = accumulate(map(prod, sizes))
         self.shape = shape
@@ -54,7 +61,7 @@ class Weights:
 def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int) -> Weights:
     """A network that predicts the first units by their `frequencies` alone, and no others."""
     weights, random = Weights(shape), np.random.default_rng(seed)
-    for matrix in (weights.embedding, weights.from_input, weights.from_state):
+    for matrix in (weights.embedding[: shape.units], weights.from_input, weights.from_state):
         matrix[:] = random.normal(0, shape.width**-0.5, matrix.shape)
     # Update gates that start more or less shut give memories of many lengths.
     weights.gate_bias[shape.width : 2 * shape.width, 0] = np.linspace(-1, 3, shape.width)
@@ -65,7 +72,9 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int) -> Weights
     return weights
 
 
-def log_likelihoods(weights: Weights, units: np.ndarray) -> np.ndarray:
+def log_likelihoods(
+    weights: Weights, units: np.ndarray, inputs: np.ndarray | None = None
+) -> np.ndarray:
     """The natural log probability of each complete sequence.
 
     Sequences run side by side in windows of bounded size, and each takes its state from one
@@ -75,13 +84,19 @@ def log_likelihoods(weights: Weights, units: np.ndarray) -> np.ndarray:
     by_unit = np.zeros(len(units), np.float32)
     state = np.zeros((weights.shape.width, len(bounds) - 1), np.float32)
     for places, present in _windows(bounds, _SCORING_WINDOW_UNITS):
-        window = _Window(weights, units, places, present, state)
+        window = _Window(weights, units, inputs, places, present, state)
         by_unit[window.places], state = window.log_probabilities, window.last_state
     return np.add.reduceat(by_unit, bounds[:-1], dtype=np.float64)
 
 
 def train(
-    weights: Weights, optimiser: Adam, units: np.ndarray, rate: float, lanes: int, steps: int
+    weights: Weights,
+    optimiser: Adam,
+    units: np.ndarray,
+    rate: float,
+    lanes: int,
+    steps: int,
+    inputs: np.ndarray | None = None,
 ) -> None:
     """One pass of truncated backpropagation through time over all the units.
 
@@ -91,7 +106,7 @@ def train(
     bounds = np.unique(np.linspace(0, len(units), lanes + 1).astype(np.int64))
     state = np.zeros((weights.shape.width, len(bounds) - 1), np.float32)
     for places, present in _windows(bounds, lanes * steps):
-        window = _Window(weights, units, places, present, state)
+        window = _Window(weights, units, inputs, places, present, state)
         optimiser.step(window.gradient().flat / (lanes * steps), rate)
         state = window.last_state
 
@@ -117,13 +132,14 @@ class _Window:
         self,
         weights: Weights,
         units: np.ndarray,
+        inputs: np.ndarray | None,
         places: np.ndarray,
         present: np.ndarray,
         state: np.ndarray,
     ):
         self._weights = weights
         # Position -1 holds the last END, so the first sequence starts like every other.
-        self._inputs = units[places - 1]
+        self._inputs = (units if inputs is None else inputs)[places - 1]
         self._carried = (self._inputs != END).astype(np.float32)
         self._embedded = weights.embedding.take(self._inputs, axis=0)
         self._trace: list[tuple[np.ndarray, ...]] = []

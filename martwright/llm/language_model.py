@@ -1,9 +1,10 @@
 """Scoring documents with a recurrent language model, beside a unigram baseline.
 
 Tokens are the runs between ASCII white space, with A-Z lower-cased, followed by one end token. The
-network predicts the end, the most frequent tokens, and one unit for "any rarer token". A rarer
-token gets its smoothed share of that unit, so both models are distributions over the same events
-and their scores can be compared.
+network predicts the end, the most frequent tokens, frequency bands of rarer tokens, and one unit for
+the rarest and the unseen. A token gets its smoothed share of its unit, so both models are
+distributions over the same events and their scores can be compared. As context, a token that shares
+its unit is read by an embedding that its hash picks.
 
 Counts cover the whole training corpus and stay in a table. Only those of frequent tokens travel
 with the tasks; all others are looked up by a join.
@@ -25,7 +26,7 @@ from martwright.llm.adam import Adam
 from martwright.llm.arrays import as_lists, row_sums
 from martwright.llm.batches import Batches, map_batches, text_slices
 from martwright.llm.tables import stored
-from martwright.llm.words import Words, split
+from martwright.llm.words import Words, split, word_hashes
 from martwright.operators.relational import skew_join
 
 _RARE, _FIRST_TOKEN = 1, 2
@@ -71,20 +72,32 @@ class Lexicon:
         found = pc.index_in(words.strings, value_set=self.frequent)
         return found.fill_null(len(self.frequent)).to_numpy()
 
-    def own_units(self, shape: gru.Shape) -> int:
-        """How many tokens the network tells apart."""
-        return min(len(self.frequent), shape.units - _FIRST_TOKEN)
-
-    def units(self, ranks: np.ndarray, offsets: np.ndarray, shape: gru.Shape) -> np.ndarray:
-        """Ranked texts as the network's input."""
-        units = np.where(ranks < self.own_units(shape), ranks + _FIRST_TOKEN, _RARE)
-        return np.insert(units.astype(np.min_scalar_type(shape.units)), offsets[1:], gru.END)
+    def unit_by_rank(self, shape: gru.Shape) -> np.ndarray:
+        """The unit that predicts each rank. The last fifth of the units are frequency bands."""
+        bands = shape.units // 5
+        own = min(len(self.frequent), shape.units - bands - _FIRST_TOKEN)
+        banded = self.counts[own:][self.counts[own:] > 1]
+        band = (np.cumsum(banded) - banded) * bands // max(banded.sum(), 1)
+        units = np.full(len(self.frequent) + 1, _RARE, np.min_scalar_type(shape.units))
+        units[: own + len(band)] = _FIRST_TOKEN + np.append(np.arange(own), own + band)
+        return units
+
+    def encode(self, words: Words, ranks: np.ndarray, shape: gru.Shape) -> np.ndarray:
+        """Ranked texts in two rows: the units to predict, and the embeddings to read them by."""
+        by_rank = self.unit_by_rank(shape)
+        is_shared = np.bincount(by_rank) > 1
+        is_shared[_RARE] = True
+        units = by_rank[ranks].astype(np.min_scalar_type(shape.units + shape.extra_inputs))
+        inputs, shared = units.copy(), np.flatnonzero(is_shared[units])
+        inputs[shared] = shape.units + word_hashes(words.strings.take(shared)) % shape.extra_inputs
+        return np.stack([np.insert(row, words.offsets[1:], gru.END) for row in (units, inputs)])
 
     def unit_frequencies(self, shape: gru.Shape) -> np.ndarray:
         """The smoothed count behind each unit."""
-        own = self.counts[: self.own_units(shape)] + 0.5
-        rare = max(self.smoothed_total - own.sum() - self.documents - 0.5, 0.5)
-        return np.array([self.documents + 0.5, rare, *own])
+        mass = np.bincount(self.unit_by_rank(shape), np.append(self.counts + 0.5, 0))
+        mass[gru.END] = self.documents + 0.5
+        mass[_RARE] += max(self.smoothed_total - mass.sum(), 0.5)
+        return np.maximum(mass, 1e-9)
 
 
 @dataclass(frozen=True)
@@ -200,10 +213,10 @@ def _train_phase(
         weights, seen = gru.Weights(shape, start.flat), 0
         optimiser = Adam(weights.flat)
         for group in _token_groups(batches):
-            units = np.concatenate(
-                [lexicon.units(lexicon.ranks(words), words.offsets, shape) for _, words in group]
+            units, inputs = np.hstack(
+                [lexicon.encode(words, lexicon.ranks(words), shape) for _, words in group]
             )
-            gru.train(weights, optimiser, units, rate, training.lanes, training.steps)
+            gru.train(weights, optimiser, units, rate, training.lanes, training.steps, inputs)
             seen += len(units)
         if seen:
             places = np.arange(len(weights.flat))
@@ -222,13 +235,12 @@ def _score_group(
     """Scores that treat infrequent tokens as unseen, and those tokens."""
     shape = weights.shape
     ranked = [(rows, words, lexicon.ranks(words)) for rows, words in group]
-    units = [lexicon.units(ranks, words.offsets, shape) for _, words, ranks in ranked]
-    network = gru.log_likelihoods(weights, np.concatenate(units)) / log(10)
+    units, inputs = np.hstack([lexicon.encode(words, ranks, shape) for _, words, ranks in ranked])
+    network = gru.log_likelihoods(weights, units, inputs) / log(10)
     smoothed = np.log10(np.append(lexicon.counts, 0) + 0.5)
     unigram = smoothed - log10(lexicon.smoothed_total)
     end = log10((lexicon.documents + 0.5) / lexicon.smoothed_total)
-    within_unit = smoothed - log10(lexicon.unit_frequencies(shape)[_RARE])
-    within_unit[: lexicon.own_units(shape)] = 0
+    within_unit = smoothed - np.log10(lexicon.unit_frequencies(shape))[lexicon.unit_by_rank(shape)]
     for rows, words, ranks in ranked:
         infrequent = np.flatnonzero(ranks == len(lexicon.frequent))
         offsets = np.searchsorted(infrequent, words.offsets)

@@ -109,6 +109,20 @@ def test_the_network_learns_word_order(spark):
     assert first.score > first.base_score / 3 and second.score < second.base_score
 
 
+def test_the_order_of_rarer_tokens_matters_too(spark):
+    generator = random.Random(5)
+    phrases = [f"common{n}" for n in range(1_022)] * 201
+    phrases += [f"first{n} second{n}" for n in range(40)] * 200
+    generator.shuffle(phrases)
+    docs = documents(spark, [(n, " ".join(phrases[n::400])) for n in range(400)]).coalesce(1)
+    model = language_model.fit(docs, language_model.Training(phases=1, lanes=32))
+    texts = [" ".join(f"first{n} second{(n + by) % 40}" for n in range(40)) for by in (0, 17)]
+    scored = language_model.score(documents(spark, enumerate(texts)), model)
+    paired, mixed = scored.sort("doc_id").collect()
+    assert paired.base_score == pytest.approx(mixed.base_score)
+    assert paired.score > mixed.score + 10
+
+
 def test_an_untrained_network_gives_the_base_score_to_rare_tokens_too(spark):
     docs = documents(spark, [(n, prose(random.Random(n), 50)) for n in range(20)])
     model = language_model.fit(docs.where("doc_id > 3"), language_model.Training(TINY, 1, rate=0))

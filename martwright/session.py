@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from martwright.storage import Storage
+
 Result = TypeVar("Result")
 
 # Results do not depend on these settings; speed does.
@@ -27,6 +29,12 @@ SESSION_DEFAULTS = {
 
 _CONCURRENT_JOBS = 12
 
+# Compressed order lines take some forty times their size in a task's hash table.
+TASK_BYTES = 8 * 2**20
+
+_open_blocks: dict[SparkSession, tuple[int, ExitStack]] = {}
+_blocks_lock = Lock()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -54,6 +62,46 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, inputs: Iterable[str]) -> Iterator[None]:
+    """Give the jobs that run in a block more tasks, not larger ones, as the files `inputs` grow.
+
+    Spark sizes tasks by compressed bytes, and never cuts a shuffle into more partitions than it
+    began with. A session that already asks for smaller tasks keeps them. Blocks may overlap in
+    several threads; the session gets its own values back when the last one ends.
+    """
+    input_bytes = sum(map(Storage(spark).size, inputs))
+    with _blocks_lock:
+        blocks, undo = _open_blocks.get(spark, (0, ExitStack()))
+        undo.enter_context(session_options(spark, _task_options(spark, input_bytes)))
+        _open_blocks[spark] = blocks + 1, undo
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            blocks, undo = _open_blocks.pop(spark)
+            if blocks > 1:
+                _open_blocks[spark] = blocks - 1, undo
+            else:
+                undo.close()
+
+
+def _task_options(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    largest = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * TASK_BYTES,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    options = {key: min(most, as_bytes(spark.conf.get(key))) for key, most in largest.items()}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    needed = input_bytes // (TASK_BYTES // 2)
+    if needed > int(partitions):
+        options[initial] = needed
+    return {key: str(value) for key, value in options.items()}
+
+
 def for_each_table(
     spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
 ) -> dict[str, Result]:

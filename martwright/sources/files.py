@@ -16,8 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martwright.functions.columns import all_of, named
 from martwright.functions.parsing import CSV_MISSING_WORDS, to_type
 from martwright.operators.cleaning import normalize_missing
-from martwright.operators.relational import number_rows
+from martwright.operators.relational import number_rows, stack_labelled
 from martwright.schemas import ROW_NO
+from martwright.sources import large_json
 from martwright.sources.documents import (
     JSON_COLUMNS,
     ends_inside_quotes,
@@ -39,6 +40,9 @@ CSV_OPTIONS = {
 
 _JSON_RECORD = "map<string, string>"
 
+# A larger JSON file is never held in one row, even if it has no line break.
+_WHOLE_JSON_BYTES = 2 * 2**20
+
 
 class DamagedFileError(ValueError):
     """A file cannot be read to its end."""
@@ -75,13 +79,21 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None = None)
     """Read JSON. Each file may be JSON Lines, an array of records or an object of columns.
 
     The table has every column of any record, which takes a pass of its own to find. Nested values
-    stay JSON text. Only JSON Lines can be split within a file. A damaged file is an error.
+    stay JSON text. Large files are split among tasks. A damaged file is an error.
     """
     path = _visible(spark, path)
     parts = []
-    for (layout,), files in _files_by_kind(_json_layouts(_lines(spark, path)), path):
-        texts = _reader(spark, path).text(files, wholetext=layout != "lines").select("*", _split())
-        records = _json_records(texts.where(F.col("value").rlike(r"\S")), layout)
+    is_large = F.col("_metadata.file_size") > _WHOLE_JSON_BYTES
+    pieces = spark.read.text(literal_path(path), lineSep=",").where(is_large)
+    kinds = {
+        "small": _json_layouts(_lines(spark, path, ~is_large)),
+        "large": large_json.layouts(pieces),
+    }
+    for (size, layout), files in _files_by_kind(stack_labelled(kinds, "size"), path):
+        in_pieces = size == "large" and layout != "lines"
+        options = {"lineSep": ","} if in_pieces else {"wholetext": layout != "lines"}
+        texts = _reader(spark, path).text(files, **options).select("*", _split())
+        records = _json_records(texts, layout, in_pieces)
         keys = records.select(F.posexplode(F.map_keys("_record")).alias("position", "name"))
         names = keys.groupBy("name").agg(F.min("position").alias("first")).orderBy("first", "name")
         values = {row.name: F.col("_record")[row.name] for row in names.collect()}
@@ -157,10 +169,10 @@ def _split() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, *conditions: Column) -> DataFrame:
     """Every `line` that is not blank, with its `file` and its `place` in that file's order."""
-    lines = spark.read.text(literal_path(path)).where(F.col("value").rlike(r"\S"))
-    return lines.select(
+    lines = spark.read.text(literal_path(path))
+    return lines.where(all_of([*conditions, F.col("value").rlike(r"\S")])).select(
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("line"),
@@ -216,29 +228,41 @@ def _json_layouts(lines: DataFrame) -> DataFrame:
     return files.select("file", layout.alias("layout"))
 
 
-def _json_records(texts: DataFrame, layout: str) -> DataFrame:
-    """Turn each text `value`, a line or a whole file, into `_record` maps in the file's order."""
+def _json_records(texts: DataFrame, layout: str, in_pieces: bool) -> DataFrame:
+    """Turn the texts in `value` (lines, whole files or pieces) into `_record` maps, in order."""
     others = [named(name) for name in texts.columns if name != "value"]
-    content = F.ltrim(F.col("value"), F.lit("\ufeff"))
+    if in_pieces:
+        documents = large_json.small_documents(texts, layout)
+    else:
+        documents = texts.where(F.col("value").rlike(r"\S")).select(
+            *others, F.ltrim(F.col("value"), F.lit("\ufeff")).alias("content")
+        )
+    content = F.col("content")
     damaged = F.raise_error(F.concat("_split.file_path", F.lit(" is damaged JSON")))
     if layout == "lines":
         record = F.coalesce(parse_json(content, _JSON_RECORD), damaged)
-        return texts.select(*others, record.alias("_record"))
+        return documents.select(*others, record.alias("_record"))
     if layout == "array":
         records = F.coalesce(parse_json(content, f"array<{_JSON_RECORD}>"), damaged)
-        return texts.select(*others, F.explode(records).alias("_record"))
-    cells = F.sort_array(F.collect_list(F.struct("position", "cell")))["cell"]
+        return documents.select(*others, F.explode(records).alias("_record"))
+    if in_pieces:
+        cells = large_json.cells(documents, damaged).repartition("_label")
+    else:
+        cells = json_cells(documents, damaged).repartition("_split")
+    entries = F.sort_array(F.collect_list(F.struct("position", "cell")))["cell"]
     last_cell = F.max_by(F.struct("column", "text"), F.struct("column_no", "cell_no"))
-    return (
-        json_cells(texts.select(*others, content.alias("content")), damaged)
-        .repartition("_split")
-        .groupBy(*others, "_label", "column")
+    records = (
+        cells.groupBy("_label", *others, "column")
         .agg(F.min("column_no").alias("position"), last_cell.alias("cell"))
-        .groupBy(*others, "_label")
-        .agg(F.map_from_entries(cells).alias("_record"))
-        .sortWithinPartitions("_split", F.col("_label").try_cast("bigint"), "_label")
-        .drop("_label")
+        .groupBy("_label", *others)
+        .agg(F.map_from_entries(entries).alias("_record"))
     )
+    order = ["_split.file_path", F.col("_label").try_cast("bigint"), "_label"]
+    if not in_pieces:
+        return records.sortWithinPartitions(*order).drop("_label")
+    # Each range of labels is a split of its own, so that no task numbers a whole file.
+    split = F.col("_split").withField("file_block_start", F.spark_partition_id().cast("bigint"))
+    return materialize(records).orderBy(*order).withColumn("_split", split).drop("_label")
 
 
 def _as_table(spark: SparkSession, parts: list[DataFrame], schema: StructType | None) -> DataFrame:

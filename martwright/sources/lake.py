@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import with_verdict
 from martwright.schemas import PRODUCT_RECORD, RAW_SCHEMAS
-from martwright.session import for_each_table
+from martwright.session import bounded_tasks, for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sources.documents import csv_rows, ends_inside_quotes, json_rows, parse_json
 from martwright.sources.files import read_csv, read_json, read_parquet
@@ -64,7 +64,8 @@ class LakeFolder:
             path, file_format, _ = found[name]
             return readers[file_format](self.spark, path, RAW_SCHEMAS.get(name))
 
-        return for_each_table(self.spark, found, read)
+        with bounded_tasks(self.spark, [table.path for table in found.values()]):
+            return for_each_table(self.spark, found, read)
 
 
 def choose_files(listing: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ class Storage:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder; 0 if there is none."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def entries(self, path: str, hidden: tuple[str, ...] = ("_", ".")) -> Iterator[Entry]:
         """The children of a folder, or a file's own entry, fetched as they are asked for.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators import enrich, history, reports, star
 from martwright.operators.cleaning import clean, valid_rows
 from martwright.operators.relational import first_per_key, select_existing
-from martwright.session import for_each_table
+from martwright.session import bounded_tasks, for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sources.extraction import RawFolder
 from martwright.sources.rates import latest_rates
@@ -57,6 +58,10 @@ class Retail:
             return self._stored[name]
         return valid_rows(self.raw(name), self.settings.rules(name))
 
+    def bounded_tasks(self) -> AbstractContextManager[None]:
+        """A block whose jobs get more tasks, not larger ones, as the extracts grow."""
+        return bounded_tasks(self.spark, self.source.paths())
+
     def storing(self, *names: str) -> Retail:
         """Clean these tables now and keep them, for a job that is going to use them repeatedly."""
         self._stored |= for_each_table(self.spark, names, lambda n: materialize(self.cleaned(n)))

@@ -10,6 +10,7 @@ from martwright.functions.dates import key_year
 from martwright.models import categories, forecast, late_delivery, recommendations, segments
 from martwright.plans.retail import Retail
 from martwright.settings import DEFAULT_SETTINGS, Settings
+from martwright.workspace import materialize
 
 
 def late_delivery_model(
@@ -41,8 +42,10 @@ def product_recommendations(
 ) -> DataFrame:
     """Five products to offer each customer in `year`."""
     year = year or settings.last_year
-    earlier = Retail(spark, folder, settings).sales.where(key_year(F.col("date_id")) < year)
-    return recommendations.recommend_products(earlier)
+    retail = Retail(spark, folder, settings)
+    earlier = retail.sales.where(key_year(F.col("date_id")) < year)
+    with retail.bounded_tasks():
+        return materialize(recommendations.recommend_products(earlier))
 
 
 def product_category_model(

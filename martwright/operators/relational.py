@@ -137,6 +137,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, F.equal_null)
 
 
+def new_rows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct rows of `arrived` that `earlier` lacks, in one shuffle. Nulls match."""
+    values = [named(name) for name in arrived.columns]
+    both = arrived.withColumn("_is_new", F.lit(True)).union(earlier.select(*values, F.lit(False)))
+    merged = both.groupBy(*values).agg(F.min("_is_new").alias("_is_new"))
+    return merged.where("_is_new").drop("_is_new")
+
+
 def top_k(frame: DataFrame, k: int, order: Sequence[Column], rank: str) -> DataFrame:
     """The first `k` rows in `order`, numbered from 1. Each task passes on at most `k` rows."""
     best = frame.orderBy(*order).limit(k)

@@ -3,7 +3,7 @@
 A dimension takes each id's first row, and those of its listed columns that the source has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,9 @@ ORDER_COLUMNS = (
 FACT_KEYS = ("order_id", "item_id", "date_id", "customer_id", "product_id", "store_id", "staff_id")
 FACT_MEASURES = ("quantity", "list_price_usd", "discount")
 
+# Prices cleaned lines once they have met their order, so that their totals are never shuffled.
+Pricing = Callable[[DataFrame], DataFrame]
+
 
 def dim_date(orders: DataFrame) -> DataFrame:
     """One row per day on which an order was placed."""
@@ -106,16 +109,17 @@ def order_keys(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", "store_id", "staff_id", "order_date").distinct()
 
 
-def matched_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """The fact rows of the priced lines whose order is among the `order_keys`."""
-    return _as_facts(skew_join(lines, _dated(keys), "order_id", "inner"))
+def matched_lines(lines: DataFrame, keys: DataFrame, price: Pricing | None = None) -> DataFrame:
+    """The fact rows of the lines, priced or with a `price`, whose order is among `order_keys`."""
+    return _as_facts(skew_join(lines, _dated(keys), "order_id", "inner"), price)
 
 
-def orphan_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
+def orphan_lines(lines: DataFrame, keys: DataFrame, price: Pricing | None = None) -> DataFrame:
     """The fact rows of the other lines, with nulls for what their order would tell."""
     orphans = skew_join(lines, keys.select("order_id").distinct(), "order_id", "left_anti")
     kinds = {"date_id": "int", **dict(keys.drop("order_id").dtypes)}
-    return _as_facts(orphans.withColumns({n: F.lit(None).cast(kind) for n, kind in kinds.items()}))
+    unknown = {name: F.lit(None).cast(kind) for name, kind in kinds.items()}
+    return _as_facts(orphans.withColumns(unknown), price)
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -154,7 +158,8 @@ def _dated(keys: DataFrame) -> DataFrame:
     return keys.withColumn("date_id", date_key(F.col("order_date")))
 
 
-def _as_facts(lines: DataFrame) -> DataFrame:
+def _as_facts(lines: DataFrame, price: Pricing | None = None) -> DataFrame:
+    lines = price(lines) if price else lines
     totals = [name for name in lines.columns if name.startswith("final_price_")]
     return select_existing(lines, [*FACT_KEYS, *FACT_MEASURES, *totals])
 

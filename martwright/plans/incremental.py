@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.operators.cleaning import comparable_rows, finish_rows, valid_rows
 from martwright.operators.enrich import price_lines
 from martwright.operators.history import newest_versions, order_versions
-from martwright.operators.relational import null_safe_join, skew_join, stack
+from martwright.operators.relational import new_rows, null_safe_join, skew_join, stack
 from martwright.operators.star import matched_lines, order_keys, orphan_lines
 from martwright.schemas import LINEAGE, ROW_NO
 from martwright.session import for_each_table
@@ -28,6 +28,9 @@ ORDERS = "orders"
 MATCHED_SALES, WAITING_SALES = "matched_sales", "waiting_sales"
 _SEEN_LINES, _SEEN_KEYS = "seen_lines", "seen_order_keys"
 
+# So many order ids can be sent to every task.
+_FEW_ORDERS = 100_000
+
 
 class _Seen(NamedTuple):
     """The rows of a batch's orders: those from earlier batches, and those that it adds."""
@@ -72,17 +75,16 @@ def load_sales(
     """
     lines = comparable_rows(raw_lines.drop(ROW_NO, *LINEAGE), settings.rules("order_items"))
     arrived = {
-        _SEEN_LINES: lines.distinct(),
+        _SEEN_LINES: lines,
         _SEEN_KEYS: order_keys(valid_rows(raw_orders, settings.rules("orders"))),
     }
     order_ids = stack(raw.select("order_id") for raw in (raw_lines, raw_orders)).dropna().distinct()
     state = store.latest()
     with temporary_table(store.spark, order_ids) as affected:
         buckets = state.buckets_of(affected)
+        few = F.broadcast(affected) if affected.count() <= _FEW_ORDERS else None
         seen = for_each_table(
-            store.spark, arrived, lambda name: _remember(
-                state, name, arrived[name], affected, buckets
-            )
+            store.spark, arrived, lambda name: _remember(state, name, arrived[name], few, buckets)
         )
         _update_facts(state, seen[_SEEN_LINES], seen[_SEEN_KEYS], buckets, rate, settings)
     state.compact()
@@ -96,32 +98,45 @@ def stored_sales(store: SnapshotStore) -> DataFrame:
 
 
 def _remember(
-    state: Snapshot, name: str, rows: DataFrame, affected: DataFrame, buckets: list[int]
+    state: Snapshot, name: str, rows: DataFrame, affected: DataFrame | None, buckets: list[int]
 ) -> _Seen:
     """Append those rows that the table lacks.
 
-    Stored rows are first narrowed to the affected orders, so a small batch does not shuffle them.
+    Stored rows are first narrowed to the `affected` orders, so a small batch does not shuffle them.
+    A large batch names none, as narrowing would then take a shuffle of its own.
     """
-    earlier = skew_join(state.read(name, buckets, like=rows), affected, "order_id", "left_semi")
-    unseen = null_safe_join(rows, earlier, rows.columns, "left_anti")
-    return _Seen(earlier, state.append(name, unseen))
+    earlier = state.read(name, buckets, like=rows)
+    if affected is not None:
+        earlier = skew_join(earlier, affected, "order_id", "left_semi")
+    return _Seen(earlier, state.append(name, new_rows(rows, earlier)))
 
 
 def _update_facts(
     state: Snapshot, lines: _Seen, keys: _Seen, buckets: list[int], rate: float, settings: Settings
 ) -> None:
     def priced(rows: DataFrame) -> DataFrame:
-        cleaned = finish_rows(rows, settings.rules("order_items"))
-        return price_lines(cleaned, settings.target_currency, F.lit(rate))
-
-    new_lines, known = priced(lines.new), keys.earlier.unionByName(keys.new)
-    of_new_keys = matched_lines(priced(lines.earlier), keys.new)
-    matched = matched_lines(new_lines, known).unionByName(of_new_keys)
-    orphans = orphan_lines(new_lines, known)
-    waited = state.read(WAITING_SALES, buckets, like=orphans)
-    waiting = orphans.unionByName(orphan_lines(waited, keys.new))
-    writes = {
-        MATCHED_SALES: lambda: state.append(MATCHED_SALES, matched),
-        WAITING_SALES: lambda: state.replace(WAITING_SALES, waiting, buckets),
-    }
-    for_each_table(matched.sparkSession, writes, lambda name: writes[name]())
+        return price_lines(rows, settings.target_currency, F.lit(rate))
+
+    def priced_by_bucket(rows: DataFrame) -> DataFrame:
+        return priced(state.clustered(rows))
+
+    earlier_lines, new_lines = (finish_rows(rows, settings.rules("order_items")) for rows in lines)
+    spark, known = new_lines.sparkSession, keys.earlier.unionByName(keys.new)
+
+    def add_matched() -> None:
+        of_new_keys = matched_lines(earlier_lines, keys.new, priced_by_bucket)
+        matched = matched_lines(new_lines, known, priced_by_bucket).unionByName(of_new_keys)
+        state.append(MATCHED_SALES, matched, is_clustered=True)
+
+    def replace_waiting() -> None:
+        # Stored first, the ids without an order find their lines without a shuffle while few.
+        ids = new_rows(new_lines.select("order_id"), known.select("order_id").dropna())
+        with temporary_table(spark, ids) as unknown:
+            suspects = null_safe_join(new_lines, unknown, ["order_id"], "left_semi")
+            orphans = orphan_lines(suspects, known, priced)
+            waited = state.read(WAITING_SALES, buckets, like=orphans)
+            waiting = orphans.unionByName(orphan_lines(waited, keys.new))
+            state.replace(WAITING_SALES, waiting, buckets)
+
+    writes = {MATCHED_SALES: add_matched, WAITING_SALES: replace_waiting}
+    for_each_table(spark, writes, lambda name: writes[name]())

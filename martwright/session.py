@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from martwright.storage import Storage
+from martwright.storage import TABLE_CODEC, Storage
 
 Result = TypeVar("Result")
 
@@ -69,6 +69,8 @@ def bounded_tasks(spark: SparkSession, inputs: Iterable[str]) -> Iterator[None]:
     Spark sizes tasks by compressed bytes, and never cuts a shuffle into more partitions than it
     began with. A session that already asks for smaller tasks keeps them. Blocks may overlap in
     several threads; the session gets its own values back when the last one ends.
+
+    Intermediate tables are written with `TABLE_CODEC`, unless the session names a codec.
     """
     input_bytes = sum(map(Storage(spark).size, inputs))
     with _blocks_lock:
@@ -99,6 +101,8 @@ def _task_options(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     needed = input_bytes // (TASK_BYTES // 2)
     if needed > int(partitions):
         options[initial] = needed
+    codec = "spark.sql.parquet.compression.codec"
+    options[codec] = spark.conf.get(codec, TABLE_CODEC)
     return {key: str(value) for key, value in options.items()}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.storage import Storage
+from martwright.storage import TABLE_CODEC, Storage
 
 IDS_PER_BUCKET = 32_768
 
@@ -108,11 +108,20 @@ class Snapshot:
         paths = [f"{self._root}/{path}" for b in wanted for path in table["buckets"].get(b, ())]
         return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return those rows as stored."""
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows gathered by bucket, with a large bucket split among tasks."""
+        bucketed = rows.withColumn("bucket", self._bucket(rows))
+        return bucketed.hint("rebalance", "bucket").drop("bucket")
+
+    def append(self, name: str, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        """Add rows to a table, and return those rows as stored.
+
+        `is_clustered` saves the shuffle for rows that come from `clustered` or from this store.
+        """
         folder = f"data/{name}-{self._state['version'] + 1}-{uuid.uuid4().hex}"
-        bucketed = rows.withColumn("bucket", self._bucket(rows)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{folder}")
+        gathered = rows if is_clustered else self.clustered(rows)
+        writer = gathered.withColumn("bucket", self._bucket(rows)).write.partitionBy("bucket")
+        writer.parquet(f"{self._root}/{folder}", compression=TABLE_CODEC)
         empty = {"schema": rows.schema.jsonValue(), "buckets": {}}
         buckets = self._state["tables"].setdefault(name, empty)["buckets"]
         written = list(Storage(self._spark).entries(f"{self._root}/{folder}"))

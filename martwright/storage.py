@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Ids and prices, which Snappy hardly shrinks, make up most of the stored tables.
+TABLE_CODEC = "zstd"
+
 
 def literal_path(path: str) -> str:
     """The glob pattern, as Spark's readers take it, that matches just this path."""

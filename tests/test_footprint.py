@@ -5,8 +5,10 @@ from contextlib import contextmanager
 
 import pytest
 
-from martwright import session
+from martwright import Retail, session
+from martwright.plans import incremental
 from martwright.queries import models
+from martwright.sinks.snapshots import SnapshotStore
 
 
 @contextmanager
@@ -49,3 +51,19 @@ def assert_tasks_follow_input(spark, odd_folder, monkeypatch):
 
 def test_recommendations_get_more_tasks_with_more_input(assert_tasks_follow_input):
     assert_tasks_follow_input(models.product_recommendations)
+
+
+def test_a_load_shuffles_each_line_at_most_four_times(spark, odd_folder, tmp_path):
+    lines = spark.range(50_000).selectExpr(
+        "id % 100 + 1 AS order_id",
+        "id AS item_id",
+        "id AS product_id",
+        "'1' AS quantity",
+        "'9.5' AS list_price",
+        "'0' AS discount",
+    )
+    orders = Retail(spark, odd_folder).raw("orders").where("order_id <= 100")
+    with finished_stages(spark) as stages:
+        incremental.load_sales(SnapshotStore(spark, str(tmp_path)), lines, orders, 2.5)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 4.5 * 50_000
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}

@@ -7,7 +7,7 @@ import pytest
 
 from martwright import Retail, session
 from martwright.plans import incremental
-from martwright.queries import models
+from martwright.queries import jobs, models
 from martwright.sinks.snapshots import SnapshotStore
 
 
@@ -67,3 +67,8 @@ def test_a_load_shuffles_each_line_at_most_four_times(spark, odd_folder, tmp_pat
         incremental.load_sales(SnapshotStore(spark, str(tmp_path)), lines, orders, 2.5)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 4.5 * 50_000
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_a_refresh_has_bounded_tasks_and_compact_layers(assert_tasks_follow_input, tmp_path):
+    assert_tasks_follow_input(lambda spark, folder: jobs.full_refresh(spark, folder, str(tmp_path)))
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}

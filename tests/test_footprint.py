@@ -9,6 +9,7 @@ from martwright import Retail, session
 from martwright.plans import incremental
 from martwright.queries import jobs, models
 from martwright.sinks.snapshots import SnapshotStore
+from tests.helpers import physical_plan
 
 
 @contextmanager
@@ -72,3 +73,9 @@ def test_a_load_shuffles_each_line_at_most_four_times(spark, odd_folder, tmp_pat
 def test_a_refresh_has_bounded_tasks_and_compact_layers(assert_tasks_follow_input, tmp_path):
     assert_tasks_follow_input(lambda spark, folder: jobs.full_refresh(spark, folder, str(tmp_path)))
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_lines_are_priced_after_they_have_met_their_order(spark, odd_folder):
+    plan = physical_plan(Retail(spark, odd_folder).fact_sales)
+    after_join, _, before_join = plan.partition("Join")
+    assert "final_price_usd" in after_join and "final_price_usd" not in before_join

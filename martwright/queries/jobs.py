@@ -12,7 +12,7 @@ from martwright.functions.columns import sum_or_zero
 from martwright.functions.money import TOTAL
 from martwright.operators.audit import column_profile, mart_summary
 from martwright.operators.cleaning import null_cells
-from martwright.operators.relational import stack_labelled
+from martwright.operators.relational import select_existing, stack_labelled
 from martwright.operators.reports import long_format
 from martwright.plans.refresh import refresh
 from martwright.plans.retail import Retail
@@ -24,7 +24,7 @@ from martwright.plans.stages import (
     transformed_recipes,
 )
 from martwright.schemas import DATASETS, LINEAGE
-from martwright.session import for_each_table
+from martwright.session import bounded_tasks, for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.layers import open_layer
 from martwright.sinks.warehouse import VIEWS, CatalogSchema, create_session_views, publish
@@ -168,27 +168,33 @@ def settings_impact(
     def figures(run: str) -> DataFrame:
         return _all_figures(Retail(spark, folder, runs[run])).withColumnRenamed("value", run)
 
-    default, changed = for_each_table(spark, runs, figures).values()
+    with bounded_tasks(spark, RawFolder(spark, folder).paths()):
+        default, changed = for_each_table(spark, runs, figures).values()
     return default.join(changed, ["report", "label", "measure"], "full")
 
 
 def _all_figures(retail: Retail) -> DataFrame:
     """The reports, each dataset's cleaned rows and the revenue in the target currency."""
-    facts = materialize(retail.storing("orders", "order_items").fact_sales)
+    local = f"final_price_{retail.settings.target_currency.lower()}"
+    sales = retail.storing("orders", "order_items").fact_sales
+    reported = ["date_id", "product_id", "discount", "final_price_usd", local]
+    facts = materialize(select_existing(sales, reported))
     rows = {name: retail.cleaned(name).agg(F.count("*").alias("rows_after")) for name in DATASETS}
-    local_price = F.col(f"final_price_{retail.settings.target_currency.lower()}").cast(TOTAL)
+    local_price = F.col(local).cast(TOTAL)
     total = facts.agg(F.lit("total").alias("rows"), sum_or_zero(local_price).alias("revenue_local"))
     others = {QUALITY_REPORT: stack_labelled(rows, "dataset"), "fact_sales": total}
     return materialize(long_format({**_reports(retail, facts), **others}, "report"))
 
 
 def _reports(retail: Retail, facts: DataFrame) -> Tables:
-    """The eight reports over stored facts, with only those dimensions that they use."""
+    """The eight reports over stored facts, with only what they use of the dimensions."""
     dimensions = {
-        "dim_customer": retail.dim_customer,
+        "dim_customer": retail.dim_customer.select("customer_id", "state"),
         "dim_product": retail.product_categories,
         "dim_store": retail.dim_store,
-        "dim_order": retail.order_states,
+        "dim_order": retail.order_states.select(
+            "order_id", "order_status_label", "delivery_status"
+        ),
     }
     mart = {"fact_sales": facts, **_store(retail.spark, "mart", dimensions)}
     recipes = report_recipes(mart, retail.cleaned("orders"))

@@ -79,3 +79,15 @@ def test_lines_are_priced_after_they_have_met_their_order(spark, odd_folder):
     plan = physical_plan(Retail(spark, odd_folder).fact_sales)
     after_join, _, before_join = plan.partition("Join")
     assert "final_price_usd" in after_join and "final_price_usd" not in before_join
+
+
+def test_comparing_settings_stores_no_unreported_fact_columns(spark, odd_folder, monkeypatch):
+    stored, materialize = set(), jobs.materialize
+
+    def noting(rows, *options):
+        stored.update(rows.columns)
+        return materialize(rows, *options)
+
+    monkeypatch.setattr(jobs, "materialize", noting)
+    jobs.settings_impact(spark, odd_folder)
+    assert "final_price_eur" in stored and not stored & {"order_id", "customer_id", "staff_id"}

@@ -103,13 +103,17 @@ def enrich_orders(
     stores: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Add delivery metrics, customer locality and the status label to cleaned orders."""
-    return (
-        orders.transform(with_extraction_time)
+    """Add delivery metrics, customer locality and the status label to cleaned orders.
+
+    The lookups come first, so that what follows from an order's own dates is never shuffled.
+    """
+    enriched = (
+        orders.transform(with_locality, customers, stores, settings.locality_field)
+        .transform(with_extraction_time)
         .transform(with_delivery_metrics)
-        .transform(with_locality, customers, stores, settings.locality_field)
         .transform(with_status_label, settings)
     )
+    return select_existing(enriched, [*with_delivery_metrics(orders).columns, *enriched.columns])
 
 
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -91,3 +91,10 @@ def test_comparing_settings_stores_no_unreported_fact_columns(spark, odd_folder,
     monkeypatch.setattr(jobs, "materialize", noting)
     jobs.settings_impact(spark, odd_folder)
     assert "final_price_eur" in stored and not stored & {"order_id", "customer_id", "staff_id"}
+
+
+def test_delivery_metrics_are_added_after_the_lookups(spark, odd_folder):
+    orders = Retail(spark, odd_folder).enriched_orders
+    after_joins, _, before = physical_plan(orders).partition("Join")
+    assert "latency_days" in after_joins and "latency_days" not in before
+    assert orders.columns.index("delivery_status") < orders.columns.index("customer_state")

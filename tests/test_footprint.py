@@ -6,10 +6,11 @@ from contextlib import contextmanager
 import pytest
 
 from martwright import Retail, session
+from martwright.operators.relational import new_rows
 from martwright.plans import incremental
 from martwright.queries import jobs, models
 from martwright.sinks.snapshots import SnapshotStore
-from tests.helpers import physical_plan
+from tests.helpers import bag, frame, physical_plan
 
 
 @contextmanager
@@ -98,3 +99,10 @@ def test_delivery_metrics_are_added_after_the_lookups(spark, odd_folder):
     after_joins, _, before = physical_plan(orders).partition("Join")
     assert "latency_days" in after_joins and "latency_days" not in before
     assert orders.columns.index("delivery_status") < orders.columns.index("customer_state")
+
+
+def test_new_rows_are_found_in_one_shuffle(spark):
+    arrived = frame(spark, "a long, b string", [(1, None), (2, None), (2, None), (None, "x")])
+    found = new_rows(arrived, frame(spark, "b string, a long", [(None, 1), ("y", 3)]))
+    assert physical_plan(found).count("Exchange") == 1
+    assert bag(found) == bag([(2, None), (None, "x")])

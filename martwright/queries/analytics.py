@@ -22,6 +22,7 @@ from martwright.queries.cleaning import STRICT_SETTINGS
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sources.lake import product_records
 from martwright.sources.rates import rate_history
+from martwright.workspace import materialize
 
 # XTS is the ISO 4217 code for testing. No service quotes it, so it shows how a gap is reported.
 REPORT_CURRENCIES = ("USD", "EGP", "EUR", "GBP", "SAR", "AED", "XTS")
@@ -138,8 +139,10 @@ def products_bought_together(
     spark: SparkSession, folder: str, min_orders: int = 3, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Pairs of products that are ordered together, with confidence and lift."""
-    lines = Retail(spark, folder, settings).valid("order_items")
-    return baskets.products_bought_together(lines, min_orders)
+    retail = Retail(spark, folder, settings)
+    lines = retail.valid("order_items")
+    with retail.bounded_tasks():
+        return materialize(baskets.products_bought_together(lines, min_orders))
 
 
 def staff_hierarchy(

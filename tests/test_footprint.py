@@ -8,7 +8,7 @@ import pytest
 from martwright import Retail, session
 from martwright.operators.relational import new_rows
 from martwright.plans import incremental
-from martwright.queries import jobs, models
+from martwright.queries import analytics, jobs, models
 from martwright.sinks.snapshots import SnapshotStore
 from tests.helpers import bag, frame, physical_plan
 
@@ -106,3 +106,7 @@ def test_new_rows_are_found_in_one_shuffle(spark):
     found = new_rows(arrived, frame(spark, "b string, a long", [(None, 1), ("y", 3)]))
     assert physical_plan(found).count("Exchange") == 1
     assert bag(found) == bag([(2, None), (None, "x")])
+
+
+def test_basket_pairs_get_more_tasks_with_more_input(assert_tasks_follow_input):
+    assert_tasks_follow_input(analytics.products_bought_together)

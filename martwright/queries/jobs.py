@@ -210,7 +210,8 @@ def _store_cleaned(
     source: RawFolder, output: str | None, run_time: datetime, settings: Settings
 ) -> Tables:
     raw = source.extract(run_time, settings)
-    with open_layer(source.spark, "cleaned", output).rewriting() as layer:
+    layer = open_layer(source.spark, "cleaned", output)
+    with bounded_tasks(source.spark, source.paths()), layer.rewriting():
         return store_cleaned(raw, layer, settings)
 
 

@@ -110,3 +110,7 @@ def test_new_rows_are_found_in_one_shuffle(spark):
 
 def test_basket_pairs_get_more_tasks_with_more_input(assert_tasks_follow_input):
     assert_tasks_follow_input(analytics.products_bought_together)
+
+
+def test_cleaning_gets_more_tasks_with_more_input(assert_tasks_follow_input):
+    assert_tasks_follow_input(jobs.clean_catalog)

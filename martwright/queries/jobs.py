@@ -78,8 +78,9 @@ def transform_catalog(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Store the cleaned and transformed layers, and return each dataset's rows and null cells."""
-    cleaned = _store_cleaned(RawFolder(spark, folder), output, run_time, settings)
-    with open_layer(spark, "transformed", output).rewriting() as layer:
+    source, layer = RawFolder(spark, folder), open_layer(spark, "transformed", output)
+    cleaned = _store_cleaned(source, output, run_time, settings)
+    with bounded_tasks(spark, source.paths()), layer.rewriting():
         transformed = layer.build_all(transformed_recipes(cleaned, settings))
     measured = {
         name: table.agg(

@@ -114,3 +114,7 @@ def test_basket_pairs_get_more_tasks_with_more_input(assert_tasks_follow_input):
 
 def test_cleaning_gets_more_tasks_with_more_input(assert_tasks_follow_input):
     assert_tasks_follow_input(jobs.clean_catalog)
+
+
+def test_transforming_gets_more_tasks_with_more_input(assert_tasks_follow_input):
+    assert_tasks_follow_input(jobs.transform_catalog)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.star import Pricing, fact_sales
 from martwright.sinks.snapshots import SnapshotStore
 
 _TABLE = "fact_sales"
@@ -26,6 +27,13 @@ class SalesHistory:
         state.replace(_TABLE, facts)
         state.commit()
 
+    def load_lines(self, lines: DataFrame, orders: DataFrame, price: Pricing) -> None:
+        """`load` the facts of cleaned lines and orders, pricing them once they lie by month."""
+        state = self._store.latest()
+        facts = fact_sales(lines, orders, lambda rows: price(state.clustered(rows)))
+        state.replace(_TABLE, facts, is_clustered=True)
+        state.commit()
+
     def backfill(self, facts: DataFrame, first_day: date, last_day: date) -> None:
         """Replace the stored rows of these days, both included, by those that `facts` has.
 

@@ -132,13 +132,17 @@ class Snapshot:
         return self._spark.read.schema(rows.schema).parquet(*[entry.path for entry in written])
 
     def replace(
-        self, name: str, rows: DataFrame, buckets: Collection[int] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Collection[int] | None = None,
+        is_clustered: bool = False,
     ) -> DataFrame:
         """Put rows in the place of a table, or of some of its buckets; return them as stored."""
         held = self._state["tables"].get(name, {}).get("buckets", {})
         for bucket in list(held) if buckets is None else map(str, buckets):
             held.pop(bucket, None)
-        return self.append(name, rows)
+        return self.append(name, rows, is_clustered)
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the buckets that appends have scattered over more than `max_folders` folders."""

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from martwright import Retail, session
+from martwright import Retail, SalesHistory, session
+from martwright.operators import enrich
 from martwright.operators.relational import new_rows
 from martwright.plans import incremental
 from martwright.queries import analytics, jobs, models
@@ -118,3 +119,11 @@ def test_cleaning_gets_more_tasks_with_more_input(assert_tasks_follow_input):
 
 def test_transforming_gets_more_tasks_with_more_input(assert_tasks_follow_input):
     assert_tasks_follow_input(jobs.transform_catalog)
+
+
+def test_a_history_priced_by_month_equals_the_facts(spark, odd_folder, tmp_path):
+    retail, history = Retail(spark, odd_folder), SalesHistory(spark, str(tmp_path))
+    lines, orders = retail.cleaned("order_items"), retail.cleaned("orders")
+    history.load_lines(lines, orders, enrich.price_in_dollars)
+    assert bag(history.read()) == bag(retail.sales)
+    assert len(history.read().inputFiles()) == len(list(tmp_path.rglob("bucket=*")))

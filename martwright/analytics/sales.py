@@ -1,7 +1,5 @@
 """Sales by store, period and category."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +17,9 @@ def sales_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     Null is a group like any other; `grouping_level` adds 4, 2 and 1 for each of the three columns
     that is summed over.
 
-    Counting distinct orders in a plain cube would shuffle every order eight times. But orders that
-    fall into the same mix of cells count alike at every level, and there are few mixes. So only
-    one row per mix and cell is multiplied. A mix is at most as long as the cube has finest cells.
+    Counting distinct orders in a plain cube would shuffle every order eight times. Instead, an
+    order's cells are brought together once and rolled up where they are, so that only totals are
+    shuffled again. An order has at most as many rows there as the cube has finest cells.
     """
     axes = ("year", "store_state", "category_name")
     per_order = (
@@ -36,18 +34,20 @@ def sales_cube(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Data
         )
     )
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "revenue")]
-    cells = F.collect_list(F.struct(*axes)).over(Window.partitionBy("order_id"))
-    levels = [["mix", *kept] for size in range(4) for kept in combinations(axes, size)]
+    level = F.col("grouping_level")
+    kept = [
+        F.when(level.bitwiseAND(bit) == 0, F.col(axis)).alias(axis)
+        for axis, bit in zip(axes, (4, 2, 1), strict=True)
+    ]
     return (
-        per_order.withColumn("mix", F.sort_array(cells))
-        .groupBy("mix", *axes)
-        .agg(F.count("*").alias("orders"), *sums)
-        .groupingSets(levels, "mix", *axes)
-        .agg(F.grouping_id().alias("level"), F.max("orders").alias("orders"), *sums)
-        .groupBy(F.col("level").cast("int").alias("grouping_level"), *axes)
+        per_order.repartition("order_id")
+        .withColumn("grouping_level", F.explode(F.lit(list(range(8)))))
+        .groupBy("order_id", level, *kept)
+        .agg(*sums)
+        .groupBy(level, *axes)
         .agg(
             F.sum("lines").alias("line_count"),
-            F.sum("orders").alias("order_count"),
+            F.count("*").alias("order_count"),
             F.sum("units").alias("units"),
             F.sum("revenue").cast("double").alias("revenue_usd"),
         )

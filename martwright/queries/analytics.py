@@ -54,7 +54,9 @@ def sales_cube(
 ) -> DataFrame:
     """Sales by year, store state and category, with every subtotal."""
     retail = Retail(spark, folder, settings)
-    return sales.sales_cube(retail.sales, retail.dim_store, retail.product_categories)
+    cube = sales.sales_cube(retail.sales, retail.dim_store, retail.product_categories)
+    with retail.bounded_tasks():
+        return materialize(cube)
 
 
 def top_products_per_store(

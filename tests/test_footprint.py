@@ -127,3 +127,7 @@ def test_a_history_priced_by_month_equals_the_facts(spark, odd_folder, tmp_path)
     history.load_lines(lines, orders, enrich.price_in_dollars)
     assert bag(history.read()) == bag(retail.sales)
     assert len(history.read().inputFiles()) == len(list(tmp_path.rglob("bucket=*")))
+
+
+def test_the_cube_gets_more_tasks_with_more_input(assert_tasks_follow_input):
+    assert_tasks_follow_input(analytics.sales_cube)

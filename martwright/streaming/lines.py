@@ -1,5 +1,7 @@
 """Jobs on a stream of raw order lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,7 @@ from martwright.operators.cleaning import (
     with_verdict,
 )
 from martwright.operators.enrich import price_in_dollars
+from martwright.operators.relational import new_rows
 from martwright.operators.star import order_keys
 from martwright.settings import DEFAULT_SETTINGS, Settings
 from martwright.sinks.snapshots import Snapshot, SnapshotStore
@@ -22,6 +25,7 @@ from martwright.workspace import new_folder, temporary_table
 CLEANED_LINES = "order_items_cleaned"
 MONTHLY_SALES = "monthly_sales"
 QUALITY_COUNTERS = "quality_counters"
+_SEEN_LINES = "seen_lines"
 
 
 def unseen_lines(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -40,6 +44,40 @@ def unseen_lines(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return finish_rows(seen.where("_is_new").drop("_is_new"), rules)
 
 
+def for_unseen_lines(
+    raw_lines: DataFrame,
+    add: Callable[[Snapshot, DataFrame], None],
+    store: SnapshotStore,
+    runner: StreamRunner,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> StreamingQuery:
+    """Per batch, commit `add(state, lines)` for the cleaned lines that it is the first to bring.
+
+    The lines seen so far are a table in the store's subfolder `seen`. A batch is merged with those
+    of its own buckets in one aggregate, instead of reading and writing a state store line by line.
+    Copies of a line merge before the shuffle.
+    """
+    rules, memory = settings.rules("order_items"), store.alike(f"{store.folder}/seen")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        state, seen = store.latest(), memory.latest()
+        if seen.has_applied(batch_id):
+            return
+        if batch_id and not seen.has_applied(batch_id - 1):
+            raise ValueError(f"{memory.folder} lacks earlier batches of the stream's checkpoint")
+        with temporary_table(store.spark, comparable_rows(batch, rules)) as arrived:
+            earlier = seen.read(_SEEN_LINES, seen.buckets_of(arrived), like=arrived)
+            unseen = seen.append(_SEEN_LINES, new_rows(arrived, earlier))
+        if not state.has_applied(batch_id):
+            add(state, finish_rows(unseen, rules))
+            state.commit(batch_id)
+        # Committed last, so that a batch that comes again finds the same lines unseen.
+        seen.compact()
+        seen.commit(batch_id)
+
+    return runner.for_each_batch(raw_lines, apply)
+
+
 def start_line_cleaning(
     raw_lines: DataFrame,
     store: SnapshotStore,
@@ -81,17 +119,14 @@ def start_monthly_sales(
         .agg(F.count("*").alias("copies")),
     )
 
-    def add(lines: DataFrame, batch_id: int) -> None:
+    def add(state: Snapshot, lines: DataFrame) -> None:
         totals = F.count("*").alias("lines"), revenue().alias("revenue")
-        # Evaluating the batch advances the state of seen lines, so a replay needs this step too.
-        with temporary_table(store.spark, lines.groupBy("order_id").agg(*totals)) as per_order:
-            state = store.latest()
-            if not state.has_applied(batch_id):
-                order_months = by_id.read("order_months", by_id.buckets_of(per_order))
-                _add_to_months(state, order_months.join(per_order, "order_id"))
-                state.commit(batch_id)
+        summed = price_in_dollars(lines).groupBy("order_id").agg(*totals)
+        with temporary_table(store.spark, summed) as per_order:
+            order_months = by_id.read("order_months", by_id.buckets_of(per_order))
+            _add_to_months(state, order_months.join(per_order, "order_id"))
 
-    return runner.for_each_batch(price_in_dollars(unseen_lines(raw_lines, settings)), add, "update")
+    return for_unseen_lines(raw_lines, add, store, runner, settings)
 
 
 def quality_counters(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -127,3 +127,9 @@ def test_a_running_stream_drops_a_store_that_loses_its_last_order(spark, tmp_pat
         assert counts() == [(8, 0, 1, 0)]
     finally:
         query.stop()
+
+
+def test_monthly_totals_need_no_state_store(retail, odd_folder, run_stream, tmp_path):
+    lines = retail.raw("order_items").where("order_id BETWEEN 1 AND 50")
+    state = run_stream("monthly-sales", f"--orders={odd_folder}/raw_orders.parquet", lines=lines)
+    assert state.read(MONTHLY_SALES).count() and not (tmp_path / "crashed" / "state").exists()

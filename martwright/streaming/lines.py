@@ -28,22 +28,6 @@ QUALITY_COUNTERS = "quality_counters"
 _SEEN_LINES = "seen_lines"
 
 
-def unseen_lines(raw_lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each cleaned line, in the first batch that brings it. The query must run in update mode.
-
-    `dropDuplicates` would send all copies of a line to one task. An aggregate merges them before
-    the shuffle; its state is the time of the first and of the last batch that had the line.
-    """
-    rules = settings.rules("order_items")
-    rows = comparable_rows(raw_lines, rules)
-    seen = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
-    return finish_rows(seen.where("_is_new").drop("_is_new"), rules)
-
-
 def for_unseen_lines(
     raw_lines: DataFrame,
     add: Callable[[Snapshot, DataFrame], None],
@@ -86,16 +70,11 @@ def start_line_cleaning(
 ) -> StreamingQuery:
     """Add each distinct valid line to the table `CLEANED_LINES`, exactly once."""
 
-    def add(lines: DataFrame, batch_id: int) -> None:
-        # Evaluating the batch advances the state of seen lines, so a replay needs this step too.
-        with temporary_table(store.spark, lines) as arrived:
-            state = store.latest()
-            if not state.has_applied(batch_id):
-                state.append(CLEANED_LINES, arrived)
-                state.compact()
-                state.commit(batch_id)
+    def add(state: Snapshot, lines: DataFrame) -> None:
+        state.append(CLEANED_LINES, lines, is_clustered=True)
+        state.compact()
 
-    return runner.for_each_batch(unseen_lines(raw_lines, settings), add, "update")
+    return for_unseen_lines(raw_lines, add, store, runner, settings)
 
 
 def start_monthly_sales(

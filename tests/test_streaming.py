@@ -133,3 +133,11 @@ def test_monthly_totals_need_no_state_store(retail, odd_folder, run_stream, tmp_
     lines = retail.raw("order_items").where("order_id BETWEEN 1 AND 50")
     state = run_stream("monthly-sales", f"--orders={odd_folder}/raw_orders.parquet", lines=lines)
     assert state.read(MONTHLY_SALES).count() and not (tmp_path / "crashed" / "state").exists()
+
+
+def test_repeats_merge_across_batches_without_a_state_store(retail, run_stream, tmp_path):
+    few = "order_id BETWEEN 1 AND 50"
+    lines = retail.raw("order_items").where(few)
+    state = run_stream("clean-lines", lines=lines.union(lines))
+    assert bag(state.read(CLEANED_LINES)) == bag(retail.cleaned("order_items").where(few))
+    assert not (tmp_path / "crashed" / "state").exists()

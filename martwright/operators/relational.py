@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,31 @@ from martwright.workspace import materialize
 _ROWS_PER_SALT = 5_000
 _HOT_KEYS = 1_000
 
+# Two million words of 64 bits. Being prime, it spreads ids that go up in steps.
+_MARKS = 2**27 - 39
+
+_TASK = "_task"
+
+
+class Gathering(NamedTuple):
+    """A shuffle into `tasks` partitions that keeps the rows with one value of `by` together.
+
+    A step that uses it leaves its result gathered, ready to be written by that value. Unlike the
+    step's own shuffle it cannot split a frequent value, so the caller must know that there is none.
+    """
+
+    by: Column
+    tasks: int
+
+    def gather(self, frame: DataFrame) -> DataFrame:
+        """The rows in their tasks. Grouping or joining also by `_TASK` shuffles them no further."""
+        numbered = frame.withColumn(_TASK, F.pmod(F.hash(self.by), F.lit(self.tasks)))
+        return numbered.repartitionById(self.tasks, F.col(_TASK))
+
+    def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        """An inner join on a key from which `by` follows."""
+        return self.gather(left).join(self.gather(right).hint("merge"), [_TASK, key]).drop(_TASK)
+
 
 def select_existing(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of `columns` that the frame has, in the order given."""
@@ -137,12 +163,30 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, F.equal_null)
 
 
-def new_rows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+def new_rows(
+    arrived: DataFrame, earlier: DataFrame, gathering: Gathering | None = None
+) -> DataFrame:
     """The distinct rows of `arrived` that `earlier` lacks, in one shuffle. Nulls match."""
     values = [named(name) for name in arrived.columns]
     both = arrived.withColumn("_is_new", F.lit(True)).union(earlier.select(*values, F.lit(False)))
-    merged = both.groupBy(*values).agg(F.min("_is_new").alias("_is_new"))
-    return merged.where("_is_new").drop("_is_new")
+    groups = gathering.gather(both).groupBy(_TASK, *values) if gathering else both.groupBy(*values)
+    return groups.agg(F.min("_is_new").alias("_is_new")).where("_is_new").select(*values)
+
+
+def id_marks(frame: DataFrame, key: str) -> DataFrame:
+    """A frame's integer ids as bits, in a table that fits every task however many they are."""
+    word, bit = _mark(key)
+    return frame.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def marked_rows(frame: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """Narrow a frame, without a shuffle, to the ids in `id_marks`. Nulls match.
+
+    Ids that lie far apart can share a bit, so other rows may stay too: an exact step must follow.
+    """
+    word, bit = _mark(key)
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return frame.join(F.broadcast(marks), is_marked, "left_semi")
 
 
 def top_k(frame: DataFrame, k: int, order: Sequence[Column], rank: str) -> DataFrame:
@@ -184,6 +228,11 @@ def number_rows(frame: DataFrame, split: Column, name: str) -> DataFrame:
     )
 
 
+def _mark(key: str) -> tuple[Column, Column]:
+    place = f"pmod(coalesce({quoted(key)}, 0), {_MARKS})"
+    return F.expr(f"{place} div 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import calendar_parts, date_key
 from martwright.functions.text import full_name
 from martwright.operators.relational import (
+    Gathering,
     first_per_key,
     salted_left_join,
     select_existing,
@@ -68,6 +69,9 @@ ORDER_COLUMNS = (
 FACT_KEYS = ("order_id", "item_id", "date_id", "customer_id", "product_id", "store_id", "staff_id")
 FACT_MEASURES = ("quantity", "list_price_usd", "discount")
 
+# What an order tells the fact rows of its lines.
+ORDER_KEYS = ("order_id", "customer_id", "store_id", "staff_id", "order_date")
+
 # Prices cleaned lines once they have met their order, so that their totals are never shuffled.
 Pricing = Callable[[DataFrame], DataFrame]
 
@@ -106,11 +110,18 @@ def dim_order(orders: DataFrame) -> DataFrame:
 
 def order_keys(orders: DataFrame) -> DataFrame:
     """The different sets of keys under which each order was delivered."""
-    return orders.select("order_id", "customer_id", "store_id", "staff_id", "order_date").distinct()
+    return orders.select(*ORDER_KEYS).distinct()
 
 
-def matched_lines(lines: DataFrame, keys: DataFrame, price: Pricing | None = None) -> DataFrame:
+def matched_lines(
+    lines: DataFrame,
+    keys: DataFrame,
+    price: Pricing | None = None,
+    gathering: Gathering | None = None,
+) -> DataFrame:
     """The fact rows of the lines, priced or with a `price`, whose order is among `order_keys`."""
+    if gathering:
+        return _as_facts(gathering.join(lines, _dated(keys), "order_id"), price)
     return _as_facts(skew_join(lines, _dated(keys), "order_id", "inner"), price)
 
 

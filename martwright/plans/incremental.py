@@ -5,16 +5,17 @@ interrupted one leaves the previous state in place. Only the buckets of the orde
 are read.
 """
 
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import comparable_rows, finish_rows, valid_rows
 from martwright.operators.enrich import price_lines
 from martwright.operators.history import newest_versions, order_versions
-from martwright.operators.relational import new_rows, null_safe_join, skew_join, stack
-from martwright.operators.star import matched_lines, order_keys, orphan_lines
+from martwright.operators.relational import Gathering, id_marks, marked_rows, new_rows, stack
+from martwright.operators.star import ORDER_KEYS, matched_lines, orphan_lines
 from martwright.schemas import LINEAGE, ROW_NO
 from martwright.session import for_each_table
 from martwright.settings import DEFAULT_SETTINGS, Settings
@@ -28,8 +29,8 @@ ORDERS = "orders"
 MATCHED_SALES, WAITING_SALES = "matched_sales", "waiting_sales"
 _SEEN_LINES, _SEEN_KEYS = "seen_lines", "seen_order_keys"
 
-# So many order ids can be sent to every task.
-_FEW_ORDERS = 100_000
+# The rows that a task takes on average, and the most that one bucket may bring to a single task.
+_TASK_ROWS, _CROWDED_ROWS = 200_000, 1_000_000
 
 
 class _Seen(NamedTuple):
@@ -39,6 +40,14 @@ class _Seen(NamedTuple):
     new: DataFrame
 
 
+class _Share(NamedTuple):
+    """Some of a batch's buckets, the test for their rows, and how those are dealt out to tasks."""
+
+    buckets: list[int]
+    holds: Column
+    gathering: Gathering | None
+
+
 def merge_orders(
     state: Snapshot, raw_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> tuple[DataFrame, DataFrame]:
@@ -76,17 +85,27 @@ def load_sales(
     lines = comparable_rows(raw_lines.drop(ROW_NO, *LINEAGE), settings.rules("order_items"))
     arrived = {
         _SEEN_LINES: lines,
-        _SEEN_KEYS: order_keys(valid_rows(raw_orders, settings.rules("orders"))),
+        _SEEN_KEYS: valid_rows(raw_orders, settings.rules("orders")).select(*ORDER_KEYS),
     }
-    order_ids = stack(raw.select("order_id") for raw in (raw_lines, raw_orders)).dropna().distinct()
+    order_ids = _order_ids([raw_lines, raw_orders])
     state = store.latest()
-    with temporary_table(store.spark, order_ids) as affected:
-        buckets = state.buckets_of(affected)
-        few = F.broadcast(affected) if affected.count() <= _FEW_ORDERS else None
-        seen = for_each_table(
-            store.spark, arrived, lambda name: _remember(state, name, arrived[name], few, buckets)
-        )
-        _update_facts(state, seen[_SEEN_LINES], seen[_SEEN_KEYS], buckets, rate, settings)
+    with temporary_table(store.spark, id_marks(order_ids, "order_id")) as affected:
+
+        def earlier(name: str, buckets: list[int]) -> DataFrame:
+            return marked_rows(state.read(name, buckets, like=arrived[name]), affected, "order_id")
+
+        def load(share: _Share) -> None:
+            def remember(name: str) -> _Seen:
+                return _remember(state, name, arrived[name], earlier(name, share.buckets), share)
+
+            seen = for_each_table(store.spark, arrived, remember)
+            _update_facts(state, seen[_SEEN_LINES], seen[_SEEN_KEYS], share, rate, settings)
+
+        sizes = state.bucket_sizes(order_ids)
+        sizes += state.bucket_sizes(_order_ids(earlier(name, list(sizes)) for name in arrived))
+        cores = store.spark.sparkContext.defaultParallelism
+        for share in _shares(sizes, state.bucket(order_ids), cores):
+            load(share)
     state.compact()
     state.commit()
 
@@ -97,46 +116,61 @@ def stored_sales(store: SnapshotStore) -> DataFrame:
     return state.read(MATCHED_SALES).unionByName(state.read(WAITING_SALES))
 
 
-def _remember(
-    state: Snapshot, name: str, rows: DataFrame, affected: DataFrame | None, buckets: list[int]
-) -> _Seen:
-    """Append those rows that the table lacks.
+def _order_ids(tables: Iterable[DataFrame]) -> DataFrame:
+    return stack(table.select("order_id") for table in tables)
+
 
-    Stored rows are first narrowed to the `affected` orders, so a small batch does not shuffle them.
-    A large batch names none, as narrowing would then take a shuffle of its own.
+def _shares(sizes: Mapping[int, int], bucket: Column, cores: int) -> list[_Share]:
+    """The buckets that fit a task, and then any that are too crowded for one.
+
+    The first are merged and matched in the task that writes them, which halves the shuffles. The
+    others are spread by their values, so that an order with very many lines is split among tasks.
     """
-    earlier = state.read(name, buckets, like=rows)
-    if affected is not None:
-        earlier = skew_join(earlier, affected, "order_id", "left_semi")
-    return _Seen(earlier, state.append(name, new_rows(rows, earlier)))
+    crowded = [number for number, rows in sizes.items() if rows > _CROWDED_ROWS]
+    fitting = {number: rows for number, rows in sizes.items() if rows <= _CROWDED_ROWS}
+    # Spark would shuffle a lone partition again before a join.
+    tasks = max(2, min(cores, len(fitting)), sum(fitting.values()) // _TASK_ROWS)
+    is_crowded = bucket.isin(crowded)
+    whole = _Share(list(fitting), ~is_crowded, Gathering(bucket, tasks))
+    split = _Share(crowded, is_crowded, None)
+    # An empty batch still creates the tables.
+    return [share for share in (whole, split) if share.buckets] or [whole]
+
+
+def _remember(
+    state: Snapshot, name: str, rows: DataFrame, earlier: DataFrame, share: _Share
+) -> _Seen:
+    """Append those distinct rows of the share that the table lacks."""
+    unseen = new_rows(rows.where(share.holds), earlier, share.gathering)
+    return _Seen(earlier, state.append(name, unseen, is_clustered=share.gathering is not None))
 
 
 def _update_facts(
-    state: Snapshot, lines: _Seen, keys: _Seen, buckets: list[int], rate: float, settings: Settings
+    state: Snapshot, lines: _Seen, keys: _Seen, share: _Share, rate: float, settings: Settings
 ) -> None:
     def priced(rows: DataFrame) -> DataFrame:
         return price_lines(rows, settings.target_currency, F.lit(rate))
 
     def priced_by_bucket(rows: DataFrame) -> DataFrame:
-        return priced(state.clustered(rows))
+        return priced(rows if share.gathering else state.clustered(rows))
 
     earlier_lines, new_lines = (finish_rows(rows, settings.rules("order_items")) for rows in lines)
     spark, known = new_lines.sparkSession, keys.earlier.unionByName(keys.new)
 
     def add_matched() -> None:
-        of_new_keys = matched_lines(earlier_lines, keys.new, priced_by_bucket)
-        matched = matched_lines(new_lines, known, priced_by_bucket).unionByName(of_new_keys)
-        state.append(MATCHED_SALES, matched, is_clustered=True)
+        of_new_keys = matched_lines(earlier_lines, keys.new, priced_by_bucket, share.gathering)
+        of_new_lines = matched_lines(new_lines, known, priced_by_bucket, share.gathering)
+        state.append(MATCHED_SALES, of_new_lines.unionByName(of_new_keys), is_clustered=True)
 
     def replace_waiting() -> None:
-        # Stored first, the ids without an order find their lines without a shuffle while few.
+        # Marked first, the ids without an order find their lines without a shuffle.
         ids = new_rows(new_lines.select("order_id"), known.select("order_id").dropna())
-        with temporary_table(spark, ids) as unknown:
-            suspects = null_safe_join(new_lines, unknown, ["order_id"], "left_semi")
-            orphans = orphan_lines(suspects, known, priced)
-            waited = state.read(WAITING_SALES, buckets, like=orphans)
+        with temporary_table(spark, id_marks(ids, "order_id")) as unknown:
+            suspects = (marked_rows(rows, unknown, "order_id") for rows in (new_lines, known))
+            orphans = orphan_lines(*suspects, priced)
+            waited = state.read(WAITING_SALES, share.buckets, like=orphans)
             waiting = orphans.unionByName(orphan_lines(waited, keys.new))
-            state.replace(WAITING_SALES, waiting, buckets)
+            state.replace(WAITING_SALES, waiting, share.buckets)
 
     writes = {MATCHED_SALES: add_matched, WAITING_SALES: replace_waiting}
     for_each_table(spark, writes, lambda name: writes[name]())

@@ -10,6 +10,7 @@ import bisect
 import itertools
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,10 +93,15 @@ class Snapshot:
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the rows fall into. Raises if the layout scatters them too widely."""
-        found = rows.select(self._bucket(rows)).distinct().take(_MAX_BUCKETS_PER_BATCH + 1)
+        return list(self.bucket_sizes(rows))
+
+    def bucket_sizes(self, rows: DataFrame) -> Counter[int]:
+        """`buckets_of`, with the number of rows that fall into each."""
+        sizes = rows.select(self.bucket(rows).alias("bucket")).groupBy("bucket").count()
+        found = sizes.take(_MAX_BUCKETS_PER_BATCH + 1)
         if len(found) > _MAX_BUCKETS_PER_BATCH:
             raise ValueError(f"{self._root} needs more ids per bucket, or a number of buckets")
-        return [row[0] for row in found]
+        return Counter(dict(found))
 
     def read(
         self, name: str, buckets: Collection[int] | None = None, like: DataFrame | None = None
@@ -110,7 +116,7 @@ class Snapshot:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows gathered by bucket, with a large bucket split among tasks."""
-        bucketed = rows.withColumn("bucket", self._bucket(rows))
+        bucketed = rows.withColumn("bucket", self.bucket(rows))
         return bucketed.hint("rebalance", "bucket").drop("bucket")
 
     def append(self, name: str, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
@@ -120,7 +126,7 @@ class Snapshot:
         """
         folder = f"data/{name}-{self._state['version'] + 1}-{uuid.uuid4().hex}"
         gathered = rows if is_clustered else self.clustered(rows)
-        writer = gathered.withColumn("bucket", self._bucket(rows)).write.partitionBy("bucket")
+        writer = gathered.withColumn("bucket", self.bucket(rows)).write.partitionBy("bucket")
         writer.parquet(f"{self._root}/{folder}", compression=TABLE_CODEC)
         empty = {"schema": rows.schema.jsonValue(), "buckets": {}}
         buckets = self._state["tables"].setdefault(name, empty)["buckets"]
@@ -164,7 +170,8 @@ class Snapshot:
         tables = self._state["tables"].values()
         return {path for table in tables for paths in table["buckets"].values() for path in paths}
 
-    def _bucket(self, rows: DataFrame) -> Column:
+    def bucket(self, rows: DataFrame) -> Column:
+        """The bucket of each of the rows."""
         key, run, buckets = (self._state[name] for name in ("key", "ids_per_bucket", "buckets"))
         if key not in rows.columns:
             return F.lit(0)

@@ -9,6 +9,7 @@ from martwright.sinks.snapshots import SnapshotStore
 from martwright.sources.database import Database
 from martwright.sources.extraction import RawFolder, SourceSystems
 from martwright.sources.lake import LakeFolder
+from martwright.sources.sqlite import SqliteDatabase
 
 __all__ = [
     "Check",
@@ -21,6 +22,7 @@ __all__ = [
     "Settings",
     "SnapshotStore",
     "SourceSystems",
+    "SqliteDatabase",
     "TableRules",
     "build_session",
     "output_layers",
